@@ -57,6 +57,14 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return floor_div(dividend + divisor - 1, divisor)
 
 
+def log_cell(value: Column) -> Column:
+    """A histogram cell whose number never falls as ``value`` rises.
+
+    Cells are less than 1% wide, and all finite doubles together fill fewer than 200,000.
+    """
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 128)
+
+
 def correlation(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
     """Pearson's correlation from second moments; null if either side is constant."""
     return clamp(F.try_divide(covariance, F.sqrt(variance_a * variance_b)), -1.0, 1.0)

@@ -120,7 +120,7 @@ def fit_per_sector(
 
     def solve(sector: str, n_rows: int, means: list, covariances: list) -> dict:
         fit = fit_elastic_net(Moments.unpack(n_rows, means, covariances), penalty)
-        results = fit.objective, fit.train_mse, covariances[-1], fit.converged
+        results = fit.objective, fit.train_mse, covariances[-1][-1], fit.converged
         return dict(zip(names, (sector, n_rows, *fit.coefficients, *results)))
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

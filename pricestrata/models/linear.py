@@ -67,22 +67,19 @@ def fold_metrics(models: DataFrame, training: Numbered, folds: int = N_FOLDS) ->
     tested = assign_folds(training, folds).where(F.col("test_fold").isNotNull())
     blocks = moment_table(tested.withColumnRenamed("test_fold", "fold"), ["fold"])
     intercept, *weights = (finite(F.col(name)) for name in COEFFICIENT_COLUMNS)
-    factors = [*weights, F.lit(-1.0)]
-    pair_factors = [
-        first * second * (2 if offset else 1)
-        for at, first in enumerate(factors)
-        for offset, second in enumerate(factors[at:])
-    ]
-    bias = intercept + _dot(factors, "means")
-    mse = clamp(_dot(pair_factors, "covariances"), 0.0, None) + bias * bias
+    factors = F.array(*weights, F.lit(-1.0))
+    bias = intercept + _dot(factors, F.col("means"))
+    variance = _dot(factors, F.transform("covariances", lambda line: _dot(factors, line)))
+    label_variance = F.element_at(F.element_at("covariances", -1), -1)
     return (
         models.withColumn("fold", F.explode(F.lit(list(range(folds)))))
         .join(blocks, "fold")
+        .withColumn("error", clamp(variance, 0.0, None) + bias**2)
         .select(
             "model_id",
             "fold",
             F.col("n_rows").alias("n_test"),
-            *error_metrics(mse, label_variance=F.element_at("covariances", -1)),
+            *error_metrics(F.col("error"), label_variance),
         )
     )
 
@@ -114,6 +111,6 @@ def _usable(coefficient: float | None) -> float | None:
     return coefficient if coefficient is not None and math.isfinite(coefficient) else None
 
 
-def _dot(factors: list[Column], array: str) -> Column:
-    products = F.zip_with(F.array(*factors), array, lambda factor, value: factor * value)
+def _dot(factors: Column, values: Column) -> Column:
+    products = F.zip_with(factors, values, lambda factor, value: factor * value)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,11 +27,10 @@ class Moments:
     covariance: np.ndarray
 
     @classmethod
-    def unpack(cls, size: int, means: Sequence[float], covariances: Sequence[float]) -> Moments:
+    def unpack(cls, size: int, means: list[float], covariances: list[list[float]]) -> Moments:
         """From the three figures in a row of :func:`moment_table`."""
-        upper = np.zeros((len(means), len(means)))
-        upper[np.triu_indices(len(means))] = covariances
-        return cls(int(size), np.array(means), upper + np.triu(upper, 1).T)
+        matrix = np.array(covariances)
+        return cls(size, np.array(means), (matrix + matrix.T) / 2)
 
     def merge(self, other: Moments) -> Moments:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
@@ -51,20 +50,28 @@ def pooled(parts: Iterable[Moments]) -> Moments | None:
 def moment_table(
     rows: DataFrame, by: Sequence[str] = (), columns: Sequence[str] = MODEL_COLUMNS
 ) -> DataFrame:
-    """Per group of complete ``rows``: ``n_rows``, ``means`` and the upper ``covariances``.
+    """Per group of complete ``rows``: ``n_rows``, ``means`` and the matrix of ``covariances``.
 
-    Tasks shuffle one partial result per group, so a group may hold any share of the rows.
+    Tasks shuffle only partial results, so a group may hold any share of the rows. Each line of
+    the matrix is aggregated under a key of its own, because one aggregate for the whole matrix
+    is too wide for Spark to compile and runs several times slower.
     """
-    values = [F.col(name).cast("double") for name in columns]
-    pairs = combinations_with_replacement(values, 2)
+    values = F.array(*columns).cast("array<double>")
+    value = F.col("value")
+    line = F.struct(
+        "position",
+        F.count("*").alias("n_rows"),
+        steady_mean(value).alias("mean"),
+        F.array(*[F.covar_pop(value, name) for name in columns]).alias("covariances"),
+    )
     return (
-        rows.groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.array(*map(steady_mean, values)).alias("means"),
-            F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("covariances"),
-        )
-        .where(F.col("n_rows") > 0)
+        rows.select(*by, *columns, F.posexplode(values).alias("position", "value"))
+        .groupBy(*by, "position")
+        .agg(line.alias("line"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        .where("size(lines) > 0")
+        .selectExpr(*by, "lines[0].n_rows AS n_rows", "lines.mean AS means", "lines.covariances")
     )
 
 

@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricestrata.functions.numeric import ceil_div
+from pricestrata.functions.numeric import ceil_div, log_cell
 from pricestrata.operators.ranking import OrderedGroups
 from pricestrata.sources.scratch import stage
 
-# Cells per unit of log(1 + |value|). All finite doubles together fill fewer than 200,000 cells.
-_CELLS_PER_LOG_UNIT = 128
-
 
 def exact_percentiles(
     frame: DataFrame, column: str, percents: Sequence[int], by: Sequence[str] = ()
@@ -25,7 +22,7 @@ def exact_percentiles(
     A second scan orders only the distinct values of those cells.
     """
     values = frame.where(F.col(column).isNotNull()).select(
-        *by, F.col(column).alias("value"), _cell(F.col(column)).alias("cell")
+        *by, F.col(column).alias("value"), log_cell(F.col(column)).alias("cell")
     )
     place = [*by, "cell"]
     wanted = stage(_locate_ranks(values, percents, by))
@@ -54,11 +51,6 @@ def _locate_ranks(values: DataFrame, percents: Sequence[int], by: Sequence[str])
     )
 
 
-def _cell(value: Column) -> Column:
-    """A whole number that never falls as ``value`` rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _CELLS_PER_LOG_UNIT)
-
-
 def _holds_rank() -> Column:
     """Whether the rank of ``pct`` is among the ``count`` ranks that end at ``through``."""
     rank = ceil_div(F.col("pct") * F.col("value_count"), 100)

@@ -13,7 +13,7 @@ first; negate a number to put the largest first.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricestrata.functions.numeric import all_of
@@ -33,11 +33,21 @@ _SLICE = "_slice"
 
 
 class OrderedGroups:
-    """Adds columns that depend on a row's place in its group. ``order`` must have no ties."""
+    """Adds columns that depend on a row's place in its group.
 
-    def __init__(self, frame: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()):
+    ``order`` must have no ties. A known bound on the ``largest_group`` can spare measuring it.
+    """
+
+    def __init__(
+        self,
+        frame: DataFrame,
+        order: Sequence[str | Column],
+        by: Sequence[str] = (),
+        largest_group: float = math.inf,
+    ):
         self._by, self._order = list(by), list(order)
-        sampling = _sampling_rate(frame, by)
+        is_small = largest_group <= _slice_rows(frame.sparkSession, rows=0)
+        sampling = None if is_small else _sampling_rate(frame, by)
         self._is_sliced = sampling is not None
         if self._is_sliced:
             frame = frame.withColumn(_SLICE, _slice_number(frame, [*by, *order], sampling))
@@ -131,16 +141,17 @@ def _sliced_midrank(
     return sliced, F.col("_before") + within
 
 
+def _slice_rows(spark: SparkSession, rows: int) -> int:
+    """The most rows of one group that a task should take, out of ``rows`` in all."""
+    even_share = rows // spark.sparkContext.defaultParallelism
+    automatic = min(max(even_share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(automatic)))
+
+
 def _sampling_rate(frame: DataFrame, by: Sequence[str]) -> float | None:
     """The share of rows to sample for placing cuts; None if each group suits a single task."""
-    spark = frame.sparkSession
     rows, largest = frame.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    if not rows:
-        return None
-    even_share = rows // spark.sparkContext.defaultParallelism
-    automatic = min(max(even_share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(automatic)))
-    if largest <= slice_rows:
+    if not rows or largest <= (slice_rows := _slice_rows(frame.sparkSession, rows)):
         return None
     # Slices are hashed to tasks, and several small ones per task even out the collisions.
     cuts = min(math.ceil(4 * rows / slice_rows), _MAX_CUTS)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricestrata.functions.numeric import all_of, finite
@@ -46,9 +46,14 @@ def number_rows(panel: DataFrame) -> Numbered:
     A row's ordinal is its place in its own series plus the sizes of all earlier series, and only
     those sizes need ordering. The rows come back staged, so they are cheap to read again.
     """
-    series = stage(panel.withColumn("place", F.row_number().over(series_window())))
-    sizes = series.groupBy("ticker").count()
-    totals = OrderedGroups(sizes, ["ticker"]).running_total(F.col("count"), "through").frame
-    earlier = stage(totals.select("ticker", (F.col("through") - F.col("count")).alias("earlier")))
-    ordinal = (F.col("earlier") + F.col("place") - 1).alias("ordinal")
-    return Numbered(series.join(earlier, "ticker").select(ordinal, *panel.columns), series.count())
+    counts = Observation()
+    placed = panel.withColumn("place", F.row_number().over(series_window()))
+    series = stage(
+        placed.observe(counts, F.expr("count(*) AS rows"), F.expr("count_if(place = 1) AS tickers"))
+    )
+    sizes = series.groupBy("ticker").agg(F.count("*").alias("size"))
+    in_order = OrderedGroups(sizes, ["ticker"], largest_group=counts.get["tickers"])
+    totals = in_order.running_total(F.col("size"), "through").frame
+    earlier = stage(totals.selectExpr("ticker", "through - size AS earlier"))
+    ordinal = F.expr("earlier + place - 1 AS ordinal")
+    return Numbered(series.join(earlier, "ticker").select(ordinal, *panel.columns), counts.get["rows"])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pricestrata.defaults import SIGMAS
 from pricestrata.functions.numeric import any_of, clamp, steady_mean
 from pricestrata.schemas import PRICES
-from pricestrata.sources.scratch import local_frame
 
 # A percentile sketch misses the true rank by at most one part in this many.
 SKETCH_ACCURACY = 5_000
@@ -88,40 +87,6 @@ def bounds_report(
     return bars.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def converged_bounds(
-    bars: DataFrame, columns: Sequence[str] = PRICES, sigmas: float = SIGMAS
-) -> DataFrame:
-    """Bounds that outliers no longer inflate: trim and re-estimate until nothing is removed.
-
-    The values that remain are those inside every earlier pair of bounds, so a pass is one
-    filtered aggregate of ``bars``, shared by all columns that are still changing.
-    """
-    first = measure_spreads(bars, columns)
-    latest, passes = dict(first), dict.fromkeys(columns, 1)
-    kept = {name: spread.bounds(sigmas) for name, spread in first.items() if spread.std}
-    while kept:
-        inside = [F.when(F.col(n).between(*pair), F.col(n)).alias(n) for n, pair in kept.items()]
-        for name, spread in measure_spreads(bars.select(*inside), list(kept)).items():
-            earlier = kept.pop(name)
-            if spread.value_count == latest[name].value_count:
-                continue
-            latest[name] = spread
-            passes[name] += 1
-            if spread.std:
-                lower, upper = spread.bounds(sigmas)
-                kept[name] = Bounds(max(lower, earlier.lower), min(upper, earlier.upper))
-
-    rows = [
-        (name, passes[name], n, first[name].value_count - n, mean, std, *latest[name].bounds(sigmas))
-        for name, (n, mean, std) in latest.items()
-    ]
-    schema = (
-        "column_name string, pass_count int, kept_count long, removed_count long, "
-        "mean double, std double, lower_bound double, upper_bound double"
-    )
-    return local_frame(bars.sparkSession, rows, schema)
-
-
 def winsorize_per_series(
     bars: DataFrame, columns: Sequence[str] = PRICES, sigmas: float = SIGMAS, series: str = "ticker"
 ) -> DataFrame:

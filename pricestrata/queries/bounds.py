@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from pricestrata.operators import winsorize
+from pricestrata.operators.trimming import converged_bounds
 from pricestrata.queries.market import Market
 from pricestrata.schemas import BAR_VALUES, KEY
 
@@ -18,7 +19,7 @@ def sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converged_sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-sigma bounds after trimming outliers until none is left to inflate them."""
-    return winsorize.converged_bounds(Market(spark, data_dir).bronze)
+    return converged_bounds(Market(spark, data_dir).bronze)
 
 
 def winsorize_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
