@@ -62,7 +62,7 @@ def log_cell(value: Column) -> Column:
 
     Cells are less than 1% wide, and all finite doubles together fill fewer than 200,000.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 128)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 128).cast("int")
 
 
 def correlation(covariance: Column, variance_a: Column, variance_b: Column) -> Column:

@@ -11,11 +11,12 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ _CHUNK_SCHEMA = "split long, is_train boolean, bins binary, hashes binary, resid
 _TALLY_SCHEMA = "model long, tallies binary"
 
 # A chunk's working arrays should fit in a processor's cache.
-_CHUNK_ROWS = 32_768
+_CHUNK_ROWS = 60_000
 
 # A task takes its even share of the rows, within these limits.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 40_000, 2_000_000
@@ -39,7 +40,8 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 40_000, 2_000_000
 MAX_COLLECTED_BYTES = 128 << 20
 _FAN_IN = 32
 
-_EDGE_ACCURACY = 1_000
+# Quantiles taken of each feature in each group of rows, from which bin edges are chosen.
+_SKETCH_POINTS = 4 * BINS
 
 
 @dataclass(frozen=True)
@@ -138,20 +140,19 @@ class BinnedRows:
 
     def __init__(self, rows: DataFrame, splits: Sequence[Split], features: Sequence[str] = FEATURES):
         self.features = features
-        members = _members(rows, splits, features)
-        self.summaries = _summarise(members, len(splits), features)
+        marked = _mark(rows, splits, features)
+        self.summaries = _summarise(marked, len(splits), features)
 
         sizes = [summary.n_train + summary.n_valid for summary in self.summaries]
         even_share = math.ceil(sum(sizes) / rows.sparkSession.sparkContext.defaultParallelism)
         task_rows = min(max(even_share, MIN_TASK_ROWS), MAX_TASK_ROWS)
         self._tasks = [max(1, round(size / task_rows)) for size in sizes]
 
-        # A task holds rows of one split only, so it reports on that split's models only.
+        # A task gets chunks of one split only, so it reports on that split's models only.
+        chunks = marked.mapInArrow(partial(_pack, self.summaries, features), _CHUNK_SCHEMA)
         first_task = F.lit([0, *accumulate(self._tasks)])[F.col("split")]
-        task = first_task + F.pmod("hash", F.lit(self._tasks)[F.col("split")])
-        spread = members.repartitionById(sum(self._tasks), task.cast("int"))
-        pack = partial(_pack, [summary.edges for summary in self.summaries])
-        self._labels = self._current = _Stored.keep(spread.mapInArrow(pack, _CHUNK_SCHEMA))
+        task = first_task + F.spark_partition_id() % F.lit(self._tasks)[F.col("split")]
+        self._labels = self._current = _Stored.keep(_send(chunks, task, sum(self._tasks)))
 
     def __enter__(self) -> BinnedRows:
         return self
@@ -168,11 +169,8 @@ class BinnedRows:
         while copies > 1 and copies * total_bytes > MAX_COLLECTED_BYTES:
             copies = math.ceil(copies / _FAN_IN)
             task = F.col("model") * copies + F.spark_partition_id() % copies
-            tallies = (
-                tallies.withColumn("task", task.cast("int"))
-                .repartitionById((max(requests) + 1) * copies, "task")
-                .mapInArrow(_merge, _TALLY_SCHEMA)
-            )
+            tallies = _send(tallies, task, (max(requests) + 1) * copies)
+            tallies = tallies.mapInArrow(_merge, _TALLY_SCHEMA)
         totals = _add_up(tallies.toArrow().to_batches())
         return {model: _answer(request, totals[model]) for model, request in requests.items()}
 
@@ -190,49 +188,67 @@ class BinnedRows:
             self._current = self._labels
 
 
-def _members(rows: DataFrame, splits: Sequence[Split], features: Sequence[str]) -> DataFrame:
-    """Each row once for every split that trains or scores on it."""
-    roles = []
+def _mark(rows: DataFrame, splits: Sequence[Split], features: Sequence[str]) -> DataFrame:
+    """Give each row, per split, its label and a role: true to train, false to score, or null."""
+    marks = []
     for number, split in enumerate(splits):
-        is_train = F.when(split.train, True)
-        if split.valid is not None:
-            is_train = is_train.when(split.valid, False)
+        role = F.when(split.train, True)
+        role = role if split.valid is None else role.when(split.valid, False)
         label = F.col(split.label) if isinstance(split.label, str) else split.label
-        role = F.lit(number).alias("split"), is_train.alias("is_train")
-        roles.append(F.struct(*role, label.cast("double").alias("label")))
-    values = [F.col(name).cast("double") for name in features]
-    members = rows.select(F.inline(F.array(*roles)), F.xxhash64(*KEY).alias("hash"), *values)
-    return members.where(F.col("is_train").isNotNull())
-
-
-def _summarise(members: DataFrame, split_count: int, features: Sequence[str]) -> list[SplitSummary]:
-    def in_training(name: str) -> Column:
-        return F.when(F.col("is_train"), F.col(name))
-
-    levels = F.expr(f"array({', '.join(f'{step / BINS}D' for step in range(1, BINS))})")
-    edges = [F.percentile_approx(in_training(name), levels, _EDGE_ACCURACY) for name in features]
-    figures = members.groupBy("split").agg(
-        F.count_if("is_train"),
-        F.count_if(~F.col("is_train")),
-        steady_mean(in_training("label")),
-        F.array(*edges),
+        marks += [role.alias(f"role_{number}"), label.cast("double").alias(f"label_{number}")]
+    return rows.select(*marks, F.xxhash64(*KEY).alias("hash"), *features)
+
+
+def _summarise(marked: DataFrame, split_count: int, features: Sequence[str]) -> list[SplitSummary]:
+    """Sketch each row once, in the group of rows with its roles, and pool the groups per split."""
+    numbers = range(split_count)
+    levels = ", ".join(f"{step / _SKETCH_POINTS}D" for step in range(1, _SKETCH_POINTS + 1))
+    sketches = [f"percentile_approx(double({name}), array({levels}), 1000)" for name in features]
+    groups = (
+        marked.groupBy(*[f"role_{number}" for number in numbers])
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*[steady_mean(F.col(f"label_{number}")) for number in numbers]).alias("means"),
+            F.expr(f"array({', '.join(sketches)}) AS points"),
+        )
+        .collect()
     )
-    summaries = [SplitSummary(*row[1:]) for row in sorted(figures.collect())]
-    if len(summaries) < split_count or not all(summary.n_train for summary in summaries):
-        raise ValueError("there are no training rows to fit trees to")
-    return [summary._replace(edges=list(map(np.unique, summary.edges))) for summary in summaries]
+    summaries = []
+    for number in numbers:
+        training = [group for group in groups if group[number] is True]
+        if not training:
+            raise ValueError("there are no training rows to fit trees to")
+        sizes, means = [g.size for g in training], [g.means[number] for g in training]
+        mean = float(np.clip(np.average(means, weights=sizes), min(means), max(means)))
+        edges = [_edges(points, sizes) for points in zip(*[group.points for group in training])]
+        n_valid = sum(group.size for group in groups if group[number] is False)
+        summaries.append(SplitSummary(sum(sizes), n_valid, mean, edges))
+    return summaries
 
 
-def _pack(edges: Sequence, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the rows of one split into chunks."""
+def _edges(points: Sequence[Sequence[float]], sizes: Sequence[int]) -> np.ndarray:
+    """Upper edges of equally filled bins, from evenly spaced quantiles of groups of ``sizes``."""
+    levels, weights = np.arange(1, BINS) / BINS, np.repeat(sizes, _SKETCH_POINTS)
+    return np.unique(np.quantile(np.ravel(points), levels, weights=weights, method="inverted_cdf"))
+
+
+def _send(rows: DataFrame, task: Column, task_count: int) -> DataFrame:
+    """Move each row to the partition with the number ``task``."""
+    return rows.withColumn("task", task.cast("int")).repartitionById(task_count, "task").drop("task")
+
+
+def _pack(
+    summaries: Sequence[SplitSummary], features: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn marked rows into a chunk per split and role, binned by that split's own edges."""
     for rows in _regroup(batches, _CHUNK_ROWS):
-        split, is_train, labels, hashes, *values = rows.columns
-        number, is_train = split[0].as_py(), is_train.to_numpy(zero_copy_only=False)
-        bins = np.array(list(map(np.searchsorted, edges[number], as_matrix(values))), np.uint8)
-        hashes, labels = hashes.to_numpy().view(np.uint64), labels.to_numpy()
-        for role, chosen in ((True, is_train), (False, ~is_train)):
-            if chosen.any():
-                yield _Chunk(number, role, bins[:, chosen], hashes[chosen], labels[chosen]).to_batch()
+        for (number, summary), is_train in product(enumerate(summaries), (True, False)):
+            chosen = rows.filter(pc.equal(rows[f"role_{number}"], is_train))
+            if chosen.num_rows:
+                values = as_matrix([chosen[name] for name in features])
+                bins = np.array(list(map(np.searchsorted, summary.edges, values)), np.uint8)
+                hashes, labels = chosen["hash"].to_numpy(), chosen[f"label_{number}"].to_numpy()
+                yield _Chunk(number, is_train, bins, hashes, labels).to_batch()
 
 
 def _regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

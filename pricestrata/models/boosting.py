@@ -10,7 +10,6 @@ level of every tree of every model. Two things save most of those passes here:
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple

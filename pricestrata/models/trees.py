@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricestrata.schemas import FEATURES
+from pricestrata.schemas import FEATURES, require_columns
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,7 @@ class Ensemble:
 
     trees: Sequence[Tree]
     features: Sequence[str] = FEATURES
+    model_id: int | None = None
 
     def prediction(self) -> Column:
         """The prediction for a row, worked out on Arrow batches; null if a feature is missing.
@@ -92,6 +93,12 @@ class Ensemble:
 
         return predict(*self.features)
 
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add ``model_id`` and ``prediction``."""
+        require_columns(features, self.features, "the table to score")
+        model_id = F.lit(self.model_id).cast("long")
+        return features.withColumns({"model_id": model_id, "prediction": self.prediction()})
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per node: the form in which the model is saved."""
         names = np.array(self.features)
@@ -128,7 +135,7 @@ class Ensemble:
             )
             for _, part in table.groupby("tree")
         ]
-        return cls(trees, features)
+        return cls(trees, features, int(table["model_id"].max()) if "model_id" in table else None)
 
 
 def as_matrix(values: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:

@@ -82,7 +82,7 @@ def calendar_gaps(bronze: DataFrame, securities: DataFrame) -> DataFrame:
     Trading days are numbered per venue, so a gap shows as a jump in the numbers of two
     successive bars and the missing days never have to be listed.
     """
-    listed = bronze.select(*KEY).join(securities.select("ticker", "venue").dropna(), "ticker")
+    listed = bronze.join(securities, "ticker").where("venue IS NOT NULL AND date IS NOT NULL")
     days, series = series_window("venue"), series_window()
     calendar = (
         listed.select("venue", "date")

@@ -52,7 +52,8 @@ def approx_quantiles(
         .groupBy("feature", "year")
         .agg(F.count("*").alias("value_count"), sketch.alias("quantiles"))
         .select("*", F.explode(by_percent).alias("pct", "quantile_value"))
-        .select("feature", "year", "pct", "value_count", "quantile_value")
+        .select(_feature_name(columns), "year", "pct", "value_count", "quantile_value")
+        .withColumn("year", F.col("year").cast("int"))
     )
 
 
@@ -67,20 +68,29 @@ def feature_drift(features: DataFrame, columns: Sequence[str] = FEATURES) -> Dat
     # One row per feature and year, so the calendar bounds the broadcast.
     base = F.broadcast(
         exact_percentiles(values, "value", DECILE_PERCENTS, group)
-        .groupBy("feature", (F.col("year") + 1).alias("year"))
-        .agg(F.max("value_count").alias("value_count"), deciles.alias("deciles"))
+        .groupBy("feature", (F.col("year") + 1).cast("short").alias("year"))
+        .agg(
+            F.max("value_count").alias("base_count"),
+            deciles["value"].alias("edges"),
+            deciles["at_or_below"].alias("base_up_to"),
+        )
+    )
+    up_to = [F.expr(f"count_if(value <= edges[{at}])") for at in range(len(DECILE_PERCENTS))]
+    terms = F.zip_with(
+        _bin_shares("current_up_to", "current_count"),
+        _bin_shares("base_up_to", "base_count"),
+        lambda now, then: (now - then) * F.log(now / then),
     )
-    edges = [F.col("deciles")[at] for at in range(len(DECILE_PERCENTS))]
-    base_count, current_count = F.max("value_count"), F.count("*")
-    base_shares = _bin_shares([F.max(edge["at_or_below"]) for edge in edges], base_count)
-    shares = _bin_shares([F.count_if(F.col("value") <= edge["value"]) for edge in edges], current_count)
-    terms = F.zip_with(shares, base_shares, lambda now, then: (now - then) * F.log(now / then))
     return (
         values.join(base, group)
         .groupBy(*group)
-        .agg(
-            base_count.alias("base_count"),
-            current_count.alias("current_count"),
+        .agg(F.count("*").alias("current_count"), F.array(*up_to).alias("current_up_to"))
+        .join(base, group)
+        .select(
+            _feature_name(columns),
+            F.col("year").cast("int"),
+            "base_count",
+            "current_count",
             F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi"),
         )
         .withColumn("drifted", F.col("psi") >= DRIFT_LIMIT)
@@ -121,16 +131,20 @@ def _verdict(kpi: str) -> Column:
 
 
 def _yearly_values(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    wide = features.select(
-        F.year("date").alias("year"), *[F.col(name).cast("double") for name in columns]
-    )
-    return wide.unpivot("year", list(columns), "feature", "value").where(F.col("value").isNotNull())
+    """One row per non-null value. The keys are narrow, so joins pack them into a single number."""
+    values = F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")
+    long = features.withColumn("year", F.year("date").cast("short")).select("year", values)
+    return long.selectExpr("tinyint(position) AS feature", "year", "value").dropna()
+
+
+def _feature_name(columns: Sequence[str]) -> Column:
+    return F.lit(list(columns))[F.col("feature")].alias("feature")
 
 
-def _bin_shares(up_to_edge: Sequence[Column], total: Column) -> Column:
+def _bin_shares(up_to_edges: str, total: str) -> Column:
     """The share of values in each bin, from the counts up to and including each edge."""
     return F.zip_with(
-        F.array(*up_to_edge, total),
-        F.array(F.lit(0), *up_to_edge),
-        lambda through, before: F.greatest((through - before) / total, F.lit(_MIN_BIN_SHARE)),
+        F.array_append(up_to_edges, F.col(total)),
+        F.array_prepend(up_to_edges, 0),
+        lambda through, before: F.greatest((through - before) / F.col(total), F.lit(_MIN_BIN_SHARE)),
     )

@@ -44,22 +44,22 @@ def converged_bounds(
 ) -> DataFrame:
     """Per column, the passes made, the values kept and removed, and the last pass's bounds."""
     value = F.col("value")
-    long = bars.unpivot([], list(columns), "column_name", "value").where(value.isNotNull())
+    long = bars.select(F.posexplode(F.array(*columns)).alias("column", "value")).dropna()
     values = long.withColumn("coarse", log_cell(value))
     cells = _measure(values)
     while True:
-        cells = cells.sort_values(["column_name", "low"], ignore_index=True)
-        outcomes = {name: _trim(cells[cells.column_name == name], sigmas) for name in columns}
-        chosen = sorted({place for outcome in outcomes.values() for place in outcome.to_divide})
+        cells = cells.sort_values(["column", "low"], ignore_index=True)
+        histograms = [cells[cells["column"] == number] for number in range(len(columns))]
+        outcomes = [_trim(histogram, sigmas) for histogram in histograms]
+        chosen = sorted({place for outcome in outcomes for place in outcome.to_divide})
         if not chosen:
             break
         cells = pd.concat([cells.drop(chosen), _divide(values, cells.loc[chosen])])
 
-    totals = cells.groupby("column_name")["rows"].sum()
     rows = [
-        (name, passes, kept.value_count, totals.get(name, 0) - kept.value_count)
+        (name, passes, kept.value_count, histogram.rows.sum() - kept.value_count)
         + (kept.mean, kept.std, *kept.bounds(sigmas))
-        for name, (passes, kept, _) in outcomes.items()
+        for name, histogram, (passes, kept, _) in zip(columns, histograms, outcomes)
     ]
     return local_frame(bars.sparkSession, rows, _SCHEMA)
 
@@ -67,7 +67,7 @@ def converged_bounds(
 def _measure(values: DataFrame, *finer: Column) -> pd.DataFrame:
     """One row per cell. The cell scheme bounds their number, whatever the size of the data."""
     value = F.col("value")
-    cells = values.groupBy("column_name", "coarse", *finer).agg(
+    cells = values.groupBy("column", "coarse", *finer).agg(
         F.min(value).alias("low"),
         F.max(value).alias("high"),
         F.count("*").alias("rows"),
@@ -79,10 +79,10 @@ def _measure(values: DataFrame, *finer: Column) -> pd.DataFrame:
 
 def _divide(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
     """Measure ``cells`` again in equally wide parts."""
-    ranges = cells[["column_name", "coarse"]].assign(start=cells.low, stop=cells.high)
+    ranges = cells[["column", "coarse"]].assign(start=cells.low, stop=cells.high)
     wanted = values.sparkSession.createDataFrame(pa.Table.from_pandas(ranges, preserve_index=False))
     value, start, stop = F.col("value"), F.col("start"), F.col("stop")
-    inside = values.join(wanted, ["column_name", "coarse"]).where(value.between(start, stop))
+    inside = values.join(wanted, ["column", "coarse"]).where(value.between(start, stop))
     part = F.floor(F.try_divide(value - start, stop - start) * _PARTS)
     return _measure(inside, start, part.alias("part"))
 

@@ -92,12 +92,14 @@ def winsorize_per_series(
 ) -> DataFrame:
     """Clip each series of cleaned ``bars`` against its own history."""
     history = Window.partitionBy(series)
-    clipped = {}
+    figures, clipped = {}, {}
     for name in columns:
-        mean, std = F.avg(name).over(history), F.stddev_samp(name).over(history)
-        reach = sigmas * F.nullif(std, F.lit(0.0))
+        figures[f"{name}_mean"] = F.avg(name).over(history)
+        figures[f"{name}_std"] = F.stddev_samp(name).over(history)
+        # A constant series is left alone, even if its mean is off in the last bit.
+        mean, reach = F.col(f"{name}_mean"), sigmas * F.nullifzero(f"{name}_std")
         clipped[name] = clamp(F.col(name), mean - reach, mean + reach)
-    return bars.withColumns(clipped)
+    return bars.withColumns(figures).withColumns(clipped).drop(*figures)
 
 
 def daily_spreads(bars: DataFrame, columns: Sequence[str] = PRICES) -> DataFrame:

@@ -36,11 +36,11 @@ def backfill_raw(
 ) -> LoadReport:
     """Replace the raw table with the ``tickers``' bars from ``start`` up to, excluding, ``end``.
 
-    Bad lines, unusable files and the rows loaded per ticker are published along with it.
+    The namespace and the typed table are created if absent. Bad lines, unusable files and the
+    rows loaded per ticker are published along with it.
     """
     files = vendor.inspect_files(downloads, tickers)
     with cached(vendor.parse_lines(files)) as lines, warehouse.commit() as commit:
-        commit.create(tables.RAW, BARS)
         bars = vendor.loadable_bars(lines, start, end)
         counts = bars.groupBy("ticker").agg(F.count("*").alias("loaded_rows"))
         report = LoadReport(

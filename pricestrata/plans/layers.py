@@ -21,7 +21,7 @@ from pricestrata.operators.series import stamp_validity
 from pricestrata.operators.winsorize import Bounds, clip, sigma_bounds
 from pricestrata.plans import tables
 from pricestrata.plans.ingest import backfill_raw
-from pricestrata.schemas import LABEL
+from pricestrata.schemas import BARS, LABEL
 from pricestrata.sources.scratch import cached
 from pricestrata.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -55,10 +55,23 @@ class SilverReport(NamedTuple):
     rows: int
 
 
+def raw_bars(snapshot: Snapshot) -> DataFrame:
+    """The whole raw layer: the bars that were loaded in batches and those that were streamed in."""
+    stored = list(filter(snapshot.exists, (tables.RAW, tables.LANDED_BARS))) or [tables.RAW]
+    return reduce(DataFrame.unionByName, [snapshot.read(t).select(*BARS.names) for t in stored])
+
+
 def build_bronze(warehouse: Warehouse, raw: DataFrame | None = None) -> BronzeReport:
-    """Replace the bronze table: enforce types, drop invalid bars, keep one per ticker and date."""
-    raw = warehouse.read(tables.RAW) if raw is None else raw
-    report = BronzeReport(raw.count(), warehouse.replace(tables.BRONZE, clean_bars(cast_schema(raw))))
+    """Replace the bronze table: enforce types, drop invalid bars, keep one per ticker and date.
+
+    Bars from the evening feed are not in the raw layer, so any that were merged are put back.
+    """
+    with warehouse.commit() as commit:
+        raw = raw_bars(commit) if raw is None else raw
+        cleaned = clean_bars(cast_schema(raw))
+        report = BronzeReport(raw.count(), commit.replace(tables.BRONZE, cleaned))
+        if commit.exists(tables.APPLIED_DELIVERIES):
+            commit.upsert(tables.BRONZE, commit.read(tables.APPLIED_DELIVERIES))
     log.info("%s: %s", tables.BRONZE, report)
     return report
 

@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 FEED_TABLES = (tables.BRONZE, tables.APPLIED_DELIVERIES, tables.UNUSABLE_DELIVERIES)
 
 
-def apply_deliveries(commit: Commit, feed: DataFrame) -> DataFrame:
-    """Upsert the newest usable delivery of each bar into bronze, and return those applied.
+def apply_deliveries(commit: Commit, feed: DataFrame) -> None:
+    """Upsert the newest usable delivery of each bar into bronze, and set the unusable aside.
 
     Deliveries are compared only with those applied before, so the history is neither read nor
     rewritten, and an older or replayed delivery changes nothing.
@@ -46,12 +46,12 @@ def apply_deliveries(commit: Commit, feed: DataFrame) -> DataFrame:
     winners = deliveries.superseding(candidates, commit.read(tables.APPLIED_DELIVERIES))
     commit.upsert(tables.APPLIED_DELIVERIES, winners)
     applied = commit.changes(tables.APPLIED_DELIVERIES, since=before)
-    log.info("%s: merged %d bars", tables.BRONZE, commit.upsert(tables.BRONZE, applied))
-    return applied
+    merged = commit.upsert(tables.BRONZE, applied)
+    log.info("%s: merged %d bars", tables.BRONZE, merged)
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Validate the columns of ``feed``, then merge it into bronze and set aside what is unusable."""
+    """Validate the columns of ``feed``, then merge it into bronze in one commit."""
     require_columns(feed, DELIVERIES.names, "the feed")
     with warehouse.commit() as commit:
         apply_deliveries(commit, cast_schema(feed, DELIVERIES))

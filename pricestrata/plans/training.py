@@ -70,6 +70,8 @@ def train_baseline(
         if run_id is not None:
             commit.set_note(_trained_note(run_id), model_id)
     log.info("saved model %d: %s with CV MSE %.6g", model_id, refit.penalty, outcome.winner.cv_mse)
+    seen = outcome.test_blocks[-1]
+    log.info("on the last fold, in sample: MSE %.6g, R2 %.4f", refit.mse(seen), refit.r2(seen))
     return BaselineRun(model_id, outcome, refit)
 
 

@@ -28,8 +28,8 @@ class Market(Inputs):
     @property
     def downloaded_bars(self) -> DataFrame:
         """The listed tickers' bars in the vendor's downloads, within the backfill's dates."""
-        files = vendor.inspect_files(self.read("vendor_files"), self.read("securities"))
-        return vendor.loadable_bars(vendor.parse_lines(files), BACKFILL_START, BACKFILL_END)
+        downloads, securities = self.read("vendor_files"), self.read("securities")
+        return vendor.read_bars(downloads, securities, BACKFILL_START, BACKFILL_END)
 
     @property
     def clean_bars(self) -> DataFrame:

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression takes longer than a small job does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The layers are derived by the same few plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -24,8 +24,7 @@ HEADERS = {
     "Volume": "volume",
 }
 
-_LINE_BREAK = r"\r?\n"
-_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_EMPTY_LINES_THEN_HEADER = r"\A((?:\r?\n)*+)([^\n]*?)(?:\r?\n|\z)"
 _DATE_CELL = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER_OR_MISSING_CELL = r"\A(?:-?[0-9]{1,15}(?:\.[0-9]+)?|null|NaN|)\z"
 
@@ -43,6 +42,13 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_bars(
+    downloads: DataFrame, tickers: DataFrame | None, start: date, end: date | None
+) -> DataFrame:
+    """The ``tickers``' bars in ``downloads``, from ``start`` up to, but excluding, ``end``."""
+    return loadable_bars(parse_lines(inspect_files(downloads, tickers)), start, end)
+
+
 def inspect_files(downloads: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Add each download's ``header``, its ``missing_columns`` and its ``status``.
 
@@ -55,7 +61,7 @@ def inspect_files(downloads: DataFrame, tickers: DataFrame | None = None) -> Dat
         listed = tickers.select("ticker").distinct().withColumn("listed", F.lit(True))
         files = downloads.join(listed, "ticker", "left")
 
-    first_line = F.nullif(F.regexp_extract("body", _FIRST_LINE, 1), F.lit(""))
+    first_line = F.nullif(F.regexp_extract("body", _EMPTY_LINES_THEN_HEADER, 2), F.lit(""))
     header, required = F.col("header"), F.lit(list(HEADERS))
     missing = F.array_except(required, header)
     named = F.filter(header, lambda name: F.array_contains(required, name))
@@ -130,39 +136,42 @@ def audit_files(files: DataFrame, start: date, end: date | None) -> DataFrame:
             F.count_if(is_loadable(start, end)).alias("loaded_rows"),
         )
     )
-    filled_lines = F.array_size(F.array_remove(F.split("body", _LINE_BREAK), ""))
-    data_lines = F.greatest(filled_lines - 1, F.lit(0)).cast("long")
+    filled_lines = F.array_size(F.array_remove(_lines(), ""))
+    data_lines = F.greatest(filled_lines - 1, F.lit(0)).cast("long").alias("data_lines")
     return (
-        files.select("file_id", "ticker", "status", "missing_columns", data_lines.alias("data_lines"))
+        files.select("file_id", "ticker", "status", "missing_columns", data_lines)
         .join(outcomes, "file_id", "left")
         .fillna(0, ["bad_lines", "outside_lines", "loaded_rows"])
     )
 
 
+def _lines() -> Column:
+    return F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def _cells_by_name(files: DataFrame) -> DataFrame:
     """One row per non-empty line below the header, with the text of each required cell."""
-    places = [F.array_position("header", name).cast("int") - 1 for name in HEADERS]
-    layouts = files.withColumn("lines", F.split("body", _LINE_BREAK)).select(
-        "file_id",
-        "ticker",
-        "lines",
-        F.size("header").alias("width"),
-        F.array(*places).alias("places"),
-        F.array_position("lines", F.array_join("header", ",")).alias("header_no"),
-    )
-    lines = (
-        layouts.select("*", F.posexplode("lines").alias("offset", "line"))
-        .where((F.col("offset") >= F.col("header_no")) & (F.col("line") != ""))
+    places = F.transform(F.lit(list(HEADERS)), lambda name: F.array_position("header", name) - 1)
+    empty_lines = F.regexp_extract("body", _EMPTY_LINES_THEN_HEADER, 1)
+    layout = {
+        "width": F.size("header"),
+        "places": places.cast("array<int>"),
+        "header_offset": F.regexp_count(empty_lines, F.lit("\n")),
+    }
+    return (
+        files.withColumns(layout)
+        .select("*", F.posexplode(_lines()).alias("line_offset", "line"))
+        .where("line_offset > header_offset AND line != ''")
         # Splitting in a generator keeps later filters from repeating the split for every cell.
         .withColumn("cells", F.explode(F.array(F.split("line", ","))))
-    )
-    return lines.select(
-        "file_id",
-        (F.col("offset") + 1).alias("line_no"),
-        *[F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(HEADERS.values())],
-        "ticker",
-        "line",
-        (F.size("cells") == F.col("width")).alias("has_all_cells"),
+        .selectExpr(
+            "file_id",
+            "line_offset + 1 AS line_no",
+            *[f"get(cells, places[{at}]) AS {name}" for at, name in enumerate(HEADERS.values())],
+            "ticker",
+            "line",
+            "size(cells) = width AS has_all_cells",
+        )
     )
 
 

@@ -57,6 +57,7 @@ class _Listing:
     """The folders that hold a table's rows, and those whose keys supersede earlier rows."""
 
     schema: dict
+    key: list[str]
     version: int
     replaced_at: int
     row_folders: list[str] = field(default_factory=list)
@@ -74,6 +75,16 @@ class Snapshot:
         self._listings = listings
         self._notes = notes
 
+    def tables(self) -> list[Table]:
+        """Every table, in name order."""
+        listings = sorted(self._listings.items())
+        return [Table(*name.split("."), tuple(listing.key)) for name, listing in listings]
+
+    def create_views(self) -> None:
+        """Make each table available to Spark SQL as the temporary view ``<namespace>_<name>``."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(f"{table.namespace}_{table.name}")
+
     def exists(self, table: Table) -> bool:
         """Whether ``table`` has been created."""
         return str(table) in self._listings
@@ -89,7 +100,9 @@ class Snapshot:
     def read(self, table: Table, version_column: str | None = None) -> DataFrame:
         """The rows of ``table``; ``version_column`` adds the version that wrote each of them."""
         rows = self._live_rows(table)
-        return rows.withColumnRenamed(_WRITTEN_AT, version_column) if version_column else rows.drop(_WRITTEN_AT)
+        if version_column is None:
+            return rows.drop(_WRITTEN_AT)
+        return rows.withColumnRenamed(_WRITTEN_AT, version_column)
 
     def was_replaced(self, table: Table, since: int) -> bool:
         """Whether ``table`` was created, or replaced as a whole, after version ``since``."""
@@ -184,7 +197,8 @@ class Commit(Snapshot):
     def _start_over(self, table: Table, schema: StructType) -> None:
         self._root.create(f"{table.namespace}/{table.name}")
         version = self.version(table) + 1
-        self._listings[str(table)] = _Listing(schema.toNullable().jsonValue(), version, version)
+        columns = schema.toNullable().jsonValue()
+        self._listings[str(table)] = _Listing(columns, list(table.key), version, version)
 
     def _conform(
         self, table: Table, rows: DataFrame, version: int, only: tuple[str, ...] = ()

@@ -35,7 +35,7 @@ class Follower(Protocol):
     table: Table
 
     def start(self, commit: Commit) -> None:
-        """Create ``table`` from the stored history, before the first batch."""
+        """Build ``table`` from all of bronze: at first, and after bronze was rebuilt."""
 
     def update(self, commit: Commit, changed: DataFrame) -> None:
         """Revise ``table`` now that the ``changed`` bars are in bronze."""
@@ -47,19 +47,17 @@ def follow_feed(
     followers: Sequence[Follower],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merge ``feed`` into bronze as it arrives; this stream must be bronze's only writer."""
+    """Merge ``feed`` into bronze as it arrives, and keep the ``followers`` in step.
+
+    They first catch up with whatever other jobs did to bronze while the stream was stopped.
+    """
     with warehouse.commit() as commit:
         commit.create(tables.BRONZE, BARS)
-        for follower in followers:
-            if not commit.exists(follower.table):
-                follower.start(commit)
+        _catch_up(commit, followers)
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        before = commit.version(tables.BRONZE)
-        changed = apply_deliveries(commit, batch)
-        if commit.version(tables.BRONZE) > before:
-            for follower in followers:
-                follower.update(commit, changed)
+        apply_deliveries(commit, batch)
+        _catch_up(commit, followers)
 
     upserted = [*FEED_TABLES, *(follower.table for follower in followers)]
     return start_stream(feed, warehouse, "history", apply, upserted, interval)
@@ -105,9 +103,11 @@ class ScoreFollower:
     table: Table = tables.LIVE_SCORES
 
     def start(self, commit: Commit) -> None:
-        """Freeze the bounds and create the empty table."""
+        """Score the bars that have been delivered so far, if any."""
         returns = gold.stock_returns(_clipped_prices(commit), self.rules)
-        commit.create(self.table, self._scores(returns).schema)
+        commit.replace(self.table, self._scores(returns).limit(0))
+        if commit.exists(tables.APPLIED_DELIVERIES):
+            self.update(commit, commit.read(tables.APPLIED_DELIVERIES))
 
     def update(self, commit: Commit, changed: DataFrame) -> None:
         """Score the ``changed`` bars, and again the later ones whose offsets they shift."""
@@ -158,11 +158,27 @@ def matured_labels(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(tables.MATURING_LABELS).where(F.col(LABEL).isNotNull())
 
 
+def _catch_up(commit: Commit, followers: Sequence[Follower]) -> None:
+    version = commit.version(tables.BRONZE)
+    for follower in followers:
+        progress = f"{follower.table}/source_version"
+        since = commit.note(progress, 0)
+        if commit.was_replaced(tables.BRONZE, since):
+            follower.start(commit)
+        elif since < version:
+            follower.update(commit, commit.changes(tables.BRONZE, since))
+        commit.set_note(progress, version)
+
+
 def _clipped_prices(commit: Commit) -> DataFrame:
-    """Bronze clipped to the bounds that it had before the first batch.
+    """Bronze clipped to the bounds that it had when following began.
 
-    Moving bounds would change every clipped bar of the history with each batch.
+    Moving bounds would change every clipped bar of the history with each batch, so they stay
+    frozen until bronze is rebuilt.
     """
-    if commit.note(FROZEN_BOUNDS) is None:
-        commit.set_note(FROZEN_BOUNDS, winsorize.sigma_bounds(commit.read(tables.BRONZE)))
-    return winsorize.clip(commit.read(tables.BRONZE), commit.note(FROZEN_BOUNDS))
+    bronze = commit.read(tables.BRONZE)
+    frozen = commit.note(FROZEN_BOUNDS, {"version": 0})
+    if commit.was_replaced(tables.BRONZE, frozen["version"]):
+        frozen = {"version": commit.version(tables.BRONZE), "bounds": winsorize.sigma_bounds(bronze)}
+        commit.set_note(FROZEN_BOUNDS, frozen)
+    return winsorize.clip(bronze, frozen["bounds"])
