@@ -1,5 +1,7 @@
 """Dates and instants, worked out independently of the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ _HOUR_SECONDS = 3_600
 _DAY_SECONDS = 86_400
 
 
+def date_literal(day: date) -> Column:
+    """``day`` as a constant. ``lit`` fails on years below 1000, which a stray bar can have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC calendar day that holds ``instant``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))

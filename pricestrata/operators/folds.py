@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import N_FOLDS
+from pricestrata.functions.clock import date_literal
 from pricestrata.functions.numeric import floor_div
 from pricestrata.operators.training import Numbered
 
@@ -46,11 +47,15 @@ class Period(NamedTuple):
 
     def tests(self) -> Column:
         """Whether a row lies in the period."""
-        return F.col("date").between(self.start, self.end)
+        return F.col("date").between(date_literal(self.start), date_literal(self.end))
 
     def trains(self) -> Column:
         """Whether a row's label was known before the period, so that it leaks nothing."""
-        return F.col("label_end") < self.start
+        return F.col("label_end") < date_literal(self.start)
+
+    def purges(self) -> Column:
+        """Whether a row precedes the period although its label does not."""
+        return (F.col("date") < date_literal(self.start)) & ~self.trains()
 
 
 def assign_folds(numbered: Numbered, count: int = N_FOLDS) -> DataFrame:
@@ -79,18 +84,15 @@ def date_folds(rows: DataFrame, count: int = N_FOLDS) -> list[Period]:
 
 
 def purged_fold_plan(rows: DataFrame, count: int = N_FOLDS) -> DataFrame:
-    """The test, training and purged rows of each of the :func:`date_folds`.
-
-    A row is purged if it precedes the test period but its ``label_end`` does not.
-    """
+    """The test, training and purged rows of each of the :func:`date_folds`."""
     plans = [
         F.struct(
             F.lit(fold).alias("fold"),
-            F.lit(period.start).alias("test_start"),
-            F.lit(period.end).alias("test_end"),
+            date_literal(period.start).alias("test_start"),
+            date_literal(period.end).alias("test_end"),
             F.count_if(period.tests()).alias("n_test"),
             F.count_if(period.trains()).alias("n_train"),
-            F.count_if((F.col("date") < period.start) & ~period.trains()).alias("n_purged"),
+            F.count_if(period.purges()).alias("n_purged"),
         )
         for fold, period in enumerate(date_folds(rows, count))
     ]

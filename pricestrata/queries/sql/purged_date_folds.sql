@@ -1,10 +1,5 @@
--- uses: training_set, series_returns, benchmark_returns
-WITH ends AS (
-    SELECT date, greatest(stock.end_date, market.end_date) AS label_end
-    FROM training_set
-    JOIN series_returns AS stock USING (ticker, date)
-    JOIN benchmark_returns AS market USING (date)
-),
+-- uses: dated_training_rows
+WITH ends AS (SELECT date, label_end FROM dated_training_rows),
 periods AS (
     SELECT fold::INTEGER AS fold,
            days[len(days) - (5 - fold) * (len(days) // 6) + 1] AS test_start,

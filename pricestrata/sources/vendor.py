@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricestrata.functions.clock import date_literal
 from pricestrata.functions.numeric import all_of
 from pricestrata.schemas import BAR_VALUES, BARS, PRICES
 
@@ -104,8 +105,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 def is_loadable(start: date, end: date | None) -> Column:
     """Whether a parsed line is good and dated from ``start`` up to, but excluding, ``end``."""
-    loadable = F.col("reason").isNull() & (F.col("date") >= start)
-    return loadable if end is None else loadable & (F.col("date") < end)
+    loadable = F.col("reason").isNull() & (F.col("date") >= date_literal(start))
+    return loadable if end is None else loadable & (F.col("date") < date_literal(end))
 
 
 def loadable_bars(lines: DataFrame, start: date, end: date | None) -> DataFrame:
