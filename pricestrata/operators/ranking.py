@@ -25,11 +25,12 @@ SLICE_ROWS_SETTING = "spark.pricestrata.ranking.sliceRows"
 # Without that setting a task takes its even share of all rows, within these limits.
 _MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 50_000, 2_000_000
 
-# The cuts travel with the plan, so beyond this many the slices grow instead.
+# Every task holds all the cuts, so beyond this many the slices grow instead.
 _MAX_CUTS = 32_768
 _SAMPLES_PER_CUT = 16
 
 _SLICE = "_slice"
+_SLICE_TOTALS = ("_rows", "_within", "_before", "_total")
 
 
 class OrderedGroups:
@@ -50,7 +51,7 @@ class OrderedGroups:
         sampling = None if is_small else _sampling_rate(frame, by)
         self._is_sliced = sampling is not None
         if self._is_sliced:
-            frame = frame.withColumn(_SLICE, _slice_number(frame, [*by, *order], sampling))
+            frame = frame.transform(_slicer(frame, [*by, *order], sampling))
         self._source = self._frame = frame
         self._task = Window.partitionBy(*by, *([_SLICE] if self._is_sliced else []))
 
@@ -71,7 +72,7 @@ class OrderedGroups:
             self._frame = _join_slices(self._frame, _slice_totals(self._source, self._by, weight))
             running, whole = running + F.col("_before"), F.col("_total")
         columns = {name: running} | ({total: whole} if total else {})
-        self._frame = self._frame.withColumns(columns).drop("_before", "_within", "_total")
+        self._frame = self._frame.withColumns(columns).drop(*_SLICE_TOTALS)
         return self
 
     def previous(self, value: Column, name: str) -> "OrderedGroups":
@@ -114,7 +115,7 @@ def with_midranks(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -
             ranked, rank = _sliced_midrank(frame, ranked, name, by, sampling)
             count = F.col("_total")
         added = {f"{name}_rank": F.when(F.col(name).isNotNull(), rank), f"{name}_count": count}
-        ranked = ranked.withColumns(added).drop(_SLICE, "_salt", "_before", "_within", "_total")
+        ranked = ranked.withColumns(added).drop(_SLICE, "_salt", *_SLICE_TOTALS)
     return ranked
 
 
@@ -130,12 +131,13 @@ def _sliced_midrank(
 
     All rows of such a slice share one rank, known from its size, so they are scattered by a salt.
     """
-    number = _slice_number(source, [*by, name], sampling)
+    add_slice = _slicer(source, [*by, name], sampling)
     counted = F.col(name).isNotNull().cast("long")
-    totals = _slice_totals(source.withColumn(_SLICE, number), by, counted)
+    totals = _slice_totals(add_slice(source), by, counted)
     is_one_value = F.col(_SLICE) % 2 == 1
-    salt = F.when(is_one_value, F.xxhash64(*source.columns))
-    sliced = _join_slices(ranked.withColumn(_SLICE, number), totals).withColumn("_salt", salt)
+    portions = F.floor(F.col("_rows") / _slice_rows(source.sparkSession, rows=0)) + 1
+    salt = F.when(is_one_value, F.pmod(F.xxhash64(*source.columns), portions))
+    sliced = _join_slices(add_slice(ranked), totals).withColumn("_salt", salt)
     ordered = Window.partitionBy(*by, _SLICE, "_salt").orderBy(F.asc_nulls_last(name))
     within = F.when(is_one_value, (F.col("_within") + 1) / 2).otherwise(_midrank(name, ordered))
     return sliced, F.col("_before") + within
@@ -158,30 +160,39 @@ def _sampling_rate(frame: DataFrame, by: Sequence[str]) -> float | None:
     return min(cuts * _SAMPLES_PER_CUT / rows, 1.0)
 
 
-def _slice_number(frame: DataFrame, keys: Sequence[str | Column], sampling: float) -> Column:
-    """A number that never falls as ``keys`` rise: odd at a cut, even between two cuts."""
+def _slicer(
+    source: DataFrame, keys: Sequence[str | Column], sampling: float
+) -> Callable[[DataFrame], DataFrame]:
+    """Cut the order of ``keys`` in ``source``, and return a transformation that adds the slice.
+
+    A slice's number never falls as the keys rise. It is odd at a cut and even between two cuts.
+    """
     columns = [F.col(key) if isinstance(key, str) else key for key in keys]
     key = F.struct(*[column.alias(f"key_{at}") for at, column in enumerate(columns)])
-    sample = F.sort_array(F.collect_list(key))
-    spaced = F.filter(sample, lambda _, at: at % _SAMPLES_PER_CUT == 0).alias("cuts")
-    chosen = frame.sample(sampling, seed=0).agg(spaced)
-    text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
+    spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: at % _SAMPLES_PER_CUT == 0)
+    chosen = source.sample(sampling, seed=0).agg(spaced.alias("cuts")).toArrow()
+    cuts, count = source.sparkSession.createDataFrame(chosen).scalar(), len(chosen["cuts"][0])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+    def add_slice(frame: DataFrame) -> DataFrame:
+        # A binary search with one projection per step, which unlike a lambda gets compiled.
+        passed, own_key = F.col(_SLICE), F.col("_key")
+        frame = frame.withColumns({_SLICE: F.lit(0), "_key": key})
+        for power in reversed(range(count.bit_length())):
+            is_passed = F.get(cuts, passed + (2**power - 1)) <= own_key
+            frame = frame.withColumn(_SLICE, passed + F.when(is_passed, 2**power).otherwise(0))
+        number = 2 * passed - F.get(cuts, passed - 1).eqNullSafe(own_key).cast("int")
+        # The generator keeps later filters from unfolding the steps into one vast expression.
+        return frame.withColumn(_SLICE, F.explode(F.array(number))).drop("_key")
 
-    def finish(passed: Column) -> Column:
-        return 2 * passed - F.get(cuts, passed - 1).eqNullSafe(key).cast("int")
-
-    binary_search_steps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    return F.aggregate(binary_search_steps, F.lit(0), advance, finish)
+    return add_slice
 
 
 def _slice_totals(sliced: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
-    """The ``weight`` within each slice of a group, before it, and in the whole group."""
+    """A slice's rows, and the ``weight`` within it, before it and in its whole group."""
     ordered = Window.partitionBy(*by).orderBy(_SLICE)
-    totals = sliced.groupBy(*by, _SLICE).agg(F.sum(weight).alias("_within"))
+    totals = sliced.groupBy(*by, _SLICE).agg(
+        F.count("*").alias("_rows"), F.sum(weight).alias("_within")
+    )
     return totals.withColumns(
         {
             "_before": F.sum("_within").over(_up_to_row(ordered)) - F.col("_within"),
