@@ -1,7 +1,7 @@
 """Arithmetic that treats null, NaN and infinity alike, as a missing value."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -47,6 +47,15 @@ def steady_mean(value: Column) -> Column:
     return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
 
 
+def steady_dispersion(measure: Callable[[Column], Column], value: Column) -> Column:
+    """An aggregate variance or deviation that is exactly zero for a constant column.
+
+    Merging the partial results of several tasks otherwise leaves a tiny residue, and dividing
+    by that gives a wild figure where there should be none.
+    """
+    return measure(value) * (F.min(value) < F.max(value)).cast("int")
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division of non-negative integers, without a detour through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -22,7 +22,9 @@ _ROWS_PER_GROUP = 2_000
 _MAX_LEAVES = 16
 
 
-def with_return_bands(rows: DataFrame, learn_from: Column, label: str = "stock_fwd_ret") -> DataFrame:
+def with_return_bands(
+    rows: DataFrame, learn_from: Column, label: str = "stock_fwd_ret"
+) -> DataFrame:
     """Add the :data:`BAND_LEVELS` of ``label``, learned from the rows that meet ``learn_from``."""
     outcome = F.col(label)
     quantiles = F.percentile_approx(outcome, list(BAND_LEVELS.values()), SKETCH_ACCURACY)

@@ -13,7 +13,7 @@ from pricestrata.defaults import HIT_THRESHOLD, N_FOLDS
 from pricestrata.functions.returns import hit_flag
 from pricestrata.models.elastic_net import Fit, Penalty, fit_constant, fit_elastic_net
 from pricestrata.models.linear import COEFFICIENT_COLUMNS
-from pricestrata.operators.folds import ExpandingFolds
+from pricestrata.operators.folds import ExpandingFolds, date_folds
 from pricestrata.operators.moments import (
     Moments,
     collect_moments,
@@ -87,12 +87,40 @@ def grid_search(
     rows = training.rows.withColumn("block", ExpandingFolds(training.size, folds).block())
     blocks = list(collect_moments(rows, ["block"]).values())
     *prefixes, all_rows = accumulate(blocks, Moments.merge)
+    return _cross_validate(grid, prefixes, blocks[1:], all_rows)
+
+
+def purged_grid_search(
+    rows: DataFrame, grid: Sequence[Penalty] = GRID, folds: int = N_FOLDS
+) -> GridSearch:
+    """Cross-validate ``grid`` over time; a fold trains on the labels known before its period.
+
+    Leading folds for which no label is known yet are left out. ``rows`` is read twice.
+    """
+    periods = date_folds(rows, folds)
+    tested_in = F.array_position(F.array(*[period.tests() for period in periods]), True)
+    trains_from = F.array_position(F.array(*[period.trains() for period in periods]), True)
+    marks = {"tested_in": tested_in, "trains_from": trains_from}
+    cells = collect_moments(rows.withColumns(marks), list(marks))
+
+    trains, tests = [], []
+    for fold in range(1, folds + 1):
+        if known := pooled(cell for (_, first), cell in cells.items() if 0 < first <= fold):
+            trains.append(known)
+            tests.append(pooled(cell for (tested, _), cell in cells.items() if tested == fold))
+    if not trains:
+        raise ValueError("the history is too short for any label to be known before a test period")
+    return _cross_validate(grid, trains, tests, pooled(cells.values()))
+
+
+def _cross_validate(
+    grid: Sequence[Penalty], trains: list[Moments], tests: list[Moments], all_rows: Moments
+) -> GridSearch:
     candidates = []
     for penalty in grid:
-        fits = [fit_elastic_net(prefix, penalty) for prefix in prefixes]
-        test_mses = [fit.mse(block) for fit, block in zip(fits, blocks[1:])]
-        candidates.append(Candidate(penalty, fits, test_mses))
-    return GridSearch(candidates, blocks[1:], all_rows)
+        fits = [fit_elastic_net(train, penalty) for train in trains]
+        candidates.append(Candidate(penalty, fits, list(map(Fit.mse, fits, tests))))
+    return GridSearch(candidates, tests, all_rows)
 
 
 def regularisation_path(rows: DataFrame, path: Sequence[Penalty] = PATH) -> DataFrame:

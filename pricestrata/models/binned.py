@@ -138,7 +138,9 @@ class BinnedRows:
     Use it in a ``with`` block, which frees the cache and the staged files.
     """
 
-    def __init__(self, rows: DataFrame, splits: Sequence[Split], features: Sequence[str] = FEATURES):
+    def __init__(
+        self, rows: DataFrame, splits: Sequence[Split], features: Sequence[str] = FEATURES
+    ):
         self.features = features
         marked = _mark(rows, splits, features)
         self.summaries = _summarise(marked, len(splits), features)
@@ -234,7 +236,8 @@ def _edges(points: Sequence[Sequence[float]], sizes: Sequence[int]) -> np.ndarra
 
 def _send(rows: DataFrame, task: Column, task_count: int) -> DataFrame:
     """Move each row to the partition with the number ``task``."""
-    return rows.withColumn("task", task.cast("int")).repartitionById(task_count, "task").drop("task")
+    addressed = rows.withColumn("task", task.cast("int"))
+    return addressed.repartitionById(task_count, "task").drop("task")
 
 
 def _pack(

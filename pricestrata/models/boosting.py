@@ -139,8 +139,12 @@ def boost(
     Without ``overlap`` a tree starts only when the one before is finished, as in the textbook
     algorithm, which takes a pass per level.
     """
-    places = [(split, slot) for slot in range(len(settings)) for split in range(len(rows.summaries))]
-    boosters = [_Booster(settings[slot], budget, rows.summaries[split], seed) for split, slot in places]
+    places = [
+        (split, slot) for slot in range(len(settings)) for split in range(len(rows.summaries))
+    ]
+    boosters = [
+        _Booster(settings[slot], budget, rows.summaries[split], seed) for split, slot in places
+    ]
 
     def request(model: int) -> Request:
         return Request(*places[model], boosters[model].pending, boosters[model].saplings)

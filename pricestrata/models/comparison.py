@@ -29,7 +29,7 @@ def compare_models(
     params: BoostParams = BoostParams(),
     rounds: int = FIXED_ROUNDS,
 ) -> DataFrame:
-    """Fit each of :data:`MODELS` on the labels known before ``period`` and test it on ``period``."""
+    """Fit each of :data:`MODELS` on the labels known before ``period``, and test it there."""
     used = rows.where(period.trains() | period.tests())
     role = F.when(period.tests(), "test").otherwise("train")
     moments = collect_moments(used.withColumn("role", role), ["role"])

@@ -75,8 +75,9 @@ class Fit:
     @property
     def objective(self) -> float:
         """The value of the objective at these weights."""
-        absolute, squared = np.abs(self.weights).sum(), self.weights @ self.weights
-        return float(self.train_mse / 2 + self.penalty.l1 * absolute + self.penalty.l2 * squared / 2)
+        lasso = self.penalty.l1 * np.abs(self.weights).sum()
+        ridge = self.penalty.l2 * np.square(self.weights).sum() / 2
+        return float(self.train_mse / 2 + lasso + ridge)
 
     def mse(self, rows: Moments) -> float:
         """The mean squared error on other ``rows``: its variance plus its squared mean."""
@@ -121,7 +122,7 @@ def fit_elastic_net(moments: Moments, penalty: Penalty = Penalty(), max_steps: i
         weights = _minimise_with_signs(matrix, pull - cost * signs, weights, signs)
 
     slope = pull - matrix @ weights
-    violation = np.where(weights == 0, np.abs(slope) - cost, np.abs(slope - cost * np.sign(weights)))
+    violation = np.abs(slope - cost * np.sign(weights)) - cost * (weights == 0)
     converged = bool(violation.max() <= CONVERGENCE_TOLERANCE * deviation)
     return Fit(penalty, moments, weights / scale, converged)
 

@@ -40,7 +40,7 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The prediction for a row; null if any feature is, even one without weight."""
-        terms = (F.col(name) * F.lit(weight).cast("double") for name, weight in self.weights.items())
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept).cast("double"))
 
     def score(self, features: DataFrame) -> DataFrame:

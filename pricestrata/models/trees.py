@@ -32,7 +32,8 @@ class Tree:
     def constant(cls, value: float = 0.0, cover: float = 0.0) -> Tree:
         """A tree that is a single leaf."""
         root = np.zeros(1, np.intp)
-        return cls(root, np.array([np.inf]), root, np.array([value], float), np.array([cover], float))
+        threshold, values, covers = np.array([[np.inf], [value], [cover]])
+        return cls(root, threshold, root, values, covers)
 
     @property
     def is_leaf(self) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Reports on what cleaning dropped, what it let through and what the history lacks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import TRADING_YEAR
@@ -152,8 +152,8 @@ def universe_coverage(bronze: DataFrame, securities: DataFrame) -> DataFrame:
     return (
         series_spans(bronze.where(F.col("ticker").isNotNull()))
         .join(securities.select("ticker", F.lit(True).alias("listed")), "ticker", "full")
-        .withColumn("status", status)
-        .select("ticker", F.zeroifnull("bar_count").alias("bar_count"), "first_date", "last_date", "status")
+        .select("ticker", "bar_count", "first_date", "last_date", status.alias("status"))
+        .fillna({"bar_count": 0})
     )
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pricestrata.functions.clock import first_day_known
 from pricestrata.functions.numeric import finite, is_positive
+from pricestrata.functions.returns import hit_flag
 from pricestrata.operators.asof import asof_join, asof_lookup
 from pricestrata.operators.ranking import with_midranks
-from pricestrata.schemas import KEY
+from pricestrata.schemas import KEY, LABEL
 from pricestrata.sources.scratch import stage
 
 TOP_GRADE = 5
@@ -61,7 +62,9 @@ def attach_signals(
     return signals.select(*bars.columns, *from_report[2:], *from_release[2:])
 
 
-def grade_securities(signals: DataFrame, pillars: Sequence[Pillar] = PILLARS) -> DataFrame:
+def grade_securities(
+    signals: DataFrame, pillars: Sequence[Pillar] = PILLARS, keep: Sequence[str] = KEY
+) -> DataFrame:
     """Score each signal by its percentile among the day's securities, and weigh the scores.
 
     A missing signal scores neutral, so every day's mean grade is the middle of the scale.
@@ -73,4 +76,19 @@ def grade_securities(signals: DataFrame, pillars: Sequence[Pillar] = PILLARS) ->
         score = F.coalesce(percentile, F.lit(NEUTRAL_SCORE))
         scores.append(score.alias(f"{name}_score"))
         grade += weight * score
-    return ranked.select(*KEY, *scores, (TOP_GRADE * grade).alias("grade"))
+    return ranked.select(*keep, *scores, (TOP_GRADE * grade).alias("grade"))
+
+
+def grade_outcomes(graded: DataFrame) -> DataFrame:
+    """Per year and whole grade, the excess return that followed; unlabelled bars don't count."""
+    # Rounding keeps the last bits of a sum from deciding a grade that lies on a whole number.
+    band = F.floor(F.round("grade", 9)).cast("int")
+    return (
+        graded.where(F.col(LABEL).isNotNull())
+        .groupBy(F.year("date").alias("year"), band.alias("grade_band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(LABEL).alias("mean_excess"),
+            F.avg(hit_flag(F.col(LABEL))).alias("hit_rate"),
+        )
+    )

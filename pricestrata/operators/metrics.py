@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricestrata.functions.numeric import ceil_div, correlation
+from pricestrata.functions.numeric import ceil_div, correlation, steady_dispersion
 from pricestrata.functions.returns import hit_flag
 from pricestrata.operators.ranking import OrderedGroups, with_midranks
 from pricestrata.schemas import LABEL
@@ -22,10 +22,11 @@ def regression_metrics(
 ) -> DataFrame:
     """``n_rows`` and the :func:`error_metrics` of the rows with both a label and a prediction."""
     error = F.col(label) - F.col(prediction)
+    variance = steady_dispersion(F.var_pop, F.col(label))
     return (
         scored.where(error.isNotNull())
         .groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), *error_metrics(F.avg(error * error), F.var_pop(label)))
+        .agg(F.count("*").alias("n_rows"), *error_metrics(F.avg(error * error), variance))
     )
 
 
@@ -43,10 +44,9 @@ def momentum_quintiles(rows: DataFrame) -> DataFrame:
 
 def information_coefficient(scored: DataFrame) -> DataFrame:
     """Each date's Spearman correlation between ``prediction`` and the realised excess return."""
-    predicted, realised = "prediction_rank", f"{LABEL}_rank"
-    spearman = correlation(
-        F.covar_pop(predicted, realised), F.var_pop(predicted), F.var_pop(realised)
-    )
+    ranks = F.col("prediction_rank"), F.col(f"{LABEL}_rank")
+    variances = [steady_dispersion(F.var_pop, rank) for rank in ranks]
+    spearman = correlation(F.covar_pop(*ranks), *variances)
     return (
         with_midranks(scored, ["prediction", LABEL], ["date"])
         .groupBy("date")

@@ -62,8 +62,13 @@ def moment_table(
         "position",
         F.count("*").alias("n_rows"),
         steady_mean(value).alias("mean"),
+        (F.min(value) < F.max(value)).alias("varies"),
         F.array(*[F.covar_pop(value, name) for name in columns]).alias("covariances"),
     )
+    # Rounding leaves a residue in the covariances of a constant column; make them exactly zero.
+    covariances = """transform(lines, own -> zip_with(
+        own.covariances, lines, (figure, other) -> if(own.varies AND other.varies, figure, 0)
+    )) AS covariances"""
     return (
         rows.select(*by, *columns, F.posexplode(values).alias("position", "value"))
         .groupBy(*by, "position")
@@ -71,7 +76,7 @@ def moment_table(
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
         .where("size(lines) > 0")
-        .selectExpr(*by, "lines[0].n_rows AS n_rows", "lines.mean AS means", "lines.covariances")
+        .selectExpr(*by, "lines[0].n_rows AS n_rows", "lines.mean AS means", covariances)
     )
 
 

@@ -110,10 +110,10 @@ def yearly_punctuality(days: DataFrame) -> DataFrame:
 
 def kpi_alerts(*yearly_reports: DataFrame) -> DataFrame:
     """Hold every column of the reports that has one of the :data:`TARGETS` against it."""
-    verdicts = [
-        report.select("year", F.inline(F.array(*map(_verdict, TARGETS.keys() & report.columns))))
-        for report in yearly_reports
-    ]
+    verdicts = []
+    for report in yearly_reports:
+        per_kpi = [_verdict(kpi) for kpi in TARGETS if kpi in report.columns]
+        verdicts.append(report.select("year", F.inline(F.array(*per_kpi))))
     columns = "kpi", "year", "observed", "target", "status"
     return reduce(DataFrame.unionByName, verdicts).select(*columns)
 
@@ -143,8 +143,9 @@ def _feature_name(columns: Sequence[str]) -> Column:
 
 def _bin_shares(up_to_edges: str, total: str) -> Column:
     """The share of values in each bin, from the counts up to and including each edge."""
+    size, floor = F.col(total), F.lit(_MIN_BIN_SHARE)
     return F.zip_with(
-        F.array_append(up_to_edges, F.col(total)),
+        F.array_append(up_to_edges, size),
         F.array_prepend(up_to_edges, 0),
-        lambda through, before: F.greatest((through - before) / F.col(total), F.lit(_MIN_BIN_SHARE)),
+        lambda through, before: F.greatest((through - before) / size, floor),
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import BENCHMARK
-from pricestrata.functions.numeric import ceil_div
+from pricestrata.functions.numeric import ceil_div, steady_dispersion
 from pricestrata.functions.returns import simple_return
 from pricestrata.operators.ranking import OrderedGroups
 from pricestrata.operators.series import latest_rows
+from pricestrata.schemas import KEY
 from pricestrata.sources.scratch import stage
 
 MONTHS_PER_YEAR = 12
@@ -36,7 +37,7 @@ def monthly_picks(scored: DataFrame, one_in: int = PICK_ONE_IN) -> DataFrame:
 
 def monthly_returns(bronze: DataFrame) -> DataFrame:
     """Each ticker's ``month_return``, where it has a price in that month and the one before."""
-    prices = _last_of_month(bronze.where(F.col("adj_close") > 0).select("ticker", "date", "adj_close"))
+    prices = _last_of_month(bronze.where(F.col("adj_close") > 0).select(*KEY, "adj_close"))
     months = Window.partitionBy("ticker").orderBy("month")
     is_adjacent = F.lag("month").over(months) == F.add_months("month", -1)
     change = simple_return(F.lag("adj_close").over(months), F.col("adj_close"))
@@ -68,7 +69,8 @@ def backtest(picks: DataFrame, bronze: DataFrame, benchmark: str = BENCHMARK) ->
 def information_ratio(months: DataFrame) -> DataFrame:
     """Annualised active return, tracking error and their ratio, per year of a :func:`backtest`."""
     active = MONTHS_PER_YEAR * F.avg("active_return")
-    tracking_error = F.stddev_samp("active_return") * math.sqrt(MONTHS_PER_YEAR)
+    deviation = steady_dispersion(F.stddev_samp, F.col("active_return"))
+    tracking_error = deviation * math.sqrt(MONTHS_PER_YEAR)
     return months.groupBy(F.year("month").alias("year")).agg(
         F.count("*").alias("month_count"),
         active.alias("annual_active_return"),
@@ -78,7 +80,7 @@ def information_ratio(months: DataFrame) -> DataFrame:
 
 
 def alpha_hit_rate(picks: DataFrame) -> DataFrame:
-    """Per year, the mean ``sector_excess`` of the picks and the share of them that are a ``hit``."""
+    """Per year, the picks' mean ``sector_excess`` and the share of them that are a ``hit``."""
     return picks.groupBy(F.year("month").alias("year")).agg(
         F.count("*").alias("pick_count"),
         F.count("sector_excess").alias("labelled_count"),

@@ -25,6 +25,16 @@ class Check:
     expected: int = 0
     passes: Callable[[Column, Column], Column] = eq
 
+    def outcome(self, table: DataFrame) -> Column:
+        """An aggregate struct of ``check_name``, ``observed``, ``expected`` and ``passed``."""
+        observed, expected = self.observe(table).cast("long"), F.lit(self.expected).cast("long")
+        return F.struct(
+            F.lit(self.name).alias("check_name"),
+            observed.alias("observed"),
+            expected.alias("expected"),
+            self.passes(observed, expected).alias("passed"),
+        )
+
 
 def expect_min_rows(minimum: int) -> Check:
     """The table has at least ``minimum`` rows."""
@@ -61,19 +71,8 @@ def raw_price_checks(min_rows: int = MIN_RAW_ROWS) -> list[Check]:
 
 def run_checks(table: DataFrame, checks: Sequence[Check], strict: bool = False) -> DataFrame:
     """One row per check. With ``strict``, any failure raises a :class:`QualityError` instead."""
-    outcomes = []
-    for check in checks:
-        observed = check.observe(table).cast("long")
-        expected = F.lit(check.expected).cast("long")
-        outcomes.append(
-            F.struct(
-                F.lit(check.name).alias("check_name"),
-                observed.alias("observed"),
-                expected.alias("expected"),
-                check.passes(observed, expected).alias("passed"),
-            )
-        )
-    results = table.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    outcomes = F.array(*[check.outcome(table) for check in checks])
+    results = table.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
     if strict and (failed := results.where(~F.col("passed")).collect()):
         details = [f"{r.check_name} (observed {r.observed}, expected {r.expected})" for r in failed]
         raise QualityError(f"failed checks: {'; '.join(details)}")

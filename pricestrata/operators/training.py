@@ -55,5 +55,5 @@ def number_rows(panel: DataFrame) -> Numbered:
     in_order = OrderedGroups(sizes, ["ticker"], largest_group=counts.get["tickers"])
     totals = in_order.running_total(F.col("size"), "through").frame
     earlier = stage(totals.selectExpr("ticker", "through - size AS earlier"))
-    ordinal = F.expr("earlier + place - 1 AS ordinal")
-    return Numbered(series.join(earlier, "ticker").select(ordinal, *panel.columns), counts.get["rows"])
+    numbered = series.join(earlier, "ticker").withColumn("ordinal", F.expr("earlier + place - 1"))
+    return Numbered(numbered.select("ordinal", *panel.columns), counts.get["rows"])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import SIGMAS
-from pricestrata.functions.numeric import log_cell, steady_mean
+from pricestrata.functions.numeric import log_cell, steady_dispersion, steady_mean
 from pricestrata.operators.winsorize import Spread
 from pricestrata.schemas import PRICES
 from pricestrata.sources.scratch import local_frame
@@ -72,7 +72,7 @@ def _measure(values: DataFrame, *finer: Column) -> pd.DataFrame:
         F.max(value).alias("high"),
         F.count("*").alias("rows"),
         steady_mean(value).alias("centre"),
-        F.var_pop(value).alias("variance"),
+        steady_dispersion(F.var_pop, value).alias("variance"),
     )
     return cells.drop("start", "part").toArrow().to_pandas()
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import SIGMAS
-from pricestrata.functions.numeric import any_of, clamp, steady_mean
+from pricestrata.functions.numeric import any_of, clamp, steady_dispersion, steady_mean
 from pricestrata.schemas import PRICES
 
 # A percentile sketch misses the true rank by at most one part in this many.
@@ -74,7 +74,7 @@ def bounds_report(
     rows = []
     for name, spread in measure_spreads(bars, columns).items():
         lower, upper = spread.bounds(sigmas)
-        figures = {"mean": spread.mean, "std": spread.std, "lower_bound": lower, "upper_bound": upper}
+        figures = dict(mean=spread.mean, std=spread.std, lower_bound=lower, upper_bound=upper)
         rows.append(
             F.struct(
                 F.lit(name).alias("column_name"),
@@ -163,5 +163,5 @@ def _spread(value: Column) -> Column:
     return F.struct(
         F.count(value).alias("value_count"),
         steady_mean(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
+        steady_dispersion(F.stddev_samp, value).alias("std"),
     )

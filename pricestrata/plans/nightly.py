@@ -64,8 +64,9 @@ def score_feed(warehouse: Warehouse, feed: DataFrame, model: LinearModel) -> int
     refresh_layers(warehouse)
 
     delivered = deliveries.usable_deliveries(feed).select("ticker").distinct()
-    latest = latest_rows(warehouse.read(tables.GOLD_FEATURES).join(delivered, "ticker", "left_semi"))
-    scores = stage(model.score(latest).select(*KEY, "model_id", "momentum_12m", "prediction"))
+    features = warehouse.read(tables.GOLD_FEATURES).join(delivered, "ticker", "left_semi")
+    latest = model.score(latest_rows(features))
+    scores = stage(latest.select(*KEY, "model_id", "momentum_12m", "prediction"))
     prediction = F.col("prediction")
     ranked = OrderedGroups(scores, [prediction.isNull(), -prediction, "ticker"]).position("place")
     rank = F.when(prediction.isNotNull(), F.col("place")).alias("score_rank")
@@ -108,14 +109,29 @@ def grade_run(warehouse: Warehouse, inputs: Inputs, model: LinearModel) -> None:
         commit.replace(tables.PRICE_TARGETS, price_targets(scored, bronze))
         commit.replace(tables.EXPLANATIONS, linear_shap(model, latest))
         commit.replace(tables.KPIS, kpi_table(scored, features, bronze, inputs))
+        commit.append(tables.GRADE_RUNS, _run_record(commit.read(tables.GRADES), model))
     log.info("published grades, price targets, explanations and alerts")
 
 
+def _run_record(grades: DataFrame, model: LinearModel) -> DataFrame:
+    """The latest day graded, and whether its grades are ready before they are due."""
+    deadline, now = grade_deadline(F.max("date")), F.current_timestamp()
+    return grades.agg(
+        F.max("date").alias("date"),
+        F.lit(model.model_id).cast("long").alias("model_id"),
+        deadline.alias("deadline"),
+        now.alias("ready_at"),
+        (now < deadline).alias("is_on_time"),
+    )
+
+
 def scorecard(snapshot: Snapshot) -> DataFrame:
     """Each covered ticker's latest grade and its deadline, with target, main cause and alerts."""
     strongest = F.max(F.struct(F.abs("shap").alias("size"), "feature", "shap"))
-    causes = snapshot.read(tables.EXPLANATIONS).groupBy(*KEY).agg(
-        strongest["feature"].alias("top_feature"), strongest["shap"].alias("top_shap")
+    causes = (
+        snapshot.read(tables.EXPLANATIONS)
+        .groupBy(*KEY)
+        .agg(strongest["feature"].alias("top_feature"), strongest["shap"].alias("top_shap"))
     )
     alerts = (
         snapshot.read(tables.KPIS)

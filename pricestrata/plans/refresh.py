@@ -51,7 +51,7 @@ def refresh_silver(warehouse: Warehouse) -> int:
 
 
 def refresh_gold(warehouse: Warehouse) -> int:
-    """Rewrite the features and labels that changed silver bars reach; returns the labels written."""
+    """Rewrite the features and labels that changed silver bars reach, and count the labels."""
     with warehouse.commit() as commit:
         recipe = commit.note(GOLD_RECIPE)
         if recipe is None:

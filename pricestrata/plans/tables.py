@@ -45,5 +45,6 @@ BAR_HISTORY = Table("serving", "bar_history")
 
 # Monitoring.
 KPIS = Table("monitoring", "kpis")
+GRADE_RUNS = Table("monitoring", "grade_runs")
 FEED_QUALITY = Table("monitoring", "feed_quality", ("hour_start",))
 FEED_QUALITY_SEEN = Table("monitoring", "feed_quality_seen")

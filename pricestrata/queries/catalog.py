@@ -54,7 +54,8 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

@@ -41,7 +41,9 @@ def sector_excess_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = gold.with_sector_excess(
         gold.stock_returns(market.silver), market.read("securities"), market.read("sector_prices")
     )
-    return compared.select(*KEY, "sector", "stock_fwd_ret", "sector_fwd_ret", "sector_excess", "hit")
+    return compared.select(
+        *KEY, "sector", "stock_fwd_ret", "sector_fwd_ret", "sector_excess", "hit"
+    )
 
 
 def base_currency_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import BENCHMARK
-from pricestrata.operators.grades import attach_signals, grade_securities
+from pricestrata.operators import grades
 from pricestrata.operators.targets import price_targets
 from pricestrata.plans import tables
 from pricestrata.queries.market import Market
-from pricestrata.schemas import KEY
+from pricestrata.schemas import KEY, LABEL
 from pricestrata.sources.scratch import stage
 
 
@@ -22,7 +22,14 @@ def security_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every covered security's daily grade from 0 to 5, with the four scores behind it."""
     market = Market(spark, data_dir)
     signals = _with_signals(market, market.features.select(*KEY, "momentum_12m"))
-    return market.publish(tables.GRADES, grade_securities(signals))
+    return market.publish(tables.GRADES, grades.grade_securities(signals))
+
+
+def grade_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether higher grades were followed by higher excess returns, year by year."""
+    market = Market(spark, data_dir)
+    signals = _with_signals(market, market.panel.select(*KEY, "momentum_12m", LABEL))
+    return grades.grade_outcomes(grades.grade_securities(signals, keep=["date", LABEL]))
 
 
 def price_target_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +40,5 @@ def price_target_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_signals(market: Market, bars: DataFrame) -> DataFrame:
-    return attach_signals(bars, *map(market.read, ("securities", "filings", "macro_releases")))
+    public_figures = map(market.read, ("securities", "filings", "macro_releases"))
+    return grades.attach_signals(bars, *public_figures)

@@ -48,7 +48,7 @@ def gold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of every layer rebuilt from the downloads; of raw alone if that fails its checks."""
+    """A summary of every layer rebuilt from the downloads; of raw alone if it fails a check."""
     market = Market(spark, data_dir)
     downloads, securities = market.read("vendor_files"), market.read("securities")
     try:

@@ -9,15 +9,15 @@ from pricestrata.models.explain import linear_shap
 from pricestrata.models.linear import COEFFICIENT_COLUMNS
 from pricestrata.operators.folds import last_fold
 from pricestrata.operators.moments import total_moments
-from pricestrata.operators.training import TRAINING_COLUMNS, number_rows
+from pricestrata.operators.training import number_rows
 from pricestrata.plans import registry, tables, training
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY
-from pricestrata.sources.scratch import local_frame, stage
+from pricestrata.sources.scratch import local_frame
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One elastic net fitted to its optimum, as loaded after saving; no row without training rows."""
+    """One elastic net at its optimum, as loaded after saving; no row without training rows."""
     market = Market(spark, data_dir)
     moments = total_moments(market.complete_rows)
     if moments is None:
@@ -33,8 +33,13 @@ def elastic_net_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.grid_search(Market(spark, data_dir).training).scores(spark)
 
 
+def purged_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same grid on folds over time, where no candidate has seen the period it is tested on."""
+    return baseline.purged_grid_search(Market(spark, data_dir).dated_rows).scores(spark)
+
+
 def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline at ever smaller penalties, showing when each feature enters and what it gains."""
+    """The baseline at ever smaller penalties: when each feature enters and what it gains."""
     return baseline.regularisation_path(Market(spark, data_dir).complete_rows)
 
 
@@ -68,8 +73,7 @@ def sector_elastic_nets(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the baseline does in each year when fitted only to the labels known before it."""
     market = Market(spark, data_dir)
-    rows = stage(market.complete_rows.select(*TRAINING_COLUMNS, "label_end"))
-    backtest = baseline.WalkForward(rows)
+    backtest = baseline.WalkForward(market.dated_rows)
     return backtest.report(market.publish(tables.BACKTEST_PREDICTIONS, backtest.predictions()))
 
 
@@ -95,8 +99,9 @@ def explain_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekend run: a newly trained baseline, loaded again, with its feature importance."""
     market = Market(spark, data_dir)
+    report_path = market.report_path("importance")
     model_id, importance = training.weekend_run(
-        market.warehouse, "weekend", market.report_path("importance"), market.training, market.features
+        market.warehouse, "weekend", report_path, market.training, market.features
     )
     saved = registry.saved_rows(market.warehouse.snapshot(), tables.LINEAR_MODELS, model_id).first()
     shared = [F.lit(saved[name]).alias(name) for name in ("alpha", "l1_ratio", "intercept")]

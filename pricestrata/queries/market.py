@@ -8,7 +8,7 @@ from pricestrata.defaults import BACKFILL_END, BACKFILL_START
 from pricestrata.models.linear import LinearModel, model_in_use
 from pricestrata.operators import gold
 from pricestrata.operators.cleaning import clean_bars
-from pricestrata.operators.training import Numbered, complete_rows
+from pricestrata.operators.training import TRAINING_COLUMNS, Numbered, complete_rows
 from pricestrata.operators.winsorize import clip, sigma_bounds
 from pricestrata.plans.training import training_set
 from pricestrata.sources import vendor
@@ -61,6 +61,11 @@ class Market(Inputs):
         """The rows of the panel that a model can learn from."""
         return complete_rows(self.panel)
 
+    @cached_property
+    def dated_rows(self) -> DataFrame:
+        """The complete rows with the day on which each label becomes known, staged."""
+        return stage(self.complete_rows.select(*TRAINING_COLUMNS, "label_end"))
+
     @cached_property
     def training(self) -> Numbered:
         """The complete rows, numbered in training order."""

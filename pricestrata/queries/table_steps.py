@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricestrata.defaults import BENCHMARK
-from pricestrata.operators import cleaning, gold, series
+from pricestrata.defaults import BENCHMARK, MIN_RAW_ROWS
+from pricestrata.operators import cleaning, gold, quality, series
 from pricestrata.operators.audits import series_spans
 from pricestrata.plans import tables
 from pricestrata.plans.ingest import append_raw
@@ -63,6 +63,26 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_export(spark, path, spans.schema)
 
 
+def expect_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source of bars has enough rows."""
+    return _check_sources(Market(spark, data_dir), quality.expect_min_rows(MIN_RAW_ROWS))
+
+
+def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source of bars names a ticker in every row."""
+    return _check_sources(Market(spark, data_dir), quality.expect_not_null("ticker"))
+
+
+def expect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source of bars has exactly the raw table's columns, in order."""
+    return _check_sources(Market(spark, data_dir), quality.expect_columns(BARS.names))
+
+
+def expect_has_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source of bars has a date column."""
+    return _check_sources(Market(spark, data_dir), quality.expect_has_column("date"))
+
+
 def cast_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bars in their declared types, with missing prices as null."""
     raw = Market(spark, data_dir).read_as_stored("raw_prices")
@@ -81,9 +101,8 @@ def dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the history, the downloads and the feed together, matched by column name."""
-    market = Market(spark, data_dir)
-    parts = market.read("raw_prices"), market.downloaded_bars, market.read("nightly_bars")
-    return cleaning.null_missing(reduce(DataFrame.unionByName, map(cleaning.cast_schema, parts)))
+    parts = map(cleaning.cast_schema, _bar_sources(Market(spark, data_dir)).values())
+    return cleaning.null_missing(reduce(DataFrame.unionByName, parts))
 
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +176,24 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         for layer, rows in layers.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def _bar_sources(market: Market) -> dict[str, DataFrame]:
+    return {
+        "history": market.read_as_stored("raw_prices"),
+        "downloads": market.downloaded_bars,
+        "feed": market.read_as_stored("nightly_bars"),
+    }
+
+
+def _check_sources(market: Market, check: quality.Check) -> DataFrame:
+    """The outcome of ``check`` for each source, with the number of rows that it speaks for."""
+    outcomes = [
+        bars.agg(
+            F.lit(source).alias("source"),
+            F.count("*").alias("row_count"),
+            check.outcome(bars).alias("outcome"),
+        )
+        for source, bars in _bar_sources(market).items()
+    ]
+    return reduce(DataFrame.unionByName, outcomes).select("source", "row_count", "outcome.*")

@@ -51,10 +51,12 @@ def stage(frame: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions inside the block. Lost blocks are recomputed."""
+    is_callers = frame.is_cached
     try:
-        yield frame.persist()
+        yield frame if is_callers else frame.persist()
     finally:
-        frame.unpersist()
+        if not is_callers:
+            frame.unpersist()
 
 
 def local_frame(

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds the cells of all files by position, so a vendor that reorders its
 columns would silently swap prices. Here each file's header decides where its cells go. All
-parsing is done by built-in expressions, file by file, without a shuffle.
+parsing is done by built-in expressions, file by file; lines are never shuffled.
 """
 
 from datetime import date
@@ -56,6 +56,7 @@ def inspect_files(downloads: DataFrame, tickers: DataFrame | None = None) -> Dat
     The status is the first that applies of 'empty', 'bad_header' (a required name is absent or
     repeated), 'unlisted' (not among ``tickers``, if those are given) and 'loaded'.
     """
+    downloads = _spread(downloads)
     if tickers is None:
         files = downloads.withColumn("listed", F.lit(True))
     else:
@@ -146,6 +147,13 @@ def audit_files(files: DataFrame, start: date, end: date | None) -> DataFrame:
     )
 
 
+def _spread(downloads: DataFrame) -> DataFrame:
+    """Deal the downloads out if, compressed, they fill fewer partitions than there are cores."""
+    cores = downloads.sparkSession.sparkContext.defaultParallelism
+    is_narrow = not downloads.isStreaming and downloads.rdd.getNumPartitions() < cores
+    return downloads.repartition(cores, "file_id") if is_narrow else downloads
+
+
 def _lines() -> Column:
     return F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
 

@@ -53,13 +53,15 @@ def _update_latest_bars(commit: Commit, batch: DataFrame) -> None:
 def _update_feed_quality(commit: Commit, batch: DataFrame) -> None:
     classified = deliveries.classify_deliveries(batch)
     seen = _seen_since(commit, tables.FEED_QUALITY_SEEN, classified, "hour_start")
+    marked = classified.join(seen.withColumn("was_seen", F.lit(True)), "delivery_id", "left")
     is_new = F.isnull("was_seen")
-    with cached(classified.join(seen.withColumn("was_seen", F.lit(True)), "delivery_id", "left")) as marked:
+    with cached(marked):
         added = deliveries.hourly_counts(marked, is_new)
         commit.create(tables.FEED_QUALITY, added.schema)
         earlier = commit.read(tables.FEED_QUALITY).join(added, "hour_start", "left_semi")
+        hours = added.unionByName(earlier).groupBy("hour_start")
         sums = [F.sum(name).alias(name) for name in added.columns if name != "hour_start"]
-        commit.upsert(tables.FEED_QUALITY, added.unionByName(earlier).groupBy("hour_start").agg(*sums))
+        commit.upsert(tables.FEED_QUALITY, hours.agg(*sums))
         commit.append(tables.FEED_QUALITY_SEEN, marked.where(is_new))
 
 

@@ -179,6 +179,7 @@ def _clipped_prices(commit: Commit) -> DataFrame:
     bronze = commit.read(tables.BRONZE)
     frozen = commit.note(FROZEN_BOUNDS, {"version": 0})
     if commit.was_replaced(tables.BRONZE, frozen["version"]):
-        frozen = {"version": commit.version(tables.BRONZE), "bounds": winsorize.sigma_bounds(bronze)}
+        bounds = winsorize.sigma_bounds(bronze)
+        frozen = {"version": commit.version(tables.BRONZE), "bounds": bounds}
         commit.set_note(FROZEN_BOUNDS, frozen)
     return winsorize.clip(bronze, frozen["bounds"])

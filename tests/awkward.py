@@ -37,7 +37,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "securities": _securities(),
         "filings": _filings(dice),
         "sector_prices": [
-            bar | {"sector": sector} for sector in ("ore", "oil") for bar in _series(dice, sector) * 2
+            bar | {"sector": sector}
+            for sector in ("ore", "oil")
+            for bar in _series(dice, sector) * 2
         ],
         "fx_rates": [
             {"date": day, "currency": currency, "rate": _figure(dice, 1, 3)}
@@ -98,7 +100,9 @@ def _instant(day: date, hours: float) -> datetime:
 
 def _downloads(dice: random.Random, bars: list[dict]) -> list[dict]:
     spoilers = ["", "null", "NaN", "1e3", " 4", "2.5", "-0.5", "2023-02-30", "1,2"]
-    files = [("A", None), ("A", ""), ("A", "\r\n\n"), ("A", "<html>"), ("A", "Date,Open,Open\n1,2,3")]
+    files = [
+        ("A", None), ("A", ""), ("A", "\r\n\n"), ("A", "<html>"), ("A", "Date,Open,Open\n1,2,3")
+    ]
     for ticker in ["SPY", "SPY", "UNLISTED", *STOCKS]:
         header = dice.sample([*HEADERS, "Dividends"], len(HEADERS) + 1)
         lines = [""] * dice.randrange(2) + [",".join(header)]
@@ -116,7 +120,11 @@ def _downloads(dice: random.Random, bars: list[dict]) -> list[dict]:
 
 def _deliveries(dice: random.Random, history: list[dict], new_bars: list[dict]) -> list[dict]:
     corrections = [_damaged(dice, bar, 1) for bar in dice.sample(history + new_bars * 9, 120)]
-    late = [history[0] | {"ticker": ticker, "date": DAYS[n]} for ticker in ("A", "SPY") for n in range(301, 380, 2)]
+    late = [
+        history[0] | {"ticker": ticker, "date": DAYS[n]}
+        for ticker in ("A", "SPY")
+        for n in range(301, 380, 2)
+    ]
     hot = [_damaged(dice, new_bars[3], 0.3) for _ in range(300)]
     strays = [new_bars[0] | {"date": None}, new_bars[1] | {"ticker": "NEW"}]
     bars = [*new_bars, *corrections, *late, *hot, *strays]
@@ -133,9 +141,16 @@ def _deliveries(dice: random.Random, history: list[dict], new_bars: list[dict])
 
 
 def _securities() -> list[dict]:
-    venues, currencies, sectors = ["N", "S", None], ["QDL", "QMK", "QYN", None], ["ore", "oil", "oil", "tin", None]
+    venues, currencies, sectors = ["N", "S", None], ["QDL", "QMK", "QYN", None], [
+        "ore", "oil", "oil", "tin", None
+    ]
     return [
-        {"ticker": ticker, "venue": venues[n % 3], "currency": currencies[n % 4], "sector": sectors[n % 5]}
+        {
+            "ticker": ticker,
+            "venue": venues[n % 3],
+            "currency": currencies[n % 4],
+            "sector": sectors[n % 5],
+        }
         for n, ticker in enumerate(["SPY", *STOCKS[:-1], "NO BARS"])
     ]
 
@@ -176,6 +191,11 @@ def _models(dice: random.Random) -> list[dict]:
     weights |= {"w_volume": 1e-12, "w_momentum_12m": 0.2, "w_low": 0.0, "w_high": 0.0}
     variants = [weights | {"w_open": math.nan}, dict.fromkeys(weights, 0.0), weights, weights]
     return [
-        {"model_id": number, "saved_at": _instant(DAYS[min(number, 2)], 0), "intercept": 0.01, **each}
+        {
+            "model_id": number,
+            "saved_at": _instant(DAYS[min(number, 2)], 0),
+            "intercept": 0.01,
+            **each,
+        }
         for number, each in enumerate(variants)
     ]

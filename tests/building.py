@@ -31,7 +31,9 @@ def delivery(delivery_id: int, minute: int, **changes) -> dict:
 
 def frame(spark, records, schema=BARS):
     """``records`` as a DataFrame."""
-    return local_frame(spark, [[record[name] for name in schema.names] for record in records], schema)
+    return local_frame(
+        spark, [[record[name] for name in schema.names] for record in records], schema
+    )
 
 
 def feed(spark, *deliveries):
@@ -47,7 +49,10 @@ def column(rows, name, order="date") -> list:
 def training_frame(spark, values: np.ndarray, labels: np.ndarray):
     """Numbered training rows from one line of ``values`` per feature."""
     ordinals = np.arange(len(labels))
-    keys = {"ticker": [f"T{n // 100:04}" for n in ordinals], "date": [day(int(n % 100)) for n in ordinals]}
+    keys = {
+        "ticker": [f"T{n // 100:04}" for n in ordinals],
+        "date": [day(int(n % 100)) for n in ordinals],
+    }
     columns = {"ordinal": ordinals, **keys, **dict(zip(FEATURES, values)), LABEL: labels}
     return spark.createDataFrame(pa.table(columns))
 

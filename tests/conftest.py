@@ -13,7 +13,9 @@ from tests.comparing import run_sql
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR to test on")
+    parser.addoption(
+        "--tables", default="sf0.001", help="the folder under TEST_DATA_DIR to test on"
+    )
 
 
 @pytest.fixture(scope="session")

@@ -136,9 +136,13 @@ def test_validation_rows_decide_only_how_many_trees_are_kept(spark, fit):
     values, labels = VALUES.copy(), LABELS.copy()
     values[:, TRAIN:] *= 2
     labels[TRAIN:] = 0
-    [stopped] = fit_splits(training_frame(spark, values, labels), [held_out()], budget=Budget(45, 3))
+    [stopped] = fit_splits(
+        training_frame(spark, values, labels), [held_out()], budget=Budget(45, 3)
+    )
     assert (stopped.best_round, len(stopped.curve)) == (1, 5)
-    np.testing.assert_allclose(predict(stopped.model), predict(replace(fit.model, trees=fit.model.trees[:2])))
+    np.testing.assert_allclose(
+        predict(stopped.model), predict(replace(fit.model, trees=fit.model.trees[:2]))
+    )
 
 
 def test_summing_on_the_cluster_and_storing_residuals_change_nothing(rows, fit, monkeypatch):
@@ -146,11 +150,15 @@ def test_summing_on_the_cluster_and_storing_residuals_change_nothing(rows, fit,
     monkeypatch.setattr(binned, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(boosting, "MAX_PENDING_TREES", 1)
     with BinnedRows(rows, [Split(F.lit(True)), held_out()]) as prepared:
-        [_, [_, again]] = boost(prepared, [BoostParams(num_leaves=2), BoostParams()], Budget(4, None))
+        [_, [_, again]] = boost(
+            prepared, [BoostParams(num_leaves=2), BoostParams()], Budget(4, None)
+        )
     np.testing.assert_allclose(again.curve, fit.curve[:5])
 
 
-@pytest.mark.parametrize("labels", [np.full(100, 0.1), LABELS[:30]], ids=["constant", "too few rows"])
+@pytest.mark.parametrize(
+    "labels", [np.full(100, 0.1), LABELS[:30]], ids=["constant", "too few rows"]
+)
 def test_without_a_possible_split_the_mean_is_predicted(spark, labels):
     fit = fit_all_rows(training_frame(spark, VALUES[:, : len(labels)], labels), rounds=2)
     np.testing.assert_allclose(predict(fit.model), labels.mean())
@@ -205,7 +213,8 @@ def test_bands_widen_where_returns_scatter_and_hold_on_unseen_rows(spark):
     unseen = bands[bands.ordinal >= 9_000]
     widths = (unseen.return_high - unseen.return_low).groupby(unseen.momentum_12m > 0).mean()
     assert widths[True] > 2 * widths[False]
-    assert unseen.outcome.between(unseen.return_low, unseen.return_high).mean() == pytest.approx(0.8, abs=0.03)
+    is_inside = unseen.outcome.between(unseen.return_low, unseen.return_high)
+    assert is_inside.mean() == pytest.approx(0.8, abs=0.03)
 
 
 @pytest.mark.parametrize("share", [0.0, 1.0])

@@ -21,15 +21,19 @@ def test_from_raw_prices_to_explained_models(run, warehouse, data_dir, tmp_path,
     assert run("predict", "--boosted") == 0
     assert run("explain", "--out", tmp_path / "importance") == 0
     assert run("export", "--out", tmp_path / "panel") == 0
-    assert run("sql", "SELECT count(*) FROM serving_predictions JOIN gold_labels USING (ticker, date)") == 0
+    statement = "SELECT count(*) FROM serving_predictions JOIN gold_labels USING (ticker, date)"
+    assert run("sql", statement) == 0
     assert f"|{warehouse.read(tables.GOLD_FEATURES).count()} " in capsys.readouterr().out
 
 
 def test_loading_chosen_tickers_and_dates(run, warehouse, awkward_dir):
-    source = "--data", awkward_dir, "--tickers", "A", "a", "--start", "2024-01-01", "--end", "2024-02-01"
+    january = "--start", "2024-01-01", "--end", "2024-02-01"
+    source = "--data", awkward_dir, "--tickers", "A", "a", *january
     assert run("ingest", *source) == 0
     loaded = warehouse.read(tables.RAW)
-    assert {(row.ticker, f"{row.date:%Y-%m}") for row in loaded.collect()} == {("A", "2024-01"), ("a", "2024-01")}
+    assert {(row.ticker, f"{row.date:%Y-%m}") for row in loaded.collect()} == {
+        ("A", "2024-01"), ("a", "2024-01")
+    }
     assert run("append", "--run-id", "again", *source) == 0
     assert_same_rows(warehouse.read(tables.RAW), loaded.union(loaded))
     assert run("reload", *source) == 0
@@ -37,7 +41,9 @@ def test_loading_chosen_tickers_and_dates(run, warehouse, awkward_dir):
 
 
 def test_a_refused_job_exits_with_an_error_and_says_why(run, awkward_dir, caplog):
-    assert (run("ingest"), run("import-raw", "--data", awkward_dir), run("check", "--strict")) == (1, 0, 1)
+    assert run("ingest") == 1
+    assert run("import-raw", "--data", awkward_dir) == 0
+    assert run("check", "--strict") == 1
     assert "needs --data" in caplog.text and "ticker_not_null" in caplog.text
 
 

@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -67,13 +67,14 @@ def test_one_feature_has_a_closed_form():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@example(seed=406, size=5, alpha=1e-4, l1_ratio=0.9)
 @given(
     seed=st.integers(0, 2**32),
     size=st.sampled_from([1, 2, 5, 200]),
     alpha=st.sampled_from([1e-4, 0.01, 1.0]),
     l1_ratio=st.sampled_from([0.0, 0.1, 0.9]),
 )
-def test_the_optimum_is_reached_on_collinear_and_unevenly_scaled_features(seed, size, alpha, l1_ratio):
+def test_the_optimum_is_reached_on_collinear_and_uneven_features(seed, size, alpha, l1_ratio):
     random = np.random.default_rng(seed)
     prices = random.lognormal(4, 1, size) * random.normal(1, 0.001, (4, size))
     values = np.vstack([prices, prices[0], random.lognormal(14, 1, size), random.normal(size=size)])
@@ -81,13 +82,20 @@ def test_the_optimum_is_reached_on_collinear_and_unevenly_scaled_features(seed,
     penalty = Penalty(alpha, l1_ratio)
     fit = fit_elastic_net(moments_of(columns), penalty)
     best = objective(columns, *brute_force(columns, penalty), penalty)
+    reached = objective(columns, fit.intercept, fit.weights, penalty)
     assert fit.converged
-    assert fit.objective == pytest.approx(best, rel=1e-7, abs=1e-9)
+    assert reached == pytest.approx(best, rel=1e-9, abs=1e-12)
+    # The reported figure comes from the covariances, so it can be no finer than their rounding.
+    factors = np.abs(np.append(fit.weights, 1))
+    rounding = np.finfo(float).eps * factors @ np.abs(fit.moments.covariance) @ factors
+    assert fit.objective == pytest.approx(reached, abs=4 * rounding)
 
 
 def test_a_pure_lasso_copes_with_identical_and_constant_features():
     rising = np.arange(10.0)
-    fit = fit_elastic_net(moments_of(np.array([rising, rising, np.ones(10), 2 * rising])), Penalty(0.1, 1))
+    fit = fit_elastic_net(
+        moments_of(np.array([rising, rising, np.ones(10), 2 * rising])), Penalty(0.1, 1)
+    )
     assert fit.converged
     assert (fit.weights[:2].sum(), fit.weights[2]) == (pytest.approx(2 - 0.1 / rising.var()), 0)
 
@@ -99,9 +107,15 @@ def test_mllib_agrees_where_the_features_are_well_conditioned(spark):
     # MLlib divides the ridge part of its penalty by the label's deviation.
     strength = penalty.l1 + penalty.l2 * labels.std()
     solver = LinearRegression(
-        labelCol=LABEL, regParam=strength, elasticNetParam=penalty.l1 / strength, standardization=False, tol=1e-12
+        labelCol=LABEL,
+        regParam=strength,
+        elasticNetParam=penalty.l1 / strength,
+        standardization=False,
+        tol=1e-12,
+    )
+    model = solver.fit(
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     )
-    model = solver.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows))
     fit = fit_elastic_net(total_moments(rows), penalty)
     assert fit.coefficients == pytest.approx([model.intercept, *model.coefficients], abs=1e-6)
 
@@ -150,7 +164,8 @@ def grid(training_rows):
     """The cross-validation grid, fitted fold by fold on the rows."""
     blocks, scores = training_rows.test_fold.fillna(-1), []
     for (candidate, penalty), fold in product(enumerate(GRID), range(5)):
-        train, test = columns_of(training_rows[blocks < fold]), columns_of(training_rows[blocks == fold])
+        train = columns_of(training_rows[blocks < fold])
+        test = columns_of(training_rows[blocks == fold])
         best = brute_force(train, penalty)
         sizes = train.shape[1], test.shape[1]
         errors = objective(train, *best, penalty), mse(test, *best)
@@ -160,11 +175,23 @@ def grid(training_rows):
 
 
 def test_the_grid_matches_fitting_each_fold_on_its_rows(spark, data_dir, grid):
-    np.testing.assert_allclose(linear.elastic_net_cv_scores(spark, data_dir).collect(), grid, rtol=1e-6)
+    np.testing.assert_allclose(
+        linear.elastic_net_cv_scores(spark, data_dir).collect(), grid, rtol=1e-6
+    )
     candidates = sorted(model_steps.elastic_net_cv(spark, data_dir).collect())
     np.testing.assert_allclose(candidates, grid[::5, [0, 2, 3, -1]], rtol=1e-6)
 
 
+def test_folds_over_time_train_only_on_labels_already_known(spark, data_dir, training_rows):
+    periods = run_sql(data_dir, "purged_date_folds").to_pandas().query("n_train > 0")
+    scores = linear.purged_cv_scores(spark, data_dir).where("candidate = 5").collect()
+    for row, period in zip(scores, periods.sort_values("fold").itertuples(), strict=True):
+        train = training_rows[training_rows.label_end < period.test_start]
+        test = training_rows[training_rows.date.between(period.test_start, period.test_end)]
+        assert (row.n_train, row.n_test) == (period.n_train, period.n_test)
+        assert row.test_mse == pytest.approx(mse(columns_of(test), *brute_force(columns_of(train))))
+
+
 def test_the_winner_is_refitted_on_all_rows(spark, data_dir, training_rows, grid):
     [row] = linear.train_elastic_net(spark, data_dir).collect()
     winner = grid[grid[:, -1].argmin()]
@@ -172,11 +199,14 @@ def test_the_winner_is_refitted_on_all_rows(spark, data_dir, training_rows, grid
     assert_optimal(row, columns_of(training_rows), Penalty(row.alpha, row.l1_ratio))
     last_block = columns_of(training_rows[training_rows.test_fold == 4])
     error = mse(last_block, *coefficients(row))
-    assert (row.last_fold_mse, row.last_fold_r2) == pytest.approx((error, 1 - error / last_block[-1].var()))
+    assert (row.last_fold_mse, row.last_fold_r2) == pytest.approx(
+        (error, 1 - error / last_block[-1].var())
+    )
 
 
 def test_the_weekend_run_explains_the_model_that_it_trained(spark, data_dir, training_rows, grid):
-    report = linear.retrain_and_explain(spark, data_dir).toPandas().set_index("feature").loc[list(FEATURES)]
+    report = linear.retrain_and_explain(spark, data_dir).toPandas()
+    report = report.set_index("feature").loc[list(FEATURES)]
     columns, penalty = columns_of(training_rows), Penalty(*grid[grid[:, -1].argmin(), 2:4])
     reached = objective(columns, report.intercept.iloc[0], report.weight.to_numpy(), penalty)
     assert reached == pytest.approx(objective(columns, *brute_force(columns, penalty), penalty))
@@ -186,7 +216,9 @@ def test_the_weekend_run_explains_the_model_that_it_trained(spark, data_dir, tra
 
 
 def test_each_year_is_predicted_from_labels_known_before_it(spark, data_dir, training_rows):
-    years, known_in = (pd.to_datetime(training_rows[name]).dt.year for name in ("date", "label_end"))
+    years, known_in = (
+        pd.to_datetime(training_rows[name]).dt.year for name in ("date", "label_end")
+    )
     report = linear.walk_forward_backtest(spark, data_dir).collect()
     assert sorted(row.year for row in report) == sorted(set(years))
     for row in report:
@@ -211,6 +243,10 @@ def test_models_are_compared_on_a_purged_later_period(spark, data_dir, training_
     mean, net, trees = results = boosted.model_comparison(spark, data_dir).collect()
     assert {row[1:3] for row in results} == {(train.shape[1], test.shape[1])}
     for row, model in ((mean, (train[-1].mean(), np.zeros(7))), (net, brute_force(train))):
-        assert (row.train_rmse**2, row.test_rmse**2) == pytest.approx((mse(train, *model), mse(test, *model)))
+        assert (row.train_rmse**2, row.test_rmse**2) == pytest.approx(
+            (mse(train, *model), mse(test, *model))
+        )
     assert trees.train_rmse < mean.train_rmse
-    assert [row for row in results if row.is_winner] == [min(results, key=lambda row: row.test_rmse)]
+    assert [row for row in results if row.is_winner] == [
+        min(results, key=lambda row: row.test_rmse)
+    ]

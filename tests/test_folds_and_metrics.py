@@ -32,7 +32,9 @@ def test_five_folds_need_six_rows(spark, size):
 
 
 def test_labels_that_reach_into_a_test_period_are_purged(spark):
-    rows = local_frame(spark, [(day(on), day(on + 3)) for on in range(1, 13)], "date date, label_end date")
+    rows = local_frame(
+        spark, [(day(on), day(on + 3)) for on in range(1, 13)], "date date, label_end date"
+    )
     plan = folds.purged_fold_plan(rows).orderBy("fold").collect()
     assert plan[0] == (0, day(3), day(4), 2, 0, 2)
     assert plan[4] == (4, day(11), day(12), 2, 7, 3)
@@ -72,7 +74,7 @@ def test_moments_of_groups_pool_to_those_of_all_rows_despite_a_large_offset(spar
 
 
 def test_a_constant_column_or_no_rows_give_no_correlation(spark):
-    rows = local_frame(spark, [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0)], "flat double, rising double")
+    rows = spark.range(0, 1_000, numPartitions=21).selectExpr("0.11D AS flat", "id AS rising")
     pairs = correlation_table(rows, rows.columns).collect()
     assert [pair.correlation for pair in pairs] == [None, None, None, 1.0]
     assert {pair[2:] for pair in correlation_table(rows.limit(0), rows.columns).collect()} == {

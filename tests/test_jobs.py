@@ -41,14 +41,19 @@ def versions(warehouse):
 def history(spark):
     """Twenty days of three series, in which day 8 is missing."""
     days = [on for on in range(1, 21) if on != 8]
-    return frame(spark, [bar(t, on, 10.0 + on * n % 7) for n, t in enumerate(["A", "B", "MKT"], 1) for on in days])
+    return frame(
+        spark,
+        [bar(t, on, 10.0 + on * n % 7) for n, t in enumerate(["A", "B", "MKT"], 1) for on in days],
+    )
 
 
 def test_a_backfill_publishes_its_counts_and_what_it_set_aside(warehouse, inputs, awkward_dir):
     report = ingest.backfill_raw(warehouse, inputs.read("vendor_files"), inputs.read("securities"))
     audit = run_sql(awkward_dir, "vendor_file_audit").to_pandas()
     loaded = audit[audit.loaded_rows > 0].groupby("ticker").loaded_rows.sum()
-    assert report == (loaded.sum(), len(loaded), audit.bad_lines.sum(), (audit.status != "loaded").sum())
+    assert report == (
+        loaded.sum(), len(loaded), audit.bad_lines.sum(), (audit.status != "loaded").sum()
+    )
     assert dict(warehouse.read(tables.LOAD_COUNTS).collect()) == loaded.to_dict()
 
 
@@ -56,7 +61,8 @@ def test_a_batch_is_appended_once_and_only_with_all_columns(spark, warehouse):
     batch = frame(spark, [bar(), bar()])
     with stop_at(tables.RAW):
         ingest.append_raw(warehouse, batch, "monday")
-    assert [ingest.append_raw(warehouse, batch, name) for name in ("monday", "monday", "tuesday")] == [2, 0, 2]
+    added = [ingest.append_raw(warehouse, batch, name) for name in ("monday", "monday", "tuesday")]
+    assert added == [2, 0, 2]
     with pytest.raises(MissingColumnsError):
         ingest.append_raw(warehouse, batch.drop("close"), "wednesday")
     assert warehouse.read(tables.RAW).count() == 4
@@ -71,7 +77,9 @@ def test_a_reloaded_range_loses_even_the_days_that_the_batch_lacks(spark, wareho
     assert warehouse.read(tables.RAW).count() == 7
     for _ in range(2):
         ingest.replace_ranges(warehouse, frame(spark, batch))
-        assert_same_rows(warehouse.read(tables.RAW), frame(spark, [bar(on=1), bar(on=5), *batch, *others]))
+        assert_same_rows(
+            warehouse.read(tables.RAW), frame(spark, [bar(on=1), bar(on=5), *batch, *others])
+        )
 
 
 def test_a_stopped_rebuild_resumes_without_redoing_finished_layers(warehouse, inputs, tmp_path):
@@ -83,9 +91,13 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_layers(warehouse, in
 
     layers.rebuild(warehouse, "first", *source)
     assert finished.items() < versions(warehouse).items()
-    downloaded = write_tables(tmp_path, {"raw_prices": run_sql(inputs.folder, "ingest_raw_backfill").to_pylist()})
+    downloaded = write_tables(
+        tmp_path, {"raw_prices": run_sql(inputs.folder, "ingest_raw_backfill").to_pylist()}
+    )
     for table in (tables.BRONZE, *DERIVED):
-        assert_same_rows(warehouse.read(table), run_sql(downloaded, f"{table.namespace}_{table.name}"))
+        assert_same_rows(
+            warehouse.read(table), run_sql(downloaded, f"{table.namespace}_{table.name}")
+        )
 
     layers.rebuild(warehouse, "second", *source)
     assert not finished.items() & versions(warehouse).items()
@@ -97,7 +109,8 @@ def test_the_rebuild_summary_describes_each_layer(spark, data_dir, tmp_path):
     summary = {row.layer: row for row in layer_queries.full_rebuild(spark, data_dir).collect()}
     assert set(summary) == set(layers.LAYERS)
     for layer, (table, name) in layers.LAYERS.items():
-        rows = (raw if layer == "raw" else run_sql(downloaded, f"{table.namespace}_{table.name}")).to_pandas()
+        expected = raw if layer == "raw" else run_sql(downloaded, f"{table.namespace}_{table.name}")
+        rows = expected.to_pandas()
         shape = len(rows), rows.ticker.nunique(), rows.date.min(), rows.date.max()
         assert summary[layer][1:] == (*shape, rows[name].count(), pytest.approx(rows[name].mean()))
 
@@ -107,11 +120,15 @@ def test_nothing_is_built_on_raw_that_fails_its_checks(spark, warehouse, inputs,
         layers.rebuild(warehouse, "run", inputs.read("vendor_files"), start=day(1), end=day(2))
     assert not warehouse.snapshot().exists(tables.BRONZE)
     nothing = write_tables(tmp_path, {"vendor_files": [], "securities": []})
-    assert layer_queries.full_rebuild(spark, nothing).collect() == [("raw", 0, 0, None, None, 0, None)]
+    assert layer_queries.full_rebuild(spark, nothing).collect() == [
+        ("raw", 0, 0, None, None, 0, None)
+    ]
 
 
 def test_an_older_or_replayed_delivery_never_overwrites_a_newer_one(spark, warehouse):
-    newest = feed(spark, delivery(7, 5, price=7.0), delivery(6, 5, price=6.0), delivery(9, 9, volume=0))
+    newest = feed(
+        spark, delivery(7, 5, price=7.0), delivery(6, 5, price=6.0), delivery(9, 9, volume=0)
+    )
     nightly.merge_feed(warehouse, newest)
     merged = warehouse.snapshot().version(tables.BRONZE)
     nightly.merge_feed(warehouse, feed(spark, delivery(8, 4, price=8.0)).union(newest))
@@ -165,35 +182,48 @@ def test_features_are_never_published_without_their_labels(spark, warehouse):
 def test_scoring_twice_adds_no_second_score(warehouse, inputs, awkward_dir):
     build_layers(warehouse, inputs.read("raw_prices"), GoldRules())
     for _ in range(2):
-        nightly.score_feed(warehouse, inputs.read("nightly_bars"), model_in_use(inputs.read("linear_models")))
+        nightly.score_feed(
+            warehouse, inputs.read("nightly_bars"), model_in_use(inputs.read("linear_models"))
+        )
     assert_same_rows(warehouse.read(tables.SCORES), run_sql(awkward_dir, "nightly_scoring"))
 
 
 def test_a_weekend_run_trains_once_and_keeps_older_models(spark, warehouse, inputs, tmp_path):
     build_layers(warehouse, inputs.read("raw_prices"), GoldRules())
-    runs = [training.weekend_run(warehouse, run, str(tmp_path / "report")) for run in ("w1", "w1", "w2")]
+    runs = [
+        training.weekend_run(warehouse, run, str(tmp_path / "report")) for run in ("w1", "w1", "w2")
+    ]
     assert [model_id for model_id, _ in runs] == [1, 1, 2]
-    assert [registry.load_linear(warehouse.snapshot(), wanted).model_id for wanted in (1, None)] == [1, 2]
+    assert registry.load_linear(warehouse.snapshot(), 1).model_id == 1
+    assert registry.load_linear(warehouse.snapshot()).model_id == 2
 
-    [report] = Path(current_export(spark, str(tmp_path / "report")).removeprefix("file:")).glob("*.csv")
+    folder = current_export(spark, str(tmp_path / "report"))
+    [report] = Path(folder.removeprefix("file:")).glob("*.csv")
     header, *lines = report.read_text().splitlines()
     assert header == "feature,mean_abs_shap"
-    assert [line.split(",")[0] for line in lines] == column(runs[-1][1], "feature", "importance_rank")
+    assert [line.split(",")[0] for line in lines] == column(
+        runs[-1][1], "feature", "importance_rank"
+    )
 
 
 def test_the_grade_run_equals_the_single_queries_on_the_merged_bars(spark, awkward_dir, tmp_path):
     merged_bars = run_sql(awkward_dir, "nightly_upsert").to_pylist()
     merged = write_tables(tmp_path, awkward_tables() | {"raw_prices": merged_bars})
     grades, targets, kpis = (
-        run_sql(merged, name).to_pandas() for name in ("security_grades", "price_target_range", "kpi_alerts")
+        run_sql(merged, name).to_pandas() for name in (
+            "security_grades", "price_target_range", "kpi_alerts"
+        )
     )
-    expected = grades.sort_values("date").groupby("ticker").tail(1).merge(targets, how="left").set_index("ticker")
-    cards = nightly_queries.nightly_grade_run(spark, awkward_dir).toArrow().to_pandas().set_index("ticker")
+    latest = grades.sort_values("date").groupby("ticker").tail(1)
+    expected = latest.merge(targets, how="left").set_index("ticker")
+    cards = nightly_queries.nightly_grade_run(spark, awkward_dir).toPandas().set_index("ticker")
     assert sorted(cards.index) == sorted(expected.index)
     figures = ["grade", "prediction", "target_low", "target_mid", "target_high"]
     for ticker, card in cards.iterrows():
         assert card.date == expected.date[ticker]
-        assert list(card[figures]) == pytest.approx(list(expected.loc[ticker, figures]), nan_ok=True)
+        assert list(card[figures]) == pytest.approx(
+            list(expected.loc[ticker, figures]), nan_ok=True
+        )
         alerts = kpis[(kpis.year == card.date.year) & (kpis.status == "alert")]
         assert (card.alerts or "") == ",".join(sorted(alerts.kpi))
     assert cards.top_feature.notna().equals(cards.prediction.notna())

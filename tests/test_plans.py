@@ -48,8 +48,8 @@ def test_labels_read_three_columns_and_broadcast_the_benchmark(market, derive):
     }
 
 
-def test_parsing_splits_each_download_once_without_a_shuffle_or_python(market):
+def test_parsing_splits_each_download_once_and_shuffles_no_line(market):
     lines = vendor.parse_lines(vendor.inspect_files(market.read("vendor_files")))
     text = plan(vendor.bad_lines(lines))
     assert text.count("split(replace(body") == text.count("split(line") == 1
-    assert "Exchange" not in text and "Python" not in text
+    assert "Exchange" not in text[: text.index("posexplode")] and "Python" not in text

@@ -12,7 +12,9 @@ from tests.building import column, day, delivery, feed
 
 @pytest.mark.parametrize("join", [asof_join, asof_lookup])
 def test_the_best_fact_known_on_the_day_is_used(spark, join):
-    rows = [("A", day(1)), ("A", day(2)), ("A", day(4)), ("A", day(6)), (None, day(7)), ("B", day(8))]
+    rows = [
+        ("A", day(1)), ("A", day(2)), ("A", day(4)), ("A", day(6)), (None, day(7)), ("B", day(8))
+    ]
     facts = [
         ("A", day(2), 1, "first"),
         ("A", day(2), 1, "first"),
@@ -40,12 +42,15 @@ def test_a_figure_published_at_midnight_is_known_only_the_day_after(spark):
 def test_the_deadline_observes_daylight_saving(spark):
     days = local_frame(spark, zip([date(2024, 11, 1), date(2024, 11, 2)]), "date date")
     deadlines = days.select(grade_deadline(F.col("date"))).toArrow()[0].to_pylist()
-    assert deadlines == [datetime(2024, 11, 2, 10, tzinfo=UTC), datetime(2024, 11, 3, 11, tzinfo=UTC)]
+    assert deadlines == [
+        datetime(2024, 11, 2, 10, tzinfo=UTC), datetime(2024, 11, 3, 11, tzinfo=UTC)
+    ]
 
 
 def test_only_a_change_of_values_opens_a_version(spark):
     prices = {1: 10.0, 2: 10.0, 3: 11.0, 4: -1.0, 5: 10.0}
     deliveries = [delivery(number, number // 2, price=price) for number, price in prices.items()]
-    history = revision_history(feed(spark, *deliveries * 2)).orderBy("version").toArrow().to_pydict()
+    versions = revision_history(feed(spark, *deliveries * 2))
+    history = versions.orderBy("version").toArrow().to_pydict()
     assert history["delivery_id"] == [1, 3, 5]
     assert history["known_to"] == [*history["known_from"][1:], None]

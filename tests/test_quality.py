@@ -60,7 +60,8 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, request, folde
 
 def test_approximate_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     features = run_sql(data_dir, "gold_features").to_pandas()
-    long = features.assign(year=pd.to_datetime(features.date).dt.year).melt("year", FEATURES).dropna()
+    features["year"] = pd.to_datetime(features.date).dt.year
+    long = features.melt("year", FEATURES).dropna()
     groups = long.groupby(["variable", "year"])["value"]
     quantiles = monitoring.approx_feature_quantiles(spark, data_dir).collect()
     assert len(quantiles) == 7 * groups.ngroups

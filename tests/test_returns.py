@@ -68,7 +68,8 @@ def test_prices_are_carried_forward_only_and_within_a_ticker(spark):
 
 def test_a_bar_stays_valid_across_months_without_bars(spark):
     bars = frame(spark, [bar(on=5), bar(on=31), bar(on=95)])
-    assert column(stamp_validity(bars, close_intervals=True), "valid_to") == [day(31), day(95), None]
+    stamped = stamp_validity(bars, close_intervals=True)
+    assert column(stamped, "valid_to") == [day(31), day(95), None]
     snapshot = month_end_snapshot(bars).select("month_end", "bar_date", "age_days")
     assert sorted(snapshot.collect()) == [
         (date(2020, 1, 31), day(31), 0),
@@ -81,7 +82,8 @@ def test_a_bar_stays_valid_across_months_without_bars(spark):
 def test_trailing_figures_are_exact_again_once_a_wild_price_has_left_them(spark):
     prices = pd.Series(np.random.default_rng(0).uniform(9, 11, 23))
     prices[3] = 1e14
-    result = technical_features(frame(spark, series("A", prices)), bars=5).orderBy("date").toPandas()
+    silver = frame(spark, series("A", prices))
+    result = technical_features(silver, bars=5).orderBy("date").toPandas()
     volatility = prices.pct_change().rolling(5).apply(lambda year: year.std()) * 252**0.5
     np.testing.assert_allclose(result.volatility_12m, volatility, rtol=1e-12)
     np.testing.assert_allclose(result.average_12m, prices.rolling(5).apply(np.mean), rtol=1e-12)

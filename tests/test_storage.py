@@ -101,7 +101,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
-    tickers = [None, "", " ", " a ", "007", "null", 'a,"b"', '"', '""', "a\\", "#a", "a\nb", "a\r\nb", "工"]
+    tickers = [
+        None, "", " ", " a ", "007", "null", 'a,"b"', '"', '""', "a\\", "#a", "a\nb", "a\r\nb", "工"
+    ]
     prices = [None, 0.1 + 0.2, 5e-324, -1e300, math.inf]
     bars = frame(spark, [bar(ticker, n, prices[n % 5]) for n, ticker in enumerate(tickers)])
     bars = bars.select("ticker", "date", "close", "volume")

@@ -56,7 +56,9 @@ def assert_followers_are_current(stored, folder):
 
 def test_each_download_is_loaded_once_and_reaches_the_raw_layer(warehouse, inputs, run_roughly):
     tickers = inputs.read("securities")
-    run_roughly("vendor_files", lambda files: stream_downloads(files, warehouse, tickers), tables.BAD_LINES)
+    run_roughly(
+        "vendor_files", lambda files: stream_downloads(files, warehouse, tickers), tables.BAD_LINES
+    )
     expected = run_sql(inputs.folder, "stream_vendor_ingest")
     assert_same_rows(warehouse.read(tables.LANDED_BARS), expected)
     assert layers.raw_bars(warehouse.snapshot()).count() == expected.num_rows
@@ -66,7 +68,9 @@ def test_each_download_is_loaded_once_and_reaches_the_raw_layer(warehouse, input
 
 
 def test_latest_bars(warehouse, awkward_dir, run_roughly):
-    run_roughly("nightly_bars", lambda bars: feed.stream_latest_bars(bars, warehouse), tables.LATEST_BARS)
+    run_roughly(
+        "nightly_bars", lambda bars: feed.stream_latest_bars(bars, warehouse), tables.LATEST_BARS
+    )
     assert_same_rows(warehouse.read(tables.LATEST_BARS), run_sql(awkward_dir, "stream_latest_bars"))
     hours = run_sql(awkward_dir, "stream_feed_quality").to_pandas()
     unusable = hours.unkeyed_count.sum() + hours.invalid_count.sum()
@@ -74,18 +78,28 @@ def test_latest_bars(warehouse, awkward_dir, run_roughly):
 
 
 def test_feed_quality(warehouse, awkward_dir, run_roughly):
-    run_roughly("nightly_bars", lambda bars: feed.stream_feed_quality(bars, warehouse), tables.FEED_QUALITY)
-    assert_same_rows(warehouse.read(tables.FEED_QUALITY), run_sql(awkward_dir, "stream_feed_quality"))
+    run_roughly(
+        "nightly_bars", lambda bars: feed.stream_feed_quality(bars, warehouse), tables.FEED_QUALITY
+    )
+    assert_same_rows(
+        warehouse.read(tables.FEED_QUALITY), run_sql(awkward_dir, "stream_feed_quality")
+    )
 
 
 def test_bounds_scores_and_labels_follow_one_stream(warehouse, inputs, run_roughly):
     layers.build_bronze(warehouse, inputs.read("raw_prices"))
     followers = all_followers(inputs)
-    run_roughly("nightly_bars", lambda bars: history.follow_feed(bars, warehouse, followers), tables.LIVE_SCORES)
+    run_roughly(
+        "nightly_bars",
+        lambda bars: history.follow_feed(bars, warehouse, followers),
+        tables.LIVE_SCORES,
+    )
     assert_followers_are_current(warehouse.snapshot(), inputs.folder)
 
 
-def test_followers_catch_up_with_a_merge_made_while_they_were_stopped(spark, warehouse, inputs, tmp_path):
+def test_followers_catch_up_with_a_merge_made_while_they_were_stopped(
+    spark, warehouse, inputs, tmp_path
+):
     layers.build_bronze(warehouse, inputs.read("raw_prices"))
     (tmp_path / "nightly_bars.parquet").mkdir()
     silent = Inputs(spark, str(tmp_path)).stream("nightly_bars")

@@ -24,7 +24,8 @@ def parsed(spark, lines, name):
 
 
 def test_cells_are_bound_by_each_file_s_own_header(spark):
-    shuffled = "\r\n\nVolume,Note,Adj Close,Close,Low,High,Open,Date\r\n\r\n6,x,5,4,3,2,1,2020-01-02\r\n"
+    header = "Volume,Note,Adj Close,Close,Low,High,Open,Date"
+    shuffled = f"\r\n\n{header}\r\n\r\n6,x,5,4,3,2,1,2020-01-02\r\n"
     files = downloads(spark, f"{HEADER}\n{LINE}", shuffled)
     assert vendor.read_bars(files, None, day(1), None).collect() == [BAR, BAR]
     assert column(vendor.parse_lines(vendor.inspect_files(files)), "line_no", "file_id") == [2, 5]
@@ -32,7 +33,8 @@ def test_cells_are_bound_by_each_file_s_own_header(spark):
 
 def test_the_start_date_is_loaded_and_the_end_date_is_not(spark):
     body = "\n".join([HEADER, *(f"{day(on)},1,1,1,1,1,1" for on in range(1, 5))])
-    assert column(vendor.read_bars(downloads(spark, body), None, day(2), day(4)), "date") == [day(2), day(3)]
+    bars = vendor.read_bars(downloads(spark, body), None, day(2), day(4))
+    assert column(bars, "date") == [day(2), day(3)]
 
 
 def test_missing_cells_become_null(spark):
@@ -83,7 +85,8 @@ def test_a_bad_line_gets_the_first_reason_that_applies(spark):
     ],
 )
 def test_the_audit_accounts_for_every_line(spark, body, expected):
-    [audit] = vendor.audit_files(vendor.inspect_files(downloads(spark, body)), day(1), None).collect()
+    files = vendor.inspect_files(downloads(spark, body))
+    [audit] = vendor.audit_files(files, day(1), None).collect()
     assert audit[2:] == expected
 
 

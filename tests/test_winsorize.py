@@ -65,12 +65,15 @@ def test_trimming_matches_one_pass_at_a_time(spark, values):
 
 def test_trimming_fewer_than_two_values_gives_no_bounds(spark):
     results = converged_bounds(frame(spark, [bar(open=None)]), ["open", "close"]).collect()
-    assert results == [("open", 1, 0, 0, None, None, None, None), ("close", 1, 1, 0, 10, None, None, None)]
+    assert results == [
+        ("open", 1, 0, 0, None, None, None, None), ("close", 1, 1, 0, 10, None, None, None)
+    ]
 
 
 def test_percentile_bounds_are_within_a_thousandth_of_their_rank(spark, data_dir):
     order = [(name, "ascending") for name in KEY]
-    result = bounds.approx_percentile_winsorize(spark, data_dir).toArrow().sort_by(order).to_pandas()
+    clipped_bars = bounds.approx_percentile_winsorize(spark, data_dir)
+    result = clipped_bars.toArrow().sort_by(order).to_pandas()
     bronze = run_sql(data_dir, "bronze_prices").sort_by(order).to_pandas()
     for name in PRICES:
         values, lower, upper = bronze[name].dropna(), result[name].min(), result[name].max()
