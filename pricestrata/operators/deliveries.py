@@ -106,8 +106,9 @@ def classify_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(classified: DataFrame, is_new: Column) -> DataFrame:
-    """Per hour, all copies of the ``classified`` deliveries, and the new ones by class."""
+def hourly_counts(classified: DataFrame) -> DataFrame:
+    """Per hour, all copies of ``classified`` deliveries, and by class those not ``is_repeat``."""
+    is_new = ~F.col("is_repeat")
     return classified.groupBy("hour_start").agg(
         F.sum("copies").alias("row_count"),
         F.count_if(is_new).alias("delivery_count"),

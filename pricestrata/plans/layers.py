@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from pricestrata.defaults import BACKFILL_END, BACKFILL_START, SIGMAS
 from pricestrata.operators.cleaning import cast_schema, clean_bars
-from pricestrata.operators.gold import FEATURE_COLUMNS, LABEL_COLUMNS, GoldRules, gold_panel
+from pricestrata.operators.gold import GoldRules, gold_features, gold_labels
 from pricestrata.operators.quality import raw_price_checks, run_checks
 from pricestrata.operators.series import stamp_validity
 from pricestrata.operators.winsorize import Bounds, clip, sigma_bounds
 from pricestrata.plans import tables
 from pricestrata.plans.ingest import backfill_raw
 from pricestrata.schemas import BARS, LABEL
-from pricestrata.sources.scratch import cached
 from pricestrata.sources.warehouse import Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -98,10 +97,9 @@ def build_gold(
     with warehouse.commit() as commit:
         source_version = commit.version(tables.SILVER) if silver is None else 0
         silver = commit.read(tables.SILVER) if silver is None else silver
-        both = gold_panel(silver, rules).select(*dict.fromkeys(FEATURE_COLUMNS + LABEL_COLUMNS))
-        with cached(both):
-            rows = commit.replace(tables.GOLD_FEATURES, both.select(*FEATURE_COLUMNS))
-            commit.replace(tables.GOLD_LABELS, both.select(*LABEL_COLUMNS))
+        # Labels need three columns only; shuffling those again is cheaper than caching the panel.
+        rows = commit.replace(tables.GOLD_FEATURES, gold_features(silver, rules))
+        commit.replace(tables.GOLD_LABELS, gold_labels(silver, rules))
         commit.set_note(GOLD_RECIPE, {"source_version": source_version, "rules": asdict(rules)})
     log.info("%s and %s: %d rows each", tables.GOLD_FEATURES, tables.GOLD_LABELS, rows)
     return rows

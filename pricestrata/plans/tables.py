@@ -18,9 +18,9 @@ UNUSABLE_FILES = Table("raw", "unusable_files", ("file_id",))
 
 # The evening feed.
 APPLIED_DELIVERIES = Table("feed", "applied_deliveries", KEY)
+USABLE_DELIVERIES = Table("feed", "usable_deliveries")
 UNUSABLE_DELIVERIES = Table("feed", "unusable_deliveries", ("delivery_id",))
 LATEST_BARS = Table("feed", "latest_bars", KEY)
-LATEST_BARS_SEEN = Table("feed", "latest_bars_seen")
 
 # Tables that follow the live feed on top of the stored history.
 DAILY_SPREADS = Table("live", "daily_spreads", ("date", "column_name"))
@@ -47,4 +47,4 @@ BAR_HISTORY = Table("serving", "bar_history")
 KPIS = Table("monitoring", "kpis")
 GRADE_RUNS = Table("monitoring", "grade_runs")
 FEED_QUALITY = Table("monitoring", "feed_quality", ("hour_start",))
-FEED_QUALITY_SEEN = Table("monitoring", "feed_quality_seen")
+FEED_ARRIVALS = Table("monitoring", "feed_arrivals")

@@ -10,6 +10,7 @@ from pricestrata.operators import gold
 from pricestrata.operators.cleaning import clean_bars
 from pricestrata.operators.training import TRAINING_COLUMNS, Numbered, complete_rows
 from pricestrata.operators.winsorize import clip, sigma_bounds
+from pricestrata.plans import tables
 from pricestrata.plans.training import training_set
 from pricestrata.sources import vendor
 from pricestrata.sources.inputs import Inputs
@@ -81,6 +82,10 @@ class Market(Inputs):
         """The stocks' bars with their returns and the prediction of the model in use."""
         return self.model.score(gold.stock_returns(self.silver))
 
+    def store_bronze(self) -> DataFrame:
+        """Put the backfill's bronze rows in the warehouse, and return them as stored."""
+        return self.publish(tables.BRONZE, self.clean_bars)
+
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace ``table`` by ``rows`` and return them as stored."""
         self.warehouse.replace(table, rows)

@@ -13,7 +13,7 @@ from pricestrata.schemas import BAR_VALUES, KEY, LABEL
 def nightly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the feed is merged into it, with each bar kept, updated or inserted."""
     market = Market(spark, data_dir)
-    before = market.publish(tables.BRONZE, market.clean_bars)
+    before = market.store_bronze()
     nightly.merge_feed(market.warehouse, market.read_as_stored("nightly_bars"))
     origins = (
         market.warehouse.read(tables.APPLIED_DELIVERIES)
@@ -58,7 +58,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evening's score and rank for the latest bar of each delivered ticker."""
     market = Market(spark, data_dir)
-    market.warehouse.replace(tables.BRONZE, market.clean_bars)
+    market.store_bronze()
     nightly.score_feed(market.warehouse, market.read_as_stored("nightly_bars"), market.model)
     return market.warehouse.read(tables.SCORES)
 
@@ -66,6 +66,6 @@ def nightly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_grade_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning's scorecard after a whole night: grade, target, main cause and alerts."""
     market = Market(spark, data_dir)
-    market.warehouse.replace(tables.BRONZE, market.clean_bars)
+    market.store_bronze()
     nightly.grade_run(market.warehouse, market, market.model)
     return nightly.scorecard(market.warehouse.snapshot())

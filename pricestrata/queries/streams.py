@@ -52,6 +52,6 @@ def stream_matured_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _follow_feed(market: Market, follower: history.Follower) -> None:
-    market.warehouse.replace(tables.BRONZE, market.clean_bars)
+    market.store_bronze()
     stream = history.follow_feed(market.stream("nightly_bars"), market.warehouse, [follower])
     stream.awaitTermination()

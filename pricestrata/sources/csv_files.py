@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from pricestrata.sources.files import Folder
 
+_PREFIX = "export-"
+
 # RFC 4180 quoting, with white space kept as part of a value.
 _DIALECT = {
     "header": True,
@@ -34,7 +36,7 @@ def export_csv(
     whose size does not depend on the data.
     """
     exports = Folder(rows.sparkSession, path)
-    target = exports.path_of(_name(exports.count("export-*") + 1))
+    target = exports.path_of(_name(exports.highest_number(_PREFIX) + 1))
     ordered = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.sort(*order)
     ordered.select(*(columns or rows.columns)).write.options(**_DIALECT).csv(target)
     return target
@@ -43,7 +45,7 @@ def export_csv(
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the latest finished export at ``path``."""
     exports = Folder(spark, path)
-    for number in range(exports.count("export-*"), 0, -1):
+    for number in range(exports.highest_number(_PREFIX), 0, -1):
         if exports.has(f"{_name(number)}/_SUCCESS"):
             return exports.path_of(_name(number))
     raise FileNotFoundError(f"there is no finished export at {path}")
@@ -58,4 +60,4 @@ def read_export(spark: SparkSession, path: str, schema: str | StructType) -> Dat
 
 
 def _name(number: int) -> str:
-    return f"export-{number:06}"
+    return f"{_PREFIX}{number:06}"

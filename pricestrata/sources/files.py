@@ -26,10 +26,13 @@ class Folder:
         """Make this folder, or the folder ``name`` in it, if it is absent."""
         self._files.mkdirs(self._entry(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match the glob ``pattern``."""
-        matches = self._files.globStatus(self._entry(pattern))
-        return 0 if matches is None else len(matches)
+    def highest_number(self, prefix: str = "", suffix: str = "") -> int:
+        """The highest number among entries named with a zero-padded one; 0 if there are none."""
+        matches = self._files.globStatus(self._entry(f"{prefix}[0-9]*{suffix}"))
+        if not matches:
+            return 0
+        last = matches[len(matches) - 1].getPath().getName()
+        return int(last.removeprefix(prefix).removesuffix(suffix))
 
     def has(self, name: str) -> bool:
         """Whether the entry ``name`` exists."""

@@ -15,14 +15,14 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from pricestrata.functions.numeric import all_of
 from pricestrata.schemas import require_columns
@@ -35,6 +35,9 @@ _PUBLISHING = threading.Lock()
 # A table is rewritten once upserts may have superseded this share of its stored rows.
 COMPACT_AT_SHARE = 0.5
 
+# Beyond this many folders, the smaller half of them are merged into one.
+MAX_FOLDERS = 32
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a table while this one was changing it."""
@@ -54,16 +57,17 @@ class Table:
 
 @dataclass
 class _Listing:
-    """The folders that hold a table's rows, and those whose keys supersede earlier rows."""
+    """The folders that hold a table's rows, and those whose keys supersede earlier rows.
+
+    Both map a folder to the number of rows in it. An upsert's folder is in both.
+    """
 
     schema: dict
     key: list[str]
     version: int
     replaced_at: int
-    row_folders: list[str] = field(default_factory=list)
-    key_folders: list[str] = field(default_factory=list)
-    row_count: int = 0
-    key_count: int = 0
+    row_folders: dict[str, int] = field(default_factory=dict)
+    key_folders: dict[str, int] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -117,20 +121,21 @@ class Snapshot:
             raise LookupError(f"there is no table {table} in {self._root.path}")
         return self._listings[str(table)]
 
-    def _schema(self, table: Table) -> StructType:
-        return StructType.fromJson(self._listing(table).schema)
+    def _schema(self, table: Table, only: Sequence[str] = ()) -> StructType:
+        schema = StructType.fromJson(self._listing(table).schema)
+        return StructType([schema[name] for name in only or schema.names])
 
     def _live_rows(self, table: Table) -> DataFrame:
-        listing, schema = self._listing(table), self._schema(table)
-        rows = self._scan(listing.row_folders, schema.fields)
+        listing = self._listing(table)
+        rows = self._scan(table, listing.row_folders)
         if not listing.key_folders:
             return rows
-        newer = self._scan(listing.key_folders, [schema[name] for name in table.key])
-        same_key = all_of(rows[name].eqNullSafe(newer[name]) for name in table.key)
+        newer = self._scan(table, listing.key_folders, only=listing.key)
+        same_key = all_of(rows[name].eqNullSafe(newer[name]) for name in listing.key)
         return rows.join(newer, same_key & (rows[_WRITTEN_AT] < newer[_WRITTEN_AT]), "left_anti")
 
-    def _scan(self, folders: list[str], columns: list[StructField]) -> DataFrame:
-        schema = StructType([*columns, StructField(_WRITTEN_AT, LongType())])
+    def _scan(self, table: Table, folders: Collection[str], only: Sequence[str] = ()) -> DataFrame:
+        schema = self._schema(table, only).add(_WRITTEN_AT, LongType())
         if not folders:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._root.path_of, folders))
@@ -152,43 +157,39 @@ class Commit(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows``, bound by column name, and return their number."""
         self.create(table, rows.schema)
-        listing = self._listing(table)
-        folder, count = self._write(table, self._conform(table, rows, listing.version + 1))
-        if count:
-            listing.version += 1
-            listing.row_folders.append(folder)
-            listing.row_count += count
-        return count
+        return self._add(table, rows, self._listing(table).row_folders)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows``, one per key, in place of stored rows with the same key."""
         self._require_key(table)
-        self.create(table, rows.schema)
-        listing = self._listing(table)
-        had_rows = listing.row_count > 0
         count = self.append(table, rows)
-        if count and had_rows:
-            listing.key_folders.append(listing.row_folders[-1])
-            listing.key_count += count
+        listing = self._listing(table)
+        if count and len(listing.row_folders) > 1:
+            listing.key_folders[next(reversed(listing.row_folders))] = count
         return count
 
     def withdraw(self, table: Table, keys: DataFrame) -> None:
         """Hide every stored row whose key is among the distinct ``keys``."""
         self._require_key(table)
-        listing = self._listing(table)
-        conformed = self._conform(table, keys, listing.version + 1, only=table.key)
-        folder, count = self._write(table, conformed)
-        if count:
-            listing.version += 1
-            listing.key_folders.append(folder)
-            listing.key_count += count
+        self._add(table, keys, self._listing(table).key_folders, only=table.key)
 
     def compact(self, table: Table) -> None:
         """Rewrite ``table`` into one folder, without its superseded rows."""
         listing = self._listing(table)
-        folder, count = self._write(table, self._live_rows(table))
-        listing.row_folders, listing.row_count = [folder], count
-        listing.key_folders, listing.key_count = [], 0
+        listing.row_folders = self._write(table, self._live_rows(table))
+        listing.key_folders = {}
+
+    def tidy(self, table: Table) -> None:
+        """Keep ``table`` quick to read, rewriting no more of it than that takes."""
+        listing = self._listing(table)
+        if sum(listing.key_folders.values()) > COMPACT_AT_SHARE * sum(listing.row_folders.values()):
+            self.compact(table)
+        for folders, only in ((listing.row_folders, ()), (listing.key_folders, listing.key)):
+            if len(folders) > MAX_FOLDERS:
+                smaller = sorted(folders, key=folders.get)[: len(folders) // 2 + 1]
+                folders |= self._write(table, self._scan(table, smaller, only).hint("rebalance"))
+                for folder in smaller:
+                    del folders[folder]
 
     def set_note(self, name: str, value: Any) -> None:
         """Record the JSON value ``value`` if, and only if, the tables are published."""
@@ -200,19 +201,25 @@ class Commit(Snapshot):
         columns = schema.toNullable().jsonValue()
         self._listings[str(table)] = _Listing(columns, list(table.key), version, version)
 
-    def _conform(
-        self, table: Table, rows: DataFrame, version: int, only: tuple[str, ...] = ()
-    ) -> DataFrame:
-        schema = self._schema(table)
-        wanted = StructType([schema[name] for name in only or schema.names])
-        require_columns(rows, wanted.names, f"the batch for {table}")
-        return rows.to(wanted).withColumn(_WRITTEN_AT, F.lit(version).cast("long"))
+    def _add(
+        self, table: Table, rows: DataFrame, folders: dict[str, int], only: Sequence[str] = ()
+    ) -> int:
+        """Write ``rows`` as the table's next version and list them in ``folders``, unless empty."""
+        listing, schema = self._listing(table), self._schema(table, only)
+        require_columns(rows, schema.names, f"the batch for {table}")
+        version = F.lit(listing.version + 1).cast("long")
+        written = self._write(table, rows.to(schema).withColumn(_WRITTEN_AT, version))
+        if written:
+            listing.version += 1
+            folders |= written
+        return sum(written.values())
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """The new folder that holds ``rows``, with their number; nothing if there are none."""
         folder = f"{table.namespace}/{table.name}/{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._root.path_of(folder))
-        return folder, written.get["rows"]
+        counted = Observation()
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._root.path_of(folder))
+        return {folder: count} if (count := counted.get["rows"]) else {}
 
     @staticmethod
     def _require_key(table: Table) -> None:
@@ -230,7 +237,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The tables as last published."""
-        return Snapshot(self.root, *self._load(self._log.count("*.json")))
+        return Snapshot(self.root, *self._load(self._log.highest_number(suffix=".json")))
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table`` as last published."""
@@ -253,12 +260,10 @@ class Warehouse:
             self._publish(before, listings, notes)
 
     def tidy(self, *tables: Table) -> None:
-        """Compact those of ``tables`` in which many rows may have been superseded."""
+        """Apply :meth:`Commit.tidy` to those of ``tables`` that exist."""
         with self.commit() as commit:
             for table in filter(commit.exists, tables):
-                listing = commit._listing(table)
-                if listing.key_count > COMPACT_AT_SHARE * listing.row_count:
-                    commit.compact(table)
+                commit.tidy(table)
 
     def _load(self, number: int) -> tuple[dict[str, _Listing], dict[str, Any]]:
         if number == 0:
@@ -270,7 +275,7 @@ class Warehouse:
         """Add the changes to the newest state, which other tables' writers may have moved on."""
         with _PUBLISHING:
             while True:
-                number = self._log.count("*.json")
+                number = self._log.highest_number(suffix=".json")
                 stored_listings, stored_notes = self._load(number)
                 for name in listings:
                     if stored_listings.get(name) != before._listings.get(name):

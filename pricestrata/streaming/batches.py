@@ -13,13 +13,14 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     apply: Callable[[Commit, DataFrame], object],
-    upserted: Sequence[Table] = (),
+    written: Sequence[Table] = (),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Run ``apply`` on every batch: each ``interval``, or without one until the source is drained.
 
     Spark replays the last batch after a stop. A batch's number is therefore published in the
-    same commit as its effects, and a batch that is already in is skipped.
+    same commit as its effects, and a batch that is already in is skipped. The ``written`` tables
+    are tidied after each batch.
     """
     progress = f"stream/{name}"
 
@@ -28,7 +29,7 @@ def start_stream(
             if number > commit.note(progress, -1):
                 apply(commit, batch)
                 commit.set_note(progress, number)
-        warehouse.tidy(*upserted)
+        warehouse.tidy(*written)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

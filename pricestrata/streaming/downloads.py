@@ -31,5 +31,5 @@ def stream_downloads(
             commit.upsert(tables.BAD_LINES, vendor.bad_lines(lines))
         commit.upsert(tables.UNUSABLE_FILES, vendor.unusable_files(files))
 
-    set_aside = tables.BAD_LINES, tables.UNUSABLE_FILES
-    return start_stream(downloads, warehouse, "downloads", load, set_aside, interval)
+    written = tables.LANDED_BARS, tables.BAD_LINES, tables.UNUSABLE_FILES
+    return start_stream(downloads, warehouse, "downloads", load, written, interval)

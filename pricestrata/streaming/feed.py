@@ -5,14 +5,14 @@ ever retire Spark's own stream state. What has been seen is kept in tables inste
 executors no memory.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricestrata.functions.clock import utc_hour
 from pricestrata.operators import deliveries
 from pricestrata.plans import tables
-from pricestrata.schemas import BAR_VALUES, KEY
-from pricestrata.sources.scratch import cached
+from pricestrata.schemas import BAR_VALUES, DELIVERIES, KEY
 from pricestrata.sources.warehouse import Commit, Table, Warehouse
 from pricestrata.streaming.batches import start_stream
 
@@ -23,55 +23,62 @@ def stream_latest_bars(
     feed: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each bar's newest usable delivery, and the number of its distinct deliveries."""
-    upserted = tables.LATEST_BARS, tables.UNUSABLE_DELIVERIES
-    return start_stream(feed, warehouse, "latest_bars", _update_latest_bars, upserted, interval)
+    written = tables.LATEST_BARS, tables.USABLE_DELIVERIES, tables.UNUSABLE_DELIVERIES
+    return start_stream(feed, warehouse, "latest_bars", _update_latest_bars, written, interval)
 
 
 def stream_feed_quality(
     feed: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Count each hour's messages, and its distinct deliveries by class."""
-    upserted = [tables.FEED_QUALITY]
-    return start_stream(feed, warehouse, "feed_quality", _update_feed_quality, upserted, interval)
+    written = tables.FEED_QUALITY, tables.FEED_ARRIVALS
+    return start_stream(feed, warehouse, "feed_quality", _update_feed_quality, written, interval)
 
 
 def _update_latest_bars(commit: Commit, batch: DataFrame) -> None:
     commit.upsert(tables.UNUSABLE_DELIVERIES, deliveries.unusable_deliveries(batch))
-    usable = deliveries.usable_deliveries(batch).distinct()
-    seen = _seen_since(commit, tables.LATEST_BARS_SEEN, usable, "received_at")
-    with cached(usable.join(seen, "delivery_id", "left_anti")) as unseen:
-        new = unseen.withColumn("delivery_count", F.lit(1).cast("long")).select(*LATEST_BAR_COLUMNS)
-        commit.create(tables.LATEST_BARS, new.schema)
-        contenders = commit.read(tables.LATEST_BARS).join(new, list(KEY), "left_semi")
-        count = F.sum("delivery_count").alias("delivery_count")
-        commit.upsert(
-            tables.LATEST_BARS, deliveries.newest_deliveries(new.unionByName(contenders), count)
-        )
-        commit.append(tables.LATEST_BARS_SEEN, unseen)
+    commit.create(tables.USABLE_DELIVERIES, DELIVERIES)
+    seen = commit.read(tables.USABLE_DELIVERIES).where(F.col("received_at") >= _earliest(batch))
+    unseen = deliveries.usable_deliveries(batch).distinct().join(seen, "delivery_id", "left_anti")
+
+    new = _record(commit, tables.USABLE_DELIVERIES, unseen)
+    new = new.withColumn("delivery_count", F.lit(1).cast("long")).select(*LATEST_BAR_COLUMNS)
+    count = F.sum("delivery_count").alias("delivery_count")
+    contenders = _with_stored(commit, tables.LATEST_BARS, new)
+    commit.upsert(tables.LATEST_BARS, deliveries.newest_deliveries(contenders, count))
 
 
 def _update_feed_quality(commit: Commit, batch: DataFrame) -> None:
     classified = deliveries.classify_deliveries(batch)
-    seen = _seen_since(commit, tables.FEED_QUALITY_SEEN, classified, "hour_start")
-    marked = classified.join(seen.withColumn("was_seen", F.lit(True)), "delivery_id", "left")
-    is_new = F.isnull("was_seen")
-    with cached(marked):
-        added = deliveries.hourly_counts(marked, is_new)
-        commit.create(tables.FEED_QUALITY, added.schema)
-        earlier = commit.read(tables.FEED_QUALITY).join(added, "hour_start", "left_semi")
-        hours = added.unionByName(earlier).groupBy("hour_start")
-        sums = [F.sum(name).alias(name) for name in added.columns if name != "hour_start"]
-        commit.upsert(tables.FEED_QUALITY, hours.agg(*sums))
-        commit.append(tables.FEED_QUALITY_SEEN, marked.where(is_new))
-
-
-def _seen_since(commit: Commit, ledger: Table, batch: DataFrame, time: str) -> DataFrame:
-    """The ids in ``ledger`` that ``batch`` could repeat.
-
-    A repeat keeps the time of its original, so files from before the batch's earliest ``time``
-    are skipped.
-    """
-    commit.create(ledger, batch.select("delivery_id", time).schema)
-    earliest = batch.agg(F.unix_micros(F.min(time))).first()[0]
-    since = F.timestamp_micros(F.lit(earliest).cast("long"))
-    return commit.read(ledger).where(F.col(time) >= since).select("delivery_id")
+    commit.create(tables.FEED_ARRIVALS, classified.withColumn("is_repeat", F.lit(False)).schema)
+    seen = (
+        commit.read(tables.FEED_ARRIVALS)
+        .where(~F.col("is_repeat") & (F.col("hour_start") >= utc_hour(_earliest(batch))))
+        .select("delivery_id", F.lit(True).alias("is_repeat"))
+    )
+    arrivals = classified.join(seen, "delivery_id", "left").fillna({"is_repeat": False})
+
+    added = deliveries.hourly_counts(_record(commit, tables.FEED_ARRIVALS, arrivals))
+    sums = [F.sum(name).alias(name) for name in added.columns if name != "hour_start"]
+    hours = _with_stored(commit, tables.FEED_QUALITY, added).groupBy("hour_start")
+    commit.upsert(tables.FEED_QUALITY, hours.agg(*sums))
+
+
+def _earliest(batch: DataFrame) -> Column:
+    """The batch's first instant. A repeat keeps its original's, so older files can be skipped."""
+    micros = batch.agg(F.unix_micros(F.min("received_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def _record(commit: Commit, ledger: Table, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to ``ledger`` and return them as stored, so they are computed only once."""
+    before = commit.version(ledger)
+    commit.append(ledger, rows)
+    return commit.changes(ledger, since=before)
+
+
+def _with_stored(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` together with those of ``table`` that have the same keys."""
+    commit.create(table, rows.schema)
+    keys = rows.select(*table.key).distinct()
+    return rows.unionByName(commit.read(table).join(keys, list(table.key), "left_semi"))

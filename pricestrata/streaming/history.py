@@ -59,8 +59,8 @@ def follow_feed(
         apply_deliveries(commit, batch)
         _catch_up(commit, followers)
 
-    upserted = [*FEED_TABLES, *(follower.table for follower in followers)]
-    return start_stream(feed, warehouse, "history", apply, upserted, interval)
+    written = [*FEED_TABLES, *(follower.table for follower in followers)]
+    return start_stream(feed, warehouse, "history", apply, written, interval)
 
 
 @dataclass(frozen=True)

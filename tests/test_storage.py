@@ -77,6 +77,26 @@ def test_upserts_write_only_their_own_rows_and_survive_compaction(spark, warehou
         warehouse.tidy(PRICES)
 
 
+def test_many_small_upserts_are_merged_without_rewriting_the_bulk(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("pricestrata.sources.warehouse.MAX_FOLDERS", 2)
+    warehouse.replace(PRICES, frame(spark, [bar(on=on) for on in range(30)]))
+    bulk = set(warehouse.read(PRICES).inputFiles())
+    for price in range(6):
+        with warehouse.commit() as commit:
+            commit.upsert(PRICES, frame(spark, [bar(on=price % 4, price=price)]))
+        warehouse.tidy(PRICES)
+    assert column(warehouse.read(PRICES), "close") == [4, 5, 2, 3] + [10] * 26
+    files = set(warehouse.read(PRICES).inputFiles())
+    assert bulk < files and len({local_path(file).parent for file in files}) <= 4
+
+
+def test_the_newest_state_is_found_without_the_older_ones(spark, warehouse):
+    for price in (1.0, 2.0, 3.0):
+        warehouse.replace(PRICES, frame(spark, [bar(price=price)]))
+    min(local_path(warehouse.root.path).glob("_commits/*.json")).unlink()
+    assert column(warehouse.read(PRICES), "close") == [3.0]
+
+
 def test_writers_of_different_tables_merge_and_of_the_same_table_conflict(spark, warehouse):
     bars = frame(spark, [bar()])
     with warehouse.commit() as commit:
