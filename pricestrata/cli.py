@@ -24,7 +24,7 @@ from pricestrata.sources import vendor
 from pricestrata.sources.csv_files import export_csv
 from pricestrata.sources.inputs import Inputs
 from pricestrata.sources.scratch import local_frame
-from pricestrata.sources.warehouse import Warehouse
+from pricestrata.sources.warehouse import MissingTableError, Warehouse
 from pricestrata.streaming import feed, history
 from pricestrata.streaming.downloads import stream_downloads
 
@@ -323,7 +323,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.job(Run(SparkSession.getActiveSession() or build_session(options.master), options))
-    except (QualityError, MissingColumnsError, UsageError) as refusal:
+    except (QualityError, MissingColumnsError, MissingTableError, UsageError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

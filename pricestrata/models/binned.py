@@ -165,7 +165,9 @@ class BinnedRows:
 
     def tally(self, requests: Mapping[int, Request]) -> dict[int, Answer]:
         """Answer the ``requests`` of any number of models with one pass over the rows."""
-        tallies = self._current.chunks.mapInArrow(partial(_tally, requests), _TALLY_SCHEMA)
+        splits = ", ".join({str(request.split) for request in requests.values()})
+        chunks = self._current.chunks.where(f"split IN ({splits})")
+        tallies = chunks.mapInArrow(partial(_tally, requests), _TALLY_SCHEMA)
         total_bytes = 8 * sum(sum(request.sizes) for request in requests.values())
         copies = max(self._tasks)
         while copies > 1 and copies * total_bytes > MAX_COLLECTED_BYTES:

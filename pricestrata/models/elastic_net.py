@@ -8,6 +8,7 @@ The five prices are almost collinear, which stalls gradient and coordinate desce
 the optimum. An active-set method reaches it in a few linear solves.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from pricestrata.models.linear import LinearModel
 from pricestrata.operators.moments import Moments
 from pricestrata.schemas import FEATURES
 
+log = logging.getLogger(__name__)
+
 # Violations of the optimality conditions, as shares of the label's deviation: the least that
 # lets a feature enter, and the most that a converged fit may show.
 _ENTRY_TOLERANCE = 1e-12
@@ -124,6 +127,8 @@ def fit_elastic_net(moments: Moments, penalty: Penalty = Penalty(), max_steps: i
     slope = pull - matrix @ weights
     violation = np.abs(slope - cost * np.sign(weights)) - cost * (weights == 0)
     converged = bool(violation.max() <= CONVERGENCE_TOLERANCE * deviation)
+    if not converged:
+        log.warning("the fit for %s has not converged; its weights are not optimal", penalty)
     return Fit(penalty, moments, weights / scale, converged)
 
 

@@ -23,16 +23,16 @@ class Check:
     name: str
     observe: Callable[[DataFrame], Column]
     expected: int = 0
-    passes: Callable[[Column, Column], Column] = eq
+    passes: Callable[[Column, int], Column] = eq
 
     def outcome(self, table: DataFrame) -> Column:
         """An aggregate struct of ``check_name``, ``observed``, ``expected`` and ``passed``."""
-        observed, expected = self.observe(table).cast("long"), F.lit(self.expected).cast("long")
+        observed = self.observe(table).cast("long")
         return F.struct(
             F.lit(self.name).alias("check_name"),
             observed.alias("observed"),
-            expected.alias("expected"),
-            self.passes(observed, expected).alias("passed"),
+            F.lit(self.expected).cast("long").alias("expected"),
+            self.passes(observed, self.expected).alias("passed"),
         )
 
 

@@ -23,7 +23,7 @@ from pricestrata.plans import tables
 from pricestrata.plans.refresh import refresh_layers
 from pricestrata.schemas import BARS, DELIVERIES, KEY, require_columns
 from pricestrata.sources.inputs import Inputs
-from pricestrata.sources.scratch import stage
+from pricestrata.sources.scratch import scratch_scope, stage
 from pricestrata.sources.warehouse import Commit, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     warehouse.tidy(*FEED_TABLES)
 
 
+@scratch_scope()
 def score_feed(warehouse: Warehouse, feed: DataFrame, model: LinearModel) -> int:
     """Merge ``feed``, then score and rank the latest bar of each ticker that it delivered."""
     merge_feed(warehouse, feed)
@@ -92,6 +93,7 @@ def kpi_table(
     )
 
 
+@scratch_scope()
 def grade_run(warehouse: Warehouse, inputs: Inputs, model: LinearModel) -> None:
     """The whole night. Grades, price targets, explanations and alerts appear in one commit."""
     merge_feed(warehouse, inputs.read_as_stored("nightly_bars"))

@@ -14,7 +14,7 @@ from pricestrata.operators.series import stamp_validity
 from pricestrata.operators.winsorize import Bounds, clip, is_clipped, sigma_bounds
 from pricestrata.plans import tables
 from pricestrata.plans.layers import GOLD_RECIPE, SILVER_RECIPE, build_gold, build_silver
-from pricestrata.sources.scratch import stage
+from pricestrata.sources.scratch import scratch_scope, stage
 from pricestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,7 @@ def refresh_silver(warehouse: Warehouse) -> int:
     return rows
 
 
+@scratch_scope()
 def refresh_gold(warehouse: Warehouse) -> int:
     """Rewrite the features and labels that changed silver bars reach, and count the labels."""
     with warehouse.commit() as commit:

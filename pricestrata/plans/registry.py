@@ -1,7 +1,5 @@
 """Saving models as table rows and loading them again. Earlier versions are kept."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from pricestrata.plans import tables
 from pricestrata.sources.scratch import local_frame
 from pricestrata.sources.warehouse import Commit, Snapshot, Table
 
-log = logging.getLogger(__name__)
-
 LINEAR_FIT_SCHEMA = (
     f"alpha double, l1_ratio double, n_rows long, {COEFFICIENT_SCHEMA}, "
     "objective double, train_mse double, converged boolean"
@@ -23,8 +19,6 @@ LINEAR_FIT_SCHEMA = (
 
 def save_linear(commit: Commit, fit: Fit) -> int:
     """Add ``fit`` as the newest linear model, with how it was fitted, and return its id."""
-    if not fit.converged:
-        log.warning("the fit for %s has not converged; its weights are not optimal", fit.penalty)
     setting = fit.penalty.alpha, fit.penalty.l1_ratio, fit.moments.size
     outcome = fit.objective, fit.train_mse, fit.converged
     rows = local_frame(commit.spark, [(*setting, *fit.coefficients, *outcome)], LINEAR_FIT_SCHEMA)

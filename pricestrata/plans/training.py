@@ -25,6 +25,7 @@ from pricestrata.operators.training import (
 from pricestrata.plans import registry, tables
 from pricestrata.schemas import FEATURES
 from pricestrata.sources.csv_files import export_csv
+from pricestrata.sources.scratch import scratch_scope
 from pricestrata.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,7 @@ def stored_training_set(snapshot: Snapshot) -> Numbered:
     return training_set(pair_features_labels(features, labels))
 
 
+@scratch_scope()
 def train_baseline(
     warehouse: Warehouse, training: Numbered | None = None, run_id: str | None = None
 ) -> BaselineRun:
@@ -75,6 +77,7 @@ def train_baseline(
     return BaselineRun(model_id, outcome, refit)
 
 
+@scratch_scope()
 def train_boosted(
     warehouse: Warehouse, plan: SearchPlan = SearchPlan(), training: Numbered | None = None
 ) -> BoostedRun:
@@ -89,6 +92,7 @@ def train_boosted(
     return BoostedRun(model_id, trials, refit)
 
 
+@scratch_scope()
 def explain_model(model: LinearModel, features: DataFrame, report_path: str) -> DataFrame:
     """Rank the features on the last fold of ``features``, and replace the CSV report."""
     importance = linear_importance(model, last_fold(number_rows(features)))

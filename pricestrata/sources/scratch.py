@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pricestrata.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster shares for intermediate results.
@@ -30,8 +33,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
-    """A fresh folder under :func:`shared_root`."""
-    return ScratchFolder(spark, shared_root(spark))
+    """A fresh folder under :func:`shared_root`, for as long as the scope or application lasts."""
+    folder = ScratchFolder(spark, shared_root(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in the block, or decorated function, when it ends.
+
+    Whatever is to outlive the block must have been published or collected by then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def stage(frame: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:

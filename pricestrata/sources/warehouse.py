@@ -39,6 +39,10 @@ COMPACT_AT_SHARE = 0.5
 MAX_FOLDERS = 32
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that has not been built yet."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published a table while this one was changing it."""
 
@@ -118,7 +122,7 @@ class Snapshot:
 
     def _listing(self, table: Table) -> _Listing:
         if not self.exists(table):
-            raise LookupError(f"there is no table {table} in {self._root.path}")
+            raise MissingTableError(f"there is no table {table} in {self._root.path}")
         return self._listings[str(table)]
 
     def _schema(self, table: Table, only: Sequence[str] = ()) -> StructType:

@@ -41,7 +41,8 @@ def test_loading_chosen_tickers_and_dates(run, warehouse, awkward_dir):
 
 
 def test_a_refused_job_exits_with_an_error_and_says_why(run, awkward_dir, caplog):
-    assert run("ingest") == 1
+    assert run("ingest") == run("silver") == 1
+    assert "no table bronze.prices" in caplog.text
     assert run("import-raw", "--data", awkward_dir) == 0
     assert run("check", "--strict") == 1
     assert "needs --data" in caplog.text and "ticker_not_null" in caplog.text

@@ -1,6 +1,5 @@
 """The solver against brute force, and the linear queries against NumPy on the rows themselves."""
 
-import logging
 from itertools import product
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pricestrata.models.baseline import GRID
 from pricestrata.models.elastic_net import Penalty, fit_elastic_net
 from pricestrata.operators.moments import Moments, total_moments
-from pricestrata.plans import registry
+from pricestrata.plans import registry, tables
 from pricestrata.queries import boosted, linear, model_steps
 from pricestrata.schemas import FEATURES, LABEL, weight_column
 from tests.building import training_frame
@@ -120,13 +119,13 @@ def test_mllib_agrees_where_the_features_are_well_conditioned(spark):
     assert fit.coefficients == pytest.approx([model.intercept, *model.coefficients], abs=1e-6)
 
 
-def test_a_fit_that_has_not_converged_is_reported(warehouse, caplog):
+def test_a_fit_that_has_not_converged_is_reported_and_saved_as_such(warehouse, caplog):
     values = np.random.default_rng(0).normal(size=(7, 50))
     fit = fit_elastic_net(moments_of(np.vstack([values, values.sum(axis=0)])), max_steps=1)
-    with caplog.at_level(logging.WARNING), warehouse.commit() as commit:
+    with warehouse.commit() as commit:
         registry.save_linear(commit, fit)
-    assert not fit.converged
     assert "has not converged" in caplog.text
+    assert warehouse.read(tables.LINEAR_MODELS).first().converged is False
 
 
 def test_the_saved_fit_is_the_optimum(spark, data_dir, training_rows):

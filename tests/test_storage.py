@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.schemas import BARS, KEY, MissingColumnsError
 from pricestrata.sources.csv_files import current_export, export_csv, read_export
-from pricestrata.sources.scratch import shared_root, stage
+from pricestrata.sources.scratch import scratch_scope, shared_root, stage
 from pricestrata.sources.warehouse import ConcurrentWriteError, Table, Warehouse
 from tests.building import bar, column, day, frame
 from tests.comparing import assert_same_rows
@@ -114,6 +114,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert local_path(file).is_relative_to(local_path(shared_root(spark)))
 
 
+def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
+    outside = stage(frame(spark, [bar()]))
+    with scratch_scope():
+        [file, *_] = stage(outside).inputFiles()
+    assert not local_path(file).exists()
+    assert outside.count() == stage(outside).count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
