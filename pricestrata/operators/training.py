@@ -1,12 +1,10 @@
 """The rows that models learn from, and their order."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricestrata.functions.numeric import all_of, finite
 from pricestrata.functions.returns import series_window
 from pricestrata.operators.ranking import OrderedGroups
 from pricestrata.schemas import FEATURES, KEY, LABEL, require_columns
@@ -29,15 +27,10 @@ def pair_features_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     return features.join(labels, list(KEY))
 
 
-def is_complete(columns: Sequence[str] = FEATURES) -> Column:
-    """Whether a row has a finite value in each of ``columns``."""
-    return all_of(finite(F.col(name)).isNotNull() for name in columns)
-
-
 def complete_rows(panel: DataFrame) -> DataFrame:
     """The rows that have every feature and the label."""
     require_columns(panel, TRAINING_COLUMNS, "the training table")
-    return panel.where(is_complete((*FEATURES, LABEL)))
+    return panel.dropna(subset=(*FEATURES, LABEL))
 
 
 def number_rows(panel: DataFrame) -> Numbered:

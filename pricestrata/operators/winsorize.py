@@ -1,5 +1,6 @@
 """Clipping wild prices to bounds drawn from the prices themselves."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -29,8 +30,8 @@ class Spread(NamedTuple):
     std: float | None
 
     def bounds(self, sigmas: float = SIGMAS) -> Bounds:
-        """The mean minus and plus ``sigmas`` deviations, if there are two values or more."""
-        if self.std is None:
+        """The mean minus and plus ``sigmas`` deviations, if the deviation is defined."""
+        if self.std is None or not math.isfinite(self.std):
             return Bounds(None, None)
         return Bounds(self.mean - sigmas * self.std, self.mean + sigmas * self.std)
 

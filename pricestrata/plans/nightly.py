@@ -18,17 +18,16 @@ from pricestrata.operators.grades import attach_signals, grade_securities
 from pricestrata.operators.ranking import OrderedGroups
 from pricestrata.operators.series import latest_rows
 from pricestrata.operators.targets import TARGET_PERCENTS, price_targets
-from pricestrata.operators.training import is_complete
 from pricestrata.plans import tables
 from pricestrata.plans.refresh import refresh_layers
-from pricestrata.schemas import BARS, DELIVERIES, KEY, require_columns
+from pricestrata.schemas import BARS, DELIVERIES, FEATURES, KEY, require_columns
 from pricestrata.sources.inputs import Inputs
 from pricestrata.sources.scratch import scratch_scope, stage
 from pricestrata.sources.warehouse import Commit, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-FEED_TABLES = (tables.BRONZE, tables.APPLIED_DELIVERIES, tables.UNUSABLE_DELIVERIES)
+FEED_TABLES = (tables.BRONZE, tables.APPLIED_DELIVERIES, tables.REJECTED_DELIVERIES)
 
 
 def apply_deliveries(commit: Commit, feed: DataFrame) -> None:
@@ -39,7 +38,7 @@ def apply_deliveries(commit: Commit, feed: DataFrame) -> None:
     """
     commit.create(tables.BRONZE, BARS)
     commit.create(tables.APPLIED_DELIVERIES, DELIVERIES)
-    commit.upsert(tables.UNUSABLE_DELIVERIES, deliveries.unusable_deliveries(feed))
+    commit.upsert(tables.REJECTED_DELIVERIES, deliveries.unusable_deliveries(feed))
 
     before = commit.version(tables.APPLIED_DELIVERIES)
     candidates = deliveries.newest_deliveries(deliveries.usable_deliveries(feed))
@@ -105,7 +104,7 @@ def grade_run(warehouse: Warehouse, inputs: Inputs, model: LinearModel) -> None:
         scored = stage(model.score(features).select(*KEY, "prediction").join(returns, list(KEY)))
         public_figures = map(inputs.read, ("securities", "filings", "macro_releases"))
         signals = attach_signals(features.select(*KEY, "momentum_12m"), *public_figures)
-        latest = stage(latest_rows(features.where(is_complete())))
+        latest = stage(latest_rows(features.dropna(subset=FEATURES)))
 
         commit.replace(tables.GRADES, grade_securities(signals))
         commit.replace(tables.PRICE_TARGETS, price_targets(scored, bronze))

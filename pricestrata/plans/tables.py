@@ -16,11 +16,14 @@ LOAD_COUNTS = Table("raw", "load_counts")
 BAD_LINES = Table("raw", "bad_lines", ("file_id", "line_no"))
 UNUSABLE_FILES = Table("raw", "unusable_files", ("file_id",))
 
-# The evening feed.
+# The evening feed: what the merge into bronze applied and what it set aside.
 APPLIED_DELIVERIES = Table("feed", "applied_deliveries", KEY)
+REJECTED_DELIVERIES = Table("feed", "rejected_deliveries", ("delivery_id",))
+
+# The feed on its own, kept by a stream that can run beside that merge.
+LATEST_BARS = Table("feed", "latest_bars", KEY)
 USABLE_DELIVERIES = Table("feed", "usable_deliveries")
 UNUSABLE_DELIVERIES = Table("feed", "unusable_deliveries", ("delivery_id",))
-LATEST_BARS = Table("feed", "latest_bars", KEY)
 
 # Tables that follow the live feed on top of the stored history.
 DAILY_SPREADS = Table("live", "daily_spreads", ("date", "column_name"))

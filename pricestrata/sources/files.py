@@ -48,7 +48,12 @@ class Folder:
         draft = self._entry(f".{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        return not self.has(name) and self._files.rename(draft, self._entry(name))
+        if not self.has(name) and self._files.rename(draft, self._entry(name)):
+            return True
+        self._files.delete(draft, False)
+        if not self.has(name):
+            raise OSError(f"cannot publish {self.path_of(name)}")
+        return False
 
     def _entry(self, name: str):
         return self._new_path(self.path_of(name))

@@ -60,8 +60,10 @@ def stage(frame: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = (folder or scratch_folder(spark)).path_of("rows")
-    # Prices rarely repeat, so building dictionaries slows the write for no gain.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    # Doubles and blobs rarely repeat, so dictionaries would slow the write for little gain.
+    varied = [name for name, kind in frame.dtypes if kind in ("double", "binary")]
+    plain = {f"parquet.enable.dictionary#{name}": False for name in varied}
+    frame.write.options(**plain).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

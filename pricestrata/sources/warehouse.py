@@ -38,6 +38,9 @@ COMPACT_AT_SHARE = 0.5
 # Beyond this many folders, the smaller half of them are merged into one.
 MAX_FOLDERS = 32
 
+# Superseding keys are broadcast up to this number. They compress too well to go by file size.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been built yet."""
@@ -118,7 +121,7 @@ class Snapshot:
 
     def changes(self, table: Table, since: int) -> DataFrame:
         """The rows of ``table`` that were written after version ``since``."""
-        return self._live_rows(table).where(F.col(_WRITTEN_AT) > since).drop(_WRITTEN_AT)
+        return self._live_rows(table, since).where(F.col(_WRITTEN_AT) > since).drop(_WRITTEN_AT)
 
     def _listing(self, table: Table) -> _Listing:
         if not self.exists(table):
@@ -129,12 +132,15 @@ class Snapshot:
         schema = StructType.fromJson(self._listing(table).schema)
         return StructType([schema[name] for name in only or schema.names])
 
-    def _live_rows(self, table: Table) -> DataFrame:
+    def _live_rows(self, table: Table, since: int = 0) -> DataFrame:
+        """The rows that nothing supersedes, from the folders written after version ``since``."""
         listing = self._listing(table)
-        rows = self._scan(table, listing.row_folders)
-        if not listing.key_folders:
+        rows = self._scan(table, _written_after(since, listing.row_folders))
+        # The oldest of those rows are of the version after ``since``; only later keys hide them.
+        if not (key_folders := _written_after(since + 1, listing.key_folders)):
             return rows
-        newer = self._scan(table, listing.key_folders, only=listing.key)
+        strategy = "broadcast" if sum(key_folders.values()) <= MAX_BROADCAST_KEYS else "merge"
+        newer = self._scan(table, key_folders, only=listing.key).hint(strategy)
         same_key = all_of(rows[name].eqNullSafe(newer[name]) for name in listing.key)
         return rows.join(newer, same_key & (rows[_WRITTEN_AT] < newer[_WRITTEN_AT]), "left_anti")
 
@@ -180,7 +186,7 @@ class Commit(Snapshot):
     def compact(self, table: Table) -> None:
         """Rewrite ``table`` into one folder, without its superseded rows."""
         listing = self._listing(table)
-        listing.row_folders = self._write(table, self._live_rows(table))
+        listing.row_folders = self._write(table, self._live_rows(table), listing.version)
         listing.key_folders = {}
 
     def tidy(self, table: Table) -> None:
@@ -191,7 +197,8 @@ class Commit(Snapshot):
         for folders, only in ((listing.row_folders, ()), (listing.key_folders, listing.key)):
             if len(folders) > MAX_FOLDERS:
                 smaller = sorted(folders, key=folders.get)[: len(folders) // 2 + 1]
-                folders |= self._write(table, self._scan(table, smaller, only).hint("rebalance"))
+                merged = self._scan(table, smaller, only).hint("rebalance")
+                folders |= self._write(table, merged, listing.version)
                 for folder in smaller:
                     del folders[folder]
 
@@ -211,16 +218,16 @@ class Commit(Snapshot):
         """Write ``rows`` as the table's next version and list them in ``folders``, unless empty."""
         listing, schema = self._listing(table), self._schema(table, only)
         require_columns(rows, schema.names, f"the batch for {table}")
-        version = F.lit(listing.version + 1).cast("long")
-        written = self._write(table, rows.to(schema).withColumn(_WRITTEN_AT, version))
-        if written:
-            listing.version += 1
+        version = listing.version + 1
+        stamped = rows.to(schema).withColumn(_WRITTEN_AT, F.lit(version).cast("long"))
+        if written := self._write(table, stamped, version):
+            listing.version = version
             folders |= written
         return sum(written.values())
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
+    def _write(self, table: Table, rows: DataFrame, version: int) -> dict[str, int]:
         """The new folder that holds ``rows``, with their number; nothing if there are none."""
-        folder = f"{table.namespace}/{table.name}/{uuid.uuid4().hex}"
+        folder = f"{table.namespace}/{table.name}/{version:06}-{uuid.uuid4().hex}"
         counted = Observation()
         rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._root.path_of(folder))
         return {folder: count} if (count := counted.get["rows"]) else {}
@@ -232,7 +239,11 @@ class Commit(Snapshot):
 
 
 class Warehouse:
-    """The tables kept under the folder ``root``. Each table takes one writer at a time."""
+    """The tables kept under the folder ``root``.
+
+    Each table takes one writer at a time. Separate applications may write different tables at
+    once only where a rename refuses to overwrite, as on HDFS.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -290,5 +301,14 @@ class Warehouse:
                     return
 
 
+def _written_after(version: int, folders: dict[str, int]) -> dict[str, int]:
+    """A folder's name starts with the table's version at the time that it was written."""
+    return {
+        folder: rows
+        for folder, rows in folders.items()
+        if int(folder.split("/")[-1].split("-")[0]) > version
+    }
+
+
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}

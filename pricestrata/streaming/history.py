@@ -141,11 +141,13 @@ class LabelFollower:
     def update(self, commit: Commit, changed: DataFrame) -> None:
         """Revise the labels that the ``changed`` bars reach, on either side."""
         prices = _clipped_prices(commit)
+        # These keys grow with the history, but compress so well that Spark might broadcast them.
+        settled = commit.read(tables.SETTLED_LABELS).hint("merge")
         returns = (
             revised_returns(prices, changed, self.rules)
             .where(follows_change("end_date"))
             .select(*KEY, "end_date", "stock_fwd_ret")
-            .join(commit.read(tables.SETTLED_LABELS), list(KEY), "left_anti")
+            .join(settled, list(KEY), "left_anti")
         )
         benchmark = gold.benchmark_returns(prices, self.rules)
         with cached(returns):

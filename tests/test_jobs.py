@@ -134,7 +134,7 @@ def test_an_older_or_replayed_delivery_never_overwrites_a_newer_one(spark, wareh
     nightly.merge_feed(warehouse, feed(spark, delivery(8, 4, price=8.0)).union(newest))
     assert warehouse.snapshot().version(tables.BRONZE) == merged
     assert column(warehouse.read(tables.BRONZE), "close") == [7.0]
-    assert column(warehouse.read(tables.UNUSABLE_DELIVERIES), "reason") == ["invalid"]
+    assert column(warehouse.read(tables.REJECTED_DELIVERIES), "reason") == ["invalid"]
     with pytest.raises(MissingColumnsError, match="feed lacks required columns: received_at"):
         nightly.merge_feed(warehouse, newest.drop("received_at"))
 

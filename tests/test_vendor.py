@@ -90,6 +90,12 @@ def test_the_audit_accounts_for_every_line(spark, body, expected):
     assert audit[2:] == expected
 
 
+def test_very_long_lines_and_runs_of_empty_lines_are_read_whole(spark):
+    wide = f"{'x' * 200_000},{HEADER}\n,{LINE}"
+    files = downloads(spark, wide, "\r\n\n" * 70_000 + f"{HEADER}\n{LINE}")
+    assert vendor.read_bars(files, None, day(1), None).collect() == [BAR, BAR]
+
+
 def test_tickers_must_be_listed_exactly_and_count_once(spark):
     files = downloads(spark, f"{HEADER}\n{LINE}")
     for tickers, bars in ((["a", "A "], []), (["A", "A"], [BAR])):
