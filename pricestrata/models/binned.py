@@ -16,13 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricestrata.functions.numeric import steady_mean
 from pricestrata.models.growth import BINS, Sapling
-from pricestrata.models.trees import Tree, as_matrix
+from pricestrata.models.trees import Tree
 from pricestrata.schemas import FEATURES, KEY, LABEL
 from pricestrata.sources.files import ScratchFolder
 from pricestrata.sources.scratch import scratch_folder, stage
@@ -42,6 +41,10 @@ _FAN_IN = 32
 
 # Quantiles taken of each feature in each group of rows, from which bin edges are chosen.
 _SKETCH_POINTS = 4 * BINS
+_SKETCH_ACCURACY = 1_000
+
+# A row's role in a split; 0 if it has none.
+_TRAINS, _SCORES = 1, 2
 
 
 @dataclass(frozen=True)
@@ -143,7 +146,7 @@ class BinnedRows:
     ):
         self.features = features
         marked = _mark(rows, splits, features)
-        self.summaries = _summarise(marked, len(splits), features)
+        self.summaries = _summarise(marked, len(splits), len(features))
 
         sizes = [summary.n_train + summary.n_valid for summary in self.summaries]
         even_share = math.ceil(sum(sizes) / rows.sparkSession.sparkContext.defaultParallelism)
@@ -151,7 +154,7 @@ class BinnedRows:
         self._tasks = [max(1, round(size / task_rows)) for size in sizes]
 
         # A task gets chunks of one split only, so it reports on that split's models only.
-        chunks = marked.mapInArrow(partial(_pack, self.summaries, features), _CHUNK_SCHEMA)
+        chunks = marked.mapInArrow(partial(_pack, self.summaries), _CHUNK_SCHEMA)
         first_task = F.lit([0, *accumulate(self._tasks)])[F.col("split")]
         task = first_task + F.spark_partition_id() % F.lit(self._tasks)[F.col("split")]
         self._labels = self._current = _Stored.keep(_send(chunks, task, sum(self._tasks)))
@@ -193,41 +196,56 @@ class BinnedRows:
 
 
 def _mark(rows: DataFrame, splits: Sequence[Split], features: Sequence[str]) -> DataFrame:
-    """Give each row, per split, its label and a role: true to train, false to score, or null."""
-    marks = []
-    for number, split in enumerate(splits):
-        role = F.when(split.train, True)
-        role = role if split.valid is None else role.when(split.valid, False)
+    """Each row as arrays: its role and its label in each split, and its feature values.
+
+    A few arrays reach Python faster than many columns do.
+    """
+    roles, labels = [], []
+    for split in splits:
+        role = F.when(split.train, _TRAINS)
+        role = role if split.valid is None else role.when(split.valid, _SCORES)
+        roles.append(role.otherwise(0))
         label = F.col(split.label) if isinstance(split.label, str) else split.label
-        marks += [role.alias(f"role_{number}"), label.cast("double").alias(f"label_{number}")]
-    return rows.select(*marks, F.xxhash64(*KEY).alias("hash"), *features)
+        labels.append(label.cast("double"))
+    return rows.select(
+        F.array(*roles).alias("roles"),
+        F.array(*labels).alias("labels"),
+        F.array(*[F.col(name).cast("double") for name in features]).alias("features"),
+        F.xxhash64(*KEY).alias("hash"),
+    )
 
 
-def _summarise(marked: DataFrame, split_count: int, features: Sequence[str]) -> list[SplitSummary]:
+def _summarise(marked: DataFrame, split_count: int, feature_count: int) -> list[SplitSummary]:
     """Sketch each row once, in the group of rows with its roles, and pool the groups per split."""
-    numbers = range(split_count)
     levels = ", ".join(f"{step / _SKETCH_POINTS}D" for step in range(1, _SKETCH_POINTS + 1))
-    sketches = [f"percentile_approx(double({name}), array({levels}), 1000)" for name in features]
+    sketches = [
+        F.expr(f"percentile_approx(features[{place}], array({levels}), {_SKETCH_ACCURACY})")
+        for place in range(feature_count)
+    ]
+    mean_labels = [steady_mean(F.col("labels")[number]) for number in range(split_count)]
     groups = (
-        marked.groupBy(*[f"role_{number}" for number in numbers])
+        marked.groupBy("roles")
         .agg(
             F.count("*").alias("size"),
-            F.array(*[steady_mean(F.col(f"label_{number}")) for number in numbers]).alias("means"),
-            F.expr(f"array({', '.join(sketches)}) AS points"),
+            F.array(*mean_labels).alias("means"),
+            F.array(*sketches).alias("points"),
         )
         .collect()
     )
-    summaries = []
-    for number in numbers:
-        training = [group for group in groups if group[number] is True]
-        if not training:
-            raise ValueError("there are no training rows to fit trees to")
-        sizes, means = [g.size for g in training], [g.means[number] for g in training]
-        mean = float(np.clip(np.average(means, weights=sizes), min(means), max(means)))
-        edges = [_edges(points, sizes) for points in zip(*[group.points for group in training])]
-        n_valid = sum(group.size for group in groups if group[number] is False)
-        summaries.append(SplitSummary(sum(sizes), n_valid, mean, edges))
-    return summaries
+    return [_pool(sorted(groups), number) for number in range(split_count)]
+
+
+def _pool(groups: Sequence[Row], split: int) -> SplitSummary:
+    training = [group for group in groups if group.roles[split] == _TRAINS]
+    if not training:
+        raise ValueError("there are no training rows to fit trees to")
+    sizes, means = zip(*[(group.size, group.means[split]) for group in training])
+    return SplitSummary(
+        n_train=sum(sizes),
+        n_valid=sum(group.size for group in groups if group.roles[split] == _SCORES),
+        mean_label=float(np.clip(np.average(means, weights=sizes), min(means), max(means))),
+        edges=[_edges(points, sizes) for points in zip(*[group.points for group in training])],
+    )
 
 
 def _edges(points: Sequence[Sequence[float]], sizes: Sequence[int]) -> np.ndarray:
@@ -243,17 +261,20 @@ def _send(rows: DataFrame, task: Column, task_count: int) -> DataFrame:
 
 
 def _pack(
-    summaries: Sequence[SplitSummary], features: Sequence[str], batches: Iterable[pa.RecordBatch]
+    summaries: Sequence[SplitSummary], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Turn marked rows into a chunk per split and role, binned by that split's own edges."""
     for rows in _regroup(batches, _CHUNK_ROWS):
-        for (number, summary), is_train in product(enumerate(summaries), (True, False)):
-            chosen = rows.filter(pc.equal(rows[f"role_{number}"], is_train))
-            if chosen.num_rows:
-                values = as_matrix([chosen[name] for name in features])
-                bins = np.array(list(map(np.searchsorted, summary.edges, values)), np.uint8)
-                hashes, labels = chosen["hash"].to_numpy(), chosen[f"label_{number}"].to_numpy()
-                yield _Chunk(number, is_train, bins, hashes, labels).to_batch()
+        hashes = rows["hash"].to_numpy()
+        roles, labels, values = (
+            rows[name].combine_chunks().flatten().to_numpy().reshape(len(hashes), -1).T
+            for name in ("roles", "labels", "features")
+        )
+        for (split, summary), role in product(enumerate(summaries), (_TRAINS, _SCORES)):
+            if (chosen := roles[split] == role).any():
+                lines = map(np.searchsorted, summary.edges, values[:, chosen])
+                arrays = np.array(list(lines), np.uint8), hashes[chosen], labels[split, chosen]
+                yield _Chunk(split, role == _TRAINS, *arrays).to_batch()
 
 
 def _regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pricestrata.defaults import N_FOLDS
 from pricestrata.functions.clock import date_literal
 from pricestrata.functions.numeric import floor_div
-from pricestrata.operators.training import Numbered
+from pricestrata.functions.returns import series_window
+from pricestrata.operators.training import Numbered, series_offsets
+from pricestrata.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,23 @@ def assign_folds(numbered: Numbered, count: int = N_FOLDS) -> DataFrame:
     )
 
 
-def last_fold(numbered: Numbered, count: int = N_FOLDS) -> DataFrame:
-    """The rows of the final test block."""
-    start = ExpandingFolds(numbered.size, count).start(count - 1)
-    return numbered.rows.where(F.col("ordinal") >= start)
+def last_fold(panel: DataFrame, count: int = N_FOLDS) -> DataFrame:
+    """The rows of the final test block by ticker and date, staged.
+
+    The block's first ticker follows from the sizes of the series alone. The filter on it reaches
+    the scan, so nothing is derived or shuffled for the earlier tickers.
+    """
+    total = F.col("total")
+    holds_start = F.col("earlier") <= total - floor_div(total, count + 1)
+    first = series_offsets(panel).where(holds_start).orderBy(F.desc("earlier")).first()
+    start = ExpandingFolds(first.total if first else 0, count).start(count - 1)
+    is_tested = (F.col("ticker") > first.ticker) | (F.col("place") > start - first.earlier)
+    return stage(
+        panel.where(F.col("ticker") >= first.ticker)
+        .withColumn("place", F.row_number().over(series_window()))
+        .where(is_tested)
+        .drop("place")
+    )
 
 
 def date_folds(rows: DataFrame, count: int = N_FOLDS) -> list[Period]:

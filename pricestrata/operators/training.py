@@ -1,5 +1,6 @@
 """The rows that models learn from, and their order."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -44,9 +45,17 @@ def number_rows(panel: DataFrame) -> Numbered:
     series = stage(
         placed.observe(counts, F.expr("count(*) AS rows"), F.expr("count_if(place = 1) AS tickers"))
     )
-    sizes = series.groupBy("ticker").agg(F.count("*").alias("size"))
-    in_order = OrderedGroups(sizes, ["ticker"], largest_group=counts.get["tickers"])
-    totals = in_order.running_total(F.col("size"), "through").frame
-    earlier = stage(totals.selectExpr("ticker", "through - size AS earlier"))
-    numbered = series.join(earlier, "ticker").withColumn("ordinal", F.expr("earlier + place - 1"))
+    offsets = series_offsets(series, counts.get["tickers"]).select("ticker", "earlier")
+    numbered = series.join(offsets, "ticker").withColumn("ordinal", F.expr("earlier + place - 1"))
     return Numbered(numbered.select("ordinal", *panel.columns), counts.get["rows"])
+
+
+def series_offsets(panel: DataFrame, tickers: float = math.inf) -> DataFrame:
+    """Each ticker's ``size``, the rows of all ``earlier`` tickers, and the ``total`` of all.
+
+    A known number of ``tickers`` spares counting them.
+    """
+    sizes = panel.groupBy("ticker").agg(F.count("*").alias("size"))
+    in_order = OrderedGroups(sizes, ["ticker"], largest_group=tickers)
+    totals = in_order.running_total(F.col("size"), "through", "total").frame
+    return stage(totals.selectExpr("ticker", "size", "through - size AS earlier", "total"))

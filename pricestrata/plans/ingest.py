@@ -77,8 +77,11 @@ def replace_ranges(warehouse: Warehouse, batch: DataFrame) -> int:
     require_columns(batch, BARS.names, "the batch")
     with cached(batch), warehouse.commit() as commit:
         days = F.explode(F.sequence("first_date", "last_date")).alias("date")
+        # Spans are few but unfold into many days, so they must not be coalesced into one task.
+        tasks = warehouse.spark.sparkContext.defaultParallelism
+        spans = series_spans(batch).dropna().repartition(tasks)
         commit.create(tables.RAW, BARS)
-        commit.withdraw(tables.RAW, series_spans(batch).dropna().select("ticker", days))
+        commit.withdraw(tables.RAW, spans.select("ticker", days))
         rows = commit.append(tables.RAW, batch)
     warehouse.tidy(tables.RAW)
     log.info("%s: reloaded %d rows", tables.RAW, rows)

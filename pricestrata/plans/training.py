@@ -95,7 +95,7 @@ def train_boosted(
 @scratch_scope()
 def explain_model(model: LinearModel, features: DataFrame, report_path: str) -> DataFrame:
     """Rank the features on the last fold of ``features``, and replace the CSV report."""
-    importance = linear_importance(model, last_fold(number_rows(features)))
+    importance = linear_importance(model, last_fold(features))
     columns = ["feature", "mean_abs_shap"]
     folder = export_csv(importance, report_path, ["importance_rank"], columns, single_file=True)
     log.info("wrote the feature importance of model %s to %s", model.model_id, folder)

@@ -9,7 +9,6 @@ from pricestrata.models.explain import linear_shap
 from pricestrata.models.linear import COEFFICIENT_COLUMNS
 from pricestrata.operators.folds import last_fold
 from pricestrata.operators.moments import total_moments
-from pricestrata.operators.training import number_rows
 from pricestrata.plans import registry, tables, training
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY
@@ -86,7 +85,7 @@ def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share in each prediction that the model in use makes on the last fold."""
     market = Market(spark, data_dir)
-    return linear_shap(market.model, last_fold(number_rows(market.features)))
+    return linear_shap(market.model, last_fold(market.features))
 
 
 def explain_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def time_series_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that models are explained on."""
-    return folds.last_fold(number_rows(Market(spark, data_dir).features))
+    return folds.last_fold(Market(spark, data_dir).features)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
 -- uses: gold_features
-SELECT row_number() OVER (ORDER BY ticker, date) - 1 AS ordinal, *
+SELECT *
 FROM gold_features
-QUALIFY ordinal >= count(*) OVER () - count(*) OVER () // 6
+QUALIFY row_number() OVER (ORDER BY ticker DESC, date DESC) <= count(*) OVER () // 6

@@ -38,17 +38,23 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
 
 
-@pytest.fixture(scope="session")
-def training_rows(data_dir):
-    """The training set of ``data_dir`` in pandas, with each row's fold and label end."""
-    return run_sql(data_dir, "dated_training_rows").to_pandas().sort_values("ordinal")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def folder(request):
+    """Runs a test on the given tables, and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def training_rows(folder):
+    """The training set of ``folder`` in pandas, with each row's fold and label end."""
+    return run_sql(folder, "dated_training_rows").to_pandas().sort_values("ordinal")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

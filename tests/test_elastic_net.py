@@ -9,9 +9,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
-from pricestrata.models.baseline import GRID
+from pricestrata.models.baseline import GRID, purged_grid_search
+from pricestrata.models.comparison import MODELS, compare_models
 from pricestrata.models.elastic_net import Penalty, fit_elastic_net
+from pricestrata.operators.folds import date_folds
 from pricestrata.operators.moments import Moments, total_moments
 from pricestrata.plans import registry, tables
 from pricestrata.queries import boosted, linear, model_steps
@@ -128,29 +131,29 @@ def test_a_fit_that_has_not_converged_is_reported_and_saved_as_such(warehouse, c
     assert warehouse.read(tables.LINEAR_MODELS).first().converged is False
 
 
-def test_the_saved_fit_is_the_optimum(spark, data_dir, training_rows):
-    [row] = linear.elastic_net_fit(spark, data_dir).collect()
+def test_the_saved_fit_is_the_optimum(spark, folder, training_rows):
+    [row] = linear.elastic_net_fit(spark, folder).collect()
     assert row[:3] == (0.01, 0.5, len(training_rows))
     assert_optimal(row, columns_of(training_rows))
     assert row.train_mse == pytest.approx(mse(columns_of(training_rows), *coefficients(row)))
 
 
-def test_a_reloaded_model_predicts_exactly_what_the_fitted_one_does(spark, data_dir):
-    scored = model_steps.model_roundtrip(spark, data_dir).toPandas()
+def test_a_reloaded_model_predicts_exactly_what_the_fitted_one_does(spark, folder):
+    scored = model_steps.model_roundtrip(spark, folder).toPandas()
     assert scored.fitted.notna().any()
     assert scored.fitted.equals(scored.loaded)
 
 
-def test_every_step_of_the_path_is_an_optimum(spark, data_dir, training_rows):
-    steps = linear.elastic_net_path(spark, data_dir).collect()
+def test_every_step_of_the_path_is_an_optimum(spark, folder, training_rows):
+    steps = linear.elastic_net_path(spark, folder).collect()
     assert [step.alpha for step in steps] == pytest.approx(np.logspace(0, -4, 17))
     for step in steps:
         assert_optimal(step, columns_of(training_rows), Penalty(step.alpha, 0.5))
         assert step.active_count == np.count_nonzero(coefficients(step)[1])
 
 
-def test_each_sector_is_fitted_to_its_own_rows(spark, data_dir, training_rows):
-    models = {row.sector: row for row in linear.sector_elastic_nets(spark, data_dir).collect()}
+def test_each_sector_is_fitted_to_its_own_rows(spark, folder, training_rows):
+    models = {row.sector: row for row in linear.sector_elastic_nets(spark, folder).collect()}
     assert set(models) == set(training_rows.sector.dropna())
     for sector, rows in training_rows.groupby("sector"):
         assert models[sector].n_rows == len(rows)
@@ -173,15 +176,16 @@ def grid(training_rows):
     return np.column_stack([scores, cv_mses.repeat(5)])
 
 
-def test_the_grid_matches_fitting_each_fold_on_its_rows(spark, data_dir, grid):
+def test_the_grid_matches_fitting_each_fold_on_its_rows(spark, folder, grid):
     np.testing.assert_allclose(
-        linear.elastic_net_cv_scores(spark, data_dir).collect(), grid, rtol=1e-6
+        linear.elastic_net_cv_scores(spark, folder).collect(), grid, rtol=1e-6
     )
-    candidates = sorted(model_steps.elastic_net_cv(spark, data_dir).collect())
+    candidates = sorted(model_steps.elastic_net_cv(spark, folder).collect())
     np.testing.assert_allclose(candidates, grid[::5, [0, 2, 3, -1]], rtol=1e-6)
 
 
-def test_folds_over_time_train_only_on_labels_already_known(spark, data_dir, training_rows):
+def test_folds_over_time_train_only_on_labels_already_known(spark, data_dir):
+    training_rows = run_sql(data_dir, "dated_training_rows").to_pandas()
     periods = run_sql(data_dir, "purged_date_folds").to_pandas().query("n_train > 0")
     scores = linear.purged_cv_scores(spark, data_dir).where("candidate = 5").collect()
     for row, period in zip(scores, periods.sort_values("fold").itertuples(), strict=True):
@@ -191,8 +195,8 @@ def test_folds_over_time_train_only_on_labels_already_known(spark, data_dir, tra
         assert row.test_mse == pytest.approx(mse(columns_of(test), *brute_force(columns_of(train))))
 
 
-def test_the_winner_is_refitted_on_all_rows(spark, data_dir, training_rows, grid):
-    [row] = linear.train_elastic_net(spark, data_dir).collect()
+def test_the_winner_is_refitted_on_all_rows(spark, folder, training_rows, grid):
+    [row] = linear.train_elastic_net(spark, folder).collect()
     winner = grid[grid[:, -1].argmin()]
     assert (row.alpha, row.l1_ratio, row.cv_mse) == pytest.approx(winner[[2, 3, -1]])
     assert_optimal(row, columns_of(training_rows), Penalty(row.alpha, row.l1_ratio))
@@ -203,22 +207,22 @@ def test_the_winner_is_refitted_on_all_rows(spark, data_dir, training_rows, grid
     )
 
 
-def test_the_weekend_run_explains_the_model_that_it_trained(spark, data_dir, training_rows, grid):
-    report = linear.retrain_and_explain(spark, data_dir).toPandas()
+def test_the_weekend_run_explains_the_model_that_it_trained(spark, folder, training_rows, grid):
+    report = linear.retrain_and_explain(spark, folder).toPandas()
     report = report.set_index("feature").loc[list(FEATURES)]
     columns, penalty = columns_of(training_rows), Penalty(*grid[grid[:, -1].argmin(), 2:4])
     reached = objective(columns, report.intercept.iloc[0], report.weight.to_numpy(), penalty)
     assert reached == pytest.approx(objective(columns, *brute_force(columns, penalty), penalty))
-    explained = run_sql(data_dir, "last_fold").to_pandas()[list(FEATURES)]
+    explained = run_sql(folder, "last_fold").to_pandas()[list(FEATURES)]
     deviation = (explained - explained.mean()).abs().mean()
     np.testing.assert_allclose(report.mean_abs_shap, report.weight.abs() * deviation)
 
 
-def test_each_year_is_predicted_from_labels_known_before_it(spark, data_dir, training_rows):
+def test_each_year_is_predicted_from_labels_known_before_it(spark, folder, training_rows):
     years, known_in = (
         pd.to_datetime(training_rows[name]).dt.year for name in ("date", "label_end")
     )
-    report = linear.walk_forward_backtest(spark, data_dir).collect()
+    report = linear.walk_forward_backtest(spark, folder).collect()
     assert sorted(row.year for row in report) == sorted(set(years))
     for row in report:
         train = columns_of(training_rows[known_in < row.year])
@@ -235,7 +239,8 @@ def test_each_year_is_predicted_from_labels_known_before_it(spark, data_dir, tra
         assert row[3:] == pytest.approx(expected)
 
 
-def test_models_are_compared_on_a_purged_later_period(spark, data_dir, training_rows):
+def test_models_are_compared_on_a_purged_later_period(spark, data_dir):
+    training_rows = run_sql(data_dir, "dated_training_rows").to_pandas()
     start = max(run_sql(data_dir, "purged_date_folds")["test_start"].to_pylist())
     train = columns_of(training_rows[training_rows.label_end < start])
     test = columns_of(training_rows[training_rows.date >= start])
@@ -249,3 +254,12 @@ def test_models_are_compared_on_a_purged_later_period(spark, data_dir, training_
     assert [row for row in results if row.is_winner] == [
         min(results, key=lambda row: row.test_rmse)
     ]
+
+
+def test_nothing_is_fitted_to_a_history_whose_labels_all_reach_into_the_test(spark):
+    rows = training_frame(spark, np.ones((7, 12)), np.ones(12))
+    rows = rows.withColumn("label_end", F.date_add("date", 365))
+    results = compare_models(rows, date_folds(rows)[-1]).collect()
+    assert results == [(name, 0, 2, None, None, None, False) for name in MODELS]
+    with pytest.raises(ValueError, match="too short"):
+        purged_grid_search(rows)

@@ -21,7 +21,7 @@ def test_the_remainder_leads_and_the_test_blocks_are_equal(spark):
     assert assigned["date"] == [day(on) for on in range(1, 6)] * 4
     assert assigned["test_fold"] == [None] * 5 + sorted([0, 1, 2, 3, 4] * 3)
     assert assigned["train_folds"] == [5] * 5 + sorted([0, 1, 2, 3, 4] * 3, reverse=True)
-    assert column(folds.last_fold(numbered), "ordinal") == [17, 18, 19]
+    assert column(folds.last_fold(numbered.rows), "ordinal") == [17, 18, 19]
 
 
 @pytest.mark.parametrize("size", [0, 5])
@@ -29,6 +29,13 @@ def test_five_folds_need_six_rows(spark, size):
     numbered = number_rows(frame(spark, [bar(on=on) for on in range(size)]))
     with pytest.raises(ValueError, match=f"5 expanding folds of {size}"):
         folds.assign_folds(numbered)
+    with pytest.raises(ValueError, match=f"5 expanding folds of {size}"):
+        folds.last_fold(numbered.rows)
+
+
+def test_the_last_fold_may_start_with_a_ticker_and_span_several(spark):
+    bars = [bar("A", on) for on in range(10)] + [bar("B"), bar("C")]
+    assert column(folds.last_fold(frame(spark, bars)), "ticker", "ticker") == ["B", "C"]
 
 
 def test_labels_that_reach_into_a_test_period_are_purged(spark):

@@ -45,9 +45,7 @@ def test_an_absent_column_fails_checks_rather_than_the_job(spark):
     }
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
-def test_distinct_counts_are_estimated_within_five_percent(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_distinct_counts_are_estimated_within_five_percent(spark, folder):
     raw = run_sql(folder, "scan_table").to_pandas()
     periods = {"all": raw, **dict(list(raw.groupby(raw.date.map(lambda day: str(day.year)))))}
     profile = audits.approx_raw_profile(spark, folder).collect()
@@ -58,12 +56,12 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, request, folde
         assert (tickers, bars) == pytest.approx((keys.ticker.nunique(), len(keys)), rel=0.05)
 
 
-def test_approximate_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
-    features = run_sql(data_dir, "gold_features").to_pandas()
+def test_approximate_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
+    features = run_sql(folder, "gold_features").to_pandas()
     features["year"] = pd.to_datetime(features.date).dt.year
     long = features.melt("year", FEATURES).dropna()
     groups = long.groupby(["variable", "year"])["value"]
-    quantiles = monitoring.approx_feature_quantiles(spark, data_dir).collect()
+    quantiles = monitoring.approx_feature_quantiles(spark, folder).collect()
     assert len(quantiles) == 7 * groups.ngroups
     for feature, year, pct, count, quantile in quantiles:
         values = groups.get_group((feature, year))

@@ -99,7 +99,8 @@ def test_no_rows_give_no_ranks(spark, rows, slicing):
 
 
 @pytest.mark.parametrize(
-    "name", ["training_set", "monthly_picks", "security_grades", "bar_revision_history"]
+    "name",
+    ["last_fold", "training_set", "monthly_picks", "security_grades", "bar_revision_history"],
 )
 def test_queries_are_unchanged_when_every_group_is_sliced(spark, awkward_dir, name):
     session = spark.newSession()

@@ -70,11 +70,11 @@ def test_trimming_fewer_than_two_values_gives_no_bounds(spark):
     ]
 
 
-def test_percentile_bounds_are_within_a_thousandth_of_their_rank(spark, data_dir):
+def test_percentile_bounds_are_within_a_thousandth_of_their_rank(spark, folder):
     order = [(name, "ascending") for name in KEY]
-    clipped_bars = bounds.approx_percentile_winsorize(spark, data_dir)
+    clipped_bars = bounds.approx_percentile_winsorize(spark, folder)
     result = clipped_bars.toArrow().sort_by(order).to_pandas()
-    bronze = run_sql(data_dir, "bronze_prices").sort_by(order).to_pandas()
+    bronze = run_sql(folder, "bronze_prices").sort_by(order).to_pandas()
     for name in PRICES:
         values, lower, upper = bronze[name].dropna(), result[name].min(), result[name].max()
         assert result[name].equals(bronze[name].clip(lower, upper))
