@@ -22,7 +22,7 @@ from pricestrata.schemas import PRICES
 from pricestrata.sources.scratch import local_frame
 
 # A cell is divided into this many, along with this many neighbours on either side.
-_PARTS = 256
+_PARTS = 64
 _NEIGHBOURS = 2
 
 _SCHEMA = (

@@ -52,7 +52,12 @@ def saved_rows(snapshot: Snapshot, table: Table, model_id: int | None = None) ->
 def _save(commit: Commit, table: Table, rows: DataFrame) -> int:
     model_id = commit.note(_newest_note(table), 0) + 1
     identity = F.lit(model_id).cast("long").alias("model_id")
-    commit.append(table, rows.select(identity, F.current_timestamp().alias("saved_at"), "*"))
+    model = rows.select(identity, F.current_timestamp().alias("saved_at"), "*")
+    if commit.exists(table) and commit.read(table).columns != model.columns:
+        # The feature list has changed, and an append would lose the weights of new features.
+        commit.replace(table, model.unionByName(commit.read(table), allowMissingColumns=True))
+    else:
+        commit.append(table, model)
     commit.set_note(_newest_note(table), model_id)
     return model_id
 

@@ -131,6 +131,18 @@ def test_a_fit_that_has_not_converged_is_reported_and_saved_as_such(warehouse, c
     assert warehouse.read(tables.LINEAR_MODELS).first().converged is False
 
 
+def test_a_new_feature_s_weight_is_saved_beside_older_models(warehouse):
+    values = np.random.default_rng(0).normal(size=(8, 50))
+    fit = fit_elastic_net(moments_of(values))
+    with warehouse.commit() as commit:
+        registry.save_linear(commit, fit)
+        commit.replace(tables.LINEAR_MODELS, commit.read(tables.LINEAR_MODELS).drop("w_volume"))
+        registry.save_linear(commit, fit)
+    older, newer = (registry.load_linear(warehouse.snapshot(), number) for number in (1, 2))
+    assert older.weights["volume"] is None
+    assert newer.weights == fit.model().weights
+
+
 def test_the_saved_fit_is_the_optimum(spark, folder, training_rows):
     [row] = linear.elastic_net_fit(spark, folder).collect()
     assert row[:3] == (0.01, 0.5, len(training_rows))
