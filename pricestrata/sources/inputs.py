@@ -38,7 +38,8 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """``table`` as a stream of its files, under its declared schema."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
+        # By default Spark silently skips a file dated a week before the newest that it has seen.
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file; a glob matches file and folder.

@@ -1,5 +1,8 @@
 """Shuffled into batches, stopped and restarted, each stream ends with what its SQL states."""
 
+import os
+import time
+
 import pytest
 
 from pricestrata.models.linear import model_in_use
@@ -25,7 +28,10 @@ def run_roughly(spark, tmp_path, monkeypatch):
         rows = awkward_tables()[table]
 
         def land(part):
-            write_rows(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows[part::3])
+            path = tmp_path / f"{table}.parquet" / f"{part}.parquet"
+            write_rows(path, table, rows[part::3])
+            # Each file is dated a month before the one that landed ahead of it.
+            os.utime(path, (time.time() - part * 30 * 86_400,) * 2)
 
         def drain():
             start(Inputs(spark, str(tmp_path)).stream(table, files_per_batch=1)).awaitTermination()
