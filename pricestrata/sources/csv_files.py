@@ -1,7 +1,8 @@
 """Sorted CSV exports that read back without loss.
 
-Each export goes to the next numbered folder under its path and replaces the one before as soon
-as Spark marks it finished, so a reader never meets a half-written or missing export.
+The latest export at a path is always the folder ``current`` in it. A new one is written beside
+it and swapped in only when finished, so a failed export leaves the earlier one as it was. The one
+replaced is freed if this run wrote it, and else stays under a hidden name.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,14 @@ from pyspark.sql.types import StructType
 
 from pricestrata.sources.files import Folder
 
-_PREFIX = "export-"
+_CURRENT, _OWN_NAME = "current", "_own_name"
+
+# Spark numbers its files with five digits, so more than this many would not sort by name.
+MAX_FILES = 100_000
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 # RFC 4180 quoting, with white space kept as part of a value.
 _DIALECT = {
@@ -30,25 +38,37 @@ def export_csv(
     columns: Sequence[str] | None = None,
     single_file: bool = False,
 ) -> str:
-    """Replace the export at ``path`` and return the folder that holds its files.
+    """Replace the export at ``path`` and return the folder of its files, which never changes.
 
     Taken in name order, the files hold ``rows`` in ``order``. ``single_file`` is for reports
     whose size does not depend on the data.
     """
-    exports = Folder(rows.sparkSession, path)
-    target = exports.path_of(_name(exports.highest_number(_PREFIX) + 1))
-    ordered = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.sort(*order)
-    ordered.select(*(columns or rows.columns)).write.options(**_DIALECT).csv(target)
-    return target
+    spark = rows.sparkSession
+    if single_file:
+        spread = rows.repartition(1)
+    else:
+        most = max(int(spark.conf.get(name) or 0) for name in _PARTITION_SETTINGS)
+        spread = rows.repartitionByRange(*([MAX_FILES] if most > MAX_FILES else []), *order)
+    ordered = spread.sortWithinPartitions(*order).select(*(columns or rows.columns))
+
+    exports = Folder(spark, path)
+    draft = exports.new_name("_export-")
+    try:
+        ordered.write.options(**_DIALECT).csv(exports.path_of(draft))
+        exports.publish_text(f"{draft}/{_OWN_NAME}", draft)
+        _swap_in(exports, draft)
+    except BaseException:
+        exports.free(draft)
+        raise
+    return exports.path_of(_CURRENT)
 
 
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the latest finished export at ``path``."""
     exports = Folder(spark, path)
-    for number in range(exports.highest_number(_PREFIX), 0, -1):
-        if exports.has(f"{_name(number)}/_SUCCESS"):
-            return exports.path_of(_name(number))
-    raise FileNotFoundError(f"there is no finished export at {path}")
+    if not exports.has(_CURRENT):
+        raise FileNotFoundError(f"there is no finished export at {path}")
+    return exports.path_of(_CURRENT)
 
 
 def read_export(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -59,5 +79,18 @@ def read_export(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     return spark.read.schema(schema).options(**_DIALECT, **strict).csv(current_export(spark, path))
 
 
-def _name(number: int) -> str:
-    return f"{_PREFIX}{number:06}"
+def _swap_in(exports: Folder, draft: str) -> None:
+    """The export that is replaced goes back to the name under which it was written."""
+    if not exports.has(_CURRENT):
+        exports.rename(draft, _CURRENT)
+        return
+    if not exports.has(f"{_CURRENT}/{_OWN_NAME}"):
+        raise FileExistsError(f"{exports.path_of(_CURRENT)} is not an export")
+    replaced = exports.read_text(f"{_CURRENT}/{_OWN_NAME}")
+    exports.rename(_CURRENT, replaced)
+    try:
+        exports.rename(draft, _CURRENT)
+    except OSError:
+        exports.rename(replaced, _CURRENT)
+        raise
+    exports.free(replaced)

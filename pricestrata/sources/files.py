@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Folder:
     """A folder addressed through Hadoop, so local, HDFS and object-store paths all work."""
@@ -34,6 +36,29 @@ class Folder:
         last = matches[len(matches) - 1].getPath().getName()
         return int(last.removeprefix(prefix).removesuffix(suffix))
 
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the entries that match the glob ``pattern``."""
+        matches = self._files.globStatus(self._entry(pattern)) or ()
+        return [match.getPath().getName() for match in matches]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give the entry ``name`` a name that is free."""
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"cannot rename {self.path_of(name)} to {new_name}")
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name for an entry that this run is about to make, and may later free."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _MADE_IN_THIS_RUN.add(self.path_of(name))
+        return name
+
+    def free(self, name: str) -> bool:
+        """Remove the entry ``name`` if, and only if, this run made it."""
+        if self.path_of(name) not in _MADE_IN_THIS_RUN:
+            return False
+        _MADE_IN_THIS_RUN.discard(self.path_of(name))
+        return self._files.delete(self._entry(name), True)
+
     def has(self, name: str) -> bool:
         """Whether the entry ``name`` exists."""
         return self._files.exists(self._entry(name))
@@ -49,6 +74,7 @@ class Folder:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         if not self.has(name) and self._files.rename(draft, self._entry(name)):
+            _MADE_IN_THIS_RUN.add(self.path_of(name))
             return True
         self._files.delete(draft, False)
         if not self.has(name):

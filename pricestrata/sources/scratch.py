@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,24 @@ from pricestrata.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Narrow rows are broadcast up to this number. They compress too well to go by file size.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster shares for intermediate results.
 
-    Only a session on a single machine may do without the setting and use a temporary folder.
+    Only a session on a single machine may do without the setting and use its temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricestrata-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
@@ -67,6 +70,17 @@ def stage(frame: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def join_side(frame: DataFrame, rows: int | None = None) -> DataFrame:
+    """Narrow ``frame`` as a side of a join: broadcast if it has few ``rows``, else sorted.
+
+    If their number is not given, the frame is staged and counted.
+    """
+    if rows is None:
+        frame = stage(frame)
+        rows = frame.count()
+    return frame.hint("broadcast" if rows <= MAX_BROADCAST_ROWS else "merge")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions inside the block. Lost blocks are recomputed."""
