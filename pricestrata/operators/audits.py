@@ -7,6 +7,7 @@ from pricestrata.defaults import TRADING_YEAR
 from pricestrata.functions.returns import series_window
 from pricestrata.operators.cleaning import has_volume, is_valid_bar, valid_bars
 from pricestrata.schemas import BAR_VALUES, KEY
+from pricestrata.sources.scratch import join_side
 
 # A close that is this many times larger or smaller than the one before is suspect.
 JUMP_FACTOR = 2
@@ -92,7 +93,7 @@ def calendar_gaps(bronze: DataFrame, securities: DataFrame) -> DataFrame:
         .withColumn("day_after", F.lead("date").over(days))
     )
     return (
-        listed.join(calendar, ["venue", "date"])
+        listed.join(join_side(calendar), ["venue", "date"])
         .select(
             "ticker",
             "venue",

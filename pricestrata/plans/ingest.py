@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import BACKFILL_END, BACKFILL_START
+from pricestrata.functions.clock import date_literal
 from pricestrata.operators.audits import series_spans
 from pricestrata.plans import tables
 from pricestrata.schemas import BARS, require_columns
@@ -37,16 +38,24 @@ def backfill_raw(
     """Replace the raw table with the ``tickers``' bars from ``start`` up to, excluding, ``end``.
 
     The namespace and the typed table are created if absent. Bad lines, unusable files and the
-    rows loaded per ticker are published along with it.
+    rows loaded per ticker are published along with it. Streamed bars of those dates go too.
     """
     files = vendor.inspect_files(downloads, tickers)
-    with cached(vendor.parse_lines(files)) as lines, warehouse.commit() as commit:
-        bars = vendor.loadable_bars(lines, start, end)
-        counts = bars.groupBy("ticker").agg(F.count("*").alias("loaded_rows"))
+    parts = {
+        tables.RAW: (vendor.is_loadable(start, end), BARS.names),
+        tables.BAD_LINES: (F.col("reason").isNotNull(), vendor.BAD_LINE_COLUMNS),
+    }
+    with warehouse.commit() as commit:
+        rows, bad_lines = commit.replace_apart(vendor.parse_lines(files), parts)
+        if commit.exists(tables.LANDED_BARS):
+            is_later = F.col("date") >= date_literal(end or date.max)
+            outside = (F.col("date") < date_literal(start)) | is_later
+            commit.replace(tables.LANDED_BARS, commit.read(tables.LANDED_BARS).where(outside))
+        counts = commit.read(tables.RAW).groupBy("ticker").agg(F.count("*").alias("loaded_rows"))
         report = LoadReport(
-            rows=commit.replace(tables.RAW, bars),
+            rows=rows,
             tickers=commit.replace(tables.LOAD_COUNTS, counts),
-            bad_lines=commit.replace(tables.BAD_LINES, vendor.bad_lines(lines)),
+            bad_lines=bad_lines,
             unusable_files=commit.replace(tables.UNUSABLE_FILES, vendor.unusable_files(files)),
         )
     log.info("%s: %s; rows per ticker are in %s", tables.RAW, report, tables.LOAD_COUNTS)
@@ -72,17 +81,14 @@ def append_raw(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> int:
 def replace_ranges(warehouse: Warehouse, batch: DataFrame) -> int:
     """Put ``batch`` in place of each ticker's stored bars from its first to its last date in it.
 
-    Only the batch and the days that it covers are written; the stored history is not read.
+    That covers streamed bars too. Only the batch and a range per ticker are written.
     """
     require_columns(batch, BARS.names, "the batch")
     with cached(batch), warehouse.commit() as commit:
-        days = F.explode(F.sequence("first_date", "last_date")).alias("date")
-        # Spans are few but unfold into many days, so they must not be coalesced into one task.
-        tasks = warehouse.spark.sparkContext.defaultParallelism
-        spans = series_spans(batch).dropna().repartition(tasks)
         commit.create(tables.RAW, BARS)
-        commit.withdraw(tables.RAW, spans.select("ticker", days))
+        for table in filter(commit.exists, tables.RAW_LAYER):
+            commit.withdraw(table, series_spans(batch).dropna())
         rows = commit.append(tables.RAW, batch)
-    warehouse.tidy(tables.RAW)
+    warehouse.tidy(*tables.RAW_LAYER)
     log.info("%s: reloaded %d rows", tables.RAW, rows)
     return rows

@@ -5,43 +5,49 @@ from pricestrata.sources.warehouse import Table
 
 # The four layers of prices.
 RAW = Table("raw", "prices", KEY)
-BRONZE = Table("bronze", "prices", KEY)
-SILVER = Table("silver", "prices", KEY)
-GOLD_FEATURES = Table("gold", "features", KEY)
-GOLD_LABELS = Table("gold", "labels", KEY)
+BRONZE = Table("bronze", "prices", KEY, by_year=True)
+SILVER = Table("silver", "prices", KEY, by_year=True)
+GOLD_FEATURES = Table("gold", "features", KEY, by_year=True)
+GOLD_LABELS = Table("gold", "labels", KEY, by_year=True)
 
 # Vendor downloads: streamed bars with their origin, counts per ticker, and what was set aside.
 LANDED_BARS = Table("raw", "landed_bars")
+RAW_LAYER = (RAW, LANDED_BARS)
 LOAD_COUNTS = Table("raw", "load_counts")
 BAD_LINES = Table("raw", "bad_lines", ("file_id", "line_no"))
 UNUSABLE_FILES = Table("raw", "unusable_files", ("file_id",))
 
-# The evening feed: what the merge into bronze applied and what it set aside.
-APPLIED_DELIVERIES = Table("feed", "applied_deliveries", KEY)
+# The evening feed: what the merge into bronze applied, set aside, and displaced from the backfill.
+APPLIED_DELIVERIES = Table("feed", "applied_deliveries", KEY, by_year=True)
 REJECTED_DELIVERIES = Table("feed", "rejected_deliveries", ("delivery_id",))
+DISPLACED_BARS = Table("feed", "displaced_bars")
 
 # The feed on its own, kept by a stream that can run beside that merge.
-LATEST_BARS = Table("feed", "latest_bars", KEY)
+LATEST_BARS = Table("feed", "latest_bars", KEY, by_year=True)
 USABLE_DELIVERIES = Table("feed", "usable_deliveries")
 UNUSABLE_DELIVERIES = Table("feed", "unusable_deliveries", ("delivery_id",))
 
 # Tables that follow the live feed on top of the stored history.
 DAILY_SPREADS = Table("live", "daily_spreads", ("date", "column_name"))
 LIVE_BOUNDS = Table("live", "bounds")
-LIVE_SCORES = Table("live", "scores", KEY)
-MATURING_LABELS = Table("live", "maturing_labels", KEY)
-SETTLED_LABELS = Table("live", "settled_labels")
+LIVE_SCORES = Table("live", "scores", KEY, by_year=True)
+MATURING_LABELS = Table("live", "maturing_labels", KEY, by_year=True)
+SETTLED_LABELS = Table("live", "settled_labels", by_year=True)
 
 # Saved models; earlier versions of the first two are kept.
 LINEAR_MODELS = Table("models", "linear")
 BOOSTED_MODELS = Table("models", "boosted")
 SECTOR_MODELS = Table("models", "by_sector")
 
+# Finished trials of each tuning run, and the models that have competed to be the one in use.
+TRIALS = Table("models", "trials")
+MODEL_VERSIONS = Table("models", "versions")
+
 # What users read.
 PREDICTIONS = Table("serving", "predictions")
 BACKTEST_PREDICTIONS = Table("serving", "backtest_predictions")
-SCORES = Table("serving", "scores", KEY)
-GRADES = Table("serving", "grades", KEY)
+SCORES = Table("serving", "scores", KEY, by_year=True)
+GRADES = Table("serving", "grades", KEY, by_year=True)
 PRICE_TARGETS = Table("serving", "price_targets")
 EXPLANATIONS = Table("serving", "explanations")
 BAR_HISTORY = Table("serving", "bar_history")
@@ -49,5 +55,6 @@ BAR_HISTORY = Table("serving", "bar_history")
 # Monitoring.
 KPIS = Table("monitoring", "kpis")
 GRADE_RUNS = Table("monitoring", "grade_runs")
+GRADED_INPUTS = Table("monitoring", "graded_inputs")
 FEED_QUALITY = Table("monitoring", "feed_quality", ("hour_start",))
 FEED_ARRIVALS = Table("monitoring", "feed_arrivals")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricestrata.functions.clock import date_literal
 from pricestrata.functions.numeric import all_of
 from pricestrata.schemas import BAR_VALUES, BARS, PRICES
+from pricestrata.sources.scratch import join_side
 
 # The vendor's header names, and the raw column that each one fills.
 HEADERS = {
@@ -25,6 +26,8 @@ HEADERS = {
     "Volume": "volume",
 }
 
+BAD_LINE_COLUMNS = ("file_id", "line_no", "ticker", "reason", "line")
+
 _EMPTY_LINES_THEN_HEADER = r"\A((?:\r?\n)*+)([^\n]*?)(?:\r?\n|\z)"
 _DATE_CELL = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER_OR_MISSING_CELL = r"\A(?:-?[0-9]{1,15}(?:\.[0-9]+)?|null|NaN|)\z"
@@ -60,7 +63,7 @@ def inspect_files(downloads: DataFrame, tickers: DataFrame | None = None) -> Dat
         files = downloads.withColumn("listed", F.lit(True))
     else:
         listed = tickers.select("ticker").distinct().withColumn("listed", F.lit(True))
-        files = downloads.join(listed, "ticker", "left")
+        files = downloads.join(join_side(listed, tickers.count()), "ticker", "left")
 
     first_line = F.nullif(F.regexp_extract("body", _EMPTY_LINES_THEN_HEADER, 2), F.lit(""))
     header, required = F.col("header"), F.lit(list(HEADERS))
@@ -116,8 +119,7 @@ def loadable_bars(lines: DataFrame, start: date, end: date | None) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The parsed ``lines`` that cannot be cast, with their place and the reason."""
-    bad = lines.where(F.col("reason").isNotNull())
-    return bad.select("file_id", "line_no", "ticker", "reason", "line")
+    return lines.where(F.col("reason").isNotNull()).select(*BAD_LINE_COLUMNS)
 
 
 def unusable_files(files: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 Spark writes every change to a fresh folder. A small numbered JSON file then lists the folders
 that make up each table, and readers follow the newest such file. A job that stops early has
-therefore published nothing, several tables can change together, and no stored file is ever
-modified or removed.
+therefore published nothing, several tables can change together, and no stored file is modified.
 
-An upsert writes only its own rows. Reading hides the rows that they supersede with an anti
-join, until they are numerous enough to be worth a rewrite of the table.
+A table of daily rows is partitioned by year and sorted by date, so a job that asks for some dates
+reads little else. An upsert writes only its own rows and notes the keys that replace a stored row.
+Reading hides those rows with an anti join on their years alone, until the years are rewritten.
 """
 
 from __future__ import annotations
@@ -14,32 +14,36 @@ from __future__ import annotations
 import copy
 import json
 import threading
-import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from pricestrata.functions.clock import date_literal
 from pricestrata.functions.numeric import all_of
 from pricestrata.schemas import require_columns
+from pricestrata.sources import scratch
 from pricestrata.sources.files import Folder
-from pricestrata.sources.scratch import local_frame
+from pricestrata.sources.scratch import join_side, local_frame
 
-_WRITTEN_AT = "_table_version"
+_WRITTEN_AT, _YEAR, _TABLE = "_table_version", "_year", "_table"
+_RANGES = "ticker string, first_date date, last_date date"
 _PUBLISHING = threading.Lock()
+_KEPT_COMMITS = 10
 
-# A table is rewritten once upserts may have superseded this share of its stored rows.
+# Rows are rewritten once upserts may have superseded this share of them.
 COMPACT_AT_SHARE = 0.5
 
-# Beyond this many folders, the smaller half of them are merged into one.
+# Beyond this many folders for one year, the smaller half of them are merged into one.
 MAX_FOLDERS = 32
 
-# Superseding keys are broadcast up to this number. They compress too well to go by file size.
-MAX_BROADCAST_KEYS = 1_000_000
+# A folder's name, with about how many rows it holds.
+_Folders = dict[str, int]
 
 
 class MissingTableError(LookupError):
@@ -52,11 +56,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the warehouse, and the columns on which upserts match its rows."""
+    """A table's place in the warehouse, and the columns on which upserts match its rows.
+
+    ``by_year`` partitions it by the year of its ``date``.
+    """
 
     namespace: str
     name: str
     key: tuple[str, ...] = ()
+    by_year: bool = False
 
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
@@ -64,17 +72,21 @@ class Table:
 
 @dataclass
 class _Listing:
-    """The folders that hold a table's rows, and those whose keys supersede earlier rows.
-
-    Both map a folder to the number of rows in it. An upsert's folder is in both.
-    """
+    """The folders of a table's rows, and of the keys and date ranges that hide earlier rows."""
 
     schema: dict
     key: list[str]
     version: int
     replaced_at: int
-    row_folders: dict[str, int] = field(default_factory=dict)
-    key_folders: dict[str, int] = field(default_factory=dict)
+    by_year: bool = False
+    row_folders: _Folders = field(default_factory=dict)
+    key_folders: _Folders = field(default_factory=dict)
+    range_folders: _Folders = field(default_factory=dict)
+
+
+def dates_of(rows: DataFrame) -> list[date | None]:
+    """The distinct dates of ``rows``, which the calendar bounds."""
+    return [row.date for row in rows.select("date").distinct().collect()]
 
 
 class Snapshot:
@@ -89,7 +101,7 @@ class Snapshot:
     def tables(self) -> list[Table]:
         """Every table, in name order."""
         listings = sorted(self._listings.items())
-        return [Table(*name.split("."), tuple(listing.key)) for name, listing in listings]
+        return [Table(*name.split("."), tuple(own.key), own.by_year) for name, own in listings]
 
     def create_views(self) -> None:
         """Make each table available to Spark SQL as the temporary view ``<namespace>_<name>``."""
@@ -115,6 +127,18 @@ class Snapshot:
             return rows.drop(_WRITTEN_AT)
         return rows.withColumnRenamed(_WRITTEN_AT, version_column)
 
+    def read_on(self, table: Table, days: Collection[date | None]) -> DataFrame:
+        """The rows of ``table`` that are dated on one of ``days``."""
+        years = {day.year if day else 0 for day in days}
+        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day) or "NULL"
+        wanted = f"date IN ({listed})" + (" OR date IS NULL" if None in days else "")
+        return self._live_rows(table, reaches=years.__contains__).where(wanted).drop(_WRITTEN_AT)
+
+    def read_from(self, table: Table, first: date) -> DataFrame:
+        """The rows of ``table`` that are dated ``first`` or later."""
+        rows = self._live_rows(table, reaches=lambda year: year >= first.year)
+        return rows.where(F.col("date") >= date_literal(first)).drop(_WRITTEN_AT)
+
     def was_replaced(self, table: Table, since: int) -> bool:
         """Whether ``table`` was created, or replaced as a whole, after version ``since``."""
         return self.exists(table) and self._listing(table).replaced_at > since
@@ -132,23 +156,35 @@ class Snapshot:
         schema = StructType.fromJson(self._listing(table).schema)
         return StructType([schema[name] for name in only or schema.names])
 
-    def _live_rows(self, table: Table, since: int = 0) -> DataFrame:
-        """The rows that nothing supersedes, from the folders written after version ``since``."""
-        listing = self._listing(table)
-        rows = self._scan(table, _written_after(since, listing.row_folders))
+    def _live_rows(
+        self, table: Table, since: int = 0, reaches: Callable[[int], bool] = lambda year: True
+    ) -> DataFrame:
+        """The rows that nothing hides, from the wanted years' folders written after ``since``."""
+        listing, schema = self._listing(table), self._schema(table)
+        stored = _chosen(listing.row_folders, since, reaches)
         # The oldest of those rows are of the version after ``since``; only later keys hide them.
-        if not (key_folders := _written_after(since + 1, listing.key_folders)):
-            return rows
-        strategy = "broadcast" if sum(key_folders.values()) <= MAX_BROADCAST_KEYS else "merge"
-        newer = self._scan(table, key_folders, only=listing.key).hint(strategy)
-        same_key = all_of(rows[name].eqNullSafe(newer[name]) for name in listing.key)
-        return rows.join(newer, same_key & (rows[_WRITTEN_AT] < newer[_WRITTEN_AT]), "left_anti")
-
-    def _scan(self, table: Table, folders: Collection[str], only: Sequence[str] = ()) -> DataFrame:
-        schema = self._schema(table, only).add(_WRITTEN_AT, LongType())
+        keys = _chosen(listing.key_folders, since + 1, reaches)
+        contested = _in_years_of(keys, stored)
+        rows = self._scan(schema, stored.keys() - contested.keys())
+        if contested:
+            older = self._scan(schema, contested)
+            newer = self._hiding(self._schema(table, listing.key), keys)
+            same_key = all_of(older[name].eqNullSafe(newer[name]) for name in listing.key)
+            rows = rows.union(_without(older, newer, same_key))
+        if ranges := _chosen(listing.range_folders, since + 1, reaches):
+            spans = self._hiding(StructType.fromDDL(_RANGES), ranges)
+            within = rows.date.between(spans.first_date, spans.last_date)
+            rows = _without(rows, spans, (rows.ticker == spans.ticker) & within)
+        return rows
+
+    def _hiding(self, schema: StructType, folders: _Folders) -> DataFrame:
+        return join_side(self._scan(schema, folders), sum(folders.values()))
+
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        stamped = StructType(list(schema)).add(_WRITTEN_AT, LongType())
         if not folders:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._root.path_of, folders))
+            return local_frame(self.spark, [], stamped)
+        return self.spark.read.schema(stamped).parquet(*map(self._root.path_of, sorted(folders)))
 
 
 class Commit(Snapshot):
@@ -164,43 +200,81 @@ class Commit(Snapshot):
         self._start_over(table, rows.schema)
         return self.append(table, rows)
 
+    def replace_apart(
+        self, rows: DataFrame, parts: Mapping[Table, tuple[Column, Sequence[str]]]
+    ) -> list[int]:
+        """Replace several unpartitioned tables in one pass, and return their numbers of rows.
+
+        A row goes to the first table whose condition it meets, with the columns named there.
+        """
+        for table, (_, columns) in parts.items():
+            self._start_over(table, rows.select(*columns).schema)
+        folder, counted = self._new_folder(max(parts, key=self.version)), Observation()
+        versions = F.lit([self.version(table) for table in parts])
+        target = F.coalesce(*[F.when(test, at) for at, (test, _) in enumerate(parts.values())])
+        counts = [F.count_if(F.col(_TABLE) == at).alias(str(at)) for at in range(len(parts))]
+        dealt = rows.withColumn(_TABLE, target).observe(counted, *counts).dropna(subset=_TABLE)
+        stamped = _stamped(dealt, versions[F.col(_TABLE)])
+        stamped.write.partitionBy(_TABLE).parquet(self._root.path_of(folder))
+        sizes = [counted.get[str(at)] for at in range(len(parts))]
+        for at, table in enumerate(parts):
+            if sizes[at]:
+                self._listing(table).row_folders[f"{folder}/{_TABLE}={at}"] = sizes[at]
+        return sizes
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows``, bound by column name, and return their number."""
         self.create(table, rows.schema)
-        return self._add(table, rows, self._listing(table).row_folders)
+        return self._add(table, rows, self._schema(table), self._listing(table).row_folders)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows``, one per key, in place of stored rows with the same key."""
-        self._require_key(table)
-        count = self.append(table, rows)
+        if not table.key:
+            raise ValueError(f"{table} has no key to match rows on")
+        self.create(table, rows.schema)
         listing = self._listing(table)
-        if count and len(listing.row_folders) > 1:
-            listing.key_folders[next(reversed(listing.row_folders))] = count
+        before = Snapshot(self._root, {str(table): copy.deepcopy(listing)}, {})
+        had_rows = bool(listing.row_folders)
+        count = self.append(table, rows)
+        if count and had_rows:
+            keys = self.changes(table, since=before.version(table)).select(*table.key)
+            if listing.by_year:
+                stored = before.read_on(table, dates_of(keys)).select(*table.key)
+                same_key = all_of(stored[name].eqNullSafe(keys[name]) for name in table.key)
+                keys = stored.join(join_side(keys, count), same_key, "left_semi")
+            listing.key_folders |= self._write(table, _stamped(keys, listing.version))
         return count
 
-    def withdraw(self, table: Table, keys: DataFrame) -> None:
-        """Hide every stored row whose key is among the distinct ``keys``."""
-        self._require_key(table)
-        self._add(table, keys, self._listing(table).key_folders, only=table.key)
+    def withdraw(self, table: Table, spans: DataFrame) -> None:
+        """Hide each ``ticker``'s stored rows from its ``first_date`` to its ``last_date``."""
+        self._add(table, spans, StructType.fromDDL(_RANGES), self._listing(table).range_folders)
 
     def compact(self, table: Table) -> None:
-        """Rewrite ``table`` into one folder, without its superseded rows."""
+        """Rewrite the years of ``table`` that have hidden rows, without those rows."""
         listing = self._listing(table)
-        listing.row_folders = self._write(table, self._live_rows(table), listing.version)
-        listing.key_folders = {}
+        stale = _in_years_of(listing.key_folders | listing.range_folders, listing.row_folders)
+        rows = self._live_rows(table, reaches=set(map(_year_of, stale)).__contains__)
+        self._rewrite(table, listing.row_folders, stale, rows)
+        listing.key_folders, listing.range_folders = {}, {}
 
     def tidy(self, table: Table) -> None:
-        """Keep ``table`` quick to read, rewriting no more of it than that takes."""
+        """Keep ``table`` readable without a shuffle, rewriting no more of it than that takes."""
         listing = self._listing(table)
-        if sum(listing.key_folders.values()) > COMPACT_AT_SHARE * sum(listing.row_folders.values()):
+        hidden = sum((listing.key_folders | listing.range_folders).values())
+        stored = sum(listing.row_folders.values())
+        if hidden > min(COMPACT_AT_SHARE * stored, scratch.MAX_BROADCAST_ROWS):
             self.compact(table)
-        for folders, only in ((listing.row_folders, ()), (listing.key_folders, listing.key)):
-            if len(folders) > MAX_FOLDERS:
-                smaller = sorted(folders, key=folders.get)[: len(folders) // 2 + 1]
-                merged = self._scan(table, smaller, only).hint("rebalance")
-                folders |= self._write(table, merged, listing.version)
-                for folder in smaller:
-                    del folders[folder]
+        for folders, schema in (
+            (listing.row_folders, self._schema(table)),
+            (listing.key_folders, self._schema(table, listing.key)),
+            (listing.range_folders, StructType.fromDDL(_RANGES)),
+        ):
+            for year in set(map(_year_of, folders)):
+                own = sorted((name for name in folders if _year_of(name) == year), key=folders.get)
+                if len(own) > MAX_FOLDERS:
+                    smaller = own[: len(own) // 2 + 1]
+                    merged = self._scan(schema, smaller).hint("rebalance")
+                    self._rewrite(table, folders, smaller, merged)
 
     def set_note(self, name: str, value: Any) -> None:
         """Record the JSON value ``value`` if, and only if, the tables are published."""
@@ -208,34 +282,47 @@ class Commit(Snapshot):
 
     def _start_over(self, table: Table, schema: StructType) -> None:
         self._root.create(f"{table.namespace}/{table.name}")
-        version = self.version(table) + 1
-        columns = schema.toNullable().jsonValue()
-        self._listings[str(table)] = _Listing(columns, list(table.key), version, version)
+        version, columns = self.version(table) + 1, schema.toNullable().jsonValue()
+        listing = _Listing(columns, list(table.key), version, version, table.by_year)
+        self._listings[str(table)] = listing
 
-    def _add(
-        self, table: Table, rows: DataFrame, folders: dict[str, int], only: Sequence[str] = ()
-    ) -> int:
+    def _add(self, table: Table, rows: DataFrame, schema: StructType, folders: _Folders) -> int:
         """Write ``rows`` as the table's next version and list them in ``folders``, unless empty."""
-        listing, schema = self._listing(table), self._schema(table, only)
         require_columns(rows, schema.names, f"the batch for {table}")
-        version = listing.version + 1
-        stamped = rows.to(schema).withColumn(_WRITTEN_AT, F.lit(version).cast("long"))
-        if written := self._write(table, stamped, version):
-            listing.version = version
-            folders |= written
+        listing = self._listing(table)
+        listing.version += 1
+        if not (written := self._write(table, _stamped(rows.to(schema), listing.version))):
+            listing.version -= 1
+        folders |= written
         return sum(written.values())
 
-    def _write(self, table: Table, rows: DataFrame, version: int) -> dict[str, int]:
-        """The new folder that holds ``rows``, with their number; nothing if there are none."""
-        folder = f"{table.namespace}/{table.name}/{version:06}-{uuid.uuid4().hex}"
-        counted = Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._root.path_of(folder))
-        return {folder: count} if (count := counted.get["rows"]) else {}
-
-    @staticmethod
-    def _require_key(table: Table) -> None:
-        if not table.key:
-            raise ValueError(f"{table} has no key to match rows on")
+    def _rewrite(
+        self, table: Table, folders: _Folders, replaced: Collection[str], rows: DataFrame
+    ) -> None:
+        folders |= self._write(table, rows)
+        for folder in replaced:
+            del folders[folder]
+
+    def _new_folder(self, table: Table) -> str:
+        """Its name starts with the table's version, which no row in it exceeds."""
+        return self._root.new_name(f"{table.namespace}/{table.name}/{self.version(table):06}-")
+
+    def _write(self, table: Table, rows: DataFrame) -> _Folders:
+        """The new folders that hold ``rows``, with their number shared evenly among them."""
+        folder, counted = self._new_folder(table), Observation()
+        by_year = self._listing(table).by_year and "date" in rows.columns
+        rows = rows.observe(counted, F.count("*").alias("rows"))
+        if by_year:
+            rows = rows.withColumn(_YEAR, F.zeroifnull(F.year("date")))
+            rows = rows.sortWithinPartitions(_YEAR, "date")
+        rows.write.parquet(self._root.path_of(folder), partitionBy=[_YEAR] if by_year else None)
+        if not (count := counted.get["rows"]):
+            self._root.free(folder)
+            return {}
+        if not by_year:
+            return {folder: count}
+        years = self._root.names(f"{folder}/{_YEAR}=*")
+        return {f"{folder}/{year}": (count + at) // len(years) for at, year in enumerate(years)}
 
 
 class Warehouse:
@@ -280,6 +367,28 @@ class Warehouse:
             for table in filter(commit.exists, tables):
                 commit.tidy(table)
 
+    def unlisted_folders(self, *tables: Table) -> list[str]:
+        """The folders of ``tables`` that no table lists any longer, relative to the root."""
+        listed = {
+            "/".join(folder.split("/")[:3])
+            for own in self.snapshot()._listings.values()
+            for folder in own.row_folders | own.key_folders | own.range_folders
+        }
+        places = [f"{table.namespace}/{table.name}" for table in tables]
+        stored = (f"{place}/{name}" for place in places for name in self.root.names(f"{place}/*"))
+        return sorted(set(stored) - listed)
+
+    def free_replaced(self, *tables: Table) -> None:
+        """Free what this run wrote for ``tables`` and has since replaced, and its old commits.
+
+        Nothing may still be reading or writing those versions. What other runs wrote always stays;
+        :meth:`unlisted_folders` names it for a retention job.
+        """
+        for folder in self.unlisted_folders(*tables):
+            self.root.free(folder)
+        for name in self._log.names("*.json")[:-_KEPT_COMMITS]:
+            self._log.free(name)
+
     def _load(self, number: int) -> tuple[dict[str, _Listing], dict[str, Any]]:
         if number == 0:
             return {}, {}
@@ -301,14 +410,33 @@ class Warehouse:
                     return
 
 
-def _written_after(version: int, folders: dict[str, int]) -> dict[str, int]:
-    """A folder's name starts with the table's version at the time that it was written."""
+def _stamped(rows: DataFrame, version: int | Column) -> DataFrame:
+    return rows.withColumn(_WRITTEN_AT, F.lit(version).cast("long"))
+
+
+def _without(rows: DataFrame, hiding: DataFrame, matches: Column) -> DataFrame:
+    return rows.join(hiding, matches & (rows[_WRITTEN_AT] < hiding[_WRITTEN_AT]), "left_anti")
+
+
+def _year_of(folder: str) -> int | None:
+    """None for a folder that may hold any year."""
+    _, found, year = folder.rpartition(f"/{_YEAR}=")
+    return int(year) if found else None
+
+
+def _chosen(folders: _Folders, after_version: int, reaches: Callable[[int], bool]) -> _Folders:
     return {
         folder: rows
         for folder, rows in folders.items()
-        if int(folder.split("/")[-1].split("-")[0]) > version
+        if int(folder.split("/")[2].split("-")[0]) > after_version
+        if _year_of(folder) is None or reaches(_year_of(folder))
     }
 
 
+def _in_years_of(others: _Folders, folders: _Folders) -> _Folders:
+    years = set(map(_year_of, others))
+    return {name: rows for name, rows in folders.items() if years & {None, _year_of(name)}}
+
+
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}

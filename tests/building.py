@@ -1,5 +1,7 @@
 """Small hand-made inputs, and a way to stop a job halfway."""
 
+import re
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
@@ -46,6 +48,11 @@ def column(rows, name, order="date") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
+def years_read(paths: Iterable[str]) -> set[int]:
+    """The years of the partitions in which these files or folders lie."""
+    return {int(year) for path in paths for year in re.findall(r"_year=(\d+)", path)}
+
+
 def training_frame(spark, values: np.ndarray, labels: np.ndarray):
     """Numbered training rows from one line of ``values`` per feature."""
     ordinals = np.arange(len(labels))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pricestrata.operators import gold, technical
+from pricestrata.operators import audits, gold, technical
 from pricestrata.queries.market import Market
 from pricestrata.sources import vendor
 
@@ -53,3 +53,14 @@ def test_parsing_splits_each_download_once_without_a_shuffle_or_python(market):
     text = plan(vendor.bad_lines(lines))
     assert text.count("split(replace(body") == text.count("split(line") == 1
     assert "Exchange" not in text and "Python" not in text
+
+
+def test_the_ticker_list_is_broadcast_so_that_no_download_is_shuffled(market):
+    files = vendor.inspect_files(market.read("vendor_files"), market.read("securities"))
+    downloads_side, _ = plan(vendor.parse_lines(files)).split("BroadcastExchange")
+    assert "body" in downloads_side and "Exchange" not in downloads_side
+
+
+def test_bars_are_not_shuffled_to_meet_their_venue_s_calendar(market):
+    gaps = audits.calendar_gaps(market.bronze, market.read("securities"))
+    assert set(shuffles(gaps)) == {"hashpartitioning(ticker, "}

@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pricestrata.operators.audits import series_spans
 from pricestrata.schemas import BARS, KEY, MissingColumnsError
 from pricestrata.sources.csv_files import current_export, export_csv, read_export
 from pricestrata.sources.scratch import scratch_scope, shared_root, stage
 from pricestrata.sources.warehouse import ConcurrentWriteError, Table, Warehouse
-from tests.building import bar, column, day, frame
+from tests.building import bar, column, day, frame, years_read
 from tests.comparing import assert_same_rows
 
 PRICES, OTHER = Table("test", "prices", KEY), Table("test", "other")
+YEARLY = Table("test", "yearly", KEY, by_year=True)
 
 
 def failing(bars):
@@ -67,7 +69,7 @@ def test_upserts_write_only_their_own_rows_and_survive_compaction(spark, warehou
     first, first_files = warehouse.snapshot().version(PRICES), warehouse.read(PRICES).inputFiles()
     with warehouse.commit() as commit:
         commit.upsert(PRICES, frame(spark, [bar(on=2, price=2.0), bar(None, on=3, price=3.0)]))
-        commit.withdraw(PRICES, frame(spark, [bar(on=4), bar(on=5)]))
+        commit.withdraw(PRICES, series_spans(frame(spark, [bar(on=4), bar(on=5)])))
         commit.upsert(PRICES, frame(spark, [bar(on=2, price=22.0), bar(on=5, price=5.0)]))
     for keeps_first_files in (True, False):
         stored = warehouse.snapshot()
@@ -90,6 +92,63 @@ def test_many_small_upserts_are_merged_without_rewriting_the_bulk(spark, warehou
     assert bulk < files and len({local_path(file).parent for file in files}) <= 4
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture
+def four_years(spark, warehouse):
+    bars = [bar(ticker, on) for ticker in "ABC" for on in (1, 400, 800, 1200)]
+    warehouse.replace(YEARLY, frame(spark, [*bars, bar(date=None)]))
+    return warehouse
+
+
+def upsert(warehouse, *bars):
+    with warehouse.commit() as commit:
+        commit.upsert(YEARLY, frame(warehouse.spark, bars))
+    return warehouse.read(YEARLY)
+
+
+def test_reading_some_dates_touches_only_their_years(four_years):
+    stored = four_years.snapshot()
+    on_days, from_day = stored.read_on(YEARLY, [day(400), None]), stored.read_from(YEARLY, day(801))
+    assert (years_read(on_days.inputFiles()), on_days.count()) == ({0, 2021}, 4)
+    assert (years_read(from_day.inputFiles()), from_day.count()) == ({2022, 2023}, 3)
+
+
+def test_an_upsert_of_new_keys_adds_no_join_to_reads(four_years):
+    rows = upsert(four_years, bar("NEW", 400), bar("A", 1201))
+    assert rows.count() == 15 and "Join" not in plan_of(rows)
+
+
+def test_too_many_replaced_keys_are_merged_and_then_only_their_years_rewritten(
+    four_years, monkeypatch
+):
+    monkeypatch.setattr("pricestrata.sources.scratch.MAX_BROADCAST_ROWS", 1)
+    rows = upsert(four_years, bar("A", 400, 1.0), bar("B", 400, 2.0))
+    assert "SortMergeJoin" in plan_of(rows)
+    assert "Join" not in plan_of(four_years.snapshot().read_from(YEARLY, day(800)))
+    assert sorted(column(rows, "close")) == [1, 2] + [10] * 11
+
+    four_years.tidy(YEARLY)
+    tidied = four_years.read(YEARLY)
+    assert_same_rows(tidied, rows)
+    assert "Join" not in plan_of(tidied)
+    assert years_read(set(tidied.inputFiles()) - set(rows.inputFiles())) == {2021}
+
+
+def test_only_what_this_run_wrote_and_replaced_is_freed(spark, warehouse, monkeypatch):
+    bars = frame(spark, [bar()])
+    warehouse.replace(PRICES, bars)
+    monkeypatch.setattr("pricestrata.sources.files._MADE_IN_THIS_RUN", set())
+    for _ in range(3):
+        warehouse.replace(PRICES, bars)
+    earlier_run_s, *own = warehouse.unlisted_folders(PRICES)
+    warehouse.free_replaced(PRICES)
+    assert len(own) == 2 and warehouse.unlisted_folders(PRICES) == [earlier_run_s]
+    assert_same_rows(warehouse.read(PRICES), bars)
+
+
 def test_the_newest_state_is_found_without_the_older_ones(spark, warehouse):
     for price in (1.0, 2.0, 3.0):
         warehouse.replace(PRICES, frame(spark, [bar(price=price)]))
@@ -139,22 +198,39 @@ def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(read_export(spark, str(tmp_path), bars.schema), bars, tolerance=0)
 
 
-def test_exported_files_are_sorted_within_and_across(spark, tmp_path):
+def test_exported_files_are_sorted_within_and_across(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricestrata.sources.csv_files.MAX_FILES", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     bars = frame(session, [bar(ticker, on) for on in range(40, 0, -1) for ticker in "bAa"])
     files = sorted(local_path(export_csv(bars, str(tmp_path), KEY, KEY)).glob("*.csv"))
     contents = [file.read_text().splitlines() for file in files]
-    assert len(files) > 1
+    assert len(files) == 3
     assert {lines[0] for lines in contents} == {"ticker,date"}
     expected = [f"{ticker},{day(on)}" for ticker in "Aab" for on in range(1, 41)]
     assert [line for lines in contents for line in lines[1:]] == expected
 
 
-def test_only_a_finished_export_replaces_the_one_before(spark, tmp_path):
+def test_only_a_finished_export_replaces_the_one_before_at_one_path(spark, tmp_path):
+    def exported_closes():
+        return [file.read_text().split() for file in tmp_path.rglob("*.csv")]
+
     bars, path = frame(spark, [bar()]), str(tmp_path)
-    first = export_csv(bars, path, KEY)
+    first = export_csv(bars, path, KEY, ["close"])
     with pytest.raises(PySparkException):
-        export_csv(failing(bars), path, KEY)
-    assert current_export(spark, path) == first
-    assert export_csv(bars, path, KEY) == current_export(spark, path) != first
+        export_csv(failing(bars), path, KEY, ["close"])
+    assert exported_closes() == [["close", "10.0"]]
+    second = export_csv(frame(spark, [bar(price=2.0)]), path, KEY, ["close"])
+    assert first == second == current_export(spark, path)
+    assert exported_closes() == [["close", "2.0"]]
+
+
+def test_an_export_removes_nothing_that_another_run_wrote(spark, tmp_path, monkeypatch):
+    bars = frame(spark, [bar()])
+    export_csv(bars, str(tmp_path), KEY)
+    monkeypatch.setattr("pricestrata.sources.files._MADE_IN_THIS_RUN", set())
+    current = local_path(export_csv(bars, str(tmp_path), KEY))
+    assert (len(list(current.glob("*.csv"))), len(list(tmp_path.rglob("*.csv")))) == (1, 2)
+    (tmp_path / "other" / "current").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        export_csv(bars, str(tmp_path / "other"), KEY)
