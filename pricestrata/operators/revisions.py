@@ -12,16 +12,13 @@ def follows_change(day: str) -> Column:
     return F.col(day) >= F.col("first_changed")
 
 
-def revised_returns(prices: DataFrame, changed: DataFrame, rules: GoldRules) -> DataFrame:
-    """Momentum and forward returns of the bars that the ``changed`` ones can have affected.
+def revised_returns(tails: DataFrame, rules: GoldRules) -> DataFrame:
+    """Momentum and forward returns of the bars in ``tails`` that a change can have affected.
 
     A late bar shifts every later offset of its series. So these are a ticker's bars from its
     ``first_changed`` one on, and the earlier ones whose forward return ends there or later.
-    Tickers without a change are left out before the shuffle.
     """
-    starts = changed.groupBy("ticker").agg(F.min("date").alias("first_changed"))
-    returns = stock_returns(prices.join(starts, "ticker"), rules)
-    return returns.where(follows_change("date") | follows_change("end_date"))
+    return stock_returns(tails, rules).where(follows_change("date") | follows_change("end_date"))
 
 
 def revised_labels(

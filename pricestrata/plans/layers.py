@@ -21,7 +21,8 @@ from pricestrata.operators.series import stamp_validity
 from pricestrata.operators.winsorize import Bounds, clip, sigma_bounds
 from pricestrata.plans import tables
 from pricestrata.plans.ingest import backfill_raw
-from pricestrata.schemas import BARS, LABEL
+from pricestrata.schemas import BARS, KEY, LABEL
+from pricestrata.sources.scratch import join_side
 from pricestrata.sources.warehouse import Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,8 +57,22 @@ class SilverReport(NamedTuple):
 
 def raw_bars(snapshot: Snapshot) -> DataFrame:
     """The whole raw layer: the bars that were loaded in batches and those that were streamed in."""
-    stored = list(filter(snapshot.exists, (tables.RAW, tables.LANDED_BARS))) or [tables.RAW]
-    return reduce(DataFrame.unionByName, [snapshot.read(t).select(*BARS.names) for t in stored])
+    if not snapshot.exists(tables.LANDED_BARS):
+        return snapshot.read(tables.RAW)
+    streamed = snapshot.read(tables.LANDED_BARS).select(*BARS.names)
+    if not snapshot.exists(tables.RAW):
+        return streamed
+    return snapshot.read(tables.RAW).unionByName(streamed, allowMissingColumns=True)
+
+
+def backfilled_bars(snapshot: Snapshot) -> DataFrame:
+    """Bronze as the raw layer alone makes it, whatever the feed has merged into it since."""
+    bronze = snapshot.read(tables.BRONZE)
+    if not snapshot.exists(tables.DISPLACED_BARS):
+        return bronze
+    delivered = join_side(snapshot.read(tables.APPLIED_DELIVERIES).select(*KEY))
+    untouched = bronze.join(delivered, list(KEY), "left_anti")
+    return snapshot.read(tables.DISPLACED_BARS).unionByName(untouched)
 
 
 def build_bronze(warehouse: Warehouse, raw: DataFrame | None = None) -> BronzeReport:
@@ -70,7 +85,11 @@ def build_bronze(warehouse: Warehouse, raw: DataFrame | None = None) -> BronzeRe
         cleaned = clean_bars(cast_schema(raw))
         report = BronzeReport(raw.count(), commit.replace(tables.BRONZE, cleaned))
         if commit.exists(tables.APPLIED_DELIVERIES):
-            commit.upsert(tables.BRONZE, commit.read(tables.APPLIED_DELIVERIES))
+            applied = commit.read(tables.APPLIED_DELIVERIES)
+            delivered = join_side(applied.select(*KEY))
+            displaced = commit.read(tables.BRONZE).join(delivered, list(KEY), "left_semi")
+            commit.replace(tables.DISPLACED_BARS, displaced)
+            commit.upsert(tables.BRONZE, applied)
     log.info("%s: %s", tables.BRONZE, report)
     return report
 
@@ -120,7 +139,7 @@ def rebuild(
     """
 
     def gated_bronze() -> None:
-        run_checks(warehouse.read(tables.RAW), raw_price_checks(), strict=True)
+        run_checks(raw_bars(warehouse.snapshot()), raw_price_checks(), strict=True)
         build_bronze(warehouse)
 
     steps: dict[Table, Callable[[], object]] = {

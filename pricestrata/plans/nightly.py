@@ -14,27 +14,32 @@ from pricestrata.models.linear import LinearModel
 from pricestrata.operators import deliveries, monitoring, portfolio
 from pricestrata.operators.cleaning import cast_schema
 from pricestrata.operators.gold import with_sector_excess
-from pricestrata.operators.grades import attach_signals, grade_securities
 from pricestrata.operators.ranking import OrderedGroups
 from pricestrata.operators.series import latest_rows
 from pricestrata.operators.targets import TARGET_PERCENTS, price_targets
 from pricestrata.plans import tables
+from pricestrata.plans.grading import refresh_grades
 from pricestrata.plans.refresh import refresh_layers
 from pricestrata.schemas import BARS, DELIVERIES, FEATURES, KEY, require_columns
 from pricestrata.sources.inputs import Inputs
-from pricestrata.sources.scratch import scratch_scope, stage
-from pricestrata.sources.warehouse import Commit, Snapshot, Warehouse
+from pricestrata.sources.scratch import join_side, scratch_scope, stage
+from pricestrata.sources.warehouse import Commit, Snapshot, Warehouse, dates_of
 
 log = logging.getLogger(__name__)
 
-FEED_TABLES = (tables.BRONZE, tables.APPLIED_DELIVERIES, tables.REJECTED_DELIVERIES)
+FEED_TABLES = (
+    tables.BRONZE,
+    tables.APPLIED_DELIVERIES,
+    tables.REJECTED_DELIVERIES,
+    tables.DISPLACED_BARS,
+)
 
 
 def apply_deliveries(commit: Commit, feed: DataFrame) -> None:
     """Upsert the newest usable delivery of each bar into bronze, and set the unusable aside.
 
-    Deliveries are compared only with those applied before, so the history is neither read nor
-    rewritten, and an older or replayed delivery changes nothing.
+    Only the stored rows of the batch's own dates are read, and an older or replayed delivery
+    changes nothing. A backfilled bar is kept aside when a delivery first takes its place.
     """
     commit.create(tables.BRONZE, BARS)
     commit.create(tables.APPLIED_DELIVERIES, DELIVERIES)
@@ -42,9 +47,13 @@ def apply_deliveries(commit: Commit, feed: DataFrame) -> None:
 
     before = commit.version(tables.APPLIED_DELIVERIES)
     candidates = deliveries.newest_deliveries(deliveries.usable_deliveries(feed))
-    winners = deliveries.superseding(candidates, commit.read(tables.APPLIED_DELIVERIES))
-    commit.upsert(tables.APPLIED_DELIVERIES, winners)
+    days = dates_of(feed)
+    earlier = commit.read_on(tables.APPLIED_DELIVERIES, days)
+    count = commit.upsert(tables.APPLIED_DELIVERIES, deliveries.superseding(candidates, earlier))
     applied = commit.changes(tables.APPLIED_DELIVERIES, since=before)
+    firsts = join_side(applied.select(*KEY).join(earlier, list(KEY), "left_anti"), count)
+    displaced = commit.read_on(tables.BRONZE, days).join(firsts, list(KEY), "left_semi")
+    commit.append(tables.DISPLACED_BARS, displaced)
     merged = commit.upsert(tables.BRONZE, applied)
     log.info("%s: merged %d bars", tables.BRONZE, merged)
 
@@ -94,7 +103,10 @@ def kpi_table(
 
 @scratch_scope()
 def grade_run(warehouse: Warehouse, inputs: Inputs, model: LinearModel) -> None:
-    """The whole night. Grades, price targets, explanations and alerts appear in one commit."""
+    """The whole night. Grades, price targets, explanations and alerts appear in one commit.
+
+    Targets and alerts pool the errors of all years, so those two still read the whole history.
+    """
     merge_feed(warehouse, inputs.read_as_stored("nightly_bars"))
     refresh_layers(warehouse)
 
@@ -102,15 +114,14 @@ def grade_run(warehouse: Warehouse, inputs: Inputs, model: LinearModel) -> None:
         features, bronze = commit.read(tables.GOLD_FEATURES), commit.read(tables.BRONZE)
         returns = commit.read(tables.GOLD_LABELS).select(*KEY, "stock_fwd_ret")
         scored = stage(model.score(features).select(*KEY, "prediction").join(returns, list(KEY)))
-        public_figures = map(inputs.read, ("securities", "filings", "macro_releases"))
-        signals = attach_signals(features.select(*KEY, "momentum_12m"), *public_figures)
         latest = stage(latest_rows(features.dropna(subset=FEATURES)))
 
-        commit.replace(tables.GRADES, grade_securities(signals))
+        refresh_grades(commit, *map(inputs.read, ("securities", "filings", "macro_releases")))
         commit.replace(tables.PRICE_TARGETS, price_targets(scored, bronze))
         commit.replace(tables.EXPLANATIONS, linear_shap(model, latest))
         commit.replace(tables.KPIS, kpi_table(scored, features, bronze, inputs))
         commit.append(tables.GRADE_RUNS, _run_record(commit.read(tables.GRADES), model))
+    warehouse.tidy(tables.GRADES, tables.GRADE_RUNS)
     log.info("published grades, price targets, explanations and alerts")
 
 

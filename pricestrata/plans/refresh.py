@@ -9,12 +9,13 @@ import logging
 from pyspark.sql import functions as F
 
 from pricestrata.operators import gold
-from pricestrata.operators.revisions import follows_change, revised_labels, revised_returns
+from pricestrata.operators.revisions import follows_change, revised_labels
 from pricestrata.operators.series import stamp_validity
 from pricestrata.operators.winsorize import Bounds, clip, is_clipped, sigma_bounds
 from pricestrata.plans import tables
 from pricestrata.plans.layers import GOLD_RECIPE, SILVER_RECIPE, build_gold, build_silver
-from pricestrata.sources.scratch import scratch_scope, stage
+from pricestrata.plans.tails import revise
+from pricestrata.sources.scratch import scratch_scope
 from pricestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,12 +65,11 @@ def refresh_gold(warehouse: Warehouse) -> int:
         if since == version:
             return 0
 
-        silver = commit.read(tables.SILVER)
-        returns = stage(revised_returns(silver, commit.changes(tables.SILVER, since), rules))
+        changed = commit.changes(tables.SILVER, since)
+        returns, benchmark, first = revise(commit, tables.SILVER, changed, rules)
         commit.upsert(tables.GOLD_FEATURES, returns.where(follows_change("date")))
-        benchmark = gold.benchmark_returns(silver, rules)
-        labels = revised_labels(commit.read(tables.GOLD_LABELS), returns, benchmark, rules)
-        rows = commit.upsert(tables.GOLD_LABELS, labels)
+        stored = commit.read_from(tables.GOLD_LABELS, first)
+        rows = commit.upsert(tables.GOLD_LABELS, revised_labels(stored, returns, benchmark, rules))
         commit.set_note(GOLD_RECIPE, recipe | {"source_version": version})
     warehouse.tidy(tables.GOLD_FEATURES, tables.GOLD_LABELS)
     log.info("%s: rewrote %d rows", tables.GOLD_LABELS, rows)

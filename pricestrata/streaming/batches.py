@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pricestrata.sources.scratch import scratch_scope
 from pricestrata.sources.warehouse import Commit, Table, Warehouse
 
 
@@ -25,7 +26,7 @@ def start_stream(
     progress = f"stream/{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.commit() as commit:
+        with scratch_scope(), warehouse.commit() as commit:
             if number > commit.note(progress, -1):
                 apply(commit, batch)
                 commit.set_note(progress, number)

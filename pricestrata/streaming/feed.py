@@ -13,7 +13,7 @@ from pricestrata.functions.clock import utc_hour
 from pricestrata.operators import deliveries
 from pricestrata.plans import tables
 from pricestrata.schemas import BAR_VALUES, DELIVERIES, KEY
-from pricestrata.sources.warehouse import Commit, Table, Warehouse
+from pricestrata.sources.warehouse import Commit, Table, Warehouse, dates_of
 from pricestrata.streaming.batches import start_stream
 
 LATEST_BAR_COLUMNS = (*KEY, "delivery_id", "received_at", *BAR_VALUES, "delivery_count")
@@ -81,4 +81,5 @@ def _with_stored(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` together with those of ``table`` that have the same keys."""
     commit.create(table, rows.schema)
     keys = rows.select(*table.key).distinct()
-    return rows.unionByName(commit.read(table).join(keys, list(table.key), "left_semi"))
+    stored = commit.read_on(table, dates_of(rows)) if table.by_year else commit.read(table)
+    return rows.unionByName(stored.join(keys, list(table.key), "left_semi"))

@@ -15,13 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pricestrata.defaults import SIGMAS
 from pricestrata.models.linear import LinearModel
 from pricestrata.operators import gold, winsorize
-from pricestrata.operators.revisions import follows_change, revised_labels, revised_returns
+from pricestrata.operators.revisions import follows_change, revised_labels
 from pricestrata.operators.series import latest_rows
 from pricestrata.plans import tables
+from pricestrata.plans.layers import backfilled_bars
 from pricestrata.plans.nightly import FEED_TABLES, apply_deliveries
+from pricestrata.plans.tails import revise
 from pricestrata.schemas import BARS, KEY, LABEL, PRICES
-from pricestrata.sources.scratch import cached, local_frame
-from pricestrata.sources.warehouse import Commit, Snapshot, Table, Warehouse
+from pricestrata.sources.scratch import cached, local_frame, scratch_scope
+from pricestrata.sources.warehouse import Commit, Snapshot, Table, Warehouse, dates_of
 from pricestrata.streaming.batches import start_stream
 
 FROZEN_BOUNDS = "live/frozen_bounds"
@@ -51,7 +53,7 @@ def follow_feed(
 
     They first catch up with whatever other jobs did to bronze while the stream was stopped.
     """
-    with warehouse.commit() as commit:
+    with scratch_scope(), warehouse.commit() as commit:
         commit.create(tables.BRONZE, BARS)
         _catch_up(commit, followers)
 
@@ -81,9 +83,7 @@ class BoundsFollower:
 
     def update(self, commit: Commit, changed: DataFrame) -> None:
         """Measure the dates of the ``changed`` bars again."""
-        # One row per date, so the calendar bounds the broadcast.
-        dates = F.broadcast(changed.select("date").distinct())
-        touched = commit.read(tables.BRONZE).join(dates, "date", "left_semi")
+        touched = commit.read_on(tables.BRONZE, dates_of(changed))
         commit.upsert(self.table, winsorize.daily_spreads(touched))
         self._publish(commit)
 
@@ -104,17 +104,17 @@ class ScoreFollower:
 
     def start(self, commit: Commit) -> None:
         """Score the bars that have been delivered so far, if any."""
-        returns = gold.stock_returns(_clipped_prices(commit), self.rules)
+        returns = gold.stock_returns(commit.read(tables.BRONZE), self.rules)
         commit.replace(self.table, self._scores(returns).limit(0))
         if commit.exists(tables.APPLIED_DELIVERIES):
             self.update(commit, commit.read(tables.APPLIED_DELIVERIES))
 
     def update(self, commit: Commit, changed: DataFrame) -> None:
         """Score the ``changed`` bars, and again the later ones whose offsets they shift."""
-        returns = revised_returns(_clipped_prices(commit), changed, self.rules)
-        delivered = commit.read(tables.APPLIED_DELIVERIES)
-        revised = returns.where(follows_change("date")).join(delivered, list(KEY), "left_semi")
-        commit.upsert(self.table, self._scores(revised))
+        revision = revise(commit, tables.BRONZE, changed, self.rules, _frozen_bounds(commit))
+        revised = revision.returns.where(follows_change("date"))
+        delivered = commit.read_on(tables.APPLIED_DELIVERIES, dates_of(revised))
+        commit.upsert(self.table, self._scores(revised.join(delivered, list(KEY), "left_semi")))
 
     def _scores(self, returns: DataFrame) -> DataFrame:
         return self.model.score(returns).select(*KEY, "adj_close", "momentum_12m", "prediction")
@@ -132,27 +132,24 @@ class LabelFollower:
     table: Table = tables.MATURING_LABELS
 
     def start(self, commit: Commit) -> None:
-        """Note which stored bars are labelled already, and which wait for the benchmark."""
-        panel = gold.gold_panel(_clipped_prices(commit), self.rules).select(*MATURING_COLUMNS)
+        """Note which labels the backfill settles, then complete others from earlier deliveries."""
+        backfill = winsorize.clip(backfilled_bars(commit), _frozen_bounds(commit))
+        panel = gold.gold_panel(backfill, self.rules).select(*MATURING_COLUMNS)
         with cached(panel.where(F.col("end_date").isNotNull())) as ended:
             commit.replace(tables.SETTLED_LABELS, ended.dropna(subset=LABEL).select(*KEY))
             commit.replace(self.table, ended.where(F.isnull(LABEL)))
+        if commit.exists(tables.APPLIED_DELIVERIES):
+            self.update(commit, commit.read(tables.APPLIED_DELIVERIES))
 
     def update(self, commit: Commit, changed: DataFrame) -> None:
         """Revise the labels that the ``changed`` bars reach, on either side."""
-        prices = _clipped_prices(commit)
-        # These keys grow with the history, but compress so well that Spark might broadcast them.
-        settled = commit.read(tables.SETTLED_LABELS).hint("merge")
-        returns = (
-            revised_returns(prices, changed, self.rules)
-            .where(follows_change("end_date"))
-            .select(*KEY, "end_date", "stock_fwd_ret")
-            .join(settled, list(KEY), "left_anti")
-        )
-        benchmark = gold.benchmark_returns(prices, self.rules)
-        with cached(returns):
-            labels = revised_labels(commit.read(self.table), returns, benchmark, self.rules)
-            commit.upsert(self.table, labels)
+        revision = revise(commit, tables.BRONZE, changed, self.rules, _frozen_bounds(commit))
+        ended = revision.returns.where(follows_change("end_date"))
+        # These keys compress so well that Spark might broadcast them however many they are.
+        settled = commit.read_on(tables.SETTLED_LABELS, dates_of(ended)).hint("merge")
+        returns = ended.join(settled, list(KEY), "left_anti")
+        stored = commit.read_from(self.table, revision.first)
+        commit.upsert(self.table, revised_labels(stored, returns, revision.benchmark, self.rules))
 
 
 def matured_labels(snapshot: Snapshot) -> DataFrame:
@@ -172,16 +169,15 @@ def _catch_up(commit: Commit, followers: Sequence[Follower]) -> None:
         commit.set_note(progress, version)
 
 
-def _clipped_prices(commit: Commit) -> DataFrame:
-    """Bronze clipped to the bounds that it had when following began.
+def _frozen_bounds(commit: Commit) -> dict[str, winsorize.Bounds]:
+    """The bounds of the backfill alone.
 
     Moving bounds would change every clipped bar of the history with each batch, so they stay
     frozen until bronze is rebuilt.
     """
-    bronze = commit.read(tables.BRONZE)
     frozen = commit.note(FROZEN_BOUNDS, {"version": 0})
     if commit.was_replaced(tables.BRONZE, frozen["version"]):
-        bounds = winsorize.sigma_bounds(bronze)
+        bounds = winsorize.sigma_bounds(backfilled_bars(commit))
         frozen = {"version": commit.version(tables.BRONZE), "bounds": bounds}
         commit.set_note(FROZEN_BOUNDS, frozen)
-    return winsorize.clip(bronze, frozen["bounds"])
+    return frozen["bounds"]
