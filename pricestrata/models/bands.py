@@ -5,8 +5,6 @@ made of the quantiles of its group's returns. One tree looks for where returns t
 the overall median, the other for where they tend to fall outside the overall band.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +12,25 @@ from pricestrata.models.binned import Split
 from pricestrata.models.boosting import Budget, fit_splits
 from pricestrata.models.growth import BoostParams
 from pricestrata.operators.winsorize import SKETCH_ACCURACY
+from pricestrata.sources.scratch import join_side
 
 BAND_LEVELS = {"return_low": 0.1, "return_mid": 0.5, "return_high": 0.9}
 
-# Trees get as many leaves as keep the average group this large, up to the limit.
-_ROWS_PER_GROUP = 2_000
-_MAX_LEAVES = 16
+# How each tree grows. More leaves give finer bands, from fewer returns each.
+BAND_TREES = BoostParams(num_leaves=6, min_data_in_leaf=50)
 
 
 def with_return_bands(
-    rows: DataFrame, learn_from: Column, label: str = "stock_fwd_ret"
+    rows: DataFrame,
+    learn_from: Column,
+    label: str = "stock_fwd_ret",
+    params: BoostParams = BAND_TREES,
+    trees_per_question: int = 1,
 ) -> DataFrame:
-    """Add the :data:`BAND_LEVELS` of ``label``, learned from the rows that meet ``learn_from``."""
+    """Add the :data:`BAND_LEVELS` of ``label``, learned from the rows that meet ``learn_from``.
+
+    A group is the bars that share their leaf in every tree.
+    """
     outcome = F.col(label)
     quantiles = F.percentile_approx(outcome, list(BAND_LEVELS.values()), SKETCH_ACCURACY)
     size, overall = rows.where(learn_from).agg(F.count("*"), quantiles).first()
@@ -33,18 +38,14 @@ def with_return_bands(
         raise ValueError("there are no rows to learn return bands from")
 
     low, middle, high = overall
-    leaves = min(max(math.isqrt(size // _ROWS_PER_GROUP), 2), _MAX_LEAVES)
-    params = BoostParams(num_leaves=leaves, min_data_in_leaf=max(size // (4 * leaves), 20))
     questions = outcome > middle, ~outcome.between(low, high)
     splits = [Split(learn_from, label=question) for question in questions]
-    fits = fit_splits(rows, splits, params, Budget(round_limit=1))
-    level, spread = (fit.model.trees[1].leaf_column(fit.model.features) for fit in fits)
+    fits = fit_splits(rows, splits, params, Budget(trees_per_question, patience=None))
+    leaves = [tree.leaf_column(fit.model.features) for fit in fits for tree in fit.model.trees[1:]]
 
-    group = ["level_leaf", "spread_leaf"]
-    grouped = rows.withColumns(dict(zip(group, (level, spread))))
-    # The leaf limit bounds the number of groups, and so the broadcast.
-    bands = F.broadcast(grouped.where(learn_from).groupBy(*group).agg(quantiles.alias("band")))
+    grouped = rows.withColumn("group", F.array(*leaves))
+    bands = join_side(grouped.where(learn_from).groupBy("group").agg(quantiles.alias("band")))
     band = F.coalesce("band", F.lit(overall))
-    return grouped.join(bands, group, "left").select(
+    return grouped.join(bands, "group", "left").select(
         *rows.columns, *[band[at].alias(name) for at, name in enumerate(BAND_LEVELS)]
     )

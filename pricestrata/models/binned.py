@@ -1,14 +1,16 @@
 """Training rows, binned and spread over the cluster, and the Spark job that tallies them.
 
 Rows are packed into chunks of arrays once and cached. Each pass maps over the chunks, and only
-fixed-size tallies leave the tasks. Chunks are never changed in place and are staged in shared
-storage, so a lost executor costs no more than reading its chunks again.
+fixed-size tallies leave the tasks. Chunks are never changed in place. Residuals advance from one
+cached copy to the next and are now and then staged in shared storage, so a lost executor costs
+only its own chunks since then.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, product
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricestrata.functions.numeric import steady_mean
-from pricestrata.models.growth import BINS, Sapling
+from pricestrata.models.growth import Plot, Sapling
 from pricestrata.models.trees import Tree
 from pricestrata.schemas import FEATURES, KEY, LABEL
 from pricestrata.sources.files import ScratchFolder
@@ -39,10 +41,16 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 40_000, 2_000_000
 MAX_COLLECTED_BYTES = 128 << 20
 _FAN_IN = 32
 
-# Quantiles taken of each feature in each group of rows, from which bin edges are chosen.
-_SKETCH_POINTS = 4 * BINS
+# Bins per feature, unless told otherwise. A bin number has to fit in a byte.
+BINS = 64
+
+# Quantiles per bin taken of each feature in each group of rows, from which edges are chosen.
+_SKETCH_POINTS_PER_BIN = 4
 _SKETCH_ACCURACY = 1_000
 
+# Residuals are staged once they have advanced this often since they last were.
+MAX_CACHED_ADVANCES = 8
+
 # A row's role in a split; 0 if it has none.
 _TRAINS, _SCORES = 1, 2
 
@@ -68,27 +76,27 @@ class SplitSummary(NamedTuple):
 class Request(NamedTuple):
     """What one model needs from a pass.
 
-    ``slot`` numbers the models of a split. ``pending`` are the finished trees that the stored
-    residuals do not yet reflect.
+    ``line`` is the model's line of residuals in the chunks of its split. ``pending`` are the
+    finished trees that those residuals do not yet reflect.
     """
 
     split: int
-    slot: int
+    line: int
     pending: Sequence[Tree]
-    saplings: Sequence[Sapling]
+    sapling: Sapling
 
     @property
-    def sizes(self) -> list[int]:
-        """The lengths of the answer's parts: the two squared errors, then each histogram."""
-        return [2, *(math.prod(sapling.histogram_shape) for sapling in self.saplings)]
+    def size(self) -> int:
+        """The length of the tallies: the two squared errors, then the histogram."""
+        return 2 + math.prod(self.sapling.histogram_shape)
 
 
 class Answer(NamedTuple):
-    """A model's sums of squared errors, and a histogram for each of its saplings."""
+    """A model's sums of squared errors, and the histogram of its sapling's frontier."""
 
     train_error: float
     valid_error: float
-    histograms: list[np.ndarray]
+    histogram: np.ndarray
 
 
 class _Chunk(NamedTuple):
@@ -114,25 +122,53 @@ class _Chunk(NamedTuple):
         return pa.RecordBatch.from_pylist([dict(zip(self._fields, cells))])
 
     def residuals_of(self, request: Request) -> np.ndarray:
-        # Until residuals are first stored, all models share the one line of labels.
-        stored = self.residuals[min(request.slot, len(self.residuals) - 1)]
-        return stored - sum(tree.predict(self.bins) for tree in request.pending)
+        return self.residuals[request.line] - sum(t.predict(self.bins) for t in request.pending)
+
+
+class HeldSplit:
+    """All rows of a split that is small enough for a task, which then needs no round trips."""
+
+    def __init__(self, chunks: Sequence[_Chunk]):
+        self._parts = []
+        for is_train in (True, False):
+            if own := [chunk[2:] for chunk in chunks if chunk.is_train == is_train]:
+                bins, hashes, residuals = (np.concatenate(part, axis=-1) for part in zip(*own))
+                # Chunks arrive in any order; in a fixed one, sums come out the same every time.
+                order = np.argsort(hashes)
+                arrays = (part.take(order, axis=-1) for part in (bins, hashes, residuals[0]))
+                self._parts.append(_Chunk(chunks[0].split, is_train, *arrays))
+
+    def answer(self, pending: Sequence[Tree], sapling: Sapling) -> Answer:
+        """Take the ``pending`` trees, which precede each new sapling, in and tally the rows."""
+        train, *valid = self._parts
+        if pending:
+            for part in self._parts:
+                part.residuals[:] -= sum(tree.predict(part.bins) for tree in pending)
+            self._plot = Plot(sapling, train.bins, train.hashes)
+        return Answer(
+            float(np.square(train.residuals).sum()),
+            float(sum(np.square(part.residuals).sum() for part in valid)),
+            self._plot.histogram(sapling, train.residuals),
+        )
 
 
 class _Stored(NamedTuple):
-    """Chunks that are staged and cached."""
+    """Cached chunks, the staged ones that they derive from, and by how many advances."""
 
     chunks: DataFrame
     folder: ScratchFolder
+    advances: int = 0
 
     @classmethod
     def keep(cls, chunks: DataFrame) -> _Stored:
         folder = scratch_folder(chunks.sparkSession)
         return cls(stage(chunks, folder).persist(), folder)
 
-    def release(self) -> None:
-        self.chunks.unpersist()
-        self.folder.discard()
+    def advanced(self, chunks: DataFrame) -> _Stored:
+        if self.advances >= MAX_CACHED_ADVANCES:
+            return self.keep(chunks)
+        chunks.persist().count()
+        return _Stored(chunks, self.folder, self.advances + 1)
 
 
 class BinnedRows:
@@ -142,11 +178,17 @@ class BinnedRows:
     """
 
     def __init__(
-        self, rows: DataFrame, splits: Sequence[Split], features: Sequence[str] = FEATURES
+        self,
+        rows: DataFrame,
+        splits: Sequence[Split],
+        features: Sequence[str] = FEATURES,
+        bins: int = BINS,
     ):
+        if not 2 <= bins <= 256:
+            raise ValueError(f"need 2 to 256 bins, got {bins}")
         self.features = features
         marked = _mark(rows, splits, features)
-        self.summaries = _summarise(marked, len(splits), len(features))
+        self.summaries = _summarise(marked, len(splits), len(features), bins)
 
         sizes = [summary.n_train + summary.n_valid for summary in self.summaries]
         even_share = math.ceil(sum(sizes) / rows.sparkSession.sparkContext.defaultParallelism)
@@ -164,14 +206,33 @@ class BinnedRows:
 
     def __exit__(self, *_) -> None:
         self.rewind()
-        self._labels.release()
+        self._labels.chunks.unpersist()
+        self._labels.folder.discard()
+
+    def in_tasks(self, jobs: Sequence[tuple[int, Callable[[HeldSplit], object]]]) -> list:
+        """Run each job in a task of its own that holds the job's split; results are plain data."""
+        numbers = [
+            F.array(*[F.lit(n) for n, (own, _) in enumerate(jobs) if own == split])
+            for split in range(len(self.summaries))
+        ]
+        copies = self._labels.chunks.withColumn("job", F.explode(F.array(*numbers)[F.col("split")]))
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = pa.Table.from_batches(batches)
+            number = held["job"][0].as_py()
+            rows = HeldSplit(list(_Chunk.read(held.drop_columns("job").to_batches())))
+            _, job = jobs[number]
+            yield pa.record_batch({"job": [number], "result": [pickle.dumps(job(rows))]})
+
+        results = _send(copies, F.col("job"), len(jobs)).mapInArrow(run, "job long, result binary")
+        return [pickle.loads(result) for _, result in sorted(results.collect())]
 
     def tally(self, requests: Mapping[int, Request]) -> dict[int, Answer]:
         """Answer the ``requests`` of any number of models with one pass over the rows."""
         splits = ", ".join({str(request.split) for request in requests.values()})
         chunks = self._current.chunks.where(f"split IN ({splits})")
         tallies = chunks.mapInArrow(partial(_tally, requests), _TALLY_SCHEMA)
-        total_bytes = 8 * sum(sum(request.sizes) for request in requests.values())
+        total_bytes = 8 * sum(request.size for request in requests.values())
         copies = max(self._tasks)
         while copies > 1 and copies * total_bytes > MAX_COLLECTED_BYTES:
             copies = math.ceil(copies / _FAN_IN)
@@ -181,18 +242,23 @@ class BinnedRows:
         totals = _add_up(tallies.toArrow().to_batches())
         return {model: _answer(request, totals[model]) for model, request in requests.items()}
 
-    def store_residuals(self, requests: Sequence[Request]) -> None:
-        """Take every model's pending trees into its stored residuals; slots must be in order."""
-        advanced = self._current.chunks.mapInArrow(partial(_advance, requests), _CHUNK_SCHEMA)
-        stored = _Stored.keep(advanced)
-        self.rewind()
-        self._current = stored
+    def advance(self, requests: Sequence[Request]) -> None:
+        """Keep a line of residuals for just these requests, in order, with their trees taken in."""
+        splits = ", ".join({str(request.split) for request in requests})
+        chunks = self._current.chunks.where(f"split IN ({splits})")
+        advanced = chunks.mapInArrow(partial(_advance, requests), _CHUNK_SCHEMA)
+        self._move_to(self._current.advanced(advanced))
 
     def rewind(self) -> None:
-        """Go back to the plain labels, for a new set of models."""
+        """Go back to the plain labels, the one line that all new models share."""
+        self._move_to(self._labels)
+
+    def _move_to(self, stored: _Stored) -> None:
         if self._current is not self._labels:
-            self._current.release()
-            self._current = self._labels
+            self._current.chunks.unpersist()
+        if self._current.folder not in (self._labels.folder, stored.folder):
+            self._current.folder.discard()
+        self._current = stored
 
 
 def _mark(rows: DataFrame, splits: Sequence[Split], features: Sequence[str]) -> DataFrame:
@@ -215,9 +281,12 @@ def _mark(rows: DataFrame, splits: Sequence[Split], features: Sequence[str]) ->
     )
 
 
-def _summarise(marked: DataFrame, split_count: int, feature_count: int) -> list[SplitSummary]:
+def _summarise(
+    marked: DataFrame, split_count: int, feature_count: int, bins: int
+) -> list[SplitSummary]:
     """Sketch each row once, in the group of rows with its roles, and pool the groups per split."""
-    levels = ", ".join(f"{step / _SKETCH_POINTS}D" for step in range(1, _SKETCH_POINTS + 1))
+    points = _SKETCH_POINTS_PER_BIN * bins
+    levels = ", ".join(f"{step / points}D" for step in range(1, points + 1))
     sketches = [
         F.expr(f"percentile_approx(features[{place}], array({levels}), {_SKETCH_ACCURACY})")
         for place in range(feature_count)
@@ -232,10 +301,10 @@ def _summarise(marked: DataFrame, split_count: int, feature_count: int) -> list[
         )
         .collect()
     )
-    return [_pool(sorted(groups), number) for number in range(split_count)]
+    return [_pool(sorted(groups), number, bins) for number in range(split_count)]
 
 
-def _pool(groups: Sequence[Row], split: int) -> SplitSummary:
+def _pool(groups: Sequence[Row], split: int, bins: int) -> SplitSummary:
     training = [group for group in groups if group.roles[split] == _TRAINS]
     if not training:
         raise ValueError("there are no training rows to fit trees to")
@@ -244,13 +313,13 @@ def _pool(groups: Sequence[Row], split: int) -> SplitSummary:
         n_train=sum(sizes),
         n_valid=sum(group.size for group in groups if group.roles[split] == _SCORES),
         mean_label=float(np.clip(np.average(means, weights=sizes), min(means), max(means))),
-        edges=[_edges(points, sizes) for points in zip(*[group.points for group in training])],
+        edges=[_edges(line, sizes, bins) for line in zip(*[group.points for group in training])],
     )
 
 
-def _edges(points: Sequence[Sequence[float]], sizes: Sequence[int]) -> np.ndarray:
+def _edges(points: Sequence[Sequence[float]], sizes: Sequence[int], bins: int) -> np.ndarray:
     """Upper edges of equally filled bins, from evenly spaced quantiles of groups of ``sizes``."""
-    levels, weights = np.arange(1, BINS) / BINS, np.repeat(sizes, _SKETCH_POINTS)
+    levels, weights = np.arange(1, bins) / bins, np.repeat(sizes, len(points[0]))
     return np.unique(np.quantile(np.ravel(points), levels, weights=weights, method="inverted_cdf"))
 
 
@@ -297,13 +366,12 @@ def _tally(
             if request.split != chunk.split:
                 continue
             if model not in totals:
-                totals[model] = np.zeros(sum(request.sizes))
-            errors, *histograms = _parts(request, totals[model])
+                totals[model] = np.zeros(request.size)
             residuals = chunk.residuals_of(request)
-            errors[0 if chunk.is_train else 1] += np.square(residuals).sum()
+            totals[model][0 if chunk.is_train else 1] += np.square(residuals).sum()
             if chunk.is_train:
-                for sapling, histogram in zip(request.saplings, histograms):
-                    histogram += sapling.histogram(chunk.bins, residuals, chunk.hashes).ravel()
+                plot = Plot(request.sapling, chunk.bins, chunk.hashes)
+                totals[model][2:] += plot.histogram(request.sapling, residuals).ravel()
     return _to_batches(totals)
 
 
@@ -332,11 +400,5 @@ def _to_batches(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"model": model, "tallies": tallies.tobytes()}])
 
 
-def _parts(request: Request, tallies: np.ndarray) -> list[np.ndarray]:
-    return np.split(tallies, np.cumsum(request.sizes)[:-1])
-
-
 def _answer(request: Request, tallies: np.ndarray) -> Answer:
-    errors, *flat = _parts(request, tallies)
-    shaped = [part.reshape(each.histogram_shape) for part, each in zip(flat, request.saplings)]
-    return Answer(*errors.tolist(), shaped)
+    return Answer(*tallies[:2].tolist(), tallies[2:].reshape(request.sapling.histogram_shape))

@@ -1,33 +1,45 @@
-"""Gradient-boosted regression trees (Friedman, 2001), at one Spark job per tree.
+"""Gradient-boosted regression trees (Friedman, 2001), grown leaf by leaf from histograms.
 
-MLlib's booster has no leaf budget, leaf penalties or patience, and reads the rows once for every
-level of every tree of every model. Two things save most of those passes here:
+MLlib's booster has no leaf budget, leaf penalties or patience. Here every tree is grown on the
+residuals of all trees before it, in one of two plans that give the same model:
 
-* All folds and trials are trained side by side and share each pass.
-* Successive trees overlap. While one tree gets its last level, the next gets its last but one,
-  and so on. A tree's upper splits thus see residuals that are a few trees old, but its last
-  splits and all its leaf values see current ones, so no tree raises the error on its rows.
+* Rows are spread over many tasks, and all folds and trials share each pass over them.
+* If every split is small, Spark runs a task per fold and trial instead, each to the end.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import N_FOLDS
-from pricestrata.models.binned import Answer, BinnedRows, Request, Split, SplitSummary
+from pricestrata.models.binned import (
+    BINS,
+    Answer,
+    BinnedRows,
+    HeldSplit,
+    Request,
+    Split,
+    SplitSummary,
+)
 from pricestrata.models.growth import BoostParams, Sapling
 from pricestrata.models.trees import Ensemble, Tree
 from pricestrata.operators.folds import ExpandingFolds
+from pricestrata.schemas import FEATURES
 
 # Trees in a model that is fitted without validation rows.
 FIXED_ROUNDS = 20
 
-# Each pass applies the trees finished since the residuals were last stored, at most this many.
-MAX_PENDING_TREES = 12
+# Each pass applies the trees finished since the residuals last advanced, at most this many.
+MAX_PENDING_TREES = 3
+
+# A split with at most this many feature values, a few megabytes of bins, counts as small.
+MAX_HELD_VALUES = 2_500_000
 
 
 @dataclass(frozen=True)
@@ -83,39 +95,49 @@ class _Booster:
 
     def __init__(self, params: BoostParams, budget: Budget, summary: SplitSummary, seed: int):
         self._params, self._budget, self._summary, self._seed = params, budget, summary, seed
-        self._trees = [Tree.constant(summary.mean_label, summary.n_train)]
+        self._trees: list[Tree] = []
         self._curve: list[Errors] = []
-        self.pending = list(self._trees)
-        self.saplings: list[Sapling] = []
+        self.pending: list[Tree] = []
         self.is_done = False
-
-    def plant(self, overlap: bool) -> None:
-        """Start another tree, if the budget has room for it."""
-        number = len(self._trees) - 1 + len(self.saplings)
-        if number < self._budget.round_limit and (overlap or not self.saplings):
-            feature_count = len(self._summary.edges)
-            self.saplings.append(Sapling.plant(self._params, feature_count, number, self._seed))
+        self._add(Tree.constant(summary.mean_label, summary.n_train))
 
     def absorb(self, answer: Answer) -> None:
-        """Score the finished trees, and grow the others by a level."""
+        """Score the finished trees, and grow the next one."""
         n_train, n_valid = self._summary.n_train, self._summary.n_valid
         if len(self._curve) < len(self._trees):
             valid_rmse = math.sqrt(answer.valid_error / n_valid) if n_valid else None
             self._curve.append(Errors(math.sqrt(answer.train_error / n_train), valid_rmse))
             self.is_done = self._budget.is_spent(self._valid_rmses())
-        if self.is_done:
-            return
-        self.saplings = list(map(Sapling.grown, self.saplings, answer.histograms))
-        if self.saplings[0].level == self._params.levels:
-            tree = self.saplings.pop(0).tree
-            self._trees.append(tree)
-            self.pending.append(tree)
-
-    def result(self, features: Sequence[str]) -> BoostedFit:
+        if not self.is_done:
+            self.sapling = self.sapling.grown(answer.histogram)
+            if not self.sapling.frontier:
+                self._add(self.sapling.tree())
+
+    def finish_alone(self, rows: HeldSplit, keep_trees: bool) -> tuple[list[tuple], list[tuple]]:
+        """Boost to the end inside a task, and return the trees and the curve as plain data."""
+        while not self.is_done:
+            pending, self.pending = self.pending, []
+            self.absorb(rows.answer(pending, self.sapling))
+        return [astuple(tree) for tree in self._trees if keep_trees], list(map(tuple, self._curve))
+
+    def adopt(self, trees: list[tuple], curve: list[tuple]) -> None:
+        """Take over what :meth:`finish_alone` returned."""
+        self._trees = [Tree(*arrays) for arrays in trees]
+        self._curve = [Errors(*errors) for errors in curve]
+
+    def result(self, features: Sequence[str], keep_trees: bool) -> BoostedFit:
         """The finished model, with thresholds on the features' own scales."""
         best = self._budget.best_round(self._valid_rmses())
-        model = Ensemble([self._unbinned(tree) for tree in self._trees[: best + 1]], features)
-        return BoostedFit(model, self._curve, best, self._summary.n_train, self._summary.n_valid)
+        trees = [self._unbinned(tree) for tree in self._trees[: best + 1] if keep_trees]
+        sizes = self._summary.n_train, self._summary.n_valid
+        return BoostedFit(Ensemble(trees, features), self._curve, best, *sizes)
+
+    def _add(self, tree: Tree) -> None:
+        edges, number = self._summary.edges, len(self._trees)
+        bin_count = max(map(len, edges)) + 1
+        self.sapling = Sapling.plant(self._params, len(edges), bin_count, number, self._seed)
+        self._trees.append(tree)
+        self.pending.append(tree)
 
     def _valid_rmses(self) -> list[float | None]:
         return [errors.valid_rmse for errors in self._curve[1:]]
@@ -132,36 +154,49 @@ def boost(
     settings: Sequence[BoostParams],
     budget: Budget = Budget(),
     seed: int = 0,
-    overlap: bool = True,
+    keep_trees: bool = True,
 ) -> list[list[BoostedFit]]:
     """Fit each of ``settings`` to each split of ``rows``; the result is indexed in that order.
 
-    Without ``overlap`` a tree starts only when the one before is finished, as in the textbook
-    algorithm, which takes a pass per level.
+    Without ``keep_trees`` the fits have their errors, which is all a search needs, but no trees.
     """
-    places = [
-        (split, slot) for slot in range(len(settings)) for split in range(len(rows.summaries))
-    ]
-    boosters = [
-        _Booster(settings[slot], budget, rows.summaries[split], seed) for split, slot in places
+    models = [
+        (split, _Booster(params, budget, summary, seed))
+        for params in settings
+        for split, summary in enumerate(rows.summaries)
     ]
+    largest = max(summary.n_train + summary.n_valid for summary in rows.summaries)
+    if largest * len(rows.features) <= MAX_HELD_VALUES:
+        jobs = [(split, partial(own.finish_alone, keep_trees=keep_trees)) for split, own in models]
+        for (_, booster), outcome in zip(models, rows.in_tasks(jobs), strict=True):
+            booster.adopt(*outcome)
+    else:
+        _finish_in_shared_passes(rows, models)
+    fits = iter([booster.result(rows.features, keep_trees) for _, booster in models])
+    return [[next(fits) for _ in rows.summaries] for _ in settings]
+
 
-    def request(model: int) -> Request:
-        return Request(*places[model], boosters[model].pending, boosters[model].saplings)
+def _finish_in_shared_passes(rows: BinnedRows, models: Sequence[tuple[int, _Booster]]) -> None:
+    lines = [0] * len(models)
+
+    def requests() -> dict[int, Request]:
+        return {
+            model: Request(split, lines[model], booster.pending, booster.sapling)
+            for model, (split, booster) in enumerate(models)
+            if not booster.is_done
+        }
 
     rows.rewind()
-    while active := [model for model, booster in enumerate(boosters) if not booster.is_done]:
-        if any(len(boosters[model].pending) > MAX_PENDING_TREES for model in active):
-            rows.store_residuals([request(model) for model in range(len(boosters))])
-            for booster in boosters:
-                booster.pending = []
-        for model in active:
-            boosters[model].plant(overlap)
-        for model, answer in rows.tally({model: request(model) for model in active}).items():
-            boosters[model].absorb(answer)
-
-    fits = iter([booster.result(rows.features) for booster in boosters])
-    return [[next(fits) for _ in rows.summaries] for _ in settings]
+    while active := requests():
+        if any(len(request.pending) > MAX_PENDING_TREES for request in active.values()):
+            rows.advance(list(active.values()))
+            kept = Counter()
+            for model in active:
+                split, booster = models[model]
+                lines[model], booster.pending = kept[split], []
+                kept[split] += 1
+        for model, answer in rows.tally(requests()).items():
+            models[model][1].absorb(answer)
 
 
 def fit_splits(
@@ -170,17 +205,25 @@ def fit_splits(
     params: BoostParams = BoostParams(),
     budget: Budget = Budget(),
     seed: int = 0,
+    features: Sequence[str] = FEATURES,
+    bins: int = BINS,
 ) -> list[BoostedFit]:
     """Fit one setting to each of ``splits``, stopping early on their validation rows."""
-    with BinnedRows(rows, splits) as binned:
+    with BinnedRows(rows, splits, features, bins) as binned:
         return boost(binned, [params], budget, seed)[0]
 
 
 def fit_all_rows(
-    rows: DataFrame, params: BoostParams = BoostParams(), rounds: int = FIXED_ROUNDS, seed: int = 0
+    rows: DataFrame,
+    params: BoostParams = BoostParams(),
+    rounds: int = FIXED_ROUNDS,
+    seed: int = 0,
+    features: Sequence[str] = FEATURES,
+    bins: int = BINS,
 ) -> BoostedFit:
     """Fit ``rounds`` trees to all of ``rows``."""
-    return fit_splits(rows, [Split(F.lit(True))], params, Budget(rounds, None), seed)[0]
+    everything, budget = [Split(F.lit(True))], Budget(rounds, None)
+    return fit_splits(rows, everything, params, budget, seed, features, bins)[0]
 
 
 def expanding_splits(size: int, folds: int = N_FOLDS) -> list[Split]:

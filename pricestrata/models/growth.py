@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import heapq
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 
 from pricestrata.models.trees import Tree
 
-# Bins per feature; a bin number fits in a byte.
-BINS = 64
+# A node's path is 1 for the root, and twice its parent's, plus 1 on the right, for any other.
+_ROOT = 1
 
 # A split must gain more than this share of its leaf's own score, which rounding alone cannot.
 _MIN_RELATIVE_GAIN = 1e-10
@@ -55,86 +57,130 @@ class BoostParams:
         return self.step(counts, sums) ** 2 * (counts + self.lambda_l2)
 
 
+class Cut(NamedTuple):
+    """A node's best split: the last bin that goes left, and each side's row count and sum."""
+
+    gain: float
+    feature: int
+    last_left_bin: int
+    sides: list[list[float]]
+
+
 @dataclass(frozen=True)
 class Sapling:
-    """A tree that is still growing, with bin numbers for thresholds."""
+    """A tree that grows leaf by leaf, always where the gain is largest, at any depth.
+
+    Measuring one leaf per pass over the rows would be slow. Instead the tree is laid out from all
+    ``cuts`` known so far, and its whole ``frontier`` of unmeasured leaves is measured at once. A
+    deeper cut may then displace a weaker one. When no frontier is left, the tree is exactly the
+    one that measuring leaf by leaf gives.
+    """
 
     params: BoostParams
     features: np.ndarray
     bag_key: np.uint64
-    tree: Tree
-    level: int = 0
+    bin_count: int
+    frontier: tuple[int, ...] = (_ROOT,)
+    cuts: dict[int, Cut] = field(default_factory=dict)
 
     @classmethod
-    def plant(cls, params: BoostParams, feature_count: int, number: int, seed: int) -> Sapling:
+    def plant(
+        cls, params: BoostParams, feature_count: int, bin_count: int, number: int, seed: int
+    ) -> Sapling:
         """The start of tree ``number``, with the features and the bag of rows drawn for it."""
         drawn = max(1, round(params.feature_fraction * feature_count))
         features = np.random.default_rng([seed, 0, number]).permutation(feature_count)[:drawn]
         bag = np.random.default_rng([seed, 1, number // params.bagging_freq])
         bag_key = bag.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return cls(params, np.sort(features), bag_key, Tree.constant())
+        return cls(params, np.sort(features), bag_key, bin_count)
 
     @property
     def histogram_shape(self) -> tuple[int, int, int, int]:
-        """Counts and sums, by feature, leaf and bin."""
-        return 2, len(self.features), int(self.tree.is_leaf.sum()), BINS
-
-    def histogram(self, bins: np.ndarray, residuals: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Tally some rows. Their ``hashes`` decide the bag, so a retried task draws the same."""
-        shape = self.histogram_shape
-        width = shape[2] * BINS
-        starts = ((np.cumsum(self.tree.is_leaf) - 1) * BINS).take(self.tree.route(bins))
-        if self.params.bagging_fraction < 1:
-            left_out = hashes * self.bag_key > np.uint64(self.params.bagging_fraction * 2.0**64)
-            starts += left_out * width
-        tallies = np.empty((2, shape[1], width))
-        for place, feature in enumerate(self.features):
-            cells = starts + bins[feature]
-            tallies[0, place] = np.bincount(cells, minlength=width)[:width]
-            tallies[1, place] = np.bincount(cells, residuals, minlength=width)[:width]
-        return tallies.reshape(shape)
+        """Counts and sums, by frontier leaf, feature and bin."""
+        return 2, len(self.frontier), len(self.features), self.bin_count
 
     def grown(self, histogram: np.ndarray) -> Sapling:
-        """One level deeper, given the ``histogram`` of all rows.
-
-        Leaves are split in order of gain while ``num_leaves`` allows, and every leaf's value is
-        set afresh.
-        """
-        below = histogram.cumsum(axis=3)
-        whole = below[:, 0, :, -1]
-        parents, places, cuts = self._best_splits(below)
-        lower = below[:, places, parents, cuts]
-        children = np.stack([lower, whole[:, parents] - lower], axis=2).reshape(2, -1)
-
-        leaves = np.flatnonzero(self.tree.is_leaf)
-        added = len(self.tree.left) + np.arange(2 * len(parents))
-        tree = Tree(
-            feature=np.pad(self.tree.feature, (0, len(added))),
-            threshold=np.append(self.tree.threshold, np.full(len(added), np.inf)),
-            left=np.append(self.tree.left, added),
-            value=np.append(self.tree.value, self._values(children)),
-            cover=np.append(self.tree.cover, children[0]),
+        """With the frontier measured, given the ``histogram`` of all rows."""
+        cuts = self.cuts | dict(zip(self.frontier, self._best_cuts(histogram), strict=True))
+        # Whatever the last cut within the budget leaves behind can never be cut.
+        parents = _best_first(cuts, self.params.num_leaves - 2)
+        frontier = tuple(
+            2 * path + side
+            for path in parents
+            for side, (count, _) in enumerate(cuts[path].sides)
+            if 2 * path + side not in cuts and count >= 2 * self.params.min_data_in_leaf
         )
-        tree.value[leaves], tree.cover[leaves] = self._values(whole), whole[0]
-        split = leaves[parents]
-        tree.feature[split], tree.threshold[split] = self.features[places], cuts
-        tree.left[split] = added[::2]
-        return replace(self, tree=tree, level=self.level + 1)
-
-    def _values(self, tallies: np.ndarray) -> np.ndarray:
-        return self.params.learning_rate * self.params.step(*tallies)
-
-    def _best_splits(self, below: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The leaves to split, each with its feature's place and the last bin that goes left."""
-        params, whole = self.params, below[..., -1:]
+        return replace(self, cuts=cuts, frontier=frontier)
+
+    def tree(self) -> Tree:
+        """The tree so far, with bin numbers for thresholds."""
+        parents = _best_first(self.cuts, self.params.num_leaves - 1)
+        size = 2 * len(parents) + 1
+        feature, threshold, left = np.zeros(size, np.intp), np.full(size, np.inf), np.arange(size)
+        nodes, tallies = {_ROOT: 0}, [np.sum(self.cuts[_ROOT].sides, axis=0)]
+        for path in parents:
+            cut, node = self.cuts[path], nodes[path]
+            feature[node], threshold[node] = cut.feature, cut.last_left_bin
+            left[node] = nodes[2 * path] = len(tallies)
+            nodes[2 * path + 1] = len(tallies) + 1
+            tallies += cut.sides
+        counts, sums = np.transpose(tallies)
+        values = self.params.learning_rate * self.params.step(counts, sums)
+        return Tree(feature, threshold, left, values, counts)
+
+    def _best_cuts(self, histogram: np.ndarray) -> list[Cut]:
+        """Each frontier leaf's best cut; its gain is 0 if none is allowed or helps."""
+        params, below = self.params, histogram.cumsum(axis=3)
+        whole = below[..., -1:]
         above, unsplit = whole - below, params.score(*whole)
         gains = params.score(*below) + params.score(*above) - unsplit
         is_allowed = np.minimum(below[0], above[0]) >= params.min_data_in_leaf
         gains = np.where(is_allowed & (gains > _MIN_RELATIVE_GAIN * unsplit), gains, 0.0)
 
-        leaf_count = gains.shape[1]
-        per_leaf = gains.transpose(1, 0, 2).reshape(leaf_count, -1)
-        best = per_leaf.max(axis=1)
-        chosen = np.argsort(-best, kind="stable")[: params.num_leaves - leaf_count]
-        chosen = chosen[best[chosen] > 0]
-        return chosen, *np.divmod(per_leaf[chosen].argmax(axis=1), BINS)
+        places, bins = np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), self.bin_count)
+        best = np.arange(len(gains)), places, bins
+        sides = np.stack([below[:, *best].T, above[:, *best].T], axis=1)
+        parts = gains[best], self.features[places], bins, sides
+        return list(map(Cut, *(part.tolist() for part in parts)))
+
+
+class Plot:
+    """Some rows, as one growing tree divides them. Each node's rows are worked out only once."""
+
+    def __init__(self, sapling: Sapling, bins: np.ndarray, hashes: np.ndarray):
+        self._bins = bins
+        first_cells = np.arange(len(sapling.features), dtype=np.int32) * sapling.bin_count
+        self._cells = np.ascontiguousarray(bins[sapling.features].T) + first_cells
+        # The rows' hashes decide the bag, so a retried task draws the same one.
+        draws = (hashes * sapling.bag_key) / 2.0**64
+        self._rows = {_ROOT: np.flatnonzero(draws <= sapling.params.bagging_fraction)}
+
+    def histogram(self, sapling: Sapling, residuals: np.ndarray) -> np.ndarray:
+        """Tally the rows of each leaf of the frontier."""
+        _, leaf_count, feature_count, bin_count = sapling.histogram_shape
+        tallies = np.empty((2, leaf_count, feature_count * bin_count))
+        for counts, sums, path in zip(*tallies, sapling.frontier, strict=True):
+            rows = self._rows_at(path, sapling.cuts)
+            cells = self._cells.take(rows, axis=0).ravel().astype(np.intp)
+            counts[:] = np.bincount(cells, minlength=len(counts))
+            sums[:] = np.bincount(cells, residuals.take(rows).repeat(feature_count), len(sums))
+        return tallies.reshape(sapling.histogram_shape)
+
+    def _rows_at(self, path: int, cuts: dict[int, Cut]) -> np.ndarray:
+        if path not in self._rows:
+            cut, rows = cuts[path // 2], self._rows_at(path // 2, cuts)
+            goes_right = self._bins[cut.feature].take(rows) > cut.last_left_bin
+            self._rows[path & ~1] = rows.compress(~goes_right)
+            self._rows[path | 1] = rows.compress(goes_right)
+        return self._rows[path]
+
+
+def _best_first(cuts: dict[int, Cut], count: int) -> list[int]:
+    """The paths of at most ``count`` nodes to cut, each the best measured leaf in its turn."""
+    queue, chosen = [(-cuts[_ROOT].gain, _ROOT)], []
+    while queue and queue[0][0] < 0 and len(chosen) < count:
+        chosen.append(path := heapq.heappop(queue)[1])
+        for child in (2 * path, 2 * path + 1):
+            if child in cuts:
+                heapq.heappush(queue, (-cuts[child].gain, child))
+    return chosen

@@ -122,8 +122,9 @@ class Ensemble:
     @classmethod
     def from_frame(cls, nodes: DataFrame, features: Sequence[str] = FEATURES) -> Ensemble:
         """Load one model. Its size depends on the training budget, not on the data."""
+        features = tuple(nodes.first().asDict().get("features") or features)
         places = {name: place for place, name in enumerate(features)}
-        table = nodes.toArrow().to_pandas().sort_values(["tree", "node"])
+        table = nodes.drop("features").toArrow().to_pandas().sort_values(["tree", "node"])
         if unknown := set(table["feature"].dropna()) - set(places):
             raise ValueError(f"the model splits on unknown features: {sorted(unknown)}")
         trees = [

@@ -1,6 +1,7 @@
 """The rows that models learn from, and their order."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -20,18 +21,29 @@ class Numbered(NamedTuple):
     rows: DataFrame
     size: int
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The model inputs of a training set: all but its ordinal, key and label."""
+        return feature_columns(self.rows.drop("ordinal", LABEL))
+
+
+def feature_columns(features: DataFrame) -> tuple[str, ...]:
+    """The model inputs in a feature table: all its columns but ticker and date."""
+    require_columns(features, KEY, "the feature table")
+    return tuple(name for name in features.columns if name not in KEY)
+
 
 def pair_features_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Join the two gold tables on ticker and date."""
-    require_columns(features, (*KEY, *FEATURES), "the feature table")
+    require_columns(features, KEY, "the feature table")
     require_columns(labels, (*KEY, LABEL), "the label table")
     return features.join(labels, list(KEY))
 
 
-def complete_rows(panel: DataFrame) -> DataFrame:
+def complete_rows(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The rows that have every feature and the label."""
-    require_columns(panel, TRAINING_COLUMNS, "the training table")
-    return panel.dropna(subset=(*FEATURES, LABEL))
+    require_columns(panel, (*KEY, *features, LABEL), "the training table")
+    return panel.dropna(subset=(*features, LABEL))
 
 
 def number_rows(panel: DataFrame) -> Numbered:

@@ -1,5 +1,5 @@
 from dataclasses import replace
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 from math import comb
 
 import numpy as np
@@ -69,8 +69,10 @@ def test_a_planted_signal_is_learned_and_the_curve_scores_the_model(fit):
     assert all(later.train_rmse < earlier.train_rmse for earlier, later in pairwise(fit.curve))
 
 
-def test_trees_match_a_brute_force_search_over_the_rows(binned_rows):
-    params = BoostParams(0.5, num_leaves=6, min_data_in_leaf=150, lambda_l1=4.0, lambda_l2=30.0)
+@pytest.mark.parametrize("held_values", [0, SIZE * 7], ids=["shared passes", "a task per model"])
+def test_trees_match_a_brute_force_search_leaf_by_leaf(binned_rows, monkeypatch, held_values):
+    monkeypatch.setattr(boosting, "MAX_HELD_VALUES", held_values)
+    params = BoostParams(0.5, num_leaves=8, min_data_in_leaf=150, lambda_l1=4.0, lambda_l2=30.0)
     values, [summary] = VALUES[:, :TRAIN], binned_rows.summaries
     predictions = np.full(TRAIN, LABELS[:TRAIN].mean())
 
@@ -88,24 +90,33 @@ def test_trees_match_a_brute_force_search_over_the_rows(binned_rows):
         return max([[leaf], *allowed], key=lambda parts: sum(map(score, parts)))
 
     for _ in range(2):
-        leaves = [np.ones(TRAIN, bool)]
-        for _ in range(3):
-            leaves.sort(key=lambda leaf: score(leaf) - sum(map(score, best_split(leaf))))
-            room = params.num_leaves - len(leaves)
-            leaves = [part for leaf in leaves[:room] for part in best_split(leaf)] + leaves[room:]
-        for leaf in leaves:
+        leaves = [(root := np.ones(TRAIN, bool), best_split(root))]
+        for _ in range(params.num_leaves - 1):
+            leaves.sort(key=lambda entry: sum(map(score, entry[1])) - score(entry[0]))
+            leaves += [(part, best_split(part)) for part in leaves.pop()[1]]
+        for leaf, _ in leaves:
             predictions[leaf] += params.learning_rate * pull(leaf) / (leaf.sum() + params.lambda_l2)
 
-    [[fit]] = boost(binned_rows, [params], Budget(2, None), overlap=False)
+    [[fit]] = boost(binned_rows, [params], Budget(2, None))
     np.testing.assert_allclose(predict(fit.model, values), predictions)
 
 
-def test_overlapping_trees_are_about_as_good_as_successive_ones(binned_rows):
-    [[overlapping]], [[successive]] = (
-        boost(binned_rows, [BoostParams(num_leaves=16)], Budget(15, None), overlap=overlap)
-        for overlap in (True, False)
-    )
-    assert overlapping.errors == pytest.approx(successive.errors, rel=0.05)
+def test_trees_use_their_whole_leaf_budget_at_any_depth(binned_rows):
+    settings = [BoostParams(num_leaves=leaves, min_data_in_leaf=5) for leaves in (90, 110, 128)]
+    fits = [fit for [fit] in boost(binned_rows, settings, Budget(3, None))]
+    for params, fit in zip(settings, fits, strict=True):
+        assert {tree.is_leaf.sum() for tree in fit.model.trees[1:]} == {params.num_leaves}
+        assert fit.model.trees[1].depth > 7
+    assert fits[0].errors.train_rmse > fits[1].errors.train_rmse > fits[2].errors.train_rmse
+
+
+@pytest.mark.parametrize("bins", [2, 256])
+def test_the_number_of_bins_sets_the_possible_thresholds(rows, bins):
+    with BinnedRows(rows, [held_out()], bins=bins) as prepared:
+        [[fit]] = boost(prepared, [BoostParams()], Budget(1, None))
+    edges, tree = prepared.summaries[0].edges, fit.model.trees[1]
+    assert set(map(len, edges)) == {bins - 1}
+    assert np.isin(tree.threshold[~tree.is_leaf], edges).all() and tree.depth > 1
 
 
 def test_every_parameter_takes_effect_and_limits_are_kept(binned_rows):
@@ -145,15 +156,19 @@ def test_validation_rows_decide_only_how_many_trees_are_kept(spark, fit):
     )
 
 
-def test_summing_on_the_cluster_and_storing_residuals_change_nothing(rows, fit, monkeypatch):
+def test_spread_rows_and_advancing_residuals_change_nothing(rows, monkeypatch):
     monkeypatch.setattr(binned, "MIN_TASK_ROWS", 100)
     monkeypatch.setattr(binned, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(binned, "MAX_CACHED_ADVANCES", 1)
     monkeypatch.setattr(boosting, "MAX_PENDING_TREES", 1)
+    settings = [BoostParams(num_leaves=2), BoostParams(num_leaves=9, bagging_fraction=0.8)]
     with BinnedRows(rows, [Split(F.lit(True)), held_out()]) as prepared:
-        [_, [_, again]] = boost(
-            prepared, [BoostParams(num_leaves=2), BoostParams()], Budget(4, None)
-        )
-    np.testing.assert_allclose(again.curve, fit.curve[:5])
+        held = boost(prepared, settings, Budget(4, None))
+        monkeypatch.setattr(boosting, "MAX_HELD_VALUES", 0)
+        spread = boost(prepared, settings, Budget(4, None))
+    for one, other in zip(chain(*held), chain(*spread), strict=True):
+        np.testing.assert_allclose(predict(one.model), predict(other.model))
+        assert one.errors == pytest.approx(other.errors)
 
 
 @pytest.mark.parametrize(
