@@ -1,7 +1,7 @@
 """Experiments with the elastic-net baseline. Each reads the training rows once to fit them all."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import accumulate
 from statistics import fmean
 
@@ -36,16 +36,19 @@ COEFFICIENT_SCHEMA = ", ".join(f"{name} double" for name in COEFFICIENT_COLUMNS)
 
 @dataclass(frozen=True)
 class Candidate:
-    """One penalty, fitted to the training rows of each fold and scored on its test rows."""
+    """One penalty, fitted to the training rows of each fold and scored on its test rows.
+
+    Both are by fold number; a fold without training rows has neither.
+    """
 
     penalty: Penalty
-    fits: list[Fit]
-    test_mses: list[float]
+    fits: dict[int, Fit]
+    test_mses: dict[int, float]
 
     @property
     def cv_mse(self) -> float:
         """The unweighted mean of the folds' test errors."""
-        return fmean(self.test_mses)
+        return fmean(self.test_mses.values())
 
 
 @dataclass(frozen=True)
@@ -66,13 +69,16 @@ class GridSearch:
         return fit_elastic_net(self.all_rows, self.winner.penalty)
 
     def scores(self, spark: SparkSession) -> DataFrame:
-        """One row per candidate and fold."""
-        rows = [
-            (number, fold, fit.penalty.alpha, fit.penalty.l1_ratio, fit.moments.size, block.size)
-            + (fit.objective, candidate.test_mses[fold], candidate.cv_mse)
-            for number, candidate in enumerate(self.candidates)
-            for fold, (fit, block) in enumerate(zip(candidate.fits, self.test_blocks))
-        ]
+        """One row per candidate and fold; a fold without training rows has null errors."""
+        rows = []
+        for number, candidate in enumerate(self.candidates):
+            for fold, block in enumerate(self.test_blocks):
+                fit = candidate.fits.get(fold)
+                n_train, objective = (fit.moments.size, fit.objective) if fit else (0, None)
+                rows.append(
+                    (number, fold, *astuple(candidate.penalty), n_train, block.size, objective)
+                    + (candidate.test_mses.get(fold), candidate.cv_mse)
+                )
         schema = (
             "candidate int, fold int, alpha double, l1_ratio double, n_train long, n_test long, "
             "train_objective double, test_mse double, cv_mse double"
@@ -85,7 +91,7 @@ def grid_search(
 ) -> GridSearch:
     """Cross-validate ``grid`` on expanding folds; a fold trains on the blocks before its own."""
     rows = training.rows.withColumn("block", ExpandingFolds(training.size, folds).block())
-    blocks = list(collect_moments(rows, ["block"]).values())
+    blocks = list(collect_moments(rows, ["block"], (*training.features, LABEL)).values())
     *prefixes, all_rows = accumulate(blocks, Moments.merge)
     return _cross_validate(grid, prefixes, blocks[1:], all_rows)
 
@@ -95,7 +101,7 @@ def purged_grid_search(
 ) -> GridSearch:
     """Cross-validate ``grid`` over time; a fold trains on the labels known before its period.
 
-    Leading folds for which no label is known yet are left out. ``rows`` is read twice.
+    Leading folds for which no label is known yet get no fit. ``rows`` is read twice.
     """
     periods = date_folds(rows, folds)
     tested_in = F.array_position(F.array(*[period.tests() for period in periods]), True)
@@ -105,21 +111,21 @@ def purged_grid_search(
 
     trains, tests = [], []
     for fold in range(1, folds + 1):
-        if known := pooled(cell for (_, first), cell in cells.items() if 0 < first <= fold):
-            trains.append(known)
-            tests.append(pooled(cell for (tested, _), cell in cells.items() if tested == fold))
-    if not trains:
+        trains.append(pooled(cell for (_, first), cell in cells.items() if 0 < first <= fold))
+        tests.append(pooled(cell for (tested, _), cell in cells.items() if tested == fold))
+    if not any(trains):
         raise ValueError("the history is too short for any label to be known before a test period")
     return _cross_validate(grid, trains, tests, pooled(cells.values()))
 
 
 def _cross_validate(
-    grid: Sequence[Penalty], trains: list[Moments], tests: list[Moments], all_rows: Moments
+    grid: Sequence[Penalty], trains: list[Moments | None], tests: list[Moments], all_rows: Moments
 ) -> GridSearch:
     candidates = []
     for penalty in grid:
-        fits = [fit_elastic_net(train, penalty) for train in trains]
-        candidates.append(Candidate(penalty, fits, list(map(Fit.mse, fits, tests))))
+        fits = {fold: fit_elastic_net(train, penalty) for fold, train in enumerate(trains) if train}
+        errors = {fold: fit.mse(tests[fold]) for fold, fit in fits.items()}
+        candidates.append(Candidate(penalty, fits, errors))
     return GridSearch(candidates, tests, all_rows)
 
 

@@ -34,9 +34,18 @@ class LinearModel:
 
     @classmethod
     def from_row(cls, saved: Row) -> LinearModel:
-        """Bind the weights of a ``saved`` model to their features by name."""
-        intercept, *weights = (_usable(saved[name]) for name in COEFFICIENT_COLUMNS)
-        return cls(intercept, dict(zip(FEATURES, weights)), saved["model_id"])
+        """Bind the weights of a ``saved`` model to their features by name.
+
+        A model that does not list its ``features`` has those of the gold table.
+        """
+        features = saved.asDict().get("features") or FEATURES
+        weights = {name: _usable(saved[weight_column(name)]) for name in features}
+        return cls(_usable(saved["intercept"]), weights, saved["model_id"])
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The columns that the model needs."""
+        return tuple(self.weights)
 
     def prediction(self) -> Column:
         """The prediction for a row; null if any feature is, even one without weight."""

@@ -1,28 +1,40 @@
 """Saving models as table rows and loading them again. Earlier versions are kept."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricestrata.models.baseline import COEFFICIENT_SCHEMA
 from pricestrata.models.elastic_net import Fit
 from pricestrata.models.linear import LinearModel, model_in_use
 from pricestrata.models.trees import Ensemble
 from pricestrata.plans import tables
+from pricestrata.schemas import FEATURES, weight_column
 from pricestrata.sources.scratch import local_frame
 from pricestrata.sources.warehouse import Commit, Snapshot, Table
 
-LINEAR_FIT_SCHEMA = (
-    f"alpha double, l1_ratio double, n_rows long, {COEFFICIENT_SCHEMA}, "
-    "objective double, train_mse double, converged boolean"
-)
+
+def linear_fit_schema(features: Sequence[str] = FEATURES) -> str:
+    """The columns in which a fit on ``features`` is saved."""
+    return (
+        f"alpha double, l1_ratio double, n_rows long, {_coefficient_schema(features)}, "
+        "objective double, train_mse double, converged boolean"
+    )
 
 
-def save_linear(commit: Commit, fit: Fit) -> int:
+def save_linear(commit: Commit, fit: Fit, features: Sequence[str] = FEATURES) -> int:
     """Add ``fit`` as the newest linear model, with how it was fitted, and return its id."""
     setting = fit.penalty.alpha, fit.penalty.l1_ratio, fit.moments.size
-    outcome = fit.objective, fit.train_mse, fit.converged
-    rows = local_frame(commit.spark, [(*setting, *fit.coefficients, *outcome)], LINEAR_FIT_SCHEMA)
-    return _save(commit, tables.LINEAR_MODELS, rows)
+    figures = *setting, *fit.coefficients, fit.objective, fit.train_mse, fit.converged
+    rows = local_frame(commit.spark, [figures], linear_fit_schema(features))
+    return _save(commit, tables.LINEAR_MODELS, rows, features)
+
+
+def import_linear(commit: Commit, model: LinearModel) -> int:
+    """Add a model that was fitted elsewhere as the newest linear one, and return its new id."""
+    coefficients = model.intercept, *model.weights.values()
+    rows = local_frame(commit.spark, [coefficients], _coefficient_schema(model.features))
+    return _save(commit, tables.LINEAR_MODELS, rows, model.features)
 
 
 def load_linear(snapshot: Snapshot, model_id: int | None = None) -> LinearModel:
@@ -30,9 +42,15 @@ def load_linear(snapshot: Snapshot, model_id: int | None = None) -> LinearModel:
     return model_in_use(saved_rows(snapshot, tables.LINEAR_MODELS, model_id))
 
 
+def holds_linear(snapshot: Snapshot, model: LinearModel) -> bool:
+    """Whether ``model`` is the one that is saved under its id."""
+    saved = range(1, snapshot.note(_newest_note(tables.LINEAR_MODELS), 0) + 1)
+    return model.model_id in saved and load_linear(snapshot, model.model_id) == model
+
+
 def save_boosted(commit: Commit, model: Ensemble) -> int:
     """Add ``model`` as the newest boosted model, and return its id."""
-    return _save(commit, tables.BOOSTED_MODELS, model.to_frame(commit.spark))
+    return _save(commit, tables.BOOSTED_MODELS, model.to_frame(commit.spark), model.features)
 
 
 def load_boosted(snapshot: Snapshot, model_id: int | None = None) -> Ensemble:
@@ -40,6 +58,13 @@ def load_boosted(snapshot: Snapshot, model_id: int | None = None) -> Ensemble:
     return Ensemble.from_frame(saved_rows(snapshot, tables.BOOSTED_MODELS, model_id))
 
 
+def load_in_use(snapshot: Snapshot) -> LinearModel | Ensemble:
+    """The model, of either kind, that the last promotion marked as the one in use."""
+    marked = snapshot.read(tables.MODEL_VERSIONS).where("in_use").first()
+    load = load_boosted if marked.kind == tables.BOOSTED_MODELS.name else load_linear
+    return load(snapshot, marked.model_id)
+
+
 def saved_rows(snapshot: Snapshot, table: Table, model_id: int | None = None) -> DataFrame:
     """The rows of ``table`` that make up the model ``model_id``, or the newest model."""
     newest = snapshot.note(_newest_note(table), 0)
@@ -49,10 +74,11 @@ def saved_rows(snapshot: Snapshot, table: Table, model_id: int | None = None) ->
     return snapshot.read(table).where(F.col("model_id") == wanted)
 
 
-def _save(commit: Commit, table: Table, rows: DataFrame) -> int:
+def _save(commit: Commit, table: Table, rows: DataFrame, features: Sequence[str]) -> int:
     model_id = commit.note(_newest_note(table), 0) + 1
     identity = F.lit(model_id).cast("long").alias("model_id")
-    model = rows.select(identity, F.current_timestamp().alias("saved_at"), "*")
+    names = F.lit(list(features)).alias("features")
+    model = rows.select(identity, F.current_timestamp().alias("saved_at"), names, "*")
     if commit.exists(table) and commit.read(table).columns != model.columns:
         # The feature list has changed, and an append would lose the weights of new features.
         commit.replace(table, model.unionByName(commit.read(table), allowMissingColumns=True))
@@ -62,5 +88,9 @@ def _save(commit: Commit, table: Table, rows: DataFrame) -> int:
     return model_id
 
 
+def _coefficient_schema(features: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` double" for name in ("intercept", *map(weight_column, features)))
+
+
 def _newest_note(table: Table) -> str:
     return f"{table}/newest_id"

@@ -4,26 +4,30 @@ Each job reads the stored gold tables, unless it is handed the rows to use inste
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricestrata.models.baseline import GridSearch, grid_search
 from pricestrata.models.boosting import BoostedFit, fit_all_rows
 from pricestrata.models.elastic_net import Fit
 from pricestrata.models.explain import linear_importance
 from pricestrata.models.linear import LinearModel
-from pricestrata.models.search import SearchPlan, Trial, best_trial, search
+from pricestrata.models.search import SearchPlan, Trial, best_trial, search, trial_table
+from pricestrata.models.trees import Ensemble
 from pricestrata.operators.folds import last_fold
 from pricestrata.operators.training import (
-    TRAINING_COLUMNS,
     Numbered,
     complete_rows,
+    feature_columns,
     number_rows,
     pair_features_labels,
 )
 from pricestrata.plans import registry, tables
-from pricestrata.schemas import FEATURES
+from pricestrata.schemas import FEATURES, KEY, LABEL
 from pricestrata.sources.csv_files import export_csv
 from pricestrata.sources.scratch import scratch_scope
 from pricestrata.sources.warehouse import Snapshot, Warehouse
@@ -47,17 +51,22 @@ class BoostedRun(NamedTuple):
     refit: BoostedFit
 
 
-def training_set(panel: DataFrame) -> Numbered:
+def training_set(panel: DataFrame, features: Sequence[str] = FEATURES) -> Numbered:
     """The complete rows of a ``panel`` of features and labels, numbered in training order."""
-    training = number_rows(complete_rows(panel).select(*TRAINING_COLUMNS))
-    log.info("the training set has %d rows and %d features", training.size, len(FEATURES))
+    training = number_rows(complete_rows(panel, features).select(*KEY, *features, LABEL))
+    log.info("the training set has %d rows and %d features", training.size, len(features))
     return training
 
 
+def paired_training_set(features: DataFrame, labels: DataFrame) -> Numbered:
+    """The :func:`training_set` on whatever columns the table of ``features`` holds."""
+    panel = pair_features_labels(features, labels.select(*KEY, LABEL))
+    return training_set(panel, feature_columns(features))
+
+
 def stored_training_set(snapshot: Snapshot) -> Numbered:
     """The :func:`training_set` of the two stored gold tables."""
-    features, labels = snapshot.read(tables.GOLD_FEATURES), snapshot.read(tables.GOLD_LABELS)
-    return training_set(pair_features_labels(features, labels))
+    return paired_training_set(*map(snapshot.read, (tables.GOLD_FEATURES, tables.GOLD_LABELS)))
 
 
 @scratch_scope()
@@ -65,10 +74,11 @@ def train_baseline(
     warehouse: Warehouse, training: Numbered | None = None, run_id: str | None = None
 ) -> BaselineRun:
     """Choose an elastic net by cross-validation, refit it on all rows and save it."""
-    outcome = grid_search(training or stored_training_set(warehouse.snapshot()))
+    training = training or stored_training_set(warehouse.snapshot())
+    outcome = grid_search(training)
     refit = outcome.refit()
     with warehouse.commit() as commit:
-        model_id = registry.save_linear(commit, refit)
+        model_id = registry.save_linear(commit, refit, training.features)
         if run_id is not None:
             commit.set_note(_trained_note(run_id), model_id)
     log.info("saved model %d: %s with CV MSE %.6g", model_id, refit.penalty, outcome.winner.cv_mse)
@@ -77,15 +87,29 @@ def train_baseline(
     return BaselineRun(model_id, outcome, refit)
 
 
+def tune_boosted(
+    warehouse: Warehouse, plan: SearchPlan, training: Numbered, run_id: str | None = None
+) -> tuple[list[Trial], BoostedFit]:
+    """Search for the best tree setting and refit it on all rows.
+
+    With a ``run_id``, finished trials are stored, and the same run started again repeats none.
+    """
+    trials = _stored_search(warehouse, run_id, plan, training) if run_id else search(training, plan)
+    best, shape = best_trial(trials), (training.features, plan.bins)
+    return trials, fit_all_rows(training.rows, best.params, best.refit_rounds, plan.seed, *shape)
+
+
 @scratch_scope()
 def train_boosted(
-    warehouse: Warehouse, plan: SearchPlan = SearchPlan(), training: Numbered | None = None
+    warehouse: Warehouse,
+    plan: SearchPlan = SearchPlan(),
+    training: Numbered | None = None,
+    run_id: str | None = None,
 ) -> BoostedRun:
-    """Search for the best tree setting, refit it on all rows and save it."""
+    """Save the model that :func:`tune_boosted` finds."""
     training = training or stored_training_set(warehouse.snapshot())
-    trials = search(training, plan)
+    trials, refit = tune_boosted(warehouse, plan, training, run_id)
     best = best_trial(trials)
-    refit = fit_all_rows(training.rows, best.params, best.refit_rounds, plan.seed)
     with warehouse.commit() as commit:
         model_id = registry.save_boosted(commit, refit.model)
     log.info("saved model %d: %s with mean RMSE %.6g", model_id, best.params, best.mean_rmse)
@@ -102,6 +126,25 @@ def explain_model(model: LinearModel, features: DataFrame, report_path: str) ->
     return importance
 
 
+def publish_predictions(
+    warehouse: Warehouse, model: LinearModel | Ensemble, features: DataFrame
+) -> int:
+    """Replace the predictions by those of ``model`` for every row that has all its features."""
+    scored = model.score(features).dropna(subset=list(model.features))
+    return warehouse.replace(tables.PREDICTIONS, scored.select(*KEY, "model_id", "prediction"))
+
+
+@scratch_scope()
+def train_on_features(
+    warehouse: Warehouse, features: DataFrame, labels: DataFrame, report_path: str
+) -> tuple[BaselineRun, DataFrame]:
+    """Train the baseline on any table of ``features``, then score and explain it as loaded."""
+    run = train_baseline(warehouse, paired_training_set(features, labels))
+    model = registry.load_linear(warehouse.snapshot(), run.model_id)
+    publish_predictions(warehouse, model, features)
+    return run, explain_model(model, features, report_path)
+
+
 def weekend_run(
     warehouse: Warehouse,
     run_id: str,
@@ -121,5 +164,29 @@ def weekend_run(
     return model_id, explain_model(registry.load_linear(stored, model_id), features, report_path)
 
 
+def _stored_search(
+    warehouse: Warehouse, run_id: str, plan: SearchPlan, training: Numbered
+) -> list[Trial]:
+    note, setup = f"search/{run_id}", asdict(plan) | {"rows": training.size}
+    stored, finished = warehouse.snapshot(), []
+    if stored.note(note, setup) != setup:
+        raise ValueError(f"run {run_id} began with {stored.note(note)}, not {setup}")
+    if stored.note(note):
+        rows = stored.read(tables.TRIALS).where(F.col("run_id") == run_id).orderBy("trial")
+        finished = [
+            Trial(row.trial, row.wave, tuple(row.point), row.fold_rmses, row.best_rounds)
+            for row in rows.collect()
+        ]
+
+    def record(wave: list[Trial]) -> None:
+        rows = trial_table(warehouse.spark, wave, resumable=True).drop("is_best")
+        with warehouse.commit() as commit:
+            commit.append(tables.TRIALS, rows.withColumn("run_id", F.lit(run_id)))
+            commit.set_note(note, setup)
+        log.info("run %s has finished %d of %d trials", run_id, wave[-1].number + 1, plan.trials)
+
+    return search(training, plan, finished, record)
+
+
 def _trained_note(run_id: str) -> str:
     return f"trained/{run_id}"

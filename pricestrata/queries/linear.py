@@ -8,11 +8,13 @@ from pricestrata.models.elastic_net import fit_elastic_net
 from pricestrata.models.explain import linear_shap
 from pricestrata.models.linear import COEFFICIENT_COLUMNS
 from pricestrata.operators.folds import last_fold
+from pricestrata.operators.gold import gold_labels
 from pricestrata.operators.moments import total_moments
+from pricestrata.operators.technical import technical_features
 from pricestrata.plans import registry, tables, training
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY
-from pricestrata.sources.scratch import local_frame
+from pricestrata.sources.scratch import local_frame, stage
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +22,11 @@ def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     moments = total_moments(market.complete_rows)
     if moments is None:
-        return local_frame(spark, [], registry.LINEAR_FIT_SCHEMA).drop("converged")
+        return local_frame(spark, [], registry.linear_fit_schema()).drop("converged")
     with market.warehouse.commit() as commit:
         registry.save_linear(commit, fit_elastic_net(moments))
     saved = registry.saved_rows(market.warehouse.snapshot(), tables.LINEAR_MODELS)
-    return saved.drop("model_id", "saved_at", "converged")
+    return saved.drop("model_id", "saved_at", "features", "converged")
 
 
 def elastic_net_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +107,18 @@ def retrain_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = registry.saved_rows(market.warehouse.snapshot(), tables.LINEAR_MODELS, model_id).first()
     shared = [F.lit(saved[name]).alias(name) for name in ("alpha", "l1_ratio", "intercept")]
     return importance.select("feature", *shared, *importance.drop("feature").columns)
+
+
+def train_on_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline trained on the gold and the technical features together, feature by feature."""
+    market = Market(spark, data_dir)
+    features = stage(market.features.join(technical_features(market.silver), list(KEY)))
+    run, importance = training.train_on_features(
+        market.warehouse, features, gold_labels(market.silver), market.report_path("importance")
+    )
+    saved = registry.saved_rows(market.warehouse.snapshot(), tables.LINEAR_MODELS).first().asDict()
+    saved["cv_mse"] = run.search.winner.cv_mse
+    names = "alpha", "l1_ratio", "cv_mse", "n_rows", "objective", "intercept"
+    shared = [F.lit(saved[name]).alias(name) for name in names]
+    report = importance.select("feature", *shared, *importance.drop("feature").columns)
+    return report.withColumn("n_rows", F.col("n_rows").cast("long"))

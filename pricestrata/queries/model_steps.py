@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from pricestrata.defaults import N_FOLDS
 from pricestrata.models import baseline, boosting, explain, linear, search
+from pricestrata.models.boosting import Budget
 from pricestrata.models.elastic_net import fit_elastic_net
+from pricestrata.models.search import SearchPlan
 from pricestrata.operators import folds, metrics
 from pricestrata.operators.gold import gold_labels
 from pricestrata.operators.moments import total_moments
@@ -117,32 +119,32 @@ def mean_abs_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_year.agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
 
 
-def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_fit(spark: SparkSession, data_dir: str, rounds: int = Budget.round_limit) -> DataFrame:
     """The nodes of boosted trees fitted to all training rows with the default setting."""
     rows = stage(drop_incomplete(spark, data_dir))
-    return boosting.fit_all_rows(rows).model.to_frame(spark)
+    return boosting.fit_all_rows(rows, rounds=rounds).model.to_frame(spark)
 
 
-def gbt_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_early_stop(spark: SparkSession, data_dir: str, budget: Budget = Budget()) -> DataFrame:
     """The number of trees that early stopping keeps on the last fold, and their error."""
-    curve = boosted.boosted_early_stopping(spark, data_dir)
+    curve = boosted.boosted_early_stopping(spark, data_dir, budget)
     return curve.where("is_best").select("boost_round", "valid_rmse")
 
 
-def gbt_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_cv(spark: SparkSession, data_dir: str, budget: Budget = Budget()) -> DataFrame:
     """The default tree setting's cross-validated error, beside that of the mean label."""
-    scores = boosted.boosted_cv_scores(spark, data_dir)
+    scores = boosted.boosted_cv_scores(spark, data_dir, budget)
     return scores.agg(*[F.avg(name).alias(name) for name in ("test_rmse", "baseline_rmse")])
 
 
-def gbt_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trials of a random parameter search, without a refit."""
-    trials = search.search(Market(spark, data_dir).training, boosted.QUICK_SEARCH)
+def gbt_search(spark: SparkSession, data_dir: str, plan: SearchPlan = SearchPlan()) -> DataFrame:
+    """The trials of a parameter search, without a refit."""
+    trials = search.search(Market(spark, data_dir).training, plan)
     return search.trial_table(spark, trials)
 
 
-def gbt_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_refit(spark: SparkSession, data_dir: str, plan: SearchPlan = SearchPlan()) -> DataFrame:
     """The nodes of the trees that a search's best setting grows on all training rows."""
     market = Market(spark, data_dir)
-    run = train_boosted(market.warehouse, boosted.QUICK_SEARCH, market.training)
+    run = train_boosted(market.warehouse, plan, market.training)
     return run.refit.model.to_frame(spark)

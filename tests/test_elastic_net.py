@@ -198,13 +198,16 @@ def test_the_grid_matches_fitting_each_fold_on_its_rows(spark, folder, grid):
 
 def test_folds_over_time_train_only_on_labels_already_known(spark, data_dir):
     training_rows = run_sql(data_dir, "dated_training_rows").to_pandas()
-    periods = run_sql(data_dir, "purged_date_folds").to_pandas().query("n_train > 0")
+    periods = run_sql(data_dir, "purged_date_folds").to_pandas()
     scores = linear.purged_cv_scores(spark, data_dir).where("candidate = 5").collect()
-    for row, period in zip(scores, periods.sort_values("fold").itertuples(), strict=True):
-        train = training_rows[training_rows.label_end < period.test_start]
+    assert sorted(row.fold for row in scores) == [0, 1, 2, 3, 4]
+    for row in scores:
+        [period] = periods[periods.fold == row.fold].itertuples()
+        train = columns_of(training_rows[training_rows.label_end < period.test_start])
         test = training_rows[training_rows.date.between(period.test_start, period.test_end)]
         assert (row.n_train, row.n_test) == (period.n_train, period.n_test)
-        assert row.test_mse == pytest.approx(mse(columns_of(test), *brute_force(columns_of(train))))
+        expected = mse(columns_of(test), *brute_force(train)) if period.n_train else None
+        assert row.test_mse == pytest.approx(expected)
 
 
 def test_the_winner_is_refitted_on_all_rows(spark, folder, training_rows, grid):
