@@ -12,11 +12,14 @@ from pricestrata import defaults
 from pricestrata.models.boosting import Budget
 from pricestrata.models.linear import LinearModel, model_in_use
 from pricestrata.models.search import SearchPlan, trial_table
+from pricestrata.models.trees import Ensemble
 from pricestrata.operators.gold import GoldRules
 from pricestrata.operators.quality import QualityError, raw_price_checks, run_checks
 from pricestrata.operators.training import pair_features_labels
 from pricestrata.plans import ingest, layers, nightly, registry, tables, training
+from pricestrata.plans.promotion import promote
 from pricestrata.plans.refresh import refresh_layers
+from pricestrata.plans.republish import reload_and_republish
 from pricestrata.queries.catalog import all_queries
 from pricestrata.schemas import KEY, MissingColumnsError
 from pricestrata.session import build_session
@@ -58,7 +61,9 @@ _OPTIONS = {
     "--round-limit": _option("most trees in a model", _SEARCH.budget.round_limit),
     "--patience": _option("trees without improvement before stopping", _SEARCH.budget.patience),
     "--seed": _option("seed of the search and of the sampling in trees", _SEARCH.seed),
-    "--boosted": _option("use the newest boosted model, not the linear one", action="store_true"),
+    "--bins": _option("bins per feature among which trees choose their splits", _SEARCH.bins),
+    "--boosted": _option("use the newest boosted model, not the one in use", action="store_true"),
+    "--features": _option("Parquet table of ticker, date and features", required=True),
     "--out": _option("folder of the CSV export", required=True),
     "--interval": _option("keep running, with a batch every INTERVAL, such as '5 minutes'"),
     "--rows": _option("rows to print", 20),
@@ -67,6 +72,7 @@ _OPTIONS = {
     "name": _option("one of: %(choices)s", choices=list(all_queries()), metavar="name"),
 }
 _SOURCE = ("--data", "--landed", "--tickers", "--start", "--end")
+_BUDGET = ("--trials", "--round-limit", "--patience", "--seed", "--bins")
 _GOLD = ("--benchmark", "--horizon", "--threshold")
 
 
@@ -121,6 +127,19 @@ class Run:
             return registry.load_linear(stored)
         return model_in_use(self.inputs.read("linear_models"))
 
+    @property
+    def model_in_use(self) -> LinearModel | Ensemble:
+        """The winner of the last promotion or, before the first, :attr:`model`."""
+        stored = self.warehouse.snapshot()
+        return registry.load_in_use(stored) if stored.exists(tables.MODEL_VERSIONS) else self.model
+
+    @property
+    def plan(self) -> SearchPlan:
+        """How boosted trees are tuned."""
+        options = self.options
+        budget = Budget(options.round_limit, options.patience)
+        return SearchPlan(options.trials, budget=budget, seed=options.seed, bins=options.bins)
+
     def deliver(self, result: DataFrame) -> None:
         """Save ``result``, or print its first rows."""
         if self.options.save:
@@ -158,6 +177,20 @@ def _reload(run: Run) -> None:
     ingest.replace_ranges(run.warehouse, vendor.read_bars(*run.source))
 
 
+@_command("republish", "--warehouse", "--out", *_SOURCE)
+def _republish(run: Run) -> None:
+    """Reload the downloads' date ranges, then replace every layer and the importance report."""
+    reload_and_republish(run.warehouse, vendor.read_bars(*run.source), run.model, run.options.out)
+
+
+@_command("unlisted", "--warehouse")
+def _unlisted(run: Run) -> None:
+    """Print the folders that no table uses any longer, for a retention job to remove."""
+    warehouse = run.warehouse
+    for folder in warehouse.unlisted_folders(*warehouse.snapshot().tables()):
+        print(warehouse.root.path_of(folder))
+
+
 @_command("import-raw", "--warehouse", "--data")
 def _import_raw(run: Run) -> None:
     """Replace the raw table with the input table raw_prices."""
@@ -166,8 +199,9 @@ def _import_raw(run: Run) -> None:
 
 @_command("check", "--warehouse", "--strict")
 def _check(run: Run) -> None:
-    """Run the quality checks on the raw table."""
-    run_checks(run.warehouse.read(tables.RAW), raw_price_checks(), run.options.strict).show()
+    """Run the quality checks on the raw layer, streamed bars included."""
+    raw = layers.raw_bars(run.warehouse.snapshot())
+    run_checks(raw, raw_price_checks(), run.options.strict).show()
 
 
 @_command("bronze", "--warehouse")
@@ -207,20 +241,32 @@ def _train_linear(run: Run) -> None:
     training.train_baseline(run.warehouse)
 
 
-@_command("train-boosted", "--warehouse", "--trials", "--round-limit", "--patience", "--seed")
+@_command("train-boosted", "--warehouse", *_BUDGET)
 def _train_boosted(run: Run) -> None:
     """Tune boosted trees on the gold tables and save the best."""
-    options = run.options
-    budget = Budget(options.round_limit, options.patience)
-    plan = SearchPlan(trials=options.trials, budget=budget, seed=options.seed)
-    trial_table(run.spark, training.train_boosted(run.warehouse, plan).trials).show(plan.trials)
+    trials = training.train_boosted(run.warehouse, run.plan).trials
+    trial_table(run.spark, trials).show(len(trials))
+
+
+@_command("train-on", "--warehouse", "--features", "--out")
+def _train_on(run: Run) -> None:
+    """Train, score and explain the elastic net on all columns of any feature table."""
+    features = run.spark.read.parquet(run.options.features)
+    labels = run.warehouse.read(tables.GOLD_LABELS)
+    training.train_on_features(run.warehouse, features, labels, run.options.out)[1].show()
+
+
+@_command("promote", "--warehouse", "--data", "--run-id", *_BUDGET)
+def _promote(run: Run) -> None:
+    """Tune both kinds of model, resuming the run, and put the best of them and the old in use."""
+    promote(run.warehouse, run.options.run_id, run.model_in_use, run.plan)
 
 
 @_command("predict", "--warehouse", "--data", "--boosted")
 def _predict(run: Run) -> None:
     """Replace the predictions table by scoring the whole feature history."""
     stored = run.warehouse.snapshot()
-    model = registry.load_boosted(stored) if run.options.boosted else run.model
+    model = registry.load_boosted(stored) if run.options.boosted else run.model_in_use
     scored = model.score(stored.read(tables.GOLD_FEATURES))
     run.warehouse.replace(tables.PREDICTIONS, scored.select(*KEY, "model_id", "prediction"))
 

@@ -3,13 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricestrata.functions.numeric import finite
 from pricestrata.operators.gold import FEATURE_COLUMNS, outperformance
 from pricestrata.operators.quality import QualityError
-from pricestrata.plans import layers, tables
+from pricestrata.plans import layers, republish, tables
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY, LABEL
 from pricestrata.sources.csv_files import export_csv, read_export
+from pricestrata.sources.scratch import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +61,34 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.summarise_layers(market.warehouse.snapshot())
 
 
+def reload_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and mean of every stored output, before and after a reload replaces them all."""
+    market = Market(spark, data_dir)
+    warehouse, report_path = market.warehouse, market.report_path("importance")
+
+    def measure() -> dict[str, tuple]:
+        stored = {name: (warehouse.read(t), value) for name, (t, value) in layers.LAYERS.items()}
+        report = read_export(spark, report_path, "feature string, mean_abs_shap double")
+        return {
+            name: rows.agg(F.count("*"), F.avg(finite(F.col(value)))).first()
+            for name, (rows, value) in (stored | {"report": (report, "mean_abs_shap")}).items()
+        }
+
+    warehouse.replace(tables.RAW, market.read("raw_prices"))
+    republish.publish_from_raw(warehouse, market.model, report_path)
+    before = measure()
+    republish.reload_and_republish(warehouse, market.downloaded_bars, market.model, report_path)
+    figures = [
+        (name, before[name][0], rows, before[name][1], mean)
+        for name, (rows, mean) in measure().items()
+    ]
+    schema = (
+        "output_name string, rows_before long, rows_after long, "
+        "mean_before double, mean_after double"
+    )
+    return local_frame(spark, figures, schema)
+
+
 def export_sorted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold panel as read back from CSV files that are sorted by ticker and date."""
     market = Market(spark, data_dir)

@@ -19,6 +19,8 @@ def test_from_raw_prices_to_explained_models(run, warehouse, data_dir, tmp_path,
     assert_same_rows(warehouse.read(tables.GOLD_LABELS), run_sql(data_dir, "gold_labels"))
     assert run("train-boosted", "--trials", 1, "--round-limit", 2) == 0
     assert run("predict", "--boosted") == 0
+    assert run("promote", "--run-id", "first", "--trials", 1, "--round-limit", 2) == 0
+    assert run("predict") == 0
     assert run("explain", "--out", tmp_path / "importance") == 0
     assert run("export", "--out", tmp_path / "panel") == 0
     statement = "SELECT count(*) FROM serving_predictions JOIN gold_labels USING (ticker, date)"
@@ -26,7 +28,7 @@ def test_from_raw_prices_to_explained_models(run, warehouse, data_dir, tmp_path,
     assert f"|{warehouse.read(tables.GOLD_FEATURES).count()} " in capsys.readouterr().out
 
 
-def test_loading_chosen_tickers_and_dates(run, warehouse, awkward_dir):
+def test_loading_chosen_tickers_and_dates(run, warehouse, awkward_dir, capsys):
     january = "--start", "2024-01-01", "--end", "2024-02-01"
     source = "--data", awkward_dir, "--tickers", "A", "a", *january
     assert run("ingest", *source) == 0
@@ -38,6 +40,8 @@ def test_loading_chosen_tickers_and_dates(run, warehouse, awkward_dir):
     assert_same_rows(warehouse.read(tables.RAW), loaded.union(loaded))
     assert run("reload", *source) == 0
     assert_same_rows(warehouse.read(tables.RAW), loaded)
+    assert run("ingest", *source) == run("unlisted") == 0
+    assert f"{warehouse.root.path}/raw/prices/000001-" in capsys.readouterr().out
 
 
 def test_a_refused_job_exits_with_an_error_and_says_why(run, awkward_dir, caplog):

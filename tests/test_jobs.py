@@ -3,14 +3,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricestrata.models.linear import model_in_use
 from pricestrata.operators.gold import GoldRules
+from pricestrata.operators.grades import attach_signals, grade_securities
 from pricestrata.operators.quality import QualityError
 from pricestrata.plans import ingest, layers, nightly, refresh, registry, tables, training
+from pricestrata.plans.grading import refresh_grades
+from pricestrata.plans.republish import reload_and_republish
 from pricestrata.queries import layers as layer_queries
 from pricestrata.queries import nightly as nightly_queries
-from pricestrata.schemas import MissingColumnsError
+from pricestrata.schemas import KEY, MissingColumnsError
 from pricestrata.sources.csv_files import current_export
 from pricestrata.sources.inputs import Inputs
 from pricestrata.sources.warehouse import Warehouse
@@ -169,6 +173,67 @@ def test_a_refresh_equals_a_rebuild_night_after_night(spark, warehouse, tmp_path
             assert_same_rows(warehouse.read(table), rebuilt.read(table))
 
 
+def test_a_refresh_reaches_back_past_a_suspension_and_missing_prices(spark, warehouse, tmp_path):
+    days = [1, 2, 3, 4, *range(700, 705)]
+    bars = [bar("MKT", on, 10.0 + on % 3) for on in days]
+    bars += [bar("SUSPENDED", on, 10.0 + on) for on in days[:4]]
+    bars += [bar("UNPRICED", on, adj_close=11.0 if on < 5 else None) for on in days]
+    build_layers(warehouse, frame(spark, bars))
+    tickers = ["MKT", "SUSPENDED", "UNPRICED"]
+    night = [delivery(n, 0, ticker=ticker, on=705) for n, ticker in enumerate(tickers)]
+    nightly.merge_feed(warehouse, feed(spark, *night))
+    refresh.refresh_layers(warehouse)
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    build_layers(rebuilt, warehouse.read(tables.BRONZE))
+    for table in DERIVED:
+        assert_same_rows(warehouse.read(table), rebuilt.read(table))
+
+
+def test_only_dates_whose_inputs_changed_are_graded_again(spark, warehouse, inputs, awkward_dir):
+    features = spark.createDataFrame(run_sql(awkward_dir, "gold_features"))
+    warehouse.replace(tables.GOLD_FEATURES, features.where("date >= '2024-10-01'"))
+    securities, filings, releases = map(inputs.read, ("securities", "filings", "macro_releases"))
+    with warehouse.commit() as commit:
+        refresh_grades(commit, securities, filings, releases)
+
+    corrected = features.where("date = '2024-10-08'").withColumn("momentum_12m", F.lit(9.0))
+    late = {"filed_at": F.expr("TIMESTAMP '2024-10-28 12:00:00Z'"), "guided_growth": F.lit(9.0)}
+    filings = filings.union(filings.where("ticker = 'a'").withColumns(late))
+    with warehouse.commit() as commit:
+        before = commit.version(tables.GRADES)
+        commit.upsert(tables.GOLD_FEATURES, corrected)
+        refresh_grades(commit, securities, filings, releases)
+    regraded = column(warehouse.snapshot().changes(tables.GRADES, before), "date")
+    assert {when.day for when in regraded} == {8, 29, 30}
+    bars = warehouse.read(tables.GOLD_FEATURES).select(*KEY, "momentum_12m")
+    expected = grade_securities(attach_signals(bars, securities, filings, releases))
+    assert_same_rows(warehouse.read(tables.GRADES), expected)
+
+
+def test_republished_layers_are_those_of_the_reloaded_raw_table(spark, data_dir, tmp_path):
+    models = Inputs(spark, data_dir).read("linear_models").toArrow().to_pylist()
+    raw = run_sql(data_dir, "replace_downloaded_ranges").to_pylist()
+    reloaded = write_tables(tmp_path, {"raw_prices": raw, "linear_models": models})
+    outputs = {name: (f"{t.namespace}_{t.name}", of) for name, (t, of) in layers.LAYERS.items()}
+    outputs["raw"] = "finite_raw_prices", "adj_close"
+    outputs["report"] = "explain_baseline", "mean_abs_shap"
+    summary = layer_queries.reload_and_republish(spark, data_dir).collect()
+    assert [row.output_name for row in summary] == list(outputs)
+    for row, (query, value) in zip(summary, outputs.values(), strict=True):
+        old, new = (run_sql(folder, query).to_pandas()[value] for folder in (data_dir, reloaded))
+        assert row[1:] == pytest.approx((len(old), len(new), old.mean(), new.mean()))
+
+
+def test_repeating_a_reload_takes_no_more_storage(spark, warehouse, inputs, tmp_path):
+    warehouse.replace(tables.RAW, history(spark))
+    batch, model = frame(spark, [bar(on=3), bar(on=9)]), model_in_use(inputs.read("linear_models"))
+    stored = []
+    for _ in range(2):
+        assert reload_and_republish(warehouse, batch, model, str(tmp_path / "report")) == []
+        stored.append((len(list(tmp_path.rglob("_SUCCESS"))), warehouse.read(tables.RAW).count()))
+    assert stored == [(6, 53)] * 2
+
+
 def test_features_are_never_published_without_their_labels(spark, warehouse):
     build_layers(warehouse, history(spark))
     nightly.merge_feed(warehouse, feed(spark, delivery(1, 0, on=21)))

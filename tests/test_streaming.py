@@ -4,14 +4,17 @@ import os
 import time
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from pricestrata.cli import main
 from pricestrata.models.linear import model_in_use
-from pricestrata.plans import layers, nightly, tables
+from pricestrata.operators.gold import GoldRules
+from pricestrata.plans import ingest, layers, nightly, tables
 from pricestrata.sources.inputs import Inputs
 from pricestrata.streaming import feed, history
 from pricestrata.streaming.downloads import stream_downloads
 from tests.awkward import awkward_tables, write_rows
-from tests.building import stop_at
+from tests.building import bar, column, day, delivery, frame, stop_at, years_read
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -113,3 +116,56 @@ def test_followers_catch_up_with_a_merge_made_while_they_were_stopped(
     nightly.merge_feed(warehouse, inputs.read("nightly_bars"))
     history.follow_feed(silent, warehouse, all_followers(inputs)).awaitTermination()
     assert_followers_are_current(warehouse.snapshot(), inputs.folder)
+
+
+def test_followers_do_not_depend_on_the_order_of_merges_and_rebuilds(warehouse, inputs):
+    layers.build_bronze(warehouse, inputs.read("raw_prices"))
+    for other_job in (
+        lambda: nightly.merge_feed(warehouse, inputs.read("nightly_bars")),
+        lambda: layers.build_bronze(warehouse, inputs.read("raw_prices")),
+    ):
+        other_job()
+        source = inputs.stream("nightly_bars")
+        history.follow_feed(source, warehouse, all_followers(inputs)).awaitTermination()
+        assert_followers_are_current(warehouse.snapshot(), inputs.folder)
+
+
+def test_a_one_day_batch_reads_only_the_years_that_it_can_reach(
+    spark, warehouse, inputs, tmp_path, monkeypatch
+):
+    bars = [bar(ticker, on, 10.0 + on % 7) for ticker in ("A", "SPY") for on in range(1, 2_100)]
+    layers.build_bronze(warehouse, frame(spark, [*bars, bar("YOUNG", 2_099)]))
+    (tmp_path / "nightly_bars.parquet").mkdir()
+    source = Inputs(spark, str(tmp_path)).stream("nightly_bars")
+
+    def deliver(on):
+        night = [delivery(on + n, 0, ticker=t, on=on) for n, t in enumerate(["A", "SPY", "YOUNG"])]
+        write_rows(tmp_path / "nightly_bars.parquet" / f"{on}.parquet", "nightly_bars", night)
+        history.follow_feed(source, warehouse, all_followers(inputs)).awaitTermination()
+
+    deliver(2_100)
+    paths, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda r, *p: paths.extend(p) or read(r, *p))
+    deliver(2_110)
+    assert years_read(paths) == {2024, 2025}
+    matured = history.matured_labels(warehouse.snapshot())
+    assert column(matured, "date") == [day(on - GoldRules().horizon) for on in (2_100, 2_101)]
+
+
+def test_streamed_bars_are_checked_reloaded_and_backfilled_like_any_raw_bar(
+    spark, warehouse, tmp_path, capsys
+):
+    lines = [f"2020-01-0{on},1,1,1,1,1,999" for on in (1, 2, 3)]
+    body = "\n".join(["Date,Open,High,Low,Close,Adj Close,Volume", *lines])
+    download = {"file_id": 1, "ticker": "A", "body": body}
+    write_rows(tmp_path / "vendor_files.parquet", "vendor_files", [download])
+    landed = Inputs(spark, str(tmp_path))
+    stream_downloads(landed.stream("vendor_files"), warehouse).awaitTermination()
+    assert main(["check", "--warehouse", warehouse.root.path]) == 0
+    assert "min_rows|3|" in capsys.readouterr().out.replace(" ", "")
+
+    ingest.replace_ranges(warehouse, frame(spark, [bar(on=2)]))
+    layers.build_bronze(warehouse)
+    assert column(warehouse.read(tables.BRONZE), "close") == [1, 10, 1]
+    ingest.backfill_raw(warehouse, landed.read("vendor_files"), end=day(3))
+    assert column(layers.raw_bars(warehouse.snapshot()), "date") == [day(1), day(2), day(3)]
