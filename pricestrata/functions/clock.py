@@ -36,3 +36,9 @@ def grade_deadline(day: Column, hour: int = DEADLINE_HOUR, zone: str = DEADLINE_
     due = F.date_add(day, 1)
     time_of_day = F.lit(hour), F.lit(0), F.lit(0)
     return F.make_timestamp(F.year(due), F.month(due), F.day(due), *time_of_day, F.lit(zone))
+
+
+def first_night_due(received_at: Column) -> Column:
+    """The first trading day whose :func:`grade_deadline` lies strictly after ``received_at``."""
+    days = [F.date_add(utc_date(received_at), offset) for offset in (-2, -1, 0, 1)]
+    return F.coalesce(*[F.when(received_at < grade_deadline(day), day) for day in days])

@@ -2,18 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.defaults import BENCHMARK
-from pricestrata.functions.numeric import ceil_div, steady_dispersion
+from pricestrata.functions.numeric import all_of, ceil_div, finite, steady_dispersion
 from pricestrata.functions.returns import simple_return
+from pricestrata.operators.asof import asof_lookup
 from pricestrata.operators.ranking import OrderedGroups
 from pricestrata.operators.series import latest_rows
 from pricestrata.schemas import KEY
 from pricestrata.sources.scratch import stage
 
 MONTHS_PER_YEAR = 12
+BASIS_POINTS = 10_000
 
 # One candidate in this many is picked.
 PICK_ONE_IN = 5
@@ -47,22 +49,46 @@ def monthly_returns(bronze: DataFrame) -> DataFrame:
 
 def backtest(picks: DataFrame, bronze: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Hold each month's ``picks`` through the next month, without costs, against the benchmark."""
-    held = picks.select("ticker", F.add_months("month", 1).alias("month"))
-    portfolio = (
-        held.join(monthly_returns(bronze), ["ticker", "month"])
-        .groupBy("month")
-        .agg(F.count("*").alias("holdings"), F.avg("month_return").alias("portfolio_return"))
+    return _against_benchmark(_holdings(picks, bronze), bronze, benchmark).withColumns(
+        _record(F.col("portfolio_return"))
     )
-    market = monthly_returns(bronze.where(F.col("ticker") == benchmark)).select(
-        "month", F.col("month_return").alias("benchmark_return")
+
+
+def net_backtest(
+    picks: DataFrame,
+    prices: DataFrame,
+    bronze: DataFrame,
+    securities: DataFrame,
+    trading_costs: DataFrame,
+    benchmark: str = BENCHMARK,
+) -> DataFrame:
+    """A :func:`backtest` on the picks' converted ``prices``, after the tariff of each venue.
+
+    Holdings weigh equally, and each change in a weight since the last month held is a trade. One
+    without a tariff costs nothing and is counted in ``uncosted_trades``.
+    """
+    held = stage(_holdings(picks, prices))
+    months = stage(_against_benchmark(held, bronze, benchmark))
+    venues = securities.select("ticker", "venue")
+    trades = stage(_trades(held, months).join(venues, "ticker", "left"))
+    rates = ["buy_bps", "sell_bps"]
+    tariffs = trading_costs.where(all_of(finite(F.col(rate)) >= 0 for rate in rates))
+    tariffs = tariffs.withColumn("date", F.col("valid_from"))
+    priced = asof_lookup(trades, tariffs, "venue", ["valid_from", "cost_id", *rates])
+
+    size, rate = F.abs("change"), F.expr("if(change > 0, buy_bps, sell_bps)")
+    costs = priced.groupBy(F.col("date").alias("month")).agg(
+        F.sum(size).alias("traded"),
+        F.sum(size * rate / BASIS_POINTS).alias("cost"),
+        F.count_if(rate.isNull()).alias("uncosted_trades"),
     )
-    # There is one row per month by now, so the calendar bounds this window.
-    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return portfolio.join(market, "month").withColumns(
-        {
-            "active_return": F.col("portfolio_return") - F.col("benchmark_return"),
-            "growth": F.product(1 + F.col("portfolio_return")).over(so_far),
-        }
+    gross, figures = F.col("portfolio_return"), costs.drop("month").columns
+    return (
+        months.join(costs, "month", "left")
+        .fillna(0, figures)
+        .withColumns({"gross_return": gross, "net_return": gross - F.col("cost")})
+        .select("month", "holdings", "gross_return", *figures, "net_return", "benchmark_return")
+        .withColumns(_record(F.col("net_return")))
     )
 
 
@@ -121,5 +147,39 @@ def annual_turnover(picks: DataFrame) -> DataFrame:
     )
 
 
+def _holdings(picks: DataFrame, prices: DataFrame) -> DataFrame:
+    held = picks.select("ticker", F.add_months("month", 1).alias("month"))
+    return held.join(monthly_returns(prices), ["ticker", "month"])
+
+
+def _against_benchmark(held: DataFrame, bronze: DataFrame, benchmark: str) -> DataFrame:
+    portfolio = held.groupBy("month").agg(
+        F.count("*").alias("holdings"), F.avg("month_return").alias("portfolio_return")
+    )
+    market = monthly_returns(bronze.where(F.col("ticker") == benchmark)).select(
+        "month", F.col("month_return").alias("benchmark_return")
+    )
+    return portfolio.join(market, "month")
+
+
+def _record(monthly_return: Column) -> dict[str, Column]:
+    # There is one row per month by now, so the calendar bounds this window.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        "active_return": monthly_return - F.col("benchmark_return"),
+        "growth": F.product(1 + monthly_return).over(so_far),
+    }
+
+
+def _trades(held: DataFrame, months: DataFrame) -> DataFrame:
+    """Each holding is bought in its month and sold in the next one held; only the net is traded."""
+    following = F.lead("month").over(Window.orderBy("month")).alias("next_month")
+    # One row per month, so the calendar bounds the broadcast.
+    weights = F.broadcast(months.select("month", following, F.expr("1 / holdings AS weight")))
+    legs = F.expr("stack(2, month, weight, next_month, -weight) AS (date, change)")
+    moves = held.join(weights, "month").select("ticker", legs).dropna()
+    return moves.groupBy(*KEY).agg(F.sum("change").alias("change")).where("change != 0")
+
+
 def _last_of_month(rows: DataFrame) -> DataFrame:
     return latest_rows(rows.withColumn("month", F.trunc("date", "month")), ["ticker", "month"])

@@ -1,9 +1,11 @@
 """Twelve-month price targets with a band taken from the model's past errors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricestrata.defaults import TRADING_YEAR
 from pricestrata.functions.numeric import clamp
+from pricestrata.functions.returns import series_window
 from pricestrata.operators.quantiles import exact_percentiles
 from pricestrata.operators.series import latest_rows
 from pricestrata.schemas import KEY
@@ -22,10 +24,57 @@ def price_targets(scored: DataFrame, bronze: DataFrame) -> DataFrame:
     percentiles = exact_percentiles(errors, "error", list(TARGET_PERCENTS.values()))
     error_at = dict(percentiles.select("pct", "value").collect())
 
-    expected_growth = 1 + F.col("prediction")
-    targets = [
-        clamp(F.col("close") * (expected_growth + error_at.get(pct)), 0.0, None).alias(name)
-        for name, pct in TARGET_PERCENTS.items()
-    ]
+    targets = [_target(error_at.get(pct)).alias(name) for name, pct in TARGET_PERCENTS.items()]
     latest = latest_rows(scored.select(*KEY, "prediction").where(F.col("prediction").isNotNull()))
     return latest.join(bronze, list(KEY)).select(*KEY, "close", "prediction", *targets)
+
+
+def with_later_price(bronze: DataFrame, bars: int = TRADING_YEAR) -> DataFrame:
+    """Add what the close had grown to ``bars`` bars later, dividends and splits allowed for."""
+    now = F.col("adj_close")
+    later = F.lead(now, bars).over(series_window())
+    grown = F.when((now > 0) & (later > 0), F.col("close") * later / now)
+    return bronze.withColumn("later_price", grown)
+
+
+def target_coverage(scored: DataFrame) -> DataFrame:
+    """Per year, how often ``later_price`` lay in a band made of errors completed in earlier years.
+
+    ``scored`` has each bar's unclipped close, prediction, forward return and its ``end_date``. It
+    is read several times, so pass a staged frame.
+    """
+    targets = scored.dropna(subset=["prediction", "later_price"]).withColumn("year", F.year("date"))
+    years = [row.year for row in targets.select("year").distinct().collect()]
+    histories = scored.select(
+        (F.col("stock_fwd_ret") - F.col("prediction")).alias("error"),
+        "end_date",
+        F.explode(F.lit(years).cast("array<int>")).alias("year"),
+    ).where(F.year("end_date") < F.col("year"))
+    ends = TARGET_PERCENTS["target_low"], TARGET_PERCENTS["target_high"]
+    figures = {
+        "history_count": F.max("value_count"),
+        "residual_low": F.min("value"),
+        "residual_high": F.max("value"),
+    }
+    bands = exact_percentiles(histories, "error", ends, ["year"]).groupBy("year")
+    # One row per year, so the calendar bounds the broadcast.
+    bands = F.broadcast(bands.agg(*[figure.alias(name) for name, figure in figures.items()]))
+
+    later = F.col("later_price")
+    low, high = _target(F.col("residual_low")), _target(F.col("residual_high"))
+    sides = {"below": later < low, "inside": later.between(low, high), "above": later > high}
+    return (
+        targets.join(bands, "year", "left")
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("target_count"),
+            *[F.max(name).alias(name) for name in figures],
+            *[F.sum(test.cast("long")).alias(f"{side}_count") for side, test in sides.items()],
+        )
+        .fillna({"history_count": 0})
+        .withColumn("coverage", F.col("inside_count") / F.col("target_count"))
+    )
+
+
+def _target(error: Column | float | None) -> Column:
+    return clamp(F.col("close") * (1 + F.col("prediction") + error), 0.0, None)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricestrata.operators import audits, quality
 from pricestrata.operators.cleaning import clean_bars
+from pricestrata.operators.corporate_actions import implied_actions
 from pricestrata.queries.market import Market
 from pricestrata.sources.scratch import stage
 
@@ -29,6 +30,11 @@ def bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bar_anomalies(Market(spark, data_dir).clean_bars)
 
 
+def implied_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and dividends that adjusted closes imply, told apart from wrong prices."""
+    return implied_actions(Market(spark, data_dir).clean_bars)
+
+
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of trading days missing from a series, which stretch horizons counted in bars."""
     market = Market(spark, data_dir)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from pricestrata.defaults import BENCHMARK
 from pricestrata.operators import grades
-from pricestrata.operators.targets import price_targets
+from pricestrata.operators.gold import stock_returns
+from pricestrata.operators.targets import price_targets, target_coverage, with_later_price
+from pricestrata.operators.winsorize import clip, sigma_bounds
 from pricestrata.plans import tables
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY, LABEL
@@ -39,6 +41,17 @@ def price_target_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_targets(stage(scored), market.bronze)
 
 
+def price_target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how often the price a year later lay in a band built from earlier errors only."""
+    market = Market(spark, data_dir)
+    # The unclipped figures ride along, so that both kinds of return share one shuffle.
+    bars = with_later_price(market.bronze).withColumn("traded_close", F.col("close"))
+    scored = market.model.score(stock_returns(clip(bars, sigma_bounds(market.bronze))))
+    outcome = "prediction", "stock_fwd_ret", "end_date", "later_price"
+    rows = scored.select("date", F.col("traded_close").alias("close"), *outcome)
+    return target_coverage(stage(rows.dropna(subset=["prediction", "end_date"])))
+
+
 def _with_signals(market: Market, bars: DataFrame) -> DataFrame:
     public_figures = map(market.read, ("securities", "filings", "macro_releases"))
     return grades.attach_signals(bars, *public_figures)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.operators.deliveries import revision_history
+from pricestrata.operators.replay import replay_scores
 from pricestrata.plans import layers, nightly, tables
 from pricestrata.plans.refresh import refresh_layers
 from pricestrata.queries.market import Market
@@ -69,3 +70,9 @@ def nightly_grade_run(spark: SparkSession, data_dir: str) -> DataFrame:
     market.store_bronze()
     nightly.grade_run(market.warehouse, market, market.model)
     return nightly.scorecard(market.warehouse.snapshot())
+
+
+def replay_nightly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's scores as of its deadline, and what late bars and corrections made of them."""
+    market = Market(spark, data_dir)
+    return replay_scores(market.bronze, market.read("nightly_bars"), market.model)

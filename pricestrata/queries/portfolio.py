@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricestrata.operators import portfolio
+from pricestrata.operators.currency import base_currency_prices
 from pricestrata.operators.gold import with_sector_excess
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY
@@ -19,6 +20,15 @@ def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.backtest(_picks(market), market.bronze)
 
 
+def net_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same back-test in the benchmark's currency, and after each venue's trading costs."""
+    market = Market(spark, data_dir)
+    securities, costs = market.read("securities"), market.read("trading_costs")
+    converted = base_currency_prices(market.bronze, securities, market.read("fx_rates"))
+    prices = converted.withColumnRenamed("adj_close_base", "adj_close")
+    return portfolio.net_backtest(_picks(market), prices, market.bronze, securities, costs)
+
+
 def information_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's annualised active return, tracking error and their ratio, per year."""
     return portfolio.information_ratio(portfolio_backtest(spark, data_dir))

@@ -58,6 +58,9 @@ FX_RATES = _schema(date=_DATE, currency=_TEXT, rate=_DOUBLE)
 MACRO_RELEASES = _schema(
     release_id=_LONG, currency=_TEXT, period_end=_DATE, released_at=_INSTANT, growth=_DOUBLE
 )
+TRADING_COSTS = _schema(
+    cost_id=_LONG, venue=_TEXT, valid_from=_DATE, buy_bps=_DOUBLE, sell_bps=_DOUBLE
+)
 LINEAR_MODELS = _schema(
     model_id=_LONG,
     saved_at=_INSTANT,

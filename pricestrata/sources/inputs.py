@@ -14,6 +14,7 @@ INPUT_SCHEMAS = {
     "fx_rates": schemas.FX_RATES,
     "macro_releases": schemas.MACRO_RELEASES,
     "linear_models": schemas.LINEAR_MODELS,
+    "trading_costs": schemas.TRADING_COSTS,
 }
 
 

@@ -49,6 +49,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         * 2,
         "macro_releases": _releases(dice),
         "linear_models": _models(dice),
+        "trading_costs": _tariffs(dice),
     }
 
 
@@ -185,6 +186,16 @@ def _releases(dice: random.Random) -> list[dict]:
     ]
 
 
+def _tariffs(dice: random.Random) -> list[dict]:
+    """Two tariffs for each day of change; those of one venue start late."""
+    changes = [("N", day) for day in DAYS[::70]] + [(v, day) for v in "Sn" for day in DAYS[500::90]]
+    return [
+        {"cost_id": number, "venue": venue, "valid_from": day}
+        | {rate: _figure(dice, 1, 40) for rate in ("buy_bps", "sell_bps")}
+        for number, (venue, day) in enumerate(changes * 2)
+    ]
+
+
 def _models(dice: random.Random) -> list[dict]:
     """A broken model, a constant, and two equal ones that were saved at the same instant."""
     weights = {weight_column(name): dice.uniform(-1e-3, 1e-3) for name in FEATURES}
