@@ -170,7 +170,8 @@ def search(index: Index, queries: DataFrame, k: int, visits: int) -> DataFrame:
 
     tasks = queries.sparkSession.sparkContext.defaultParallelism
     tasks = min(4 * tasks, math.ceil(max(queries.count(), 1) / _QUERY_BLOCK_ROWS))
-    spread = queries.select("vec_id", "embedding").repartition(tasks)
+    # In a fixed order, a retried task forms the same blocks and so sends them to the same places.
+    spread = queries.select("vec_id", "embedding").repartition(tasks).sortWithinPartitions("vec_id")
     probes = spread.mapInArrow(probe, "leaf long, parts long, queries binary")
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     visiting = probes.select("leaf", part, "queries")
