@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import compress
 
 import xxhash
 
@@ -98,7 +99,8 @@ class Page:
         """Which nodes the markup itself calls furniture, and where the marked article's body is.
 
         A class name or a form is not believed on a wrapper around the headline and most text.
-        Beside a marked article all else is furniture; without one, text that is mostly links is.
+        Beside a marked article with the headline, or with much of the text, all else is furniture.
+        Without one, text that is mostly links is.
         """
         chars = [node.chars for node in self.nodes]
         headline = ["h1" in node.style or "main" in node.roles for node in self.nodes]
@@ -115,7 +117,9 @@ class Page:
             in_article.append(in_article[node.parent] or bool(node.roles & {"article", "main"}))
 
         texts = [at for at, node in enumerate(self.nodes) if node.chars and not marked[at]]
-        if article := [at for at in texts if in_article[at]]:
+        article = [at for at in texts if in_article[at]]
+        own, whole = (sum(self.nodes[at].chars for at in places) for places in (article, texts))
+        if article and (any(compress(headline, in_article)) or 3 * own > whole):
             beside = [is_marked or not inside for is_marked, inside in zip(marked, in_article)]
             return beside, max(article, key=lambda at: self.nodes[at].chars)
         for at in texts:

@@ -79,8 +79,9 @@ def test_lone_and_odd_pages(spark):
         (None, "http://b.example/", "<nav>Menu</nav><article></article><footer>End</footer>"),
         (5, "http://c.example/", "<div>" * 3_000 + long),
         (6, "http://d.example/", "<div><a href=1>One</a> <a href=2>Two</a></div><div>Story</div>"),
+        (7, "http://e.example/", f"<div>{long}</div><article><a href=1>A teaser</a></article>"),
     ]
-    texts = ["\n\n".join(MARKED_TEXT), "", "", *["1 < 2 plain text"] * 2, "", long, "Story"]
+    texts = ["\n\n".join(MARKED_TEXT), "", "", *["1 < 2 plain text"] * 2, "", long, "Story", long]
     assert extracted(spark, pages) == ordered(zip((page[0] for page in pages), texts, strict=True))
 
 
