@@ -96,7 +96,7 @@ def write_archives(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     contents = stage(
         rows.groupBy("content", F.length("payload").alias("size")).agg(
-            F.max("page_id").alias("original"),
+            F.max(F.struct("page_id", "url")).alias("original"),
             F.count("*").alias("copies"),
         )
     )
@@ -156,7 +156,7 @@ def _train_dictionary(
     """A dictionary for records like these; empty if they are too few to train one."""
     small = contents.where(F.col("size") <= compression.sample_payload_bytes)
     chosen = small.orderBy("content").limit(compression.sample_records)
-    ids = chosen.select(F.col("original").alias("page_id"), "size")
+    ids = chosen.select("original.page_id", "size")
     sized = rows.select("page_id", "url", "payload", F.length("payload").alias("size"))
     sample = sized.join(F.broadcast(ids), ["page_id", "size"], "left_semi")
     pages = sample.dropDuplicates(["page_id"]).toArrow().sort_by("page_id").to_pylist()
@@ -188,12 +188,13 @@ def _page_record(page: dict, date: str) -> bytes:
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         b"Content-Length: %d\r\n\r\n" % len(payload)
     )
-    if original in (None, page["page_id"]):
+    if original is None or original["page_id"] == page["page_id"]:
         return record_bytes(headers, http_head + payload)
     revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": SAME_PAYLOAD_PROFILE,
-        "WARC-Refers-To": _record_id(date, original, digest),
+        "WARC-Refers-To": _record_id(date, original["page_id"], digest),
+        "WARC-Refers-To-Target-URI": target_uri(original["url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Truncated": "length",
     }
