@@ -6,13 +6,13 @@ more frequent line that it resembles, and the positions where a group's lines di
 variable fields of its template.
 
 Drain compares a line with every group of its leaf, in order of arrival. Here each (position,
-token) of a leaf names its most frequent line, and a line is compared with just one of those. So no
-leaf is ever gathered in a task, and the order of the rows does not matter.
+token) of a leaf names its most frequent line, and a line is compared with just one of those. So a
+crowded leaf need not be gathered in a task, and the order of the rows does not matter.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.llm.joins import lookup
@@ -30,7 +30,8 @@ class LineTemplates:
     Lines resemble each other if the share ``similarity`` of their tokens is equal, position by
     position. Lines of fewer than ``min_tokens`` tokens always stay. A document that would lose
     more than ``copy_share`` of its text is a copy rather than a page with boilerplate; it keeps
-    the lines of which it has the smallest id, so that the text survives once.
+    the lines of which it has the smallest id, so that the text survives once. A leaf with more
+    than ``task_lines`` lines is spread over tasks, which changes no result.
     """
 
     leading_tokens: int = 2
@@ -38,6 +39,7 @@ class LineTemplates:
     min_documents: int = 3
     min_tokens: int = 3
     copy_share: float = 0.5
+    task_lines: int = 1000
 
 
 def recurring_templates(docs: DataFrame, settings: LineTemplates = LineTemplates()) -> DataFrame:
@@ -96,30 +98,32 @@ def _cleaned(docs: DataFrame, settings: LineTemplates) -> DataFrame:
 def _mine(docs: DataFrame, settings: LineTemplates) -> tuple[DataFrame, DataFrame]:
     """The lines of distinct texts with their group's leader, and the groups that recur."""
     lines = stage(_lines_in_shared_leaves(docs, settings))
-    uses = lines.groupBy("leaf", "line").agg(F.count("*").alias("uses"))
+    uses = lines.groupBy("leaf", "is_crowded", "line").agg(F.count("*").alias("uses"))
     # A rank orders a leaf's lines by frequency; the hash in its low bits makes it the line's id.
     frequency = F.shiftleft(F.floor(2 * F.log2("uses")), 56)
-    distinct = stage(uses.withColumn("rank", frequency + _line_hash()))
-    groups = stage(_grouped(distinct, settings))
-
-    leaders = groups.select("leaf", "line_hash", "leader", "uses")
-    hashed = lines.withColumn("line_hash", _line_hash()).drop("line")
-    led = lookup(hashed, leaders, ["leaf", "line_hash"], "text_key", "inner", weight="uses")
+    needed = F.ceil(F.size(F.split("line", " ")) * settings.similarity - 1e-9).cast("int")
+    figures = {"rank": frequency + _hash_of("line"), "needed": F.greatest(needed, F.lit(1))}
+    distinct = stage(uses.withColumns(figures))
+    followers = stage(_followers(distinct))
+
+    leaders = followers.select("leaf", "line_hash", "leader", "uses")
+    hashed = lines.withColumn("line_hash", _hash_of("line")).drop("line")
+    led = lookup(hashed, leaders, ["leaf", "line_hash"], "text_key", weight="uses")
+    led = led.withColumn("leader", F.coalesce("leader", "line_hash"))
     support = led.groupBy("leaf", "leader").agg(
         F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("first_doc_id")
     )
-    recurring = support.where(F.col("documents") >= settings.min_documents)
-    templates = recurring.join(_templates(groups), ["leaf", "leader"])
+    recurring = stage(support.where(F.col("documents") >= settings.min_documents))
     has_constant = F.exists(F.split("template", " "), lambda token: token != WILDCARD)
-    return led, stage(templates.where(has_constant))
+    return led, stage(_with_templates(recurring, distinct, followers).where(has_constant))
 
 
 def _text_key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key")
 
 
-def _line_hash() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("line"), 8)
+def _hash_of(line: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(line), 8)
 
 
 def _masked(tokens: Column | str) -> Column:
@@ -143,61 +147,71 @@ def _lines_in_shared_leaves(docs: DataFrame, settings: LineTemplates) -> DataFra
     shared = leaves.where(
         (F.col("documents") >= settings.min_documents) & (F.col("width") >= settings.min_tokens)
     )
-    kept = lookup(parsed, stage(shared), ["leaf"], "doc_id", "left_semi", weight="lines")
+    sizes = stage(shared.select("leaf", "lines"))
+    kept = lookup(parsed, sizes, ["leaf"], "doc_id", "inner", weight="lines")
     share = (F.octet_length("raw") / F.col("bytes")).alias("share")
     return kept.groupBy("text_key", "number", "leaf", _masked("tokens").alias("line"), share).agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        (F.max("lines") > settings.task_lines).alias("is_crowded"),
     )
 
 
-def _grouped(distinct: DataFrame, settings: LineTemplates) -> DataFrame:
-    """Each distinct line with its ``leader``, that one's tokens, and where the two differ.
+def _candidates(distinct: DataFrame) -> DataFrame:
+    """For each line that may resemble a higher one, the rank of the one to compare it with.
 
     A line that shares k fields with another cannot outrank the top line of any of those fields.
     So the k-th highest of a line's top lines, if it does resemble it, is the highest that does.
     """
-    lines = distinct.withColumn("tokens", F.split("line", " "))
-    needed = F.ceil(F.size("tokens") * settings.similarity - 1e-9).cast("int")
-    lines = lines.withColumn("needed", F.greatest(needed, F.lit(1)))
-    fields = lines.select("leaf", "rank", "needed", F.posexplode("tokens")).select(
-        "leaf", "rank", "needed", F.xxhash64("leaf", "pos", "col").alias("field")
-    )
-    tops = fields.groupBy("field").agg(F.max("rank").alias("top"), F.count("*").alias("holders"))
-    topped = lookup(fields, stage(tops.where("holders > 1")), ["field"], "rank", "inner", "holders")
-    descending = F.sort_array(F.collect_list("top"), asc=False)
-    candidates = (
-        topped.where("top > rank")
-        .groupBy("leaf", "rank", "needed")
-        .agg(F.try_element_at(descending, F.col("needed")).alias("candidate"))
-        .drop("needed")
-    )
-    proposed = lines.drop("tokens").join(candidates, ["leaf", "rank"], "left")
-    proposed = stage(proposed.withColumn("candidate", F.coalesce("candidate", "rank")))
+
+    def fields_of(lines: DataFrame) -> DataFrame:
+        tokens = lines.select("leaf", "rank", "needed", F.posexplode(F.split("line", " ")))
+        return tokens.select("leaf", "rank", "needed", F.xxhash64("pos", "col").alias("field"))
+
+    def kth_top(fields: DataFrame) -> DataFrame:
+        descending = F.sort_array(F.collect_list("top"), asc=False)
+        candidate = F.try_element_at(descending, F.col("needed")).alias("candidate")
+        return fields.where("top > rank").groupBy("leaf", "rank", "needed").agg(candidate)
+
+    # An ordinary leaf's lines are shuffled once, and their fields never leave the task.
+    gathered = fields_of(distinct.where("NOT is_crowded").repartition("leaf"))
+    gathered = gathered.withColumn("top", F.max("rank").over(Window.partitionBy("leaf", "field")))
+
+    spread = fields_of(distinct.where("is_crowded"))
+    tops = spread.groupBy("leaf", "field").agg(F.max("rank").alias("top"), F.count("*").alias("n"))
+    spread = lookup(spread, stage(tops.where("n > 1")), ["leaf", "field"], "rank", "inner", "n")
+    return kth_top(gathered).union(kth_top(spread)).drop("needed").dropna()
+
+
+def _followers(distinct: DataFrame) -> DataFrame:
+    """The lines that resemble their candidate, with that ``leader`` and where the two differ."""
+    candidates = stage(_candidates(distinct))
+    proposed = lookup(distinct, candidates, ["leaf", "rank"], "rank", "inner")
+    wanted = candidates.groupBy("leaf", "candidate").count()
     others = distinct.select("leaf", F.col("rank").alias("candidate"), F.col("line").alias("other"))
-    paired = lookup(proposed, others, ["leaf", "candidate"], "rank", "inner")
+    others = stage(lookup(others, wanted, ["leaf", "candidate"], "candidate", "inner"))
+    paired = lookup(proposed, others, ["leaf", "candidate"], "rank", "inner", weight="count")
 
     equal = F.zip_with(F.split("line", " "), F.split("other", " "), lambda a, b: a == b)
     positions = F.array_compact(F.transform("equal", lambda same, at: F.when(~same, at)))
-    compared = paired.withColumn("equal", equal).withColumn("differing", positions)
-    joins = F.size("equal") - F.size("differing") >= F.col("needed")
-    return compared.select(
-        "leaf",
-        _line_hash().alias("line_hash"),
-        "uses",
-        F.when(joins, F.col("candidate")).otherwise(F.col("rank")).alias("leader"),
-        F.when(joins, F.col("other")).otherwise(F.col("line")).alias("leading_line"),
-        F.when(joins, F.col("differing")).alias("differing"),
+    return (
+        paired.withColumn("equal", equal)
+        .withColumns({"line_hash": _hash_of("line"), "leader": _hash_of("other")})
+        .withColumn("differing", positions)
+        .where(F.size("equal") - F.size("differing") >= F.col("needed"))
+        .select("leaf", "line_hash", "uses", "leader", "differing")
     )
 
 
-def _templates(groups: DataFrame) -> DataFrame:
-    """Each leader's line with a wildcard wherever a line of its group differs."""
-    varied = groups.select("leaf", "leader", F.explode("differing").alias("position"))
+def _with_templates(groups: DataFrame, distinct: DataFrame, followers: DataFrame) -> DataFrame:
+    """Add each group's leading line, with a wildcard wherever one of its followers differs."""
+    varied = followers.select("leaf", "leader", F.explode("differing").alias("position"))
     variables = varied.groupBy("leaf", "leader").agg(F.collect_set("position").alias("variable"))
-    leaders = groups.select("leaf", "leader", "leading_line").distinct()
+    leaders = distinct.select("leaf", _hash_of("line").alias("leader"), "line")
+    leaders = lookup(leaders, groups, ["leaf", "leader"], "leader", "inner")
+    general = lookup(leaders, stage(variables), ["leaf", "leader"], "leader")
     tokens = F.transform(
-        F.split("leading_line", " "),
+        F.split("line", " "),
         lambda token, at: F.when(F.array_contains("variable", at), WILDCARD).otherwise(token),
     )
-    general = leaders.join(variables, ["leaf", "leader"], "left")
-    return general.select("leaf", "leader", F.array_join(tokens, " ").alias("template"))
+    return general.select(*groups.columns, F.array_join(tokens, " ").alias("template"))

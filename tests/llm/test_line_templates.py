@@ -1,9 +1,11 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from pricestrata.llm import queries
 from pricestrata.llm.line_templates import (
+    LineTemplates,
     deduplicate_lines,
     drop_recurring_lines,
     recurring_templates,
@@ -22,9 +24,11 @@ def boilerplate(number):
     ]
 
 
-def test_variable_fields_become_wildcards_and_a_leaf_can_hold_several_templates(spark):
+@pytest.mark.parametrize("task_lines", [100, 1], ids=["gathered leaves", "spread leaves"])
+def test_variable_fields_become_wildcards_and_a_leaf_can_hold_several_templates(spark, task_lines):
     docs = [(n + 1, "\n".join([prose(n), *boilerplate(n), "1 2 3", "Too short"])) for n in range(6)]
-    assert ordered(recurring_templates(documents(spark, docs))) == [
+    found = recurring_templates(documents(spark, docs), LineTemplates(task_lines=task_lines))
+    assert ordered(found) == [
         ("<*> visitors since <*>", 6, 1),
         ("Posted by <*> in the forum and filed under <*>", 6, 1),
         ("Posted by post we will never ever send you <*>", 6, 1),
