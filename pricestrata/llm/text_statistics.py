@@ -30,6 +30,7 @@ STATISTICS = (
 
 _SYMBOL, _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _IGNORED = _KINDS = range(6)
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 20
+_STRETCH_WORDS = 100
 _SENTENCE_ENDS = b".!?"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,18 +91,22 @@ def _of_words(words: Words) -> dict[str, np.ndarray]:
 
 
 def _of_repeats(words: Words) -> dict[str, np.ndarray]:
-    """How much a text repeats its words, and its phrases of three."""
+    """How much a text repeats its phrases of three, and its words within short stretches.
+
+    Counted over a whole text, repeated words would make any long one look like junk.
+    """
     texts, owners = len(words.counts), words.owners()
     codes = binary_array(*words.packed()).dictionary_encode().indices.to_numpy()
 
     def share_of(chosen: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return _share(np.bincount(chosen, weights, texts), words.counts)
 
-    # A key holds the text's number above the low 48 bits, so one sort serves all texts.
-    keys = owners << 48 | codes
+    # A key holds its stretch's first word, or its text, in its high bits, so one sort serves all.
+    places = np.arange(len(codes))
+    keys = (places - (places - words.firsts[owners]) % _STRETCH_WORDS) << 32 | codes
     distinct, uses = np.unique(keys, return_counts=True)
-    top = np.zeros(texts, np.int64)
-    np.maximum.at(top, distinct >> 48, uses)
+    most_repeats = np.zeros_like(places)
+    np.maximum.at(most_repeats, distinct >> 32, uses - 1)
 
     phrases = np.zeros(max(len(codes) - 2, 0), np.uint64)
     for word in (codes[:-2], codes[1:-1], codes[2:]):
@@ -109,8 +114,8 @@ def _of_repeats(words: Words) -> dict[str, np.ndarray]:
     phrases = owners[2:] << 48 | (phrases >> np.uint64(16)).view(np.int64)
     phrases = np.sort(phrases[owners[2:] == owners[:-2]])
     return {
-        "repeated_word_share": share_of(distinct >> 48, uses - 1),
-        "top_word_share": _share(np.maximum(top - 1, 0), words.counts),
+        "repeated_word_share": share_of(owners[distinct >> 32], uses - 1),
+        "top_word_share": share_of(owners, most_repeats),
         "stutter_share": share_of(owners[1:][keys[1:] == keys[:-1]]),
         "repeated_phrase_share": share_of(phrases[1:][phrases[1:] == phrases[:-1]] >> 48),
     }

@@ -55,6 +55,12 @@ def test_statistics_of_a_hand_worked_text(spark):
     )
 
 
+def test_a_long_text_looks_no_more_repetitive_than_a_short_one(spark):
+    docs = documents(spark, [(1, prose(1, 2_000)), (2, prose(2, 100_000))])
+    short, long = docs.select(text_statistics(F.col("text"))["repeated_word_share"]).collect()
+    assert long == pytest.approx(short, abs=0.03)
+
+
 def test_a_planted_conjunction_is_found_and_compiles_to_built_in_expressions(spark):
     values = dict(zip("abcd", np.random.default_rng(0).random((4, 3_000))))
     truth = (values["a"] > 0.4) & (values["c"] <= 0.7)
