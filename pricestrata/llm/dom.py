@@ -95,6 +95,15 @@ class Page:
                 self._add_text(text)
         self._end_block()
 
+    def core(self) -> list[bool]:
+        """Which nodes hold a headline, or lie in the smallest branch with most of the text."""
+        chars = self._over_branches([node.chars for node in self.nodes])
+        top = max((at for at, own in enumerate(chars) if 2 * own > chars[0]), default=0)
+        inside = [top == 0]
+        for place, node in enumerate(self.nodes[1:], 1):
+            inside.append(place == top or inside[node.parent])
+        return [within or "h1" in node.style for within, node in zip(inside, self.nodes)]
+
     def furniture(self) -> tuple[list[bool], int | None]:
         """Which nodes the markup itself calls furniture, and where the marked article's body is.
 
@@ -102,12 +111,8 @@ class Page:
         Beside a marked article with the headline, or with much of the text, all else is furniture.
         Without one, text that is mostly links is.
         """
-        chars = [node.chars for node in self.nodes]
-        headline = ["h1" in node.style or "main" in node.roles for node in self.nodes]
-        for place in range(len(self.nodes) - 1, 0, -1):
-            chars[self.nodes[place].parent] += chars[place]
-            headline[self.nodes[place].parent] |= headline[place]
-
+        chars = self._over_branches([node.chars for node in self.nodes])
+        headline = self._over_branches(["h1" in n.style or "main" in n.roles for n in self.nodes])
         marked, in_article = [False], [False]
         for place, node in enumerate(self.nodes[1:], 1):
             hints = node.hints - {"header"} if in_article[node.parent] else node.hints
@@ -126,6 +131,12 @@ class Page:
             marked[at] = 3 * self.nodes[at].link_chars > 2 * self.nodes[at].chars
         return marked, None
 
+    def _over_branches(self, values: list[int]) -> list[int]:
+        """Each node's value plus those of all nodes beneath it."""
+        for place in range(len(self.nodes) - 1, 0, -1):
+            values[self.nodes[place].parent] += values[place]
+        return values
+
     def _start(self, tag: str, source: str) -> None:
         attributes = _attributes(source) if source and _TELLING.search(source) else {}
         is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
@@ -162,7 +173,8 @@ class Page:
         classes, names = (_WORD.findall(attributes.get(name, "")) for name in ("class", "id"))
         label = " ".join([tag, *classes, *names])
         self.nodes[parent].style.append(label)
-        self._siblings[parent, label] += 1
+        # Paragraphs of one class count as one element of the site, however many a page has.
+        self._siblings[parent, label] += tag in _CONTAINERS
         path_step = f"{label} {self._siblings[parent, label]}"
         # A section's id is often made from its title, where any word may occur.
         words = [tag, *classes, *(["".join(names)] if tag == "section" else names)]

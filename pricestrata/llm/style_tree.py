@@ -57,13 +57,17 @@ class StyleTree:
 
     ``attenuation`` is the weight that an element with one layout passes to its children; with more
     layouts, their entropy counts for more. ``unseen_pages`` are imagined beside a site's own, so
-    that text must recur on several pages before it counts as a template. ``furniture_weight``
-    multiplies the importance of what the markup calls furniture; at 1, entropy alone decides.
+    that text must recur on several pages before it counts as a template.
+
+    Importance is multiplied by ``margin_weight`` outside the branch that holds most of a page's
+    text, so that a rotating set of notices goes too. Where the markup calls an element furniture,
+    ``furniture_weight`` applies if it is lower; at 1, such marks condemn nothing.
     """
 
     threshold: float = 0.5
     attenuation: float = 0.9
     unseen_pages: int = 8
+    margin_weight: float = 0.55
     furniture_weight: float = 0.25
 
 
@@ -159,7 +163,7 @@ def _read_pages(
     for source, site in zip(utf8(sources), utf8(sites), strict=True):
         page = Page(source.decode(errors="replace"), site.decode(errors="replace"))
         furniture, body = page.furniture()
-        priors = (settings.furniture_weight if marked else 1.0 for marked in furniture)
+        priors = map(partial(_prior, settings, body is not None), furniture, page.core())
         elements = [
             (node.key >> 1, node.parent, prior, node.chars > 0, place == body)
             for place, (node, prior) in enumerate(zip(page.nodes, priors, strict=True))
@@ -168,9 +172,15 @@ def _read_pages(
     return pa.array(rows, result)
 
 
+def _prior(settings: StyleTree, has_article: bool, is_furniture: bool, in_core: bool) -> float:
+    by_place = 1.0 if in_core or has_article and not is_furniture else settings.margin_weight
+    return min(by_place, settings.furniture_weight) if is_furniture else by_place
+
+
 def _outline(page: Page, elements: list[tuple]) -> dict:
     """What the page shows at each element: its style, counted as no characters, and its blocks."""
-    seen = {(node.key >> 1, _digest(f"<{node.style}")): 0 for node in page.nodes}
+    styles = {node.key >> 1: _digest(f"<{node.style}") for node in page.nodes}
+    seen = dict.fromkeys(styles.items(), 0)
     content = xxhash.xxh64(seed=page.nodes[0].key)
     for place, text in page.blocks:
         node, _, prior, *_ = elements[place]

@@ -68,6 +68,14 @@ def test_entropy_alone_removes_a_site_s_template_even_beside_many_copies(spark,
     assert extracted(spark, pages, StyleTree(furniture_weight=1)) == ordered(expected)
 
 
+def test_unmarked_adverts_that_rotate_are_removed(spark):
+    pages = [
+        (n, f"http://a.example/{n}", f"<div>{prose(n % 15, 9)}</div><div>{prose(n + 100)}</div>")
+        for n in range(60)
+    ]
+    assert extracted(spark, pages) == ordered((n, prose(n + 100)) for n in range(60))
+
+
 def test_lone_and_odd_pages(spark):
     long = prose(1, 200_000)
     pages = [
