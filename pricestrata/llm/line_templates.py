@@ -177,10 +177,28 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     gathered = fields_of(distinct.where("NOT is_crowded").repartition("leaf"))
     gathered = gathered.withColumn("top", F.max("rank").over(Window.partitionBy("leaf", "field")))
 
-    spread = fields_of(distinct.where("is_crowded"))
-    tops = spread.groupBy("leaf", "field").agg(F.max("rank").alias("top"), F.count("*").alias("n"))
-    spread = lookup(spread, stage(tops.where("n > 1")), ["leaf", "field"], "rank", "inner", "n")
-    return kth_top(gathered).union(kth_top(spread)).drop("needed").dropna()
+    # A leaf is mostly crowded by variants of its highest line, whose fields need no looking up.
+    crowded = distinct.where("is_crowded")
+    highest = F.max(F.struct(F.col("rank").alias("candidate"), F.col("line").alias("other")))
+    firsts = crowded.groupBy("leaf").agg(highest.alias("highest"), F.count("*").alias("lines"))
+    met = lookup(crowded, stage(firsts), ["leaf"], "rank", "inner", weight="lines")
+    met = _compared(met.select("*", "highest.*")).where("candidate > rank")
+    variants = met.where("resembles").select("leaf", "rank", "candidate")
+
+    top = F.max("rank").alias("top"), F.count("*").alias("n")
+    tops = stage(fields_of(crowded).groupBy("leaf", "field").agg(*top).where("n > 1"))
+    others = fields_of(met.where("NOT resembles"))
+    spread = lookup(others, tops, ["leaf", "field"], "rank", "inner", weight="n")
+    return kth_top(gathered).union(kth_top(spread)).drop("needed").dropna().union(variants)
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Add the positions at which ``line`` and ``other`` differ, and whether it ``resembles`` it."""
+    equal = F.zip_with(F.split("line", " "), F.split("other", " "), lambda a, b: a == b)
+    positions = F.array_compact(F.transform("equal", lambda same, at: F.when(~same, at)))
+    resembles = F.size(F.array_remove("equal", False)) >= F.col("needed")
+    figures = {"differing": positions, "resembles": resembles}
+    return pairs.withColumn("equal", equal).withColumns(figures)
 
 
 def _followers(distinct: DataFrame) -> DataFrame:
@@ -191,16 +209,8 @@ def _followers(distinct: DataFrame) -> DataFrame:
     others = distinct.select("leaf", F.col("rank").alias("candidate"), F.col("line").alias("other"))
     others = stage(lookup(others, wanted, ["leaf", "candidate"], "candidate", "inner"))
     paired = lookup(proposed, others, ["leaf", "candidate"], "rank", "inner", weight="count")
-
-    equal = F.zip_with(F.split("line", " "), F.split("other", " "), lambda a, b: a == b)
-    positions = F.array_compact(F.transform("equal", lambda same, at: F.when(~same, at)))
-    return (
-        paired.withColumn("equal", equal)
-        .withColumns({"line_hash": _hash_of("line"), "leader": _hash_of("other")})
-        .withColumn("differing", positions)
-        .where(F.size("equal") - F.size("differing") >= F.col("needed"))
-        .select("leaf", "line_hash", "uses", "leader", "differing")
-    )
+    hashes = _hash_of("line").alias("line_hash"), _hash_of("other").alias("leader")
+    return _compared(paired).where("resembles").select("leaf", *hashes, "uses", "differing")
 
 
 def _with_templates(groups: DataFrame, distinct: DataFrame, followers: DataFrame) -> DataFrame:
