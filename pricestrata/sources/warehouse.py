@@ -252,9 +252,9 @@ class Commit(Snapshot):
     def compact(self, table: Table) -> None:
         """Rewrite the years of ``table`` that have hidden rows, without those rows."""
         listing = self._listing(table)
-        stale = _in_years_of(listing.key_folders | listing.range_folders, listing.row_folders)
-        rows = self._live_rows(table, reaches=set(map(_year_of, stale)).__contains__)
-        self._rewrite(table, listing.row_folders, stale, rows)
+        if stale := _in_years_of(listing.key_folders | listing.range_folders, listing.row_folders):
+            rows = self._live_rows(table, reaches=set(map(_year_of, stale)).__contains__)
+            self._rewrite(table, listing.row_folders, stale, rows)
         listing.key_folders, listing.range_folders = {}, {}
 
     def tidy(self, table: Table) -> None:

@@ -79,6 +79,14 @@ def test_upserts_write_only_their_own_rows_and_survive_compaction(spark, warehou
         warehouse.tidy(PRICES)
 
 
+def test_compacting_a_table_without_hidden_rows_writes_nothing(spark, warehouse):
+    warehouse.replace(PRICES, frame(spark, [bar()]))
+    files = warehouse.read(PRICES).inputFiles()
+    with warehouse.commit() as commit:
+        commit.compact(PRICES)
+    assert warehouse.read(PRICES).inputFiles() == files
+
+
 def test_many_small_upserts_are_merged_without_rewriting_the_bulk(spark, warehouse, monkeypatch):
     monkeypatch.setattr("pricestrata.sources.warehouse.MAX_FOLDERS", 2)
     warehouse.replace(PRICES, frame(spark, [bar(on=on) for on in range(30)]))
