@@ -5,11 +5,12 @@ its leading tokens. Tokens with a digit are variables from the start. Within a l
 more frequent line that it resembles, and the positions where a group's lines differ become the
 variable fields of its template.
 
-Drain compares a line with every group of its leaf, in order of arrival. Here each (position,
-token) of a leaf names its most frequent line, and a line is compared with just one of those. So a
-crowded leaf need not be gathered in a task, and the order of the rows does not matter.
+Drain compares a line with every group of its leaf, in order of arrival. Here the leaf and each
+of its fields, a token at a position, name their most frequent line, and a line is compared with two
+of those. So a crowded leaf need not be gathered in a task, and the order of rows does not matter.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -160,36 +161,34 @@ def _lines_in_shared_leaves(docs: DataFrame, settings: LineTemplates) -> DataFra
 def _candidates(distinct: DataFrame) -> DataFrame:
     """For each line that may resemble a higher one, the rank of the one to compare it with.
 
-    A line that shares k fields with another cannot outrank the top line of any of those fields.
-    So the k-th highest of a line's top lines, if it does resemble it, is the highest that does.
+    Variants of a leaf's highest line are settled at once. Among the other lines, one that shares k
+    fields with a line cannot outrank the top line of any of those fields. So the k-th highest of a
+    line's top lines, if it does resemble it, is the highest that does.
     """
 
-    def fields_of(lines: DataFrame) -> DataFrame:
-        tokens = lines.select("leaf", "rank", "needed", F.posexplode(F.split("line", " ")))
-        return tokens.select("leaf", "rank", "needed", F.xxhash64("pos", "col").alias("field"))
+    def by_window(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
+        return rows.withColumn("top", F.max(value).over(Window.partitionBy(*keys)))
 
-    def kth_top(fields: DataFrame) -> DataFrame:
-        descending = F.sort_array(F.collect_list("top"), asc=False)
-        candidate = F.try_element_at(descending, F.col("needed")).alias("candidate")
-        return fields.where("top > rank").groupBy("leaf", "rank", "needed").agg(candidate)
+    def by_join(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
+        tops = rows.groupBy(keys).agg(F.max(value).alias("top"), F.count("*").alias("n"))
+        return lookup(rows, stage(tops.where("n > 1")), keys, "rank", "inner", weight="n")
+
+    def candidates(lines: DataFrame, with_top: Callable[..., DataFrame]) -> DataFrame:
+        as_other = F.struct(F.col("rank").alias("candidate"), F.col("line").alias("other"))
+        met = with_top(lines, ["leaf"], as_other).select("*", "top.*")
+        met = _compared(met.where("candidate > rank"))
+        variants = met.where("resembles").select("leaf", "rank", "candidate")
+
+        line = "leaf", "rank", "needed"
+        tokens = met.where("NOT resembles").select(*line, F.posexplode(F.split("line", " ")))
+        fields = tokens.select(*line, F.xxhash64("pos", "col").alias("field"))
+        topped = with_top(fields, ["leaf", "field"], F.col("rank")).where("top > rank")
+        kth = F.try_element_at(F.sort_array(F.collect_list("top"), asc=False), F.col("needed"))
+        return variants.union(topped.groupBy(*line).agg(kth.alias("kth")).drop("needed").dropna())
 
     # An ordinary leaf's lines are shuffled once, and their fields never leave the task.
-    gathered = fields_of(distinct.where("NOT is_crowded").repartition("leaf"))
-    gathered = gathered.withColumn("top", F.max("rank").over(Window.partitionBy("leaf", "field")))
-
-    # A leaf is mostly crowded by variants of its highest line, whose fields need no looking up.
-    crowded = distinct.where("is_crowded")
-    highest = F.max(F.struct(F.col("rank").alias("candidate"), F.col("line").alias("other")))
-    firsts = crowded.groupBy("leaf").agg(highest.alias("highest"), F.count("*").alias("lines"))
-    met = lookup(crowded, stage(firsts), ["leaf"], "rank", "inner", weight="lines")
-    met = _compared(met.select("*", "highest.*")).where("candidate > rank")
-    variants = met.where("resembles").select("leaf", "rank", "candidate")
-
-    top = F.max("rank").alias("top"), F.count("*").alias("n")
-    tops = stage(fields_of(crowded).groupBy("leaf", "field").agg(*top).where("n > 1"))
-    others = fields_of(met.where("NOT resembles"))
-    spread = lookup(others, tops, ["leaf", "field"], "rank", "inner", weight="n")
-    return kth_top(gathered).union(kth_top(spread)).drop("needed").dropna().union(variants)
+    gathered = candidates(distinct.where("NOT is_crowded").repartition("leaf"), by_window)
+    return gathered.union(candidates(distinct.where("is_crowded"), by_join))
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
