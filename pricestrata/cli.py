@@ -121,11 +121,9 @@ class Run:
 
     @property
     def model(self) -> LinearModel:
-        """The warehouse's newest linear model or, if it has none, the one in the input tables."""
-        stored = self.warehouse.snapshot()
-        if stored.exists(tables.LINEAR_MODELS):
-            return registry.load_linear(stored)
-        return model_in_use(self.inputs.read("linear_models"))
+        """The warehouse's serving linear model or, if it has none, that of the input tables."""
+        serving = registry.serving_linear(self.warehouse.snapshot())
+        return serving or model_in_use(self.inputs.read("linear_models"))
 
     @property
     def model_in_use(self) -> LinearModel | Ensemble:

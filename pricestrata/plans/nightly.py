@@ -4,6 +4,7 @@ Every step can be repeated, so after a stop the run is simply started again.
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +73,11 @@ def score_feed(warehouse: Warehouse, feed: DataFrame, model: LinearModel) -> int
     merge_feed(warehouse, feed)
     refresh_layers(warehouse)
 
-    delivered = deliveries.usable_deliveries(feed).select("ticker").distinct()
-    features = warehouse.read(tables.GOLD_FEATURES).join(delivered, "ticker", "left_semi")
+    delivered = latest_rows(deliveries.usable_deliveries(feed).select(*KEY))
+    # A ticker's latest bar is no older than its latest delivery.
+    first = delivered.agg(F.min("date")).first()[0] or date.max
+    recent = warehouse.snapshot().read_from(tables.GOLD_FEATURES, first)
+    features = recent.join(delivered, "ticker", "left_semi")
     latest = model.score(latest_rows(features))
     scores = stage(latest.select(*KEY, "model_id", "momentum_12m", "prediction"))
     prediction = F.col("prediction")

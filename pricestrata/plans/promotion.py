@@ -77,7 +77,8 @@ def promote(
     """Tune and register both challengers, and mark the best of the three models as in use.
 
     The challengers learn only from labels known before the last period, on which all are tested.
-    Started again with the same ``run_id``, the job repeats no trial and decides only once.
+    Started again with the same ``run_id``, the job repeats no trial and decides only once. Jobs
+    that need a linear model get the best linear one.
     """
     note = f"promotion/{run_id}"
     if decided := warehouse.snapshot().note(note):
@@ -103,7 +104,9 @@ def promote(
         ]
         errors = [F.sqrt(F.avg((model.prediction() - F.col(LABEL)) ** 2)) for model in models]
         n_test, *rmses = rows.where(period.tests()).agg(F.count("*"), *errors).first()
-        winner = rmses.index(min(rmse for rmse in rmses if rmse is not None))
+        ranking = sorted(range(len(models)), key=lambda at: (rmses[at] is None, rmses[at] or 0))
+        winner, linear = ranking[0], [at for at in ranking if isinstance(models[at], LinearModel)]
+        registry.serve_linear(commit, models[linear[0]].model_id)
         versions = [
             (run_id, _kind(model), model.model_id, json.dumps(setting), rmse, at == winner)
             for at, (model, setting, rmse) in enumerate(zip(models, parameters, rmses, strict=True))

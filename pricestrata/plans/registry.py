@@ -13,6 +13,8 @@ from pricestrata.schemas import FEATURES, weight_column
 from pricestrata.sources.scratch import local_frame
 from pricestrata.sources.warehouse import Commit, Snapshot, Table
 
+_SERVING_NOTE = f"{tables.LINEAR_MODELS}/serving_id"
+
 
 def linear_fit_schema(features: Sequence[str] = FEATURES) -> str:
     """The columns in which a fit on ``features`` is saved."""
@@ -42,6 +44,17 @@ def load_linear(snapshot: Snapshot, model_id: int | None = None) -> LinearModel:
     return model_in_use(saved_rows(snapshot, tables.LINEAR_MODELS, model_id))
 
 
+def serve_linear(commit: Commit, model_id: int) -> None:
+    """Have the nightly jobs, which need a linear model, use the one with ``model_id``."""
+    commit.set_note(_SERVING_NOTE, model_id)
+
+
+def serving_linear(snapshot: Snapshot) -> LinearModel | None:
+    """The model last given to :func:`serve_linear`, if any."""
+    model_id = snapshot.note(_SERVING_NOTE)
+    return load_linear(snapshot, model_id) if model_id else None
+
+
 def holds_linear(snapshot: Snapshot, model: LinearModel) -> bool:
     """Whether ``model`` is the one that is saved under its id."""
     saved = range(1, snapshot.note(_newest_note(tables.LINEAR_MODELS), 0) + 1)

@@ -73,12 +73,17 @@ def stored_training_set(snapshot: Snapshot) -> Numbered:
 def train_baseline(
     warehouse: Warehouse, training: Numbered | None = None, run_id: str | None = None
 ) -> BaselineRun:
-    """Choose an elastic net by cross-validation, refit it on all rows and save it."""
+    """Choose an elastic net by cross-validation, refit it on all rows and save it.
+
+    The nightly jobs use it from then on, unless it needs features that gold lacks.
+    """
     training = training or stored_training_set(warehouse.snapshot())
     outcome = grid_search(training)
     refit = outcome.refit()
     with warehouse.commit() as commit:
         model_id = registry.save_linear(commit, refit, training.features)
+        if set(training.features) <= set(FEATURES):
+            registry.serve_linear(commit, model_id)
         if run_id is not None:
             commit.set_note(_trained_note(run_id), model_id)
     log.info("saved model %d: %s with CV MSE %.6g", model_id, refit.penalty, outcome.winner.cv_mse)
