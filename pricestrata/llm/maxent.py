@@ -19,7 +19,7 @@ class MaxEnt:
     """A model over ``classes`` squared symbols that starts as their unigram distribution.
 
     Each of ``features`` names the distances back to the symbols that it joins: ``(1, 2)`` is a
-    trigram, and ``(2,)`` skips the previous symbol. ``seen`` counts each row's updates.
+    trigram, and ``(2,)`` skips the previous symbol. ``seen`` counts each row's tokens.
     """
 
     def __init__(
@@ -42,26 +42,33 @@ class MaxEnt:
 
     def log10_probabilities(self, symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Of each symbol given those before it in its text; ``firsts`` are the texts' offsets."""
-        contexts, ranks = self._contexts(symbols, firsts), self._ranks[symbols]
-        chances = np.ones(len(symbols))
-        for batch in _batches(len(symbols)):
-            for step, outcome in self._steps(ranks[batch]):
-                odds, totals = self._odds(self._rows(contexts[:, batch], step), step)
-                chances[batch] *= odds[np.arange(len(step)), outcome] / totals
+        contexts, chances = self._contexts(symbols, firsts), np.ones(len(symbols))
+        for steps, outcomes in self._steps(symbols):
+            for batch in _batches(len(symbols)):
+                odds = self._odds(self._rows(contexts[:, batch], steps[batch]), steps[batch])
+                right = odds.take(np.arange(0, odds.size, self.classes) + outcomes[batch])
+                chances[batch] *= right / np.einsum("ij->i", odds)
         return np.log10(chances)
 
     def learn(self, symbols: np.ndarray, firsts: np.ndarray, rate: float) -> None:
-        """One pass of stochastic gradient ascent on the log-likelihood, in shuffled batches."""
-        order = np.random.default_rng(len(symbols)).permutation(len(symbols))
-        contexts = self._contexts(symbols, firsts).take(order, axis=1)
-        ranks = self._ranks[symbols[order]]
-        for batch in _batches(len(symbols)):
-            for step, outcome in self._steps(ranks[batch]):
-                rows = self._rows(contexts[:, batch], step)
-                excess, totals = self._odds(rows, step)
-                excess[np.arange(len(step)), outcome] -= totals
-                for own, size in zip(rows, self._step_sizes(rows, rate) / totals, strict=True):
-                    self._add(own, excess * -size[:, None])
+        """One pass of stochastic gradient ascent on the log-likelihood, in shuffled batches.
+
+        Tokens with the same context are pooled, so that they share a softmax and an update.
+        """
+        contexts = self._contexts(symbols, firsts)
+        whole_context = contexts.sum(axis=0).view(np.int64)
+        for steps, outcomes in self._steps(symbols):
+            order, pools = _pooled(whole_context + steps)
+            for batch in _batches(len(symbols)):
+                own, pool = order[batch], pools[batch] - pools[batch.start]
+                examples = np.empty(pool[-1] + 1, np.intp)
+                examples[pool] = own
+                own_steps, tokens = steps.take(examples), np.bincount(pool).astype(np.float64)
+                rows = self._rows(contexts.take(examples, axis=1), own_steps)
+                odds = self._odds(rows, own_steps)
+                gradient = _scaled(odds, -tokens / np.einsum("ij->i", odds))
+                np.add.at(gradient.ravel(), pool * self.classes + outcomes.take(own), np.float32(1))
+                self._ascend(rows.ravel(), gradient, np.tile(tokens, len(rows)), rate)
 
     def _contexts(self, symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """A hash per feature and token. Places before a text's start all count as one symbol."""
@@ -76,36 +83,73 @@ class MaxEnt:
                 hashes ^= hashes >> np.uint64(29)
         return contexts
 
-    def _steps(self, ranks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _steps(self, symbols: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Which softmax decides, and its right outcome: 0 picks the class, 1 + class the place."""
-        classes, places = np.divmod(ranks, self.classes)
-        return [(np.zeros_like(ranks), classes), (classes + 1, places)]
+        classes, places = (part.take(symbols) for part in np.divmod(self._ranks, self.classes))
+        return [(np.zeros_like(classes), classes), (classes + 1, places)]
 
-    def _rows(self, contexts: np.ndarray, step: np.ndarray) -> np.ndarray:
-        mixed = (contexts + step.view(np.uint64)) * _ODD_MULTIPLIER
+    def _rows(self, contexts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        mixed = (contexts + steps.view(np.uint64)) * _ODD_MULTIPLIER
         return (mixed >> np.uint64(64 - self.table_bits)).view(np.int64)
 
-    def _odds(self, rows: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's unnormalised probabilities, and their sum."""
-        logits = self._unigram.take(step, axis=0)
+    def _odds(self, rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The unnormalised probabilities of each softmax's outcomes."""
+        logits = self._unigram.take(steps, axis=0)
         for own in rows:
             logits += self.weights.take(own, axis=0)
-        odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
-
-    def _step_sizes(self, rows: np.ndarray, rate: float) -> np.ndarray:
-        """A row's step shrinks with all its updates so far, and with its repeats in this batch."""
-        before = self.seen[rows]
-        np.add.at(self.seen, rows.ravel(), 1.0)
-        repeats = self.seen[rows] - before
-        return (1 / (np.sqrt(1 + before / self.classes) / rate + repeats / 2)).astype(np.float32)
-
-    def _add(self, rows: np.ndarray, changes: np.ndarray) -> None:
-        """Add to rows that may repeat. Seen as complex numbers, two weights move per index."""
+        return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+
+    def _ascend(
+        self, rows: np.ndarray, gradient: np.ndarray, tokens: np.ndarray, rate: float
+    ) -> None:
+        """Move the ``rows`` of one feature after the other along the same lines of ``gradient``.
+
+        A row's step shrinks with all its tokens so far, and with those in this batch.
+        """
+        before = self.seen.take(rows)
+        np.add.at(self.seen, rows, tokens)
+        added = self.seen.take(rows) - before
+        sizes = 1 / (np.sqrt(1 + before / self.classes) / rate + added / 2)
+
+        def changes(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = np.flatnonzero(chosen)
+            return rows.take(at), _scaled(gradient.take(at, axis=0, mode="wrap"), sizes.take(at))
+
+        # A row that occurs once is replaced in one piece, which is much faster than adding to it.
+        own, change = changes(added == tokens)
+        change += self.weights.take(own, axis=0)
+        whole_row = f"V{self.weights[0].nbytes}"
+        self.weights.view(whole_row).put(own, change.view(whole_row))
+
+        # For the others, two weights move per index when they are seen as a complex number.
+        own, change = changes(added != tokens)
         pairs = self.classes // 2
-        cells = (rows[:, None] * pairs + np.arange(pairs)).ravel()
-        table, steps = (values.view(np.complex64).ravel() for values in (self.weights, changes))
-        np.add.at(table, cells, steps)
+        table, steps = (values.view(np.complex64).ravel() for values in (self.weights, change))
+        np.add.at(table, (own[:, None] * pairs + np.arange(pairs)).ravel(), steps)
+
+
+def _pooled(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A shuffled order of the tokens in which pools of equal keys are runs, and each one's pool.
+
+    A key of n tokens gets about sqrt(n) pools, so that a common context still takes many steps.
+    """
+    places = np.arange(len(keys), dtype=np.uint64)
+    bits = np.uint64(len(keys).bit_length())
+
+    def runs(hashes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # One sort of hashes with the token in their low bits is faster than sorting indices.
+        packed = np.sort(hashes * _ODD_MULTIPLIER >> bits << bits | tokens)
+        hashes = packed >> bits
+        return packed ^ hashes << bits, np.r_[0, np.cumsum(hashes[1:] != hashes[:-1])]
+
+    order, run = runs(keys.view(np.uint64), places)
+    parts = np.sqrt(np.bincount(run)).astype(np.uint32).take(run)
+    order, pools = runs(run.view(np.uint64) << bits | places.astype(np.uint32) % parts, order)
+    return order.view(np.int64), pools
+
+
+def _scaled(lines: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", lines, factors.astype(np.float32))
 
 
 def _batches(count: int) -> Iterator[slice]:
