@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "5500k"
+
 # DuckDB SQL that states the result of benchmark_overlap.
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
@@ -71,7 +73,12 @@ WHERE kind = 'document'
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The corpus table ``name``."""
+    """The corpus table ``name``. Unless the session says otherwise, Python gets small batches.
+
+    By default a batch holds 10,000 texts, and an executor keeps several copies of it off its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return Inputs(spark, data_dir).read_as_stored(name)
 
 

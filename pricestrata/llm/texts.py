@@ -61,6 +61,9 @@ def in_portions(
     for batch in batches:
         for portion in portions(batch[column], limit):
             yield batch[portion]
+    # Workers outlive their tasks, so what the allocators hoard would add up from job to job.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(

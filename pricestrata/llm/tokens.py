@@ -25,7 +25,7 @@ from pricestrata.llm.texts import (
 ID_TYPE = np.dtype("<u4")
 Ids = tuple[np.ndarray, np.ndarray]
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 3 << 20
 _MEMO_BYTES = 56 << 20
 _CALL_BYTES = 64 << 10
 _DIVIDER = b" \x01 "
