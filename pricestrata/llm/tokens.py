@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
+import gc
 import os
 from collections.abc import Iterator
 from functools import cached_property
@@ -85,6 +86,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # An earlier job's encoder can linger in a reused worker until a full collection.
+        gc.collect()
         # A task has one core; the library would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
