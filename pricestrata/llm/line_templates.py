@@ -10,17 +10,22 @@ of its fields, a token at a position, name their most frequent line, and a line
 of those. So a crowded leaf need not be gathered in a task, and the order of rows does not matter.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, islice
+from operator import eq, itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.llm.joins import lookup
+from pricestrata.llm.texts import in_portions
 from pricestrata.sources.scratch import stage
 
 WILDCARD = "<*>"
 
+_BATCH_ROWS = 10_000
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
@@ -87,12 +92,8 @@ def _cleaned(docs: DataFrame, settings: LineTemplates) -> DataFrame:
         F.coalesce("dropped", F.array()).alias("dropped_lines"),
     )
     n_lines = F.when(F.col("lines").isNotNull(), F.size("lines")).otherwise(0)
-    between_drops = F.zip_with(
-        F.array_prepend("dropped_lines", -1),
-        F.array_append("dropped_lines", n_lines),
-        lambda before, after: F.slice("lines", before + 2, after - before - 1),
-    )
-    text = F.array_join(F.flatten(between_drops), "\n").alias("text")
+    kept = F.array_except(F.transform("lines", lambda _, number: number), "dropped_lines")
+    text = F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n").alias("text")
     return marked.select("row", text, n_lines.alias("n_lines"), "dropped_lines")
 
 
@@ -166,29 +167,51 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     line's top lines, if it does resemble it, is the highest that does.
     """
 
-    def by_window(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
-        return rows.withColumn("top", F.max(value).over(Window.partitionBy(*keys)))
-
-    def by_join(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = chain.from_iterable(batch.to_pylist() for batch in in_portions(batches, "line"))
+        leaves = (_walk_leaf(own) for _, own in groupby(lines, itemgetter("leaf")))
+        found = chain.from_iterable(leaves)
+        while rows := list(islice(found, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(rows)
+
+    ordinary = distinct.where("NOT is_crowded").select("leaf", "rank", "needed", "line")
+    in_order = ordinary.repartition("leaf").sortWithinPartitions("leaf", F.desc("rank"))
+    walked = in_order.mapInArrow(stream, "leaf long, rank long, candidate long")
+    return walked.union(_join_leaves(distinct.where("is_crowded")))
+
+
+def _walk_leaf(lines: Iterator[dict]) -> Iterator[dict]:
+    """The candidates in one leaf, whose lines come highest first."""
+    highest, tops = next(lines), {}
+    leading = highest["line"].split(" ")
+    for line in lines:
+        tokens, rank, needed = line["line"].split(" "), line["rank"], line["needed"]
+        if sum(map(eq, tokens, leading)) >= needed:
+            candidate = highest["rank"]
+        else:
+            candidate = sorted(tops.setdefault(field, rank) for field in enumerate(tokens))[-needed]
+        if candidate > rank:
+            yield {"leaf": line["leaf"], "rank": rank, "candidate": candidate}
+
+
+def _join_leaves(lines: DataFrame) -> DataFrame:
+    """What :func:`_walk_leaf` gives, by aggregates and joins that spread a leaf over tasks."""
+
+    def with_top(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
         tops = rows.groupBy(keys).agg(F.max(value).alias("top"), F.count("*").alias("n"))
         return lookup(rows, stage(tops.where("n > 1")), keys, "rank", "inner", weight="n")
 
-    def candidates(lines: DataFrame, with_top: Callable[..., DataFrame]) -> DataFrame:
-        as_other = F.struct(F.col("rank").alias("candidate"), F.col("line").alias("other"))
-        met = with_top(lines, ["leaf"], as_other).select("*", "top.*")
-        met = _compared(met.where("candidate > rank"))
-        variants = met.where("resembles").select("leaf", "rank", "candidate")
-
-        line = "leaf", "rank", "needed"
-        tokens = met.where("NOT resembles").select(*line, F.posexplode(F.split("line", " ")))
-        fields = tokens.select(*line, F.xxhash64("pos", "col").alias("field"))
-        topped = with_top(fields, ["leaf", "field"], F.col("rank")).where("top > rank")
-        kth = F.try_element_at(F.sort_array(F.collect_list("top"), asc=False), F.col("needed"))
-        return variants.union(topped.groupBy(*line).agg(kth.alias("kth")).drop("needed").dropna())
-
-    # An ordinary leaf's lines are shuffled once, and their fields never leave the task.
-    gathered = candidates(distinct.where("NOT is_crowded").repartition("leaf"), by_window)
-    return gathered.union(candidates(distinct.where("is_crowded"), by_join))
+    as_other = F.struct(F.col("rank").alias("candidate"), F.col("line").alias("other"))
+    met = with_top(lines, ["leaf"], as_other).select("*", "top.*")
+    met = _compared(met.where("candidate > rank"))
+    variants = met.where("resembles").select("leaf", "rank", "candidate")
+
+    line = "leaf", "rank", "needed"
+    tokens = met.where("NOT resembles").select(*line, F.posexplode(F.split("line", " ")))
+    fields = tokens.select(*line, F.xxhash64("pos", "col").alias("field"))
+    topped = with_top(fields, ["leaf", "field"], F.col("rank")).where("top > rank")
+    kth = F.try_element_at(F.sort_array(F.collect_list("top"), asc=False), F.col("needed"))
+    return variants.union(topped.groupBy(*line).agg(kth.alias("kth")).drop("needed").dropna())
 
 
 def _compared(pairs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from pricestrata.llm import queries
 from pricestrata.llm.line_templates import (
@@ -24,10 +24,9 @@ def boilerplate(number):
     ]
 
 
-@pytest.mark.parametrize("task_lines", [100, 1], ids=["gathered leaves", "spread leaves"])
-def test_variable_fields_become_wildcards_and_a_leaf_can_hold_several_templates(spark, task_lines):
+def test_variable_fields_become_wildcards_and_a_leaf_can_hold_several_templates(spark):
     docs = [(n + 1, "\n".join([prose(n), *boilerplate(n), "1 2 3", "Too short"])) for n in range(6)]
-    found = recurring_templates(documents(spark, docs), LineTemplates(task_lines=task_lines))
+    found = recurring_templates(documents(spark, docs))
     assert ordered(found) == [
         ("<*> visitors since <*>", 6, 1),
         ("Posted by <*> in the forum and filed under <*>", 6, 1),
@@ -35,6 +34,16 @@ def test_variable_fields_become_wildcards_and_a_leaf_can_hold_several_templates(
     ]
 
 
+def test_spreading_a_leaf_over_tasks_changes_no_template(spark):
+    draw = random.Random(0)
+    lines = [" ".join(["we", "say", *draw.choices("abc", [5, 2, 1], k=9)]) for _ in range(400)]
+    docs = documents(spark, enumerate(lines))
+    walked, joined = (
+        ordered(recurring_templates(docs, LineTemplates(task_lines=limit))) for limit in (400, 1)
+    )
+    assert walked == joined and len(walked) > 3
+
+
 def test_recurring_lines_go_and_all_else_stays_as_it_is(spark, without_broadcasts):
     passage, original = prose(50, 55), [prose(60), prose(61)]
     cases = [
@@ -48,6 +57,7 @@ def test_recurring_lines_go_and_all_else_stays_as_it_is(spark, without_broadcast
     cases.append((30, [*original, "first"], [*original, "first"]))
     cases += [(n, [*original, f"copy{n}"], [f"copy{n}"]) for n in (31, 32, None)]
     cases.append((40, boilerplate(0), []))
+    cases.append((41, [boilerplate(0)[2], "kept"] * 30_000, ["kept"] * 30_000))
 
     given, expected = ([(c[0], "\n".join(c[side])) for c in cases] for side in (1, 2))
     cleaned = drop_recurring_lines(documents(spark, given + ODD_DOCUMENTS))
