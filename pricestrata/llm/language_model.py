@@ -13,6 +13,7 @@ runs gradient updates from the same weights, and Spark averages their changes bl
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,7 @@ from pyspark.sql import functions as F
 from pricestrata.llm.joins import lookup
 from pricestrata.llm.maxent import MaxEnt
 from pricestrata.llm.sharing import share
-from pricestrata.llm.texts import in_portions
-from pricestrata.llm.vocabulary import (
-    TOKEN_PORTION_BYTES,
-    Symbols,
-    count_tokens,
-    places_in,
-    tokens_of,
-)
+from pricestrata.llm.vocabulary import Symbols, count_tokens, token_portions, tokens_of
 from pricestrata.sources.scratch import stage
 
 _UPDATES = "block long, shard long, seen binary, change binary"
@@ -70,13 +64,14 @@ class Scorer:
     maxent: MaxEnt
     symbols: Symbols
     masses: np.ndarray
-    common: pa.RecordBatch
+    common: dict[bytes, int]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """Each text's sums over its tokens, and the rare tokens whose counts are still missing."""
         distinct, codes, firsts = tokens_of(texts)
         symbols = self.symbols.of(distinct)[codes]
-        counts = np.append(self.common["count"], 0)[places_in(distinct, self.common["token"])]
+        found = map(self.common.get, distinct.to_numpy(zero_copy_only=False), repeat(0))
+        counts = np.fromiter(found, np.int64, len(distinct))
         per_count = self.maxent.log10_probabilities(symbols, firsts)
         per_count -= np.log10(self.masses)[symbols]
         rare = np.flatnonzero(counts[codes] == 0)
@@ -136,7 +131,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = share(docs, model.scorer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, limit=TOKEN_PORTION_BYTES):
+        for batch in token_portions(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], **shared.value.score(batch["text"])})
 
     schema = (
@@ -164,7 +159,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _commonest(counts: DataFrame, limit: int) -> pa.RecordBatch:
+def _commonest(counts: DataFrame, limit: int) -> dict[bytes, int]:
     """At most ``limit`` rows, cut off by a histogram of the counts."""
     level = F.floor(8 * F.log2("count"))
     kept, lowest = 0, math.inf
@@ -172,7 +167,7 @@ def _commonest(counts: DataFrame, limit: int) -> pa.RecordBatch:
         if (kept := kept + types) <= limit:
             lowest = own
     table = counts.where(level >= lowest).toArrow()
-    return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
+    return dict(zip(table["token"].to_numpy(), table["count"].to_numpy().tolist(), strict=True))
 
 
 def _train_round(
@@ -184,7 +179,7 @@ def _train_round(
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, own_symbols = shared.value
         own = start.copy()
-        for batch in in_portions(batches, limit=TOKEN_PORTION_BYTES):
+        for batch in token_portions(batches):
             distinct, codes, firsts = tokens_of(batch["text"])
             own.learn(own_symbols.of(distinct)[codes], firsts, rate)
         own.seen -= start.seen

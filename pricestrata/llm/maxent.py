@@ -34,11 +34,13 @@ class MaxEnt:
         self.weights = np.zeros((1 << table_bits, classes), np.float32)
         self.seen = np.zeros(1 << table_bits)
 
+    def __setstate__(self, state: dict) -> None:
+        """A copied or unpickled model gets arrays of its own, which NumPy puts on huge pages."""
+        vars(self).update(state, weights=state["weights"].copy(), seen=state["seen"].copy())
+
     def copy(self) -> "MaxEnt":
         """A model that can learn without changing this one."""
-        other = copy(self)
-        other.weights, other.seen = self.weights.copy(), self.seen.copy()
-        return other
+        return copy(self)
 
     def log10_probabilities(self, symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Of each symbol given those before it in its text; ``firsts`` are the texts' offsets."""

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 
 from pricestrata.llm.texts import Words, binary_array, binary_parts, in_portions
 
-TOKEN_PORTION_BYTES = 2 << 20
-
+_PORTION_BYTES = 2 << 20
+_WORKING_BYTES = 30 << 20
 _HELD_COUNTS = 600_000
 _ENDING_BYTES = 3
 _ENDING_MULTIPLIER = 0x9E3779B1
 
 
+def token_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Portions of texts large enough for most of their tokens and contexts to repeat."""
+    # Once the C allocator has freed a block of this size, it keeps that much for reuse instead of
+    # fetching fresh pages from the system for the arrays of every portion.
+    np.empty(_WORKING_BYTES, np.uint8)
+    return in_portions(batches, limit=_PORTION_BYTES)
+
+
 def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, each token's place among them, and the offset of each text's first.
 
@@ -36,7 +44,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = [], []
-        for batch in in_portions(batches, limit=TOKEN_PORTION_BYTES):
+        for batch in token_portions(batches):
             distinct, codes, _ = tokens_of(batch["text"])
             tokens.append(distinct)
             counts.append(np.bincount(codes))
@@ -65,7 +73,7 @@ class Symbols:
             reaching = np.flatnonzero(lengths >= back)
             endings[reaching] = endings[reaching] << 8 | data[offsets[reaching + 1] - back]
         shared = (endings * _ENDING_MULTIPLIER >> 20) % (self.size - len(self.frequent))
-        own = places_in(tokens, self.frequent)
+        own = pc.index_in(tokens, self.frequent.cast(tokens.type)).fill_null(-1).to_numpy()
         return np.where(own >= 0, own, len(self.frequent) + shared)
 
     def masses(self, counts: DataFrame) -> np.ndarray:
@@ -84,11 +92,6 @@ class Symbols:
         return masses
 
 
-def places_in(tokens: pa.Array, known: pa.Array) -> np.ndarray:
-    """Each token's place among the ``known`` ones, or -1."""
-    return pc.index_in(tokens, known.cast(tokens.type)).fill_null(-1).to_numpy()
-
-
 def _summed(tokens: list[pa.Array], counts: list[np.ndarray]) -> pa.RecordBatch:
     coded = pa.concat_arrays(tokens).dictionary_encode()
     sums = np.bincount(coded.indices, np.concatenate(counts)).astype(np.int64)
