@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.llm.joins import lookup
+from pricestrata.operators.ranking import OrderedGroups
 from pricestrata.sources.scratch import stage
 
 
@@ -85,16 +86,14 @@ def _doubled(parents: DataFrame) -> list[DataFrame]:
 
 
 def _ranked_leaves(jumps: list[DataFrame], branches: int | None) -> DataFrame:
+    """The leaves of the chosen branches. A tree with too many for one task is ranked in slices."""
     answered = jumps[0].select(F.col("up").alias("node")).distinct()
     leaves = jumps[-1].where("up IS NULL").join(answered, "node", "left_anti")
-    scored = leaves.withColumn("branch_score", F.col("score") / F.col("turns"))
-    order = [F.desc("branch_score"), F.desc("turns"), "node.message_id"]
-    ranked = scored.select(
-        F.row_number().over(Window.partitionBy("node.tree_id").orderBy(*order)).alias("branch"),
-        "branch_score",
-        "node",
-        (F.col("turns") - 1).alias("position"),
-    )
+    scored = leaves.selectExpr("node.*", "score / turns AS branch_score", "turns - 1 AS position")
+    order = [-F.col("branch_score"), -F.col("position"), "message_id"]
+    numbered = OrderedGroups(stage(scored), order, by=["tree_id"]).position("branch").frame
+    leaf = _node("message_id").alias("node")
+    ranked = numbered.select("branch", "branch_score", leaf, "position")
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
