@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+_BLOCK_CHARS = 256
+
 
 def format_conversations(
     turns: DataFrame,
@@ -83,6 +85,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The original text under each span of the loss mask."""
+    """The original text under each span of the loss mask.
+
+    Finding a code point in UTF-8 takes a scan from the start. So the conversation is cut into
+    blocks once, and each span scans only the blocks that it touches.
+    """
     spans = loss_spans.cast("array<struct<start: int, size: int>>")
-    return F.transform(spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.size)))
+
+    def under(blocks: Column, span: Column) -> Column:
+        first = (span.start / _BLOCK_CHARS).cast("int")
+        last = ((span.start + span.size) / _BLOCK_CHARS).cast("int")
+        touched = F.concat_ws("", F.transform(F.sequence(first, last), lambda n: F.get(blocks, n)))
+        return unescape(F.substr(touched, span.start % _BLOCK_CHARS + 1, span.size))
+
+    # As the argument of a lambda, the blocks are evaluated once and not for every span.
+    cut = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0))
+    return F.transform(cut, lambda blocks: F.transform(spans, lambda span: under(blocks, span)))[0]

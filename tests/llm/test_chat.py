@@ -64,6 +64,12 @@ def test_all_paths_of_a_root_that_most_messages_answer(spark, without_broadcasts
     assert ordered(best_branches(messages(spark, rows), None)) == brute_force(rows, None)
 
 
+@pytest.mark.parametrize("tree", [1, None])
+def test_the_leaves_of_a_wide_tree_rank_alike_in_slices(spark, slicing, tree):
+    rows = [(tree, n, None if n == 0 else 0, "user", "a", float(n % 3 - 1)) for n in range(200)]
+    assert ordered(best_branches(messages(spark, rows), 150)) == brute_force(rows, 150)
+
+
 def test_orphans_cycles_nulls_and_repeats(spark):
     rows = [
         (1, 5, 99, "user", "orphan", None),
@@ -99,6 +105,14 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         assert masked == [text, text]
 
 
+def test_the_mask_of_a_conversation_with_many_turns_is_read_back(spark):
+    texts = [("é😀<|\n" * 130)[: n % 601] for n in range(20_000)]
+    rows = [(1, n, "assistant", text) for n, text in enumerate(texts)]
+    turns = local_frame(spark, rows, TURNS).withColumnRenamed("turn", "position")
+    masked = masked_texts(F.col("formatted"), F.col("loss_spans"))
+    assert format_conversations(turns, ["conv_id"]).select(masked).first()[0] == texts
+
+
 def test_the_given_conversations_are_read_back_whole(spark, data_dir):
     given = pd.read_parquet(f"{data_dir}/conversations.parquet").sort_values("turn")
     expected = [digests(key, list(zip(t.role, t.text))) for key, t in given.groupby("conv_id")]
