@@ -27,6 +27,7 @@ WILDCARD = "<*>"
 
 _BATCH_ROWS = 10_000
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,13 @@ class LineTemplates:
     """What makes lines alike, and a template recurring.
 
     Lines resemble each other if the share ``similarity`` of their tokens is equal, position by
-    position. Lines of fewer than ``min_tokens`` tokens always stay. A document that would lose
-    more than ``copy_share`` of its text is a copy rather than a page with boilerplate; it keeps
-    the lines of which it has the smallest id, so that the text survives once. A leaf with more
-    than ``task_lines`` lines is spread over tasks, which changes no result.
+    position, and their template recurs from ``min_documents`` documents on. A line of fewer than
+    ``min_tokens`` tokens, or of variables only, easily repeats by chance. So it is taken literally,
+    digits included, and recurs from ``min_literal_documents`` on. Blank lines stay.
+
+    A document that would lose more than ``copy_share`` of its text is a copy rather than a page
+    with boilerplate; it keeps the lines of which it has the smallest id, so that the text survives
+    once. A leaf with more than ``task_lines`` lines is spread over tasks, which changes no result.
     """
 
     leading_tokens: int = 2
@@ -46,6 +50,7 @@ class LineTemplates:
     min_tokens: int = 3
     copy_share: float = 0.5
     task_lines: int = 1000
+    min_literal_documents: int = 10
 
 
 def recurring_templates(docs: DataFrame, settings: LineTemplates = LineTemplates()) -> DataFrame:
@@ -113,11 +118,19 @@ def _mine(docs: DataFrame, settings: LineTemplates) -> tuple[DataFrame, DataFram
     led = lookup(hashed, leaders, ["leaf", "line_hash"], "text_key", weight="uses")
     led = led.withColumn("leader", F.coalesce("leader", "line_hash"))
     support = led.groupBy("leaf", "leader").agg(
-        F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("first_doc_id")
+        F.count_distinct("text_key").alias("documents"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.max("is_literal").alias("is_literal"),
     )
-    recurring = stage(support.where(F.col("documents") >= settings.min_documents))
+    recurring = stage(support.where(_in_enough_documents(settings)))
     has_constant = F.exists(F.split("template", " "), lambda token: token != WILDCARD)
-    return led, stage(_with_templates(recurring, distinct, followers).where(has_constant))
+    templates = _with_templates(recurring, distinct, followers)
+    return led, stage(templates.where(F.col("is_literal") | has_constant))
+
+
+def _in_enough_documents(settings: LineTemplates) -> Column:
+    least = F.when(F.col("is_literal"), settings.min_literal_documents)
+    return F.col("documents") >= least.otherwise(settings.min_documents)
 
 
 def _text_key() -> Column:
@@ -129,7 +142,9 @@ def _hash_of(line: str) -> Column:
 
 
 def _masked(tokens: Column | str) -> Column:
-    return F.regexp_replace(F.array_join(tokens, " "), _TOKEN_WITH_DIGIT, WILDCARD)
+    """``tokens`` with a wildcard for each variable; for a literal line, all its own as they are."""
+    masked = F.regexp_replace(F.array_join(tokens, " "), _TOKEN_WITH_DIGIT, WILDCARD)
+    return F.when(F.col("is_literal"), F.array_join("tokens", " ")).otherwise(masked)
 
 
 def _lines_in_shared_leaves(docs: DataFrame, settings: LineTemplates) -> DataFrame:
@@ -139,22 +154,24 @@ def _lines_in_shared_leaves(docs: DataFrame, settings: LineTemplates) -> DataFra
         "doc_id", "text_key", "bytes", F.posexplode(F.split("text", "\n")).alias("number", "raw")
     )
     split = numbered.withColumn("tokens", F.regexp_extract_all("raw", F.lit(r"\S++"), 0))
+    has_constant = F.col("raw").rlike(_TOKEN_WITHOUT_DIGIT)
+    split = split.withColumn("is_literal", (F.size("tokens") < settings.min_tokens) | ~has_constant)
     path = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, settings.leading_tokens)))
     parsed = split.withColumn("leaf", path)
     leaves = parsed.groupBy("leaf").agg(
         F.count_distinct("text_key").alias("documents"),
         F.count("*").alias("lines"),
         F.max(F.size("tokens")).alias("width"),
+        F.max("is_literal").alias("is_literal"),
     )
-    shared = leaves.where(
-        (F.col("documents") >= settings.min_documents) & (F.col("width") >= settings.min_tokens)
-    )
+    shared = leaves.where(_in_enough_documents(settings) & (F.col("width") > 0))
     sizes = stage(shared.select("leaf", "lines"))
     kept = lookup(parsed, sizes, ["leaf"], "doc_id", "inner", weight="lines")
     share = (F.octet_length("raw") / F.col("bytes")).alias("share")
     return kept.groupBy("text_key", "number", "leaf", _masked("tokens").alias("line"), share).agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
+        F.max("is_literal").alias("is_literal"),
         (F.max("lines") > settings.task_lines).alias("is_crowded"),
     )
 

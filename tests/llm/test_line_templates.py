@@ -64,6 +64,15 @@ def test_recurring_lines_go_and_all_else_stays_as_it_is(spark, without_broadcast
     assert ordered(cleaned) == ordered(documents(spark, expected + ODD_DOCUMENTS))
 
 
+def test_short_lines_go_if_many_documents_hold_them_literally(spark):
+    # The notices are made up.
+    common = ["Advertisement", "Read more", "Page 3", "版权所有2024年", "1 2 3"]
+    own = [[prose(n), " ", f"Figure {n}", "Yes." if n else "No."] for n in range(10)]
+    docs = documents(spark, [(n, "\n".join(common + lines)) for n, lines in enumerate(own)])
+    cleaned = deduplicate_lines(docs).select("doc_id", "text")
+    assert ordered(cleaned) == ordered(enumerate(map("\n".join, own)))
+
+
 def test_no_line_of_the_given_documents_still_recurs(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
@@ -74,7 +83,8 @@ def test_no_line_of_the_given_documents_still_recurs(spark, data_dir):
         kept = [line for number, line in enumerate(lines) if number not in row.dropped_lines]
         assert (row.text, row.n_lines) == ("\n".join(kept), len(lines))
     left = Counter(line for text in {row.text for row in rows} for line in set(text.split("\n")))
-    assert max(count for line, count in left.items() if len(line.split()) >= 3) < 3
+    for line, count in left.items():
+        assert not line.split() or count < (3 if len(line.split()) >= 3 else 10), line
     assert 0 < sum(row.n_dropped for row in rows) < sum(row.n_lines for row in rows) / 10
 
 
