@@ -1,17 +1,20 @@
 """Dropping lines whose template recurs across documents, after Drain (He et al., 2017).
 
 A tree of fixed depth sorts every line into a leaf: first by its number of tokens, then by each of
-its leading tokens. Tokens with a digit are variables from the start. Within a leaf, a line joins a
-more frequent line that it resembles, and the positions where a group's lines differ become the
+its leading tokens. Tokens with a digit are variables from the start. Within a leaf, a line joins
+the most frequent line that it resembles, and the positions where a group's lines differ become the
 variable fields of its template.
 
-Drain compares a line with every group of its leaf, in order of arrival. Here the leaf and each
-of its fields, a token at a position, name their most frequent line, and a line is compared with two
-of those. So a crowded leaf need not be gathered in a task, and the order of rows does not matter.
+Drain compares a line with every group of its leaf, in order of arrival. Here it is compared with
+the lines that hold one of its rarest fields, a field being a token at a position. Taking one field
+more than may differ misses no line that it resembles. So a crowded leaf need not be gathered in a
+task, and the order of rows does not matter.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import merge
 from itertools import chain, groupby, islice
 from operator import eq, itemgetter
 
@@ -111,7 +114,7 @@ def _mine(docs: DataFrame, settings: LineTemplates) -> tuple[DataFrame, DataFram
     needed = F.ceil(F.size(F.split("line", " ")) * settings.similarity - 1e-9).cast("int")
     figures = {"rank": frequency + _hash_of("line"), "needed": F.greatest(needed, F.lit(1))}
     distinct = stage(uses.withColumns(figures))
-    followers = stage(_followers(distinct))
+    followers = stage(_followers(distinct, settings))
 
     leaders = followers.select("leaf", "line_hash", "leader", "uses")
     hashed = lines.withColumn("line_hash", _hash_of("line")).drop("line")
@@ -176,13 +179,8 @@ def _lines_in_shared_leaves(docs: DataFrame, settings: LineTemplates) -> DataFra
     )
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """For each line that may resemble a higher one, the rank of the one to compare it with.
-
-    Variants of a leaf's highest line are settled at once. Among the other lines, one that shares k
-    fields with a line cannot outrank the top line of any of those fields. So the k-th highest of a
-    line's top lines, if it does resemble it, is the highest that does.
-    """
+def _followers(distinct: DataFrame, settings: LineTemplates) -> DataFrame:
+    """The lines that resemble a higher one, the highest such ``leader``, and where they differ."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = chain.from_iterable(batch.to_pylist() for batch in in_portions(batches, "line"))
@@ -191,44 +189,120 @@ def _candidates(distinct: DataFrame) -> DataFrame:
         while rows := list(islice(found, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(rows)
 
-    ordinary = distinct.where("NOT is_crowded").select("leaf", "rank", "needed", "line")
+    hashed = distinct.withColumn("line_hash", _hash_of("line"))
+    ordinary = hashed.where("NOT is_crowded").drop("is_crowded")
     in_order = ordinary.repartition("leaf").sortWithinPartitions("leaf", F.desc("rank"))
-    walked = in_order.mapInArrow(stream, "leaf long, rank long, candidate long")
-    return walked.union(_join_leaves(distinct.where("is_crowded")))
+    schema = "leaf long, line_hash long, leader long, uses long, differing array<long>"
+    joined = _join_leaves(hashed.where("is_crowded"), settings)
+    return in_order.mapInArrow(stream, schema).unionByName(joined)
 
 
 def _walk_leaf(lines: Iterator[dict]) -> Iterator[dict]:
-    """The candidates in one leaf, whose lines come highest first."""
-    highest, tops = next(lines), {}
-    leading = highest["line"].split(" ")
-    for line in lines:
-        tokens, rank, needed = line["line"].split(" "), line["rank"], line["needed"]
-        if sum(map(eq, tokens, leading)) >= needed:
-            candidate = highest["rank"]
-        else:
-            candidate = sorted(tops.setdefault(field, rank) for field in enumerate(tokens))[-needed]
-        if candidate > rank:
-            yield {"leaf": line["leaf"], "rank": rank, "candidate": candidate}
-
-
-def _join_leaves(lines: DataFrame) -> DataFrame:
-    """What :func:`_walk_leaf` gives, by aggregates and joins that spread a leaf over tasks."""
-
-    def with_top(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
-        tops = rows.groupBy(keys).agg(F.max(value).alias("top"), F.count("*").alias("n"))
-        return lookup(rows, stage(tops.where("n > 1")), keys, "rank", "inner", weight="n")
-
-    as_other = F.struct(F.col("rank").alias("candidate"), F.col("line").alias("other"))
-    met = with_top(lines, ["leaf"], as_other).select("*", "top.*")
-    met = _compared(met.where("candidate > rank"))
-    variants = met.where("resembles").select("leaf", "rank", "candidate")
-
-    line = "leaf", "rank", "needed"
-    tokens = met.where("NOT resembles").select(*line, F.posexplode(F.split("line", " ")))
-    fields = tokens.select(*line, F.xxhash64("pos", "col").alias("field"))
-    topped = with_top(fields, ["leaf", "field"], F.col("rank")).where("top > rank")
-    kth = F.try_element_at(F.sort_array(F.collect_list("top"), asc=False), F.col("needed"))
-    return variants.union(topped.groupBy(*line).agg(kth.alias("kth")).drop("needed").dropna())
+    """The followers in one leaf, whose lines come highest first."""
+    higher, holders = [], defaultdict(list)
+    for place, line in enumerate(lines):
+        tokens, needed = line["line"].split(" "), line["needed"]
+        fields = sorted((holders[field] for field in enumerate(tokens)), key=len)
+        for candidate, _ in groupby(merge(*filter(None, fields[: len(tokens) - needed + 1]))):
+            leader, other = higher[candidate]
+            if sum(map(eq, tokens, other)) >= needed:
+                yield {
+                    "leaf": line["leaf"],
+                    "line_hash": line["line_hash"],
+                    "leader": leader,
+                    "uses": line["uses"],
+                    "differing": [at for at, token in enumerate(tokens) if token != other[at]],
+                }
+                break
+        higher.append((line["line_hash"], tokens))
+        for places in fields:
+            places.append(place)
+
+
+def _join_leaves(lines: DataFrame, settings: LineTemplates) -> DataFrame:
+    """What :func:`_walk_leaf` gives, by aggregates and joins that spread a leaf over tasks.
+
+    Variants of a leaf's highest line are settled at once. Another line can resemble a variant only
+    if their distances from the highest line are no further apart than two lines may differ.
+    """
+    as_other = F.expr("struct(rank AS candidate, line_hash AS leader, line AS other)")
+    tops = lines.groupBy("leaf").agg(F.max(as_other).alias("top"), F.count("*").alias("n"))
+    met = lookup(lines, stage(tops.where("n > 1")), ["leaf"], "rank", "inner", weight="n")
+    met = _compared(met.select("*", "top.*").where("candidate > rank"))
+    variants = met.where("resembles").select("leaf", "line_hash", "uses", "leader", "differing")
+
+    distance = F.size("differing")
+    apart = met.where("NOT resembles").groupBy("leaf", "n").agg(F.min(distance).alias("nearest"))
+    apart = stage(apart)
+    if apart.isEmpty():
+        return variants
+    rest = lookup(met.drop("n"), apart, ["leaf"], "rank", "inner", weight="n")
+    rest = rest.where(F.col("nearest") - distance <= F.size("equal") - F.col("needed"))
+    rest = stage(rest.select(*lines.columns, F.col("resembles").alias("is_settled")))
+    return variants.unionByName(_join_fields(rest, settings))
+
+
+def _join_fields(lines: DataFrame, settings: LineTemplates) -> DataFrame:
+    """The followers among the ``lines`` not yet settled; any of ``lines`` may be their leader.
+
+    A line first meets its highest candidate, which settles a common template's variants without
+    pairing them with each other. If that fails, it meets all its other candidates, slice by slice.
+    """
+    line = ["leaf", "rank"]
+    rarest = stage(_rarest_fields(lines))
+    tops = rarest.groupBy("field").agg(F.max("rank").alias("top"), F.count("*").alias("n"))
+    shared = lookup(rarest, stage(tops.where("n > 1")), ["field"], "rank", "inner", weight="n")
+    outranked = shared.where("top > rank AND NOT is_settled")
+    highest = outranked.groupBy(line).agg(F.max("top").alias("candidate"))
+    settled = stage(_best_matches(highest, lines))
+
+    slices = F.ceil(F.col("n") / settings.task_lines)
+    unsettled = outranked.join(settled, line, "left_anti")
+    seeking = unsettled.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    others = shared.select(
+        "field",
+        F.pmod("rank", slices).alias("slice"),
+        F.col("rank").alias("candidate"),
+        F.col("sketch").alias("other_sketch"),
+        F.col("spare").alias("other_spare"),
+    )
+    pairs = seeking.join(others, ["field", "slice"]).where(
+        "candidate > rank AND bit_count(sketch ^ other_sketch) <= spare + other_spare"
+    )
+    rest = _best_matches(pairs.select(*line, "candidate").distinct(), lines)
+    return settled.union(rest).drop("rank")
+
+
+def _rarest_fields(lines: DataFrame) -> DataFrame:
+    """A row per line and rare ``field``, such that lines that resemble each other share one.
+
+    Fields that no other line has are left out; of the rest, a line has ``spare`` more than it
+    needs. Each flips one bit of its ``sketch``, so the sketches of lines that resemble each other
+    differ in no more bits than the two have fields to spare.
+    """
+    line = "leaf", "rank", "needed", "is_settled"
+    tokens = lines.select(*line, F.posexplode(F.split("line", " ")))
+    fields = tokens.select(*line, F.xxhash64("leaf", "pos", "col").alias("field"))
+    counts = stage(fields.groupBy("field").count().where("count > 1"))
+    counted = lookup(fields, counts, ["field"], "rank", "inner", weight="count")
+    per_line = counted.groupBy(*line).agg(
+        F.sort_array(F.collect_list(F.struct("count", "field"))).alias("fields"),
+        F.expr("bit_xor(shiftleft(1L, int(field & 63))) AS sketch"),
+        (F.count("*") - F.col("needed")).cast("int").alias("spare"),
+    )
+    rarest = F.explode(F.slice("fields.field", 1, F.col("spare") + 1)).alias("field")
+    return per_line.where("spare >= 0").select(*line, "sketch", "spare", rarest)
+
+
+def _best_matches(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of ``pairs`` that resemble a ``candidate``, as followers of the highest such."""
+    others = lines.selectExpr("leaf", "rank AS candidate", "line AS other", "line_hash AS leader")
+    paired = lookup(stage(pairs), lines, ["leaf", "rank"], "candidate", "inner")
+    paired = lookup(paired, others, ["leaf", "candidate"], "rank", "inner")
+    alike = _compared(paired).where("resembles")
+    line = "leaf", "rank", "line_hash", "uses"
+    best = F.max(F.struct("candidate", "leader", "differing")).alias("best")
+    return alike.groupBy(*line).agg(best).select(*line, "best.leader", "best.differing")
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
@@ -240,18 +314,6 @@ def _compared(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("equal", equal).withColumns(figures)
 
 
-def _followers(distinct: DataFrame) -> DataFrame:
-    """The lines that resemble their candidate, with that ``leader`` and where the two differ."""
-    candidates = stage(_candidates(distinct))
-    proposed = lookup(distinct, candidates, ["leaf", "rank"], "rank", "inner")
-    wanted = candidates.groupBy("leaf", "candidate").count()
-    others = distinct.select("leaf", F.col("rank").alias("candidate"), F.col("line").alias("other"))
-    others = stage(lookup(others, wanted, ["leaf", "candidate"], "candidate", "inner"))
-    paired = lookup(proposed, others, ["leaf", "candidate"], "rank", "inner", weight="count")
-    hashes = _hash_of("line").alias("line_hash"), _hash_of("other").alias("leader")
-    return _compared(paired).where("resembles").select("leaf", *hashes, "uses", "differing")
-
-
 def _with_templates(groups: DataFrame, distinct: DataFrame, followers: DataFrame) -> DataFrame:
     """Add each group's leading line, with a wildcard wherever one of its followers differs."""
     varied = followers.select("leaf", "leader", F.explode("differing").alias("position"))

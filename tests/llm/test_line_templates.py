@@ -1,7 +1,10 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from operator import eq
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from pricestrata.llm import queries
 from pricestrata.llm.line_templates import (
@@ -44,6 +47,41 @@ def test_spreading_a_leaf_over_tasks_changes_no_template(spark):
     assert walked == joined and len(walked) > 3
 
 
+@pytest.mark.parametrize("task_lines", [20, 1000])
+def test_a_crowded_leaf_gives_the_templates_that_comparing_all_pairs_does(spark, task_lines):
+    draw = random.Random(1)
+    drawn = [["we", "say", *draw.choices("abcdefgh", k=8)] for _ in range(640)]
+    variants = [[*tokens[:-1], name] for tokens in drawn[600:] for name in NAMES]
+    texts = sorted(set(map(" ".join, drawn[:600] + variants)))
+    docs = documents(spark, enumerate(texts))
+
+    # Equally frequent lines rank by their hash.
+    ranked = docs.orderBy(F.shiftrightunsigned(F.xxhash64("text"), 8).desc()).collect()
+    lines = {row.doc_id: row.text.split() for row in ranked}
+    groups = defaultdict(list)
+    for doc_id, tokens in lines.items():
+        groups[next(n for n in lines if sum(map(eq, tokens, lines[n])) >= 7)].append(doc_id)
+    expected = []
+    for leader, members in groups.items():
+        columns = zip(*(lines[n] for n in [leader, *members]), strict=True)
+        template = " ".join(tokens[0] if len(set(tokens)) == 1 else "<*>" for tokens in columns)
+        if len(members) >= 3:
+            expected.append((template, len(members), min(members)))
+
+    found = recurring_templates(docs, LineTemplates(task_lines=task_lines))
+    assert ordered(found) == ordered(expected) and len(expected) >= 40
+
+
+def test_a_line_can_join_a_variant_of_its_crowded_leaf_s_highest_line(spark, without_broadcasts):
+    lines = ["we say a b c d e f g h"] * 8 + ["we say a b c d e f g z"] * 4
+    lines += [f"we say {word} {word} {word} d e f g z" for word in "uvw"]
+    docs = documents(spark, [(n, f"{line}\n{prose(n)}") for n, line in enumerate(lines)])
+    assert ordered(recurring_templates(docs, LineTemplates(task_lines=2))) == [
+        ("we say <*> <*> <*> d e f g z", 3, 12),
+        ("we say a b c d e f g <*>", 12, 0),
+    ]
+
+
 def test_recurring_lines_go_and_all_else_stays_as_it_is(spark, without_broadcasts):
     passage, original = prose(50, 55), [prose(60), prose(61)]
     cases = [
