@@ -19,7 +19,7 @@ from itertools import chain, groupby, islice
 from operator import eq, itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.llm.joins import lookup
@@ -42,6 +42,9 @@ class LineTemplates:
     ``min_tokens`` tokens, or of variables only, easily repeats by chance. So it is taken literally,
     digits included, and recurs from ``min_literal_documents`` on. Blank lines stay.
 
+    A line of more than ``passage_tokens`` tokens does not repeat by chance. If it stands word for
+    word in several documents, but too few for a template, only that with the smallest id keeps it.
+
     A document that would lose more than ``copy_share`` of its text is a copy rather than a page
     with boilerplate; it keeps the lines of which it has the smallest id, so that the text survives
     once. A leaf with more than ``task_lines`` lines is spread over tasks, which changes no result.
@@ -54,6 +57,7 @@ class LineTemplates:
     copy_share: float = 0.5
     task_lines: int = 1000
     min_literal_documents: int = 10
+    passage_tokens: int = 50
 
 
 def recurring_templates(docs: DataFrame, settings: LineTemplates = LineTemplates()) -> DataFrame:
@@ -82,7 +86,9 @@ def drop_recurring_lines(docs: DataFrame, settings: LineTemplates = LineTemplate
 def _cleaned(docs: DataFrame, settings: LineTemplates) -> DataFrame:
     lines, templates = _mine(docs, settings)
     owners = templates.select("leaf", "leader", "documents", "first_doc_id")
-    hits = lookup(lines, owners, ["leaf", "leader"], "text_key", "inner", weight="documents")
+    lines = lookup(lines, owners, ["leaf", "leader"], "text_key", weight="documents")
+    repeats = _repeated_passages(lines.where("documents IS NULL"))
+    hits = lines.where("documents IS NOT NULL").unionByName(repeats)
     per_text = hits.groupBy("text_key").agg(
         F.sum("share").alias("lost"),
         F.max("copies").alias("copies"),
@@ -105,6 +111,16 @@ def _cleaned(docs: DataFrame, settings: LineTemplates) -> DataFrame:
     return marked.select("row", text, n_lines.alias("n_lines"), "dropped_lines")
 
 
+def _repeated_passages(lines: DataFrame) -> DataFrame:
+    """Of ``lines`` without a template, the passages that a document with a smaller id holds too.
+
+    No passage is in many of their documents, or it would have a template.
+    """
+    by_id = Window.partitionBy("passage").orderBy(F.asc_nulls_last("doc_id"), "text_key")
+    ranked = lines.where("passage IS NOT NULL").withColumn("holder", F.dense_rank().over(by_id))
+    return ranked.where("holder > 1").drop("holder")
+
+
 def _mine(docs: DataFrame, settings: LineTemplates) -> tuple[DataFrame, DataFrame]:
     """The lines of distinct texts with their group's leader, and the groups that recur."""
     lines = stage(_lines_in_shared_leaves(docs, settings))
@@ -167,11 +183,14 @@ def _lines_in_shared_leaves(docs: DataFrame, settings: LineTemplates) -> DataFra
         F.max(F.size("tokens")).alias("width"),
         F.max("is_literal").alias("is_literal"),
     )
-    shared = leaves.where(_in_enough_documents(settings) & (F.col("width") > 0))
+    may_share_passage = (F.col("width") > settings.passage_tokens) & (F.col("documents") > 1)
+    shared = leaves.where(_in_enough_documents(settings) | may_share_passage).where("width > 0")
     sizes = stage(shared.select("leaf", "lines"))
     kept = lookup(parsed, sizes, ["leaf"], "doc_id", "inner", weight="lines")
     share = (F.octet_length("raw") / F.col("bytes")).alias("share")
-    return kept.groupBy("text_key", "number", "leaf", _masked("tokens").alias("line"), share).agg(
+    line = _masked("tokens").alias("line")
+    passage = F.when(F.size("tokens") > settings.passage_tokens, F.xxhash64("tokens"))
+    return kept.groupBy("text_key", "number", "leaf", line, share, passage.alias("passage")).agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
         F.max("is_literal").alias("is_literal"),

@@ -111,6 +111,21 @@ def test_short_lines_go_if_many_documents_hold_them_literally(spark):
     assert ordered(cleaned) == ordered(enumerate(map("\n".join, own)))
 
 
+def test_a_passage_in_two_texts_stays_only_in_that_with_the_smallest_id(spark):
+    first, second, third, shorter = prose(70, 51), prose(71, 52), prose(72, 53), prose(73, 50)
+    cases = [
+        (1, [prose(1), first, shorter, f"{prose(74)} 1"], []),
+        (9, [prose(1), first, shorter, f"{prose(74)} 1"], []),
+        (2, [first, prose(2), shorter, f"{prose(74)} 2", first], [0, 4]),
+        (3, [first, prose(2), shorter, f"{prose(74)} 2", first], [0, 4]),
+        (4, [second, third, third], []),
+        (None, [prose(5), second], [1]),
+    ]
+    docs = documents(spark, [(n, "\n".join(lines)) for n, lines, _ in cases])
+    found = deduplicate_lines(docs).select("doc_id", "dropped_lines")
+    assert ordered(found) == ordered((n, dropped) for n, _, dropped in cases)
+
+
 def test_no_line_of_the_given_documents_still_recurs(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
@@ -123,6 +138,7 @@ def test_no_line_of_the_given_documents_still_recurs(spark, data_dir):
     left = Counter(line for text in {row.text for row in rows} for line in set(text.split("\n")))
     for line, count in left.items():
         assert not line.split() or count < (3 if len(line.split()) >= 3 else 10), line
+        assert len(line.split()) <= 50 or count == 1, line
     assert 0 < sum(row.n_dropped for row in rows) < sum(row.n_lines for row in rows) / 10
 
 
