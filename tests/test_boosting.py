@@ -171,6 +171,32 @@ def test_spread_rows_and_advancing_residuals_change_nothing(rows, monkeypatch):
         assert one.errors == pytest.approx(other.errors)
 
 
+def test_rows_with_equal_bins_are_summed_once_per_tree_and_give_the_same_model(spark, monkeypatch):
+    values, passes, summed = np.tile(VALUES[:, :500], SIZE // 500), [], BinnedRows.summed
+    monkeypatch.setattr(binned, "MIN_TASK_ROWS", 20)
+    monkeypatch.setattr(BinnedRows, "summed", lambda *given: passes.append(1) or summed(*given))
+    settings = [BoostParams(num_leaves=12, bagging_fraction=0.7, feature_fraction=0.8)]
+    with BinnedRows(training_frame(spark, values, LABELS), [held_out()]) as prepared:
+        chunks = binned._Chunk.read(prepared._labels.chunks.toArrow().to_batches())
+        assert sum(len(chunk.sizes) for chunk in chunks if chunk.is_train) == 500
+        [[held]] = boost(prepared, settings, Budget(2, None))
+        monkeypatch.setattr(boosting, "MAX_HELD_VALUES", 0)
+        [[spread]] = boost(prepared, settings, Budget(2, None))
+    assert len(passes) == len(spread.model.trees)
+    np.testing.assert_allclose(predict(spread.model, values), predict(held.model, values))
+    np.testing.assert_allclose(spread.curve, held.curve)
+
+
+@pytest.mark.parametrize("leaves", [2, 64, 65, 128])
+def test_looking_leaves_up_by_bin_equals_walking_the_tree(binned_rows, leaves):
+    params = BoostParams(num_leaves=leaves, min_data_in_leaf=5)
+    [[fit]] = boost(binned_rows, [params], Budget(1, None))
+    bins = ((VALUES + 1) * 128).astype(np.uint8)
+    for tree in fit.model.trees:
+        tree = replace(tree, threshold=np.floor((tree.threshold + 1) * 128))
+        np.testing.assert_array_equal(tree.predict_bins(bins), tree.predict(bins))
+
+
 @pytest.mark.parametrize(
     "labels", [np.full(100, 0.1), LABELS[:30]], ids=["constant", "too few rows"]
 )
