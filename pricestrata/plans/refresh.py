@@ -16,7 +16,7 @@ from pricestrata.plans import tables
 from pricestrata.plans.layers import GOLD_RECIPE, SILVER_RECIPE, build_gold, build_silver
 from pricestrata.plans.tails import revise
 from pricestrata.sources.scratch import scratch_scope
-from pricestrata.sources.warehouse import Warehouse
+from pricestrata.sources.warehouse import Warehouse, date_spans
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +67,15 @@ def refresh_gold(warehouse: Warehouse) -> int:
 
         changed = commit.changes(tables.SILVER, since)
         returns, benchmark, first = revise(commit, tables.SILVER, changed, rules)
-        commit.upsert(tables.GOLD_FEATURES, returns.where(follows_change("date")))
+        # A ticker's revised bars form two unbroken stretches: those from its first change on, and
+        # the earlier ones whose return ends there or later. Bars with an open return lie between.
+        features = returns.where(follows_change("date"))
+        earlier = returns.where(~follows_change("date"))
+        commit.upsert(tables.GOLD_FEATURES, features, date_spans(features))
         stored = commit.read_from(tables.GOLD_LABELS, first)
-        rows = commit.upsert(tables.GOLD_LABELS, revised_labels(stored, returns, benchmark, rules))
+        labels = revised_labels(stored, returns, benchmark, rules)
+        spans = date_spans(features).union(date_spans(earlier))
+        rows = commit.upsert(tables.GOLD_LABELS, labels, spans)
         commit.set_note(GOLD_RECIPE, recipe | {"source_version": version})
     warehouse.tidy(tables.GOLD_FEATURES, tables.GOLD_LABELS)
     log.info("%s: rewrote %d rows", tables.GOLD_LABELS, rows)
