@@ -10,6 +10,7 @@ from pricestrata.functions.numeric import floor_div
 from pricestrata.functions.returns import momentum, series_window
 from pricestrata.operators.gold import stock_series
 from pricestrata.schemas import KEY
+from pricestrata.sources.scratch import spread
 
 
 def technical_features(
@@ -21,17 +22,21 @@ def technical_features(
     into blocks of ``bars`` rows. A row's year is then the head of its own block plus the tail of
     the block before, and both are running aggregates. Nothing is ever subtracted, so one wild
     price does not blur the figures of later years.
+
+    ``silver`` is counted first, so pass a stored or staged frame.
     """
     price = F.col("filled_price")
     block = Window.partitionBy("ticker", "block")
     up_to_row = block.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after_row = block.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    # This is date order, stated so that it shares the sort of ``up_to_row``.
+    across_blocks = Window.partitionBy("ticker").orderBy("block", "date")
     parts = (
-        stock_series(silver, benchmark)
+        stock_series(spread(silver, ["ticker"], silver.count()), benchmark)
         .withColumn("daily_return", momentum(price, 1))
         .withColumn("block", floor_div(F.row_number().over(series_window()) - 1, bars))
-        .withColumns({"head": _summary(up_to_row), "tail": _summary(after_row)})
-        .withColumn("tail", F.lag("tail", bars).over(series_window()))
+        .withColumn("tail", _summary(after_row))
+        .withColumns({"head": _summary(up_to_row), "tail": F.lag("tail", bars).over(across_blocks)})
     )
 
     def total(figure: str) -> Column:

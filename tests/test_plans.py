@@ -1,12 +1,13 @@
 """The physical plans have the shape that they need at scale."""
 
+import math
 import re
 
 import pytest
 
 from pricestrata.operators import audits, gold, technical
 from pricestrata.queries.market import Market
-from pricestrata.sources import vendor
+from pricestrata.sources import scratch, vendor
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,10 @@ def test_the_ticker_list_is_broadcast_so_that_no_download_is_shuffled(market):
 def test_bars_are_not_shuffled_to_meet_their_venue_s_calendar(market):
     gaps = audits.calendar_gaps(market.bronze, market.read("securities"))
     assert set(shuffles(gaps)) == {"hashpartitioning(ticker, "}
+
+
+def test_technical_features_take_more_tasks_for_more_rows(market, monkeypatch):
+    monkeypatch.setattr(scratch, "SORTED_TASK_ROWS", 10)
+    text = plan(technical.technical_features(market.silver))
+    assert f"hashpartitioning(ticker, {math.ceil(market.silver.count() / 10)})" in text
+    assert text.count("Sort [") == 3
