@@ -24,7 +24,7 @@ from pricestrata.plans.refresh import refresh_layers
 from pricestrata.schemas import BARS, DELIVERIES, FEATURES, KEY, require_columns
 from pricestrata.sources.inputs import Inputs
 from pricestrata.sources.scratch import join_side, scratch_scope, stage
-from pricestrata.sources.warehouse import Commit, Snapshot, Warehouse, dates_of
+from pricestrata.sources.warehouse import Commit, Snapshot, Warehouse, dates_of, near_keys
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +53,14 @@ def apply_deliveries(commit: Commit, feed: DataFrame) -> None:
     count = commit.upsert(tables.APPLIED_DELIVERIES, deliveries.superseding(candidates, earlier))
     applied = commit.changes(tables.APPLIED_DELIVERIES, since=before)
     firsts = join_side(applied.select(*KEY).join(earlier, list(KEY), "left_anti"), count)
-    displaced = commit.read_on(tables.BRONZE, days).join(firsts, list(KEY), "left_semi")
+    stored = near_keys(commit.read_on(tables.BRONZE, days), applied, count)
+    displaced = stored.join(firsts, list(KEY), "left_semi")
     commit.append(tables.DISPLACED_BARS, displaced)
     merged = commit.upsert(tables.BRONZE, applied)
     log.info("%s: merged %d bars", tables.BRONZE, merged)
 
 
+@scratch_scope()
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Validate the columns of ``feed``, then merge it into bronze in one commit."""
     require_columns(feed, DELIVERIES.names, "the feed")
@@ -73,11 +75,11 @@ def score_feed(warehouse: Warehouse, feed: DataFrame, model: LinearModel) -> int
     merge_feed(warehouse, feed)
     refresh_layers(warehouse)
 
-    delivered = latest_rows(deliveries.usable_deliveries(feed).select(*KEY))
+    delivered = stage(latest_rows(deliveries.usable_deliveries(feed).select(*KEY)))
     # A ticker's latest bar is no older than its latest delivery.
-    first = delivered.agg(F.min("date")).first()[0] or date.max
-    recent = warehouse.snapshot().read_from(tables.GOLD_FEATURES, first)
-    features = recent.join(delivered, "ticker", "left_semi")
+    tickers, first = delivered.agg(F.count("*"), F.min("date")).first()
+    recent = warehouse.snapshot().read_from(tables.GOLD_FEATURES, first or date.max)
+    features = recent.join(join_side(delivered, tickers), "ticker", "left_semi")
     latest = model.score(latest_rows(features))
     scores = stage(latest.select(*KEY, "model_id", "momentum_12m", "prediction"))
     prediction = F.col("prediction")

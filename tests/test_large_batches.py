@@ -6,7 +6,7 @@ from pricestrata.operators import gold
 from pricestrata.plans import layers, nightly, tables
 from pricestrata.plans.refresh import refresh_layers
 from pricestrata.sources import scratch
-from pricestrata.sources.warehouse import date_spans
+from pricestrata.sources.warehouse import date_spans, near_keys
 from tests.building import bar, delivery, feed, frame
 
 RULES = gold.GoldRules(lookback=3, horizon=3)
@@ -42,3 +42,10 @@ def test_rows_replaced_by_spans_are_dropped_once_they_pile_up(spark, warehouse):
     warehouse.tidy(tables.BRONZE)
     stored = warehouse.read(tables.BRONZE)
     assert stored.count() == len(HISTORY) and files.isdisjoint(stored.inputFiles())
+
+
+def test_only_bars_near_a_large_batch_meet_it_and_null_keys_still_match(spark):
+    unkeyed = [bar(None, 5), bar("B", date=None)]
+    batch = frame(spark, HISTORY[50:60] + unkeyed)
+    near = near_keys(frame(spark, HISTORY + unkeyed), batch, batch.count())
+    assert sorted(near.collect(), key=str) == sorted(batch.collect(), key=str)
