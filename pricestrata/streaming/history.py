@@ -22,7 +22,7 @@ from pricestrata.plans.layers import backfilled_bars
 from pricestrata.plans.nightly import FEED_TABLES, apply_deliveries
 from pricestrata.plans.tails import revise
 from pricestrata.schemas import BARS, KEY, LABEL, PRICES
-from pricestrata.sources.scratch import cached, local_frame, scratch_scope
+from pricestrata.sources.scratch import local_frame, scratch_scope, stage
 from pricestrata.sources.warehouse import Commit, Snapshot, Table, Warehouse, dates_of
 from pricestrata.streaming.batches import start_stream
 
@@ -135,9 +135,11 @@ class LabelFollower:
         """Note which labels the backfill settles, then complete others from earlier deliveries."""
         backfill = winsorize.clip(backfilled_bars(commit), _frozen_bounds(commit))
         panel = gold.gold_panel(backfill, self.rules).select(*MATURING_COLUMNS)
-        with cached(panel.where(F.col("end_date").isNotNull())) as ended:
-            commit.replace(tables.SETTLED_LABELS, ended.dropna(subset=LABEL).select(*KEY))
-            commit.replace(self.table, ended.where(F.isnull(LABEL)))
+        # Nearly all labels are settled, and of those only the keys are needed.
+        waiting = F.when(F.isnull(LABEL), F.struct(*panel.drop(*KEY).columns)).alias("waiting")
+        ended = stage(panel.where(F.col("end_date").isNotNull()).select(*KEY, waiting))
+        commit.replace(tables.SETTLED_LABELS, ended.where(F.isnull("waiting")).select(*KEY))
+        commit.replace(self.table, ended.where(F.isnotnull("waiting")).select(*KEY, "waiting.*"))
         if commit.exists(tables.APPLIED_DELIVERIES):
             self.update(commit, commit.read(tables.APPLIED_DELIVERIES))
 

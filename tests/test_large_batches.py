@@ -6,7 +6,8 @@ from pricestrata.operators import gold
 from pricestrata.plans import layers, nightly, tables
 from pricestrata.plans.refresh import refresh_layers
 from pricestrata.sources import scratch
-from pricestrata.sources.warehouse import date_spans, near_keys
+from pricestrata.sources.warehouse import Warehouse, date_spans, near_keys
+from pricestrata.streaming.history import LabelFollower
 from tests.building import bar, delivery, feed, frame
 
 RULES = gold.GoldRules(lookback=3, horizon=3)
@@ -49,3 +50,16 @@ def test_only_bars_near_a_large_batch_meet_it_and_null_keys_still_match(spark):
     batch = frame(spark, HISTORY[50:60] + unkeyed)
     near = near_keys(frame(spark, HISTORY + unkeyed), batch, batch.count())
     assert sorted(near.collect(), key=str) == sorted(batch.collect(), key=str)
+
+
+def test_settled_labels_are_not_scattered_over_a_file_per_shuffle_partition(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "false")
+    warehouse = Warehouse(session, str(tmp_path))
+    stocks = [bar(ticker, on) for ticker in "ABCDEF" for on in range(1, 7)]
+    warehouse.replace(tables.BRONZE, frame(session, stocks + HISTORY[120:125]))
+    with warehouse.commit() as commit:
+        LabelFollower(RULES).start(commit)
+    settled = warehouse.read(tables.SETTLED_LABELS)
+    assert (settled.count(), warehouse.read(tables.MATURING_LABELS).count()) == (12, 6)
+    assert len(settled.inputFiles()) == 1
