@@ -104,6 +104,8 @@ class ScoreFollower:
 
     def start(self, commit: Commit) -> None:
         """Score the bars that have been delivered so far, if any."""
+        # Once the feed is merged, telling the backfill from it takes a join with all of bronze.
+        _frozen_bounds(commit)
         returns = gold.stock_returns(commit.read(tables.BRONZE), self.rules)
         commit.replace(self.table, self._scores(returns).limit(0))
         if commit.exists(tables.APPLIED_DELIVERIES):

@@ -2,12 +2,13 @@
 
 import pytest
 
-from pricestrata.operators import gold
+from pricestrata.operators import gold, winsorize
 from pricestrata.plans import layers, nightly, tables
 from pricestrata.plans.refresh import refresh_layers
+from pricestrata.queries.market import Market
 from pricestrata.sources import scratch
 from pricestrata.sources.warehouse import Warehouse, date_spans, near_keys
-from pricestrata.streaming.history import LabelFollower
+from pricestrata.streaming.history import FROZEN_BOUNDS, LabelFollower, ScoreFollower
 from tests.building import bar, delivery, feed, frame
 
 RULES = gold.GoldRules(lookback=3, horizon=3)
@@ -63,3 +64,11 @@ def test_settled_labels_are_not_scattered_over_a_file_per_shuffle_partition(spar
     settled = warehouse.read(tables.SETTLED_LABELS)
     assert (settled.count(), warehouse.read(tables.MATURING_LABELS).count()) == (12, 6)
     assert len(settled.inputFiles()) == 1
+
+
+def test_scoring_freezes_its_bounds_before_the_first_batch_is_merged(spark, warehouse, data_dir):
+    warehouse.replace(tables.BRONZE, frame(spark, HISTORY).coalesce(1))
+    with warehouse.commit() as commit:
+        ScoreFollower(Market(spark, data_dir).model, RULES).start(commit)
+    bounds = winsorize.sigma_bounds(warehouse.read(tables.BRONZE))
+    assert warehouse.snapshot().note(FROZEN_BOUNDS)["close"] == list(bounds["close"])
