@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricestrata.models import binned, boosting
+from pricestrata.models import binned, boosting, explain
 from pricestrata.models.bands import with_return_bands
 from pricestrata.models.binned import BinnedRows, Split
 from pricestrata.models.boosting import Budget, boost, fit_all_rows, fit_splits
@@ -245,6 +245,19 @@ def test_shap_values_match_their_definition(rows, fit):
         assert row[3:] == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize("leaves", [4, 80])
+def test_rows_that_no_split_tells_apart_are_explained_once(binned_rows, leaves):
+    params = BoostParams(num_leaves=leaves, min_data_in_leaf=5)
+    [[fit]] = boost(binned_rows, [params], Budget(1, None))
+    tree = fit.model.trees[1]
+    sides = VALUES[tree.feature] > tree.threshold[:, None]
+    examples, kinds = explain._alike(tree, VALUES)
+    assert len(examples) == np.unique(sides, axis=1).shape[1]
+    np.testing.assert_array_equal(sides[:, examples[kinds]], sides)
+    alone = [explain.tree_attributions(tree, VALUES[:, [row]]) for row in range(20)]
+    np.testing.assert_array_equal(explain.tree_attributions(tree, VALUES)[:, :20], np.hstack(alone))
+
+
 def test_bands_widen_where_returns_scatter_and_hold_on_unseen_rows(spark):
     random = np.random.default_rng(2)
     values = random.uniform(-1, 1, (7, 12_000))
