@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pricestrata.operators import audits, gold, technical
+from pricestrata.operators import audits, gold, ranking, technical
 from pricestrata.queries.market import Market
 from pricestrata.sources import scratch, vendor
 
@@ -72,3 +72,10 @@ def test_technical_features_take_more_tasks_for_more_rows(market, monkeypatch):
     text = plan(technical.technical_features(market.silver))
     assert f"hashpartitioning(ticker, {math.ceil(market.silver.count() / 10)})" in text
     assert text.count("Sort [") == 3
+
+
+def test_daily_ranks_take_more_tasks_for_more_rows(market, monkeypatch):
+    monkeypatch.setattr(scratch, "SORTED_TASK_ROWS", 10)
+    ranked = ranking.with_midranks(market.silver, ["close", "volume"], ["date"])
+    assert shuffles(ranked) == ["hashpartitioning(date, "]
+    assert f"hashpartitioning(date, {math.ceil(market.silver.count() / 10)})" in plan(ranked)
