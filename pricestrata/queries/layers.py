@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.functions.numeric import finite
-from pricestrata.operators.gold import FEATURE_COLUMNS, outperformance
+from pricestrata.operators.gold import FEATURE_COLUMNS, gold_panel, outperformance
 from pricestrata.operators.quality import QualityError
 from pricestrata.plans import layers, republish, tables
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY, LABEL
-from pricestrata.sources.csv_files import export_csv, read_export
+from pricestrata.sources.csv_files import export_csv, in_ranges, read_export
 from pricestrata.sources.scratch import local_frame
 
 log = logging.getLogger(__name__)
@@ -92,6 +92,8 @@ def reload_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sorted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold panel as read back from CSV files that are sorted by ticker and date."""
     market = Market(spark, data_dir)
-    panel = market.panel.select(*FEATURE_COLUMNS, LABEL, "hit_2pct")
-    export_csv(panel, market.report_path("panel"), order=KEY)
+    # Ranges of tickers suit both the panel's windows and the files, so one shuffle serves both.
+    series = in_ranges(market.silver, ["ticker"])
+    panel = gold_panel(series).select(*FEATURE_COLUMNS, LABEL, "hit_2pct")
+    export_csv(panel, market.report_path("panel"), order=KEY, is_in_ranges=True)
     return read_export(spark, market.report_path("panel"), panel.schema)

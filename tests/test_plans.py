@@ -7,7 +7,7 @@ import pytest
 
 from pricestrata.operators import audits, gold, ranking, technical
 from pricestrata.queries.market import Market
-from pricestrata.sources import scratch, vendor
+from pricestrata.sources import csv_files, scratch, vendor
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +79,9 @@ def test_daily_ranks_take_more_tasks_for_more_rows(market, monkeypatch):
     ranked = ranking.with_midranks(market.silver, ["close", "volume"], ["date"])
     assert shuffles(ranked) == ["hashpartitioning(date, "]
     assert f"hashpartitioning(date, {math.ceil(market.silver.count() / 10)})" in plan(ranked)
+
+
+def test_a_panel_derived_in_ranges_of_tickers_is_not_shuffled_again(market):
+    panel = gold.gold_panel(csv_files.in_ranges(market.silver, ["ticker"]))
+    stocks_side, _ = plan(panel).split("BroadcastExchange")
+    assert re.findall(r"- Exchange (\w+)", stocks_side) == ["rangepartitioning"]
