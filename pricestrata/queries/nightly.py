@@ -14,16 +14,22 @@ from pricestrata.schemas import BAR_VALUES, KEY, LABEL
 def nightly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the feed is merged into it, with each bar kept, updated or inserted."""
     market = Market(spark, data_dir)
-    before = market.store_bronze()
+    market.store_bronze()
+    backfill = market.warehouse.snapshot().version(tables.BRONZE)
     nightly.merge_feed(market.warehouse, market.read_as_stored("nightly_bars"))
+    stored = market.warehouse.snapshot()
+    updated = stored.read(tables.DISPLACED_BARS).select(*KEY, F.lit("updated").alias("origin"))
     origins = (
-        market.warehouse.read(tables.APPLIED_DELIVERIES)
+        stored.read(tables.APPLIED_DELIVERIES)
         .select(*KEY, "delivery_id")
-        .join(before.select(*KEY, F.lit("updated").alias("origin")), list(KEY), "left")
+        .join(updated, list(KEY), "left")
         .fillna({"origin": "inserted"})
     )
-    merged = market.warehouse.read(tables.BRONZE).select(*KEY, *BAR_VALUES)
-    return merged.join(origins, list(KEY), "left").fillna({"origin": "kept"})
+    # Only the bars that the merge wrote have a delivery, so the others skip the join.
+    kept = stored.read(tables.BRONZE, version_column="version").where(F.col("version") <= backfill)
+    written = stored.changes(tables.BRONZE, since=backfill).join(origins, list(KEY), "left")
+    merged = kept.select(*KEY, *BAR_VALUES).unionByName(written, allowMissingColumns=True)
+    return merged.fillna({"origin": "kept"})
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

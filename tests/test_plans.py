@@ -7,6 +7,7 @@ import pytest
 
 from pricestrata.operators import audits, gold, ranking, technical
 from pricestrata.queries.market import Market
+from pricestrata.queries.nightly import nightly_upsert
 from pricestrata.sources import csv_files, scratch, vendor
 
 
@@ -85,3 +86,10 @@ def test_a_panel_derived_in_ranges_of_tickers_is_not_shuffled_again(market):
     panel = gold.gold_panel(csv_files.in_ranges(market.silver, ["ticker"]))
     stocks_side, _ = plan(panel).split("BroadcastExchange")
     assert re.findall(r"- Exchange (\w+)", stocks_side) == ["rangepartitioning"]
+
+
+def test_bars_that_the_feed_left_alone_are_not_joined_to_its_deliveries(market):
+    merged = nightly_upsert(market.spark, market.folder)
+    top = merged._jdf.queryExecution().optimizedPlan()
+    assert top.nodeName() == "Union"
+    assert "LeftOuter" not in top.children().head().toString()
