@@ -71,4 +71,4 @@ def test_scoring_freezes_its_bounds_before_the_first_batch_is_merged(spark, ware
     with warehouse.commit() as commit:
         ScoreFollower(Market(spark, data_dir).model, RULES).start(commit)
     bounds = winsorize.sigma_bounds(warehouse.read(tables.BRONZE))
-    assert warehouse.snapshot().note(FROZEN_BOUNDS)["close"] == list(bounds["close"])
+    assert warehouse.snapshot().note(FROZEN_BOUNDS)["bounds"]["close"] == list(bounds["close"])
