@@ -11,7 +11,7 @@ from pricestrata.models.bands import with_return_bands
 from pricestrata.models.binned import BinnedRows, Split
 from pricestrata.models.boosting import Budget, boost, fit_all_rows, fit_splits
 from pricestrata.models.explain import tree_shap
-from pricestrata.models.growth import BoostParams
+from pricestrata.models.growth import BoostParams, Plot, Sapling, cell_histogram
 from pricestrata.models.search import SPACE, Trial, params_at, propose
 from pricestrata.plans import registry
 from pricestrata.schemas import FEATURES
@@ -187,6 +187,49 @@ def test_rows_with_equal_bins_are_summed_once_per_tree_and_give_the_same_model(s
     np.testing.assert_allclose(spread.curve, held.curve)
 
 
+def test_cells_are_tallied_like_their_rows_at_every_level():
+    bins, counts = ((VALUES + 1) * 32).astype(np.uint8), np.arange(SIZE) % 3
+    plot = Plot(bins.repeat(counts, axis=1), np.arange(counts.sum()))
+    params = BoostParams(num_leaves=100, min_data_in_leaf=5, feature_fraction=0.7)
+    sapling = Sapling.plant(params, 7, 64, number=0, seed=0)
+    while sapling.frontier:
+        histogram = cell_histogram(sapling.outline(), bins, counts, counts * LABELS)
+        np.testing.assert_allclose(histogram, plot.histogram(sapling, LABELS.repeat(counts)))
+        sapling = sapling.grown(histogram)
+    assert sapling.tree().is_leaf.sum() == params.num_leaves
+
+
+@pytest.mark.parametrize(("block", "tasks"), [(10, 5), (3_700_000, 12), (22_000_000, 60)])
+def test_large_folds_fill_all_cores_evenly_with_few_tasks(block, tasks):
+    sizes = block * np.arange(2, 7)
+    task_count, lots = binned._share_out(sizes, cores=12)
+    lot_rows = np.repeat(sizes / lots, lots)
+    assert task_count == tasks and lot_rows.max() <= binned.MAX_LOT_ROWS
+    task_rows = lot_rows.reshape(-1, tasks).sum(axis=0)
+    assert task_rows.max() <= max(1.05 * task_rows.mean(), binned.MIN_TASK_ROWS)
+
+
+def test_passes_keep_their_tasks_and_cells_however_many_lots_there_are(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    monkeypatch.setattr(binned, "MAX_LOT_ROWS", 400)
+    repeated = training_frame(session, np.tile(VALUES[:, :500], SIZE // 500), LABELS)
+    with BinnedRows(repeated, [held_out()]) as prepared:
+        assert prepared._labels.chunks.rdd.getNumPartitions() == 1
+        chunks = list(binned._Chunk.read(prepared._labels.chunks.toArrow().to_batches()))
+    assert sum(len(chunk.sizes) for chunk in chunks if chunk.is_train) == 500
+    assert sorted(np.concatenate([chunk.labels for chunk in chunks])) == sorted(LABELS)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "4k"
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_folds_share_one_copy_of_their_label(rows):
+    splits = [*boosting.expanding_splits(SIZE), Split(F.lit(True), label=F.col("low"))]
+    marked, labels = binned._mark(rows, splits, FEATURES)
+    assert labels == ["label_0"] * 5 + ["label_5"]
+    assert marked.tail(1)[0][:3] == (bytes([0, 0, 0, 0, 2, 1]), LABELS[-1], rows.tail(1)[0].low)
+
+
 @pytest.mark.parametrize("leaves", [2, 64, 65, 128])
 def test_looking_leaves_up_by_bin_equals_walking_the_tree(binned_rows, leaves):
     params = BoostParams(num_leaves=leaves, min_data_in_leaf=5)
