@@ -9,6 +9,7 @@ from pricestrata.functions.returns import series_window
 from pricestrata.operators.quantiles import exact_percentiles
 from pricestrata.operators.series import latest_rows
 from pricestrata.schemas import KEY
+from pricestrata.sources.scratch import join_side
 
 # The percentile of past errors behind each target.
 TARGET_PERCENTS = {"target_low": 10, "target_mid": 50, "target_high": 90}
@@ -26,7 +27,7 @@ def price_targets(scored: DataFrame, bronze: DataFrame) -> DataFrame:
 
     targets = [_target(error_at.get(pct)).alias(name) for name, pct in TARGET_PERCENTS.items()]
     latest = latest_rows(scored.select(*KEY, "prediction").where(F.col("prediction").isNotNull()))
-    return latest.join(bronze, list(KEY)).select(*KEY, "close", "prediction", *targets)
+    return join_side(latest).join(bronze, list(KEY)).select(*KEY, "close", "prediction", *targets)
 
 
 def with_later_price(bronze: DataFrame, bars: int = TRADING_YEAR) -> DataFrame:
