@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricestrata.defaults import BENCHMARK, TRADING_YEAR
 from pricestrata.functions.numeric import floor_div
 from pricestrata.functions.returns import momentum, series_window
-from pricestrata.operators.gold import stock_series
+from pricestrata.operators.series import forward_fill
 from pricestrata.schemas import KEY
 from pricestrata.sources.scratch import spread
 
@@ -16,14 +16,21 @@ from pricestrata.sources.scratch import spread
 def technical_features(
     silver: DataFrame, benchmark: str = BENCHMARK, bars: int = TRADING_YEAR
 ) -> DataFrame:
-    """Features over each stock's last ``bars`` bars; null until that many values are known.
+    """The features of :func:`with_technical_features` for every ticker but the benchmark.
+
+    ``silver`` is counted first, so pass a stored or staged frame.
+    """
+    stocks = spread(silver, ["ticker"], silver.count()).where(F.col("ticker") != benchmark)
+    return with_technical_features(stocks.select(*KEY, "adj_close"), bars).drop("adj_close")
+
+
+def with_technical_features(stocks: DataFrame, bars: int = TRADING_YEAR) -> DataFrame:
+    """Add features over each stock's last ``bars`` bars; null until that many values are known.
 
     A sliding frame would add up all of its bars again for every row. Instead a series is cut
     into blocks of ``bars`` rows. A row's year is then the head of its own block plus the tail of
     the block before, and both are running aggregates. Nothing is ever subtracted, so one wild
     price does not blur the figures of later years.
-
-    ``silver`` is counted first, so pass a stored or staged frame.
     """
     price = F.col("filled_price")
     block = Window.partitionBy("ticker", "block")
@@ -32,7 +39,7 @@ def technical_features(
     # This is date order, stated so that it shares the sort of ``up_to_row``.
     across_blocks = Window.partitionBy("ticker").orderBy("block", "date")
     parts = (
-        stock_series(spread(silver, ["ticker"], silver.count()), benchmark)
+        forward_fill(stocks)
         .withColumn("daily_return", momentum(price, 1))
         .withColumn("block", floor_div(F.row_number().over(series_window()) - 1, bars))
         .withColumn("tail", _summary(after_row))
@@ -48,7 +55,7 @@ def technical_features(
     volatility = deviation * math.sqrt(TRADING_YEAR)
     is_full, peak = total("prices") == bars, F.greatest(head["peak"], tail["peak"])
     return parts.select(
-        *KEY,
+        *stocks.columns,
         "daily_return",
         F.when(total("returns") == bars, volatility).alias("volatility_12m"),
         F.when(is_full, total("price_sum") / bars).alias("average_12m"),

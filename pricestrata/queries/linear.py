@@ -8,13 +8,13 @@ from pricestrata.models.elastic_net import fit_elastic_net
 from pricestrata.models.explain import linear_shap
 from pricestrata.models.linear import COEFFICIENT_COLUMNS
 from pricestrata.operators.folds import last_fold
-from pricestrata.operators.gold import gold_labels
+from pricestrata.operators.gold import gold_features, gold_labels
 from pricestrata.operators.moments import total_moments
-from pricestrata.operators.technical import technical_features
+from pricestrata.operators.technical import with_technical_features
 from pricestrata.plans import registry, tables, training
 from pricestrata.queries.market import Market
 from pricestrata.schemas import KEY
-from pricestrata.sources.scratch import local_frame, stage
+from pricestrata.sources.scratch import local_frame, spread, stage
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +112,10 @@ def retrain_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_on_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline trained on the gold and the technical features together, feature by feature."""
     market = Market(spark, data_dir)
-    features = stage(market.features.join(technical_features(market.silver), list(KEY)))
+    series = spread(market.silver, ["ticker"], market.silver.count())
+    features = stage(with_technical_features(gold_features(series)).dropna(subset=KEY))
     run, importance = training.train_on_features(
-        market.warehouse, features, gold_labels(market.silver), market.report_path("importance")
+        market.warehouse, features, gold_labels(series), market.report_path("importance")
     )
     saved = registry.saved_rows(market.warehouse.snapshot(), tables.LINEAR_MODELS).first().asDict()
     saved["cv_mse"] = run.search.winner.cv_mse
