@@ -1,11 +1,15 @@
 """Boosting reads its rows as rarely as it can, and the models come out the same for it."""
 
+from itertools import chain
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricestrata.models import binned, boosting
 from pricestrata.models.binned import BinnedRows
-from pricestrata.models.boosting import Budget, fit_all_rows
+from pricestrata.models.boosting import Budget, boost, fit_all_rows
+from pricestrata.models.growth import BoostParams
 from pricestrata.models.search import SearchPlan, best_trial, search
 from pricestrata.operators.training import Numbered
 from pricestrata.plans.training import tune_boosted
@@ -21,6 +25,10 @@ def rows(spark):
     return training_frame(spark, VALUES, LABELS)
 
 
+def labels_in(chunks) -> int:
+    return chunks.agg(F.sum(F.length("labels"))).first()[0] // 8
+
+
 def assert_same_fit(one, other):
     np.testing.assert_allclose(one.model.predictor()(VALUES), other.model.predictor()(VALUES))
     np.testing.assert_allclose(np.array(one.curve, float), np.array(other.curve, float))
@@ -47,3 +55,35 @@ def test_folds_alone_cannot_be_refitted(rows):
     with BinnedRows(rows, boosting.expanding_splits(SIZE, 2)) as folds:
         with pytest.raises(ValueError, match="not binned for a refit"):
             fit_all_rows(folds)
+
+
+def test_trees_that_share_a_bag_do_not_read_its_rows_again(rows, monkeypatch):
+    read, chunks_for = [], BinnedRows._chunks_for
+
+    def watched(*given):
+        chunks = chunks_for(*given)
+        read.append((chunks, labels_in(chunks)))
+        return chunks
+
+    settings = [
+        BoostParams(num_leaves=2, bagging_fraction=share, bagging_freq=trees)
+        for share, trees in [(0.6, 3), (1.0, 1), (0.8, 4)]
+    ]
+    with BinnedRows(rows, boosting.expanding_splits(SIZE, 2)) as folds:
+        held = boost(folds, settings, Budget(5, None))
+        monkeypatch.setattr(boosting, "MAX_HELD_VALUES", 0)
+        monkeypatch.setattr(BinnedRows, "_chunks_for", watched)
+        spread = boost(folds, settings, Budget(5, None))
+    frames, labels = zip(*read)
+    assert [frames.index(frame) for frame in frames] == [0, 0, 0, 3, 4, 4]
+    assert [count > 0 for count in labels] == [False, False, False, True, False, False]
+    assert not any(frame.is_cached for frame in frames)
+    for one, other in zip(chain(*held), chain(*spread), strict=True):
+        assert_same_fit(one, other)
+
+
+def test_rounding_in_the_means_of_cells_splits_no_constant_label(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_HELD_VALUES", 0)
+    constant = training_frame(spark, VALUES, np.full(SIZE, 0.1))
+    fit = fit_all_rows(constant, BoostParams(bagging_fraction=0.7), rounds=1)
+    assert fit.model.trees[1].depth == 0 and fit.errors.train_rmse == 0
