@@ -11,7 +11,7 @@ from pricestrata.models.binned import BinnedRows
 from pricestrata.models.boosting import Budget, boost, fit_all_rows
 from pricestrata.models.growth import BoostParams
 from pricestrata.models.search import SearchPlan, best_trial, search
-from pricestrata.operators.training import Numbered
+from pricestrata.operators.training import Numbered, number_rows
 from pricestrata.plans.training import tune_boosted
 from tests.building import training_frame
 
@@ -87,3 +87,11 @@ def test_rounding_in_the_means_of_cells_splits_no_constant_label(spark, monkeypa
     constant = training_frame(spark, VALUES, np.full(SIZE, 0.1))
     fit = fit_all_rows(constant, BoostParams(bagging_fraction=0.7), rounds=1)
     assert fit.model.trees[1].depth == 0 and fit.errors.train_rmse == 0
+
+
+def test_numbered_rows_are_read_without_a_shuffle_whatever_their_offsets_weigh(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    numbered, size = number_rows(training_frame(session, VALUES, LABELS).drop("ordinal"))
+    assert "hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.ordinal for row in numbered.collect()) == list(range(size))
