@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.models import binned, boosting
 from pricestrata.models.binned import BinnedRows
-from pricestrata.models.boosting import Budget, boost, fit_all_rows
+from pricestrata.models.boosting import Budget, boost, fit_all_rows, fit_splits
 from pricestrata.models.growth import BoostParams
 from pricestrata.models.search import SearchPlan, best_trial, search
 from pricestrata.operators.training import Numbered, number_rows
@@ -95,3 +95,28 @@ def test_numbered_rows_are_read_without_a_shuffle_whatever_their_offsets_weigh(s
     numbered, size = number_rows(training_frame(session, VALUES, LABELS).drop("ordinal"))
     assert "hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
     assert sorted(row.ordinal for row in numbered.collect()) == list(range(size))
+
+
+def test_a_large_fit_without_bags_stores_only_cells(rows, monkeypatch):
+    folds, params = boosting.expanding_splits(SIZE, 2), BoostParams(num_leaves=3)
+    held, stored, stage = fit_splits(rows, folds, params, Budget(2, None)), [], binned.stage
+
+    def watched(*given):
+        chunks = stage(*given)
+        stored.append(labels_in(chunks))
+        return chunks
+
+    monkeypatch.setattr(binned, "stage", watched)
+    monkeypatch.setattr(boosting, "MAX_HELD_VALUES", 0)
+    monkeypatch.setattr(boosting, "MAX_PENDING_TREES", 1)
+    for one, other in zip(held, fit_splits(rows, folds, params, Budget(2, None)), strict=True):
+        assert_same_fit(one, other)
+    assert stored == [0]
+
+
+@pytest.mark.parametrize(("held_values", "share"), [(0, 0.5), (SIZE * 7, 1.0)])
+def test_cells_alone_refuse_a_fit_that_needs_rows(rows, monkeypatch, held_values, share):
+    monkeypatch.setattr(boosting, "MAX_HELD_VALUES", held_values)
+    with BinnedRows(rows, boosting.expanding_splits(SIZE, 2), max_kept_rows=0) as cells:
+        with pytest.raises(ValueError, match="only their cells were kept"):
+            boost(cells, [BoostParams(bagging_fraction=share)], Budget(1, None))
