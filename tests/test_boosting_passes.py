@@ -120,3 +120,14 @@ def test_cells_alone_refuse_a_fit_that_needs_rows(rows, monkeypatch, held_values
     with BinnedRows(rows, boosting.expanding_splits(SIZE, 2), max_kept_rows=0) as cells:
         with pytest.raises(ValueError, match="only their cells were kept"):
             boost(cells, [BoostParams(bagging_fraction=share)], Budget(1, None))
+
+
+@pytest.mark.parametrize(("share", "hash_bytes"), [(1.0, 0), (0.9, 8 * SIZE)])
+def test_row_hashes_are_shuffled_only_to_draw_bags(rows, monkeypatch, share, hash_bytes):
+    shuffled, send = [], binned._send
+    monkeypatch.setattr(binned, "_send", lambda *given: shuffled.append(given[0]) or send(*given))
+    monkeypatch.setattr(boosting, "MAX_HELD_VALUES", 0)
+    fit_all_rows(rows, BoostParams(num_leaves=2, bagging_fraction=share), rounds=1)
+    [pieces] = shuffled
+    assert pieces.agg(F.sum(F.length("hashes"))).first()[0] == hash_bytes
+    assert labels_in(pieces) == SIZE
